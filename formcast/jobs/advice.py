@@ -1,4 +1,7 @@
-"""Answering requests, recommending transfers and showing managers their teams."""
+"""Answering requests, recommending transfers and showing managers their teams.
+
+Picks and calendars are read from ``picks_dir`` where a job is given one, and otherwise from ``data_dir``.
+"""
 
 from functools import partial
 
@@ -44,18 +47,22 @@ def check_requests(requests: DataFrame, states: DataFrame, output_dir: str) -> D
     return parsed.drop("reason")
 
 
-def optimize(spark: SparkSession, request_dir: str, forecast_dir: str, data_dir: str, output_dir: str) -> DataFrame:
+def optimize(
+    spark: SparkSession, request_dir: str, forecast_dir: str, data_dir: str, output_dir: str, picks_dir: str = ""
+) -> DataFrame:
     """Answer every request with its best squad or transfers, and overwrite the answers table.
 
     Missing forecasts stop the job before any work. A bad or impossible request only gets a status.
     """
-    answers = _answers(spark, request_dir, forecast_dir, data_dir, output_dir)
+    answers = _answers(spark, request_dir, forecast_dir, data_dir, output_dir, picks_dir or data_dir)
     return StoredTable(spark, output_dir, ANSWERS).overwrite(answers.select(*REQUEST_ANSWER_COLUMNS))
 
 
-def request_sheets(spark: SparkSession, request_dir: str, forecast_dir: str, data_dir: str, output_dir: str) -> DataFrame:
+def request_sheets(
+    spark: SparkSession, request_dir: str, forecast_dir: str, data_dir: str, output_dir: str, picks_dir: str = ""
+) -> DataFrame:
     """As ``optimize``, but store each answer as a sheet with one line per player."""
-    answers = _answers(spark, request_dir, forecast_dir, data_dir, output_dir)
+    answers = _answers(spark, request_dir, forecast_dir, data_dir, output_dir, picks_dir or data_dir)
     lines = squad_lines(answers, read_table(spark, data_dir, PLAYERS)).select(
         "request_id",
         "line",
@@ -98,9 +105,9 @@ def recommend_squads(players: DataFrame, pool: DataFrame, output_dir: str) -> Da
     return StoredTable(players.sparkSession, output_dir, LEAGUE_SHEETS).overwrite(lines)
 
 
-def show_teams(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+def show_teams(spark: SparkSession, data_dir: str, output_dir: str, picks_dir: str = "") -> DataFrame:
     """Overwrite the team sheets of all valid managers, list the invalid ones apart, and return the sheets."""
-    states = checkpointed(read_states(spark, data_dir))
+    states = checkpointed(read_states(spark, picks_dir or data_dir))
     sheets = managers.team_sheets(states, read_table(spark, data_dir, PLAYERS))
     stored, _ = side_by_side(
         spark,
@@ -110,7 +117,9 @@ def show_teams(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame
     return stored
 
 
-def _answers(spark: SparkSession, request_dir: str, forecast_dir: str, data_dir: str, output_dir: str) -> DataFrame:
+def _answers(
+    spark: SparkSession, request_dir: str, forecast_dir: str, data_dir: str, output_dir: str, picks_dir: str
+) -> DataFrame:
     outlooks = read_outlooks(spark, forecast_dir, data_dir)
-    parsed = check_requests(read_table(spark, request_dir, REQUESTS), read_states(spark, data_dir), output_dir)
+    parsed = check_requests(read_table(spark, request_dir, REQUESTS), read_states(spark, picks_dir), output_dir)
     return answer_requests(parsed, outlooks)

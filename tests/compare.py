@@ -5,7 +5,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -18,6 +18,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def sql_rows(sql: str, data_dir: str) -> list[Row]:
+    """The result of DuckDB SQL as Spark rows."""
+    return [Row(**row) for row in run_sql(sql, data_dir).to_pylist()]
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Require equal column names, order and types, and equal rows in any order; doubles to nine digits."""
     actual, expected = _sorted(actual), _sorted(expected)
