@@ -13,7 +13,7 @@ _ZONED_TIME = (
 
 def decimal_from_text(text: Column) -> Column:
     """Read digits with an optional minus sign and fraction, ignoring outer spaces."""
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    return F.when(F.rlike(text, F.lit(_DECIMAL)), text.try_cast("double"))
 
 
 def time_from_text(text: Column) -> Column:

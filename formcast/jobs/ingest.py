@@ -103,11 +103,11 @@ def merge_players(spark: SparkSession, input_dir: str, data_dir: str) -> DataFra
     """
     landing = Landing.of_feeds(read_table(spark, input_dir, PAYLOADS), PLAYERS_FEED)
     players, log = StoredTable(spark, data_dir, PLAYERS.name), StoredTable(spark, data_dir, PLAYER_CHANGES)
-    applied = checkpointed(landing.versions(PLAYERS_FEED).select("league_id", "payload_id"))
+    applied = landing.versions(PLAYERS_FEED).select("league_id", "payload_id")
     new = landing.table(PLAYERS_FEED)
     old = players.read_matching(applied.select("league_id")) if players.exists() else new.limit(0)
-    changes = player_changes(old, new).join(applied, "league_id")
-    side_by_side(spark, partial(landing.quarantine, data_dir), partial(log.insert_new, changes, [*PLAYER, "payload_id"]))
+    changes, cause = player_changes(old, new).join(applied, "league_id"), [*PLAYER, "payload_id"]
+    side_by_side(spark, partial(landing.quarantine, data_dir), partial(log.insert_new, changes, cause))
     _merge_feed(landing, PLAYERS_FEED, data_dir)
     return log.read_matching(applied).drop("payload_id")
 

@@ -6,13 +6,13 @@ import pyarrow.compute as pc
 
 from formcast.rules import POINT_DECIMALS, Rules
 
-_SWAP_COLUMNS = {
-    **dict.fromkeys(["league_id", "entry_id", "gameweek", "sold_id", "bought_id"], pa.int64()),
-    "gain": pa.float64(),
-    "lineup_points": pa.float64(),
-    "bank_after": pa.int64(),
+SWAP_COLUMNS = {
+    **dict.fromkeys(["league_id", "entry_id", "gameweek", "sold_id", "bought_id"], "bigint"),
+    "gain": "double",
+    "lineup_points": "double",
+    "bank_after": "bigint",
 }
-SWAP_SCHEMA = pa.schema(_SWAP_COLUMNS)
+_SCHEMA = pa.schema({name: pa.float64() if kind == "double" else pa.int64() for name, kind in SWAP_COLUMNS.items()})
 
 _UNITS_PER_POINT = 10**POINT_DECIMALS
 _MANAGERS_AT_ONCE = 1000
@@ -25,7 +25,7 @@ def plan_swaps(managers: pa.Table, pool: pa.Table, rules: Rules) -> pa.Table:
     as integers, so ties are exact; they go to the lowest sold id and then the lowest bought id.
     """
     if not managers.num_rows:
-        return SWAP_SCHEMA.empty_table()
+        return _SCHEMA.empty_table()
     pool = pool.sort_by("player_id")
     ids, cost = pool["player_id"].to_numpy(), pool["cost"].to_numpy()
     weekly = np.rint(_matrix(pool["weekly_points"]).T * _UNITS_PER_POINT).astype(np.int64)
@@ -46,7 +46,7 @@ def plan_swaps(managers: pa.Table, pool: pa.Table, rules: Rules) -> pa.Table:
             moves = [pa.array(ids[player], mask=gain == 0) for player in (sold, bought)]
             scores = [gain / _UNITS_PER_POINT, (before + gain) / _UNITS_PER_POINT]
             columns = [batch["league_id"], batch["entry_id"], np.full(batch.num_rows, gameweek), *moves, *scores, bank]
-            weeks.append(pa.table(columns, schema=SWAP_SCHEMA))
+            weeks.append(pa.table(columns, schema=_SCHEMA))
     return pa.concat_tables(weeks)
 
 

@@ -16,7 +16,9 @@ def player_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         return players.select(*PLAYER, F.struct(*_WATCHED.values()).alias(side))
 
     change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
-    values = [F.col(side)[column].alias(f"{side}_{name}") for name, column in _WATCHED.items() for side in ("old", "new")]
+    values = [
+        F.col(side)[column].alias(f"{side}_{name}") for name, column in _WATCHED.items() for side in ("old", "new")
+    ]
     both = watched(old, "old").join(watched(new, "new"), PLAYER, "full")
     return both.where("old IS DISTINCT FROM new").select(*PLAYER, change.alias("change"), *values)
 

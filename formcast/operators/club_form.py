@@ -7,7 +7,7 @@ row needs one join for its own club and one for the opponent.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formcast.functions.numbers import sum_or_zero
@@ -22,6 +22,12 @@ CLUB_VENUE_FORM = RollingMeans([*CLUB, "was_home"], CLUB_STATISTICS, suffix="tea
 CLUB_POSITION_FORM = RollingMeans([*CLUB, "element_type"], CLUB_STATISTICS, suffix="team_position")
 _SPLIT_FORM = RollingMeans([*CLUB, "split"], CLUB_STATISTICS)
 
+# SQL for the name of the split that a row belongs to, or looks up.
+_OVERALL = "'overall'"
+_VENUE = "IF(was_home, 'home', 'away')"
+_OTHER_VENUE = "IF(was_home, 'away', 'home')"
+_POSITION = "CAST(element_type AS string)"
+
 
 def _as_opponent(name: str) -> str:
     """The opponent's column name. The longest are shortened to fit the 63 characters that databases allow."""
@@ -58,31 +64,19 @@ def splits_at_present(facts: DataFrame) -> DataFrame:
 
 def with_own_club_form(rows: DataFrame, club_splits: DataFrame) -> DataFrame:
     """Add the form of each row's ``team_id``: overall, and at the row's venue."""
-    return _with_splits(rows, club_splits, [_overall(), _venue(F.col("was_home"))], OWN_CLUB_FEATURES)
+    return _with_splits(rows, club_splits, [_OVERALL, _VENUE], OWN_CLUB_FEATURES)
 
 
 def with_opponent_form(rows: DataFrame, club_splits: DataFrame) -> DataFrame:
     """Add the form of each row's ``opponent_team``: overall, at the other venue, and in the player's position."""
-    splits = [_overall(), _venue(~F.col("was_home")), _position()]
-    return _with_splits(rows, club_splits.withColumnRenamed("team_id", "opponent_team"), splits, OPPONENT_FEATURES)
-
-
-def _overall() -> Column:
-    return F.lit("overall")
-
-
-def _venue(at_home: Column) -> Column:
-    return F.when(at_home, "home").otherwise("away")
-
-
-def _position() -> Column:
-    return F.col("element_type").cast("string")
+    opponents = club_splits.withColumnRenamed("team_id", "opponent_team")
+    return _with_splits(rows, opponents, [_OVERALL, _OTHER_VENUE, _POSITION], OPPONENT_FEATURES)
 
 
 def _split_totals(facts: DataFrame) -> DataFrame:
     """Totals per split. Facts are reduced first, and everything after shares one partitioning by club."""
     by_position = club_totals(facts, by=["element_type"]).repartition(*CLUB)
-    splits = F.explode(F.array(_overall(), _venue(F.col("was_home")), _position()))
+    splits = F.expr(f"explode(array({_OVERALL}, {_VENUE}, {_POSITION}))")
     return club_totals(by_position.withColumn("split", splits), by=["split"])
 
 
@@ -91,8 +85,7 @@ def _packed(forms: DataFrame, key: Sequence[str]) -> DataFrame:
     return forms.groupBy(*key).agg(F.map_from_entries(F.collect_list(entry)).alias("splits"))
 
 
-def _with_splits(rows: DataFrame, club_splits: DataFrame, splits: Sequence[Column], names: Sequence[str]) -> DataFrame:
+def _with_splits(rows: DataFrame, club_splits: DataFrame, splits: Sequence[str], names: Sequence[str]) -> DataFrame:
     key = [name for name in club_splits.columns if name != "splits"]
-    forms = [F.try_element_at("splits", split) for split in splits]
-    means = [form[name] for form in forms for name in _SPLIT_FORM.names]
+    means = [F.expr(f"try_element_at(splits, {split}).{name}") for split in splits for name in _SPLIT_FORM.names]
     return rows.join(club_splits, key, "left").withColumns(dict(zip(names, means, strict=True))).drop("splits")

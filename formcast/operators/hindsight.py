@@ -17,7 +17,8 @@ def forecast_errors(forecasts: DataFrame, facts: DataFrame) -> DataFrame:
     in_time = forecasts.join(outcomes, PLAYER_MATCH).where("issued_at < kickoff_time")
     miss = F.col("forecast_points") - F.col("total_points")
     return (
-        newest(in_time, PLAYER_MATCH, ["issued_at"])
+        # Keyed by a struct, this step does not lean on the join's partitioning, so a skewed join can be split.
+        newest(in_time.withColumn("match", F.struct(*PLAYER_MATCH)), ["match"], ["issued_at"])
         .where(finite(F.col("forecast_points")).isNotNull())
         .groupBy("league_id", "element_type")
         .agg(

@@ -3,7 +3,6 @@
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from formcast.functions.numbers import add_up, rounded_points
 from formcast.functions.squads import (
@@ -15,13 +14,13 @@ from formcast.functions.squads import (
     pool_entry,
     spending_limit,
 )
-from formcast.kernels.swaps import SWAP_SCHEMA, plan_swaps
+from formcast.kernels.swaps import SWAP_COLUMNS, plan_swaps
 from formcast.operators.managers import valid, with_squad_details
 from formcast.operators.pool import discounted_points, player_pool, plays_within
 from formcast.operators.skew import SHARD, sharded
 from formcast.rules import DEFAULT_DISCOUNT, DEFAULT_HORIZON, STANDARD_RULES, Rules
 from formcast.session import checkpointed_together
-from formcast.sources.schemas import LEAGUE, MANAGER, PLAYER
+from formcast.sources.schemas import LEAGUE, MANAGER, PLAYER, ddl
 
 
 def transfer_budgets(states: DataFrame, pool: DataFrame) -> DataFrame:
@@ -89,7 +88,8 @@ def swap_plan(
     states, outlooks = checkpointed_together(states, outlooks.where(plays_within(horizon)))
     squads = full_squads(states, player_pool(outlooks, horizon, discount), rules)
     managers = squads.select(*MANAGER, "bank", F.col("squad.player_id").alias("squad_ids"))
-    weekly_points = F.array(*[discounted_points(F.col("first_gameweek") + week, horizon, discount) for week in range(weeks)])
+    starts = F.expr(f"sequence(first_gameweek, first_gameweek + {weeks - 1})")
+    weekly_points = F.transform(starts, lambda start: discounted_points(start, horizon, discount))
     pool = outlooks.withColumn("weekly_points", weekly_points).drop("outlook", "player_name")
     managers, pool = sharded(managers, pool, LEAGUE, ["entry_id"], managers_per_shard, sized_like=states)
 
@@ -97,7 +97,7 @@ def swap_plan(
         return plan_swaps(shard_managers, shard_pool, rules)
 
     shards = managers.groupBy("league_id", SHARD).cogroup(pool.groupBy("league_id", SHARD))
-    return shards.applyInArrow(plan_shard, from_arrow_schema(SWAP_SCHEMA))
+    return shards.applyInArrow(plan_shard, ddl(SWAP_COLUMNS))
 
 
 def transfer_demand(swaps: DataFrame, pool: DataFrame) -> DataFrame:

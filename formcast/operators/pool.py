@@ -10,9 +10,10 @@ from formcast.operators.fixtures import upcoming_fixtures
 from formcast.operators.skew import spread_join
 from formcast.operators.versions import newest
 from formcast.rules import DEFAULT_DISCOUNT, DEFAULT_HORIZON
+from formcast.session import task_slots
 from formcast.sources.schemas import FIXTURE, LEAGUE, PLAYER, PLAYER_MATCH
 
-POOL_SETTINGS = ["league_id", "horizon", "discount"]
+REQUESTED_POOL = ["league_id", "planning"]
 _POOL_COLUMNS = ["player_id", "player_name", "predicted_points", "cost", "element_type", "team_id"]
 
 
@@ -76,14 +77,24 @@ def player_pool(outlooks: DataFrame, horizon: int = DEFAULT_HORIZON, discount: f
 def pool_grid(outlooks: DataFrame, horizons: Sequence[int], discounts: Sequence[float]) -> DataFrame:
     """Every league's pool for each combination of the given horizons and discounts."""
     rows = outlooks.withColumn("horizon", F.explode(F.lit(list(horizons)).cast("array<bigint>")))
-    return _pool(rows.withColumn("discount", F.explode(F.lit(list(discounts)).cast("array<double>"))), POOL_SETTINGS)
+    rows = rows.withColumn("discount", F.explode(F.lit(list(discounts)).cast("array<double>")))
+    return _pool(rows, ["league_id", "horizon", "discount"])
+
+
+def with_planning(requests: DataFrame) -> DataFrame:
+    """Add ``planning``, the horizon and discount as one text key.
+
+    Spark normalises floating-point keys before a join, and then no longer sees that its input is
+    already partitioned by them.
+    """
+    return requests.withColumn("planning", F.concat_ws("/", "horizon", "discount"))
 
 
 def requested_pools(outlooks: DataFrame, requests: DataFrame) -> DataFrame:
-    """One pool for each league, horizon and discount that occurs in ``requests``, however often."""
-    settings = requests.select(*POOL_SETTINGS).distinct()
-    rows = spread_join(settings, outlooks, LEAGUE, ["horizon", "discount"], "inner", rows_per_shard=1000)
-    return _pool(rows, POOL_SETTINGS)
+    """One pool, keyed by ``REQUESTED_POOL``, for each league, horizon and discount that is requested."""
+    settings = with_planning(requests.select("league_id", "horizon", "discount").dropna()).distinct()
+    rows = spread_join(settings, outlooks, LEAGUE, ["planning"], "inner", rows_per_shard=1000)
+    return _pool(rows.repartition(task_slots(rows.sparkSession), *REQUESTED_POOL), REQUESTED_POOL)
 
 
 def with_pool_rank(pool: DataFrame, pool_key: Sequence[str]) -> DataFrame:

@@ -37,9 +37,10 @@ class RollingMeans:
         The window ends with the row's own gameweek. With ``point_in_time`` it ends one gameweek
         earlier, so that it holds only what was known before the match.
         """
-        newest = -1 if point_in_time else 0
-        window = Window.partitionBy(*self.groups).orderBy("gameweek").rangeBetween(newest - self.period + 1, newest)
-        means = [F.avg(statistic).over(window) for statistic in self.statistics]
+        lag = int(point_in_time)
+        frame = f"RANGE BETWEEN {lag + self.period - 1} PRECEDING AND {lag} PRECEDING"
+        window = f"PARTITION BY {', '.join(self.groups)} ORDER BY gameweek {frame}"
+        means = [F.expr(f"avg({statistic}) OVER ({window})") for statistic in self.statistics]
         return rows.withColumns(dict(zip(self.names, means)))
 
     def by_gameweek(self, rows: DataFrame, point_in_time: bool = False) -> DataFrame:
@@ -53,7 +54,7 @@ class RollingMeans:
         ``carry`` names further columns to keep, which must be constant within a group.
         """
         last = F.max("gameweek").over(Window.partitionBy(*self.groups))
-        means = [F.avg(statistic).alias(name) for statistic, name in zip(self.statistics, self.names)]
+        means = [F.expr(f"avg({statistic}) AS {name}") for statistic, name in zip(self.statistics, self.names)]
         return (
             rows.withColumn("_last", last)
             .where(F.col("gameweek") > F.col("_last") - self.period)

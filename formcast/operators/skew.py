@@ -5,12 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formcast.session import task_slots
-
 SHARD = "_shard"
 
-# Bounds the broadcast list of split keys. A key outside the list holds under 1/10,000 of the rows.
-_MOST_SPLIT_KEYS = 10_000
+# Bounds the broadcast list of split keys. A key outside the list holds under 1/100,000 of the rows.
+_MOST_SPLIT_KEYS = 100_000
 
 
 def sharded(
@@ -19,15 +17,16 @@ def sharded(
     keys: Sequence[str],
     spread_by: Sequence[str],
     rows_per_shard: int,
+    most_shards: int | None = None,
     sized_like: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Add a ``SHARD`` column to both sides of a join on ``keys``.
 
-    A crowded key's rows are dealt to several shards by a hash of ``spread_by``, and its ``lookup`` rows
-    are repeated for each. Other keys have one shard and cost nothing extra. Key sizes are counted in
-    ``sized_like`` if it is given: a cheaper frame, such as the raw table that ``crowd`` comes from.
+    A crowded key's rows are dealt by a hash of ``spread_by`` to shards of about ``rows_per_shard``, or
+    to ``most_shards`` larger ones, and its ``lookup`` rows are repeated for each. Other keys have one
+    shard and cost nothing extra. Key sizes are counted in ``sized_like`` if it is given: a cheaper
+    frame, such as the raw table that ``crowd`` comes from.
     """
-    most_shards = 4 * task_slots(crowd.sparkSession)
     split_keys = F.broadcast(
         (crowd if sized_like is None else sized_like)
         .groupBy(*keys)
@@ -60,5 +59,5 @@ def spread_join(
     Adaptive execution splits skewed joins only between two plain shuffles. This also works when
     ``lookup`` was just aggregated by the same keys.
     """
-    crowd, lookup = sharded(crowd, lookup, keys, spread_by, rows_per_shard, sized_like)
+    crowd, lookup = sharded(crowd, lookup, keys, spread_by, rows_per_shard, sized_like=sized_like)
     return crowd.join(lookup, [*keys, SHARD], how).drop(SHARD)

@@ -2,20 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Keep each key's first row under ``order``, whole.
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Keep each key's first row, whole, under the SQL sort expressions ``order``.
 
     Spark plans this with a group limit before the shuffle, so a key with very many copies sends one
     row per input partition. Unlike ``max_by`` on a struct, it lets unused columns be pruned at the scan.
     """
-    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    place = F.expr(f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {', '.join(order)})")
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 def newest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Keep each key's row with the greatest ``version`` columns, whole. Exact repeats count once."""
-    return first_per_key(rows, key, [F.desc(name) for name in version])
+    return first_per_key(rows, key, [f"{name} DESC" for name in version])

@@ -50,7 +50,8 @@ FROM ({_readings_sql(rows)}) GROUP BY feature
 def _profile_sql(rows: str, dataset: str) -> str:
     return f"""
 SELECT feature, '{dataset}' AS dataset, count(*) AS row_count, count(*) - count(reading) AS null_count,
-       avg(reading) AS mean_value, stddev_pop(reading) AS std_value, min(reading) AS min_value, max(reading) AS max_value
+       avg(reading) AS mean_value, stddev_pop(reading) AS std_value,
+       min(reading) AS min_value, max(reading) AS max_value
 FROM ({_readings_sql(rows)}) GROUP BY feature
 """
 
@@ -77,7 +78,8 @@ FROM ({TYPED_PLAYERS_SQL}) p JOIN ({UPCOMING_SIDES_SQL}) s ON s.league_id = p.le
 SCORING_SET_SQL = f"""
 SELECT {_IDENTIFIERS}, player_name, {_INPUTS}
 FROM ({_PLAYER_FIXTURES_SQL})
-LEFT JOIN (SELECT * EXCLUDE (fixture_id, element_type) FROM ({LATEST_SNAPSHOT_SQL})) USING (league_id, player_id, was_home)
+LEFT JOIN (SELECT * EXCLUDE (fixture_id, element_type) FROM ({LATEST_SNAPSHOT_SQL}))
+     USING (league_id, player_id, was_home)
 """
 
 CURRENT_FORM_SCORING_SET_SQL = f"""{forms_sql(MATCH_FACTS_SQL)}

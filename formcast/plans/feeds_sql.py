@@ -26,7 +26,7 @@ def _field_sql(sent_as: str, kind: str) -> str:
         "boolean": f"CASE WHEN {json_type} = 'BOOLEAN' THEN {text}::BOOLEAN END",
         "string": f"CASE WHEN {json_type} = 'VARCHAR' THEN {text} END",
         "double": f"if({json_type} = 'VARCHAR', {decimal_sql(text)}, TRY_CAST({text} AS DOUBLE))",
-        "timestamp": f"CASE WHEN regexp_matches({text}, 'T.*(Z|[+-][0-9:]+)$') THEN TRY_CAST({text} AS TIMESTAMPTZ) END",
+        "timestamp": f"if(regexp_matches({text}, 'T.*(Z|[+-][0-9:]+)$'), TRY_CAST({text} AS TIMESTAMPTZ), NULL)",
     }[kind]
 
 

@@ -39,7 +39,9 @@ def train_points_model(spark: SparkSession, data_dir: str, settings: ModelSettin
     return forecast.train_and_check(spark, work, work, settings)
 
 
-def predict_upcoming_points(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
+def predict_upcoming_points(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The model's points for every player's upcoming fixtures."""
     work = model_folder(spark, data_dir)
     if forecast.train(spark, work, work, settings)[0] is None:
@@ -57,7 +59,9 @@ def predict_points_point_in_time(
     return forecast.predict(spark, work, work, work, point_in_time=True)
 
 
-def score_with_missing_inputs(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
+def score_with_missing_inputs(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Upcoming fixtures scored three ways, to show what a saved model makes of a changed input table.
 
     The fitted model sees all inputs. The reloaded one sees them in reverse order, and then without the
@@ -80,7 +84,8 @@ def score_with_missing_inputs(spark: SparkSession, data_dir: str, settings: Mode
 
 def feature_importance(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Each input's share of what the model's splits explain."""
-    return importance_table(spark, fit_model(checkpointed(training_set(spark, data_dir)), settings))
+    training = checkpointed(training_set(spark, data_dir))
+    return importance_table(fit_model(training, settings), training)
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -99,7 +104,9 @@ def season_replay_backtest(spark: SparkSession, data_dir: str, settings: ModelSe
     return replay_season(ingest.exported_facts(spark, data_dir), players, fixtures, settings=settings)
 
 
-def weekly_run_fresh_squads(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
+def weekly_run_fresh_squads(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each league's best fresh squad after the weekly run on the exported tables and landed payloads."""
     work = scratch_folder(spark)
     ingest.load_exports(spark, data_dir, work)

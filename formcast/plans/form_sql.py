@@ -27,7 +27,7 @@ def forms_sql(facts: str, frame: str = WITH_CURRENT_GAMEWEEK) -> str:
 
     def means(form: RollingMeans) -> str:
         window = f"PARTITION BY {', '.join(form.groups)} ORDER BY gameweek RANGE BETWEEN {frame}"
-        return ", ".join(f"avg({column}) OVER ({window}) AS {name}" for column, name in zip(form.statistics, form.names))
+        return ", ".join(f"avg({stat}) OVER ({window}) AS {name}" for stat, name in zip(form.statistics, form.names))
 
     totals = """
         team_code, coalesce(sum(goals_scored), 0)::BIGINT AS goals_scored,

@@ -50,8 +50,10 @@ LEFT JOIN players USING (league_id, player_id)
 
 TEAM_SHEETS_SQL = f"""
 SELECT league_id, entry_id,
-       row_number() OVER (PARTITION BY league_id, entry_id ORDER BY coalesce(element_type, 9), place) AS line, player_id,
-       CASE element_type WHEN 1 THEN 'GK' WHEN 2 THEN 'DEF' WHEN 3 THEN 'MID' WHEN 4 THEN 'FWD' ELSE '???' END AS position,
+       row_number() OVER (PARTITION BY league_id, entry_id ORDER BY coalesce(element_type, 9), place) AS line,
+       player_id,
+       CASE element_type WHEN 1 THEN 'GK' WHEN 2 THEN 'DEF' WHEN 3 THEN 'MID' WHEN 4 THEN 'FWD'
+            ELSE '???' END AS position,
        coalesce(player_name, 'ID:' || player_id) AS player_name, coalesce(now_cost, 0) / 10 AS price,
        player_id = captain_id AS is_captain, player_id = vice_captain_id AS is_vice_captain,
        bank / 10 AS bank_millions, free_transfers
@@ -86,7 +88,8 @@ WITH earned AS (
            sum(total_points) FILTER (starts AND is_captain) AS captain, sum(total_points) FILTER (NOT starts) AS bench
     FROM ({HOLDINGS_SQL}) JOIN ({MATCH_FACTS_SQL}) USING (league_id, gameweek, player_id) GROUP BY ALL
 )
-SELECT league_id, entry_id, gameweek, coalesce(xi, 0)::BIGINT AS xi_points, coalesce(captain, 0)::BIGINT AS captain_points,
+SELECT league_id, entry_id, gameweek, coalesce(xi, 0)::BIGINT AS xi_points,
+       coalesce(captain, 0)::BIGINT AS captain_points,
        coalesce(bench, 0)::BIGINT AS bench_points, coalesce(entry_history.event_transfers_cost, 0) AS hit_cost,
        xi_points + captain_points - hit_cost AS net_points
 FROM ({NEWEST_SQUADS_SQL}) LEFT JOIN earned USING (league_id, entry_id, gameweek)

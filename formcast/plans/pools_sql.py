@@ -85,8 +85,8 @@ WITH sure AS (
     FROM ({_FULL_SQUADS_SQL})
 ), placed AS (
     SELECT *, certain OR element_type > 1
-              AND row_number() OVER (PARTITION BY league_id, entry_id, certain OR element_type = 1 ORDER BY pool_rank) <= 4
-              AS starts
+              AND row_number() OVER (PARTITION BY league_id, entry_id, certain OR element_type = 1
+                                     ORDER BY pool_rank) <= 4 AS starts
     FROM sure
 )
 SELECT league_id, entry_id, list(player_id ORDER BY player_id) FILTER (starts) AS xi_ids,
@@ -104,7 +104,8 @@ WITH owned AS ({_FULL_SQUADS_SQL}), present AS ({BEST_LINEUPS_SQL}), squads AS (
            list({{'kind': element_type, 'loss': -predicted_points, 'id': player_id}}) AS members
     FROM owned GROUP BY ALL
 ), tried AS (
-    SELECT q.league_id, q.entry_id, s.player_id AS sold_id, b.player_id AS bought_id, q.bank + s.cost - b.cost AS left_over,
+    SELECT q.league_id, q.entry_id, s.player_id AS sold_id, b.player_id AS bought_id,
+           q.bank + s.cost - b.cost AS left_over,
            [-m.loss FOR m IN list_sort(list_append(
                [k FOR k IN members IF k.id <> s.player_id],
                {{'kind': b.element_type, 'loss': -b.predicted_points, 'id': b.player_id}}))] AS p
@@ -123,7 +124,8 @@ WITH owned AS ({_FULL_SQUADS_SQL}), present AS ({BEST_LINEUPS_SQL}), squads AS (
     }), 6) AS points_after
     FROM tried
 ), best AS (
-    SELECT league_id, entry_id, sold_id, bought_id, left_over, points_after, round(points_after - lineup_points, 6) AS won
+    SELECT league_id, entry_id, sold_id, bought_id, left_over, points_after,
+           round(points_after - lineup_points, 6) AS won
     FROM scored JOIN present USING (league_id, entry_id) WHERE won > 0
     QUALIFY row_number() OVER (PARTITION BY league_id, entry_id ORDER BY won DESC, sold_id, bought_id) = 1
 )

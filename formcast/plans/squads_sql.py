@@ -22,6 +22,7 @@ WITH filled AS (
     SELECT request_id, squad_ids, s.free_transfers, s.bank, NULL, horizon, discount
     FROM filled JOIN ({MANAGER_STATES_SQL}) s USING (league_id, entry_id) WHERE mode = 'my_team' AND status = 'ok'
 )
-SELECT f.request_id, league_id, mode, if(a.request_id IS NULL, 'invalid_input', 'ok') AS status, a.* EXCLUDE (request_id)
+SELECT f.request_id, league_id, mode, if(a.request_id IS NULL, 'invalid_input', 'ok') AS status,
+       a.* EXCLUDE (request_id)
 FROM filled f LEFT JOIN accepted a ON a.request_id = f.request_id AND a.horizon > 0 AND a.discount BETWEEN 0 AND 1
 """

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -39,14 +40,15 @@ def checkpoint_folder(spark: SparkSession) -> str:
     It lies under ``spark.checkpoint.dir``. Only a local session without that setting gets a
     temporary folder, which is removed when the process ends.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            if not context.master.startswith("local"):
-                raise RuntimeError("Set spark.checkpoint.dir to a folder that the whole cluster shares.")
-            folder = tempfile.mkdtemp(prefix="formcast-")
-            atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    in_use = context.getCheckpointDir()
+    if configured and (in_use is None or urlsplit(configured).path.strip("./") not in in_use):
+        context.setCheckpointDir(configured)
+    elif in_use is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that the whole cluster shares.")
+        folder = tempfile.mkdtemp(prefix="formcast-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
         context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 

@@ -113,15 +113,14 @@ def unreadable_payloads(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") != READABLE).select(*_PAYLOAD_COLUMNS, "status", "body")
 
 
-def readable_payloads(parsed: DataFrame, feed: Feed | None = None) -> DataFrame:
-    """The usable payloads of one feed, or of all."""
-    readable = parsed.where(F.col("status") == READABLE)
-    return readable.where(F.col("feed") == feed.name) if feed else readable
+def readable_payloads(parsed: DataFrame) -> DataFrame:
+    """The payloads that can be used."""
+    return parsed.where(F.col("status") == READABLE)
 
 
 def payloads_in_force(parsed: DataFrame, feed: Feed) -> DataFrame:
     """The readable payloads that count: a league's newest snapshot, or all summaries."""
-    readable = readable_payloads(parsed, feed)
+    readable = readable_payloads(parsed).where(F.col("feed") == feed.name)
     return newest(readable, schemas.LEAGUE, PAYLOAD_VERSION) if feed in SNAPSHOT_FEEDS else readable
 
 

@@ -118,7 +118,8 @@ class StoredTable:
             self._finish_merge()
 
     def _read_blocks(self, blocks: list[int]) -> DataFrame:
-        return self.spark.read.parquet(self.path).where(F.col(BLOCK).isin(blocks)).drop(BLOCK)
+        listed = ", ".join(map(str, blocks)) or "NULL"
+        return self.spark.read.parquet(self.path).where(f"{BLOCK} IN ({listed})").drop(BLOCK)
 
     def _write_empty_block(self, like: DataFrame, block: int | str) -> None:
         """A partitioned write makes no file for no rows; an empty one keeps the table's schema readable."""

@@ -40,7 +40,7 @@ def read_stream(spark: SparkSession, folder: str, table: Table, files_per_batch:
 def as_declared(rows: DataFrame, table: Table) -> DataFrame:
     """Keep the declared columns, in order, turning decimals sent as text into numbers."""
     found = dict(rows.dtypes)
-    numbers = {name: decimal_from_text(F.col(name)) for name in table.text_decimals if found[name] == "string"}
+    numbers = {name: decimal_from_text(rows[name]) for name in table.text_decimals if found[name] == "string"}
     return rows.withColumns(numbers).selectExpr(*table.columns)
 
 

@@ -91,7 +91,9 @@ def keep_feed_lateness(stream: Stream, late_after_hours: int = 72) -> StreamingQ
     return stream.start(FEED_LATENESS, counts, merge, output_mode="update")
 
 
-def _fact_upserter(stream: Stream, data_dir: str, name: str, columns: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+def _fact_upserter(
+    stream: Stream, data_dir: str, name: str, columns: Sequence[str]
+) -> Callable[[DataFrame], DataFrame]:
     """A function that upserts some columns of a batch's facts into a table, and returns those facts."""
     context = [read_table(stream.spark, data_dir, table) for table in (PLAYERS, TEAMS, FIXTURES)]
 

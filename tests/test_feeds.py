@@ -120,8 +120,8 @@ def test_upserting_twice_reports_the_first_actions(spark, tmp_path):
 
 def test_merging_players_twice_logs_each_change_once(spark, tmp_path):
     stored = [*({"player_id": n} for n in (1, 2, 3)), {"league_id": 2}, {"league_id": 3}]
-    listed = [{"id": 1, "news": "fit"}, {"id": 2, "chance_of_playing_next_round": 0}, {"id": 3, "team": None}, {"id": 4}]
-    payloads = [payload("players", *listed), payload("players", league_id=3)]
+    listed = [{"id": 1, "news": "fit"}, {"id": 2, "chance_of_playing_next_round": 0}, {"id": 4}]
+    payloads = [payload("players", *listed, {"id": 3, "team": None}), payload("players", league_id=3)]
     input_dir, data_dir = write_folder(tmp_path / "in", players=stored, payloads=payloads), str(tmp_path / "data")
     ingest.store_export(read_table(spark, input_dir, PLAYERS), PLAYERS, data_dir)
     for _ in range(2):

@@ -15,7 +15,8 @@ def outlooks(spark):
     tips = [(99, 1, None), (1, 2, 10.0), (1, 3, 10.0), (1, 4, 10.0), (2, 2, float("inf")), (3, 4, 5.0), (4, 5, 5.0)]
     forecasts = [{"player_id": p, "fixture_id": f, "forecast_points": x, "issued_at": at(1)} for p, f, x in tips]
     forecasts += [{"player_id": 2, "fixture_id": 2, "forecast_points": 8.0}, {"fixture_id": 6, "forecast_points": 8.0}]
-    current = current_forecasts(frame(spark, FORECASTS, forecasts), frame(spark, FIXTURES, [*fixtures, {"fixture_id": 6}]))
+    fixtures.append({"fixture_id": 6, "finished": True})
+    current = current_forecasts(frame(spark, FORECASTS, forecasts), frame(spark, FIXTURES, fixtures))
     return player_outlooks(current, frame(spark, PLAYERS, [{"player_id": n} for n in (1, 2, 3, 4)]))
 
 

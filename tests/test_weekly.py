@@ -61,7 +61,8 @@ def test_with_nothing_upcoming_nothing_is_predicted_or_selected(spark, tmp_path)
 def test_the_command_line_runs_a_job_and_reports_missing_input(spark, small_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(command_line, "build_session", lambda: spark)
     command_line.main(["show-teams", "--data-dir", small_dir, "--output-dir", str(tmp_path)])
-    sheets, invalid = (StoredTable(spark, str(tmp_path), name).read() for name in (advice.TEAM_SHEETS, advice.INVALID_MANAGERS))
+    sheets = StoredTable(spark, str(tmp_path), advice.TEAM_SHEETS).read()
+    invalid = StoredTable(spark, str(tmp_path), advice.INVALID_MANAGERS).read()
     assert sheets.where("line = 1").count() + invalid.count() == advice.read_states(spark, small_dir).count()
     with pytest.raises(SystemExit, match="match_facts is missing"):
         command_line.main(["train", "--data-dir", str(tmp_path), "--model-dir", str(tmp_path)])
