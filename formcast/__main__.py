@@ -3,12 +3,13 @@
 import argparse
 from collections.abc import Sequence
 
-from formcast.jobs import advice, forecast, ingest, weekly
+from formcast.jobs import advice, forecast, ingest, landing, weekly
 from formcast.rules import DEFAULT_DISCOUNT, DEFAULT_HORIZON
 from formcast.session import build_session
 from formcast.sources.tables import SchemaMismatchError
 
 _OPTIONS = {
+    "files_dir": {"required": True, "help": "folder of responses saved as one JSON file each"},
     "input_dir": {"required": True, "help": "folder of exported tables and landed payloads"},
     "data_dir": {"required": True, "help": "folder of the tables that the job works on"},
     "model_dir": {"required": True, "help": "folder of the saved model"},
@@ -23,6 +24,7 @@ _OPTIONS = {
 }
 
 _JOBS = {
+    "land": (landing.land_files, "files_dir input_dir"),
     "fetch": (ingest.fetch, "input_dir data_dir"),
     "load": (ingest.load_exports, "input_dir data_dir"),
     "refresh": (ingest.refresh, "input_dir data_dir"),

@@ -16,7 +16,7 @@ from formcast.operators.sheets import squad_lines
 from formcast.session import checkpointed, side_by_side
 from formcast.sources.schemas import CALENDARS, MANAGER, PICKS, PLAYERS, REQUESTS
 from formcast.sources.store import StoredTable
-from formcast.sources.tables import read_table
+from formcast.sources.tables import read_table, read_tables
 
 ANSWERS = "squad_answers"
 REQUEST_SHEETS = "request_sheets"
@@ -31,7 +31,7 @@ REQUEST_ANSWER_COLUMNS = ["request_id", "league_id", "mode", *ANSWER_COLUMNS]
 
 def read_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state of every manager in a folder's picks."""
-    return managers.manager_states(read_table(spark, data_dir, PICKS), read_table(spark, data_dir, CALENDARS))
+    return managers.manager_states(*read_tables(spark, data_dir, PICKS, CALENDARS))
 
 
 def read_outlooks(spark: SparkSession, forecast_dir: str, data_dir: str) -> DataFrame:

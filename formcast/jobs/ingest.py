@@ -1,5 +1,6 @@
 """Filling a data folder with players, clubs, fixtures, histories and facts, and keeping it current."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from formcast.sources.csv_exchange import read_csv, write_csv
 from formcast.sources.feeds import FEEDS, PLAYERS_FEED, SUMMARY_FEED, Feed
 from formcast.sources.schemas import FACTS, FIXTURES, HISTORIES, PAYLOADS, PLAYER, PLAYER_MATCH, PLAYERS, TEAMS, Table
 from formcast.sources.store import StoredTable
-from formcast.sources.tables import as_declared, read_export, read_table
+from formcast.sources.tables import as_declared, read_export, read_table, read_tables
 
 FEATURES = "match_features"
 PLAYER_CHANGES = "player_changes"
@@ -37,38 +38,36 @@ def store_feed(landing: Landing, feed: Feed, data_dir: str) -> DataFrame:
     return StoredTable(landing.spark, data_dir, feed.table.name).overwrite(landing.table(feed))
 
 
-def store_export(rows: DataFrame, table: Table, data_dir: str) -> DataFrame:
-    """Overwrite one table with exported rows. Of match records, only the newest versions are kept."""
-    return StoredTable(rows.sparkSession, data_dir, table.name).overwrite(
-        latest_histories(rows) if table is HISTORIES else rows
-    )
+def store_exports(spark: SparkSession, input_dir: str, data_dir: str, tables: Sequence[Table] = FACT_SOURCES) -> None:
+    """Overwrite a data folder's tables with exported ones. Of match records, only the newest versions are kept."""
 
+    def store(table: Table) -> None:
+        rows = read_table(spark, input_dir, table)
+        StoredTable(spark, data_dir, table.name).overwrite(latest_histories(rows) if table is HISTORIES else rows)
 
-def load_exports(spark: SparkSession, input_dir: str, data_dir: str) -> DataFrame:
-    """Start a data folder from the four exported Parquet tables. Returns the facts."""
+    side_by_side(spark, *[partial(store, table) for table in tables])
 
-    def load(table: Table) -> None:
-        store_export(read_table(spark, input_dir, table), table, data_dir)
 
-    side_by_side(spark, *[partial(load, table) for table in FACT_SOURCES])
+def load_exports(spark: SparkSession, input_dir: str, data_dir: str) -> DataFrame:
+    """Start a data folder from the four exported Parquet tables. Returns the facts."""
+    store_exports(spark, input_dir, data_dir)
     return rebuild_facts(spark, data_dir)
 
 
 def exported_facts(spark: SparkSession, input_dir: str) -> DataFrame:
     """The facts of a folder's four tables, whose histories may hold several versions of a record."""
-    histories, *others = (read_table(spark, input_dir, table) for table in FACT_SOURCES)
+    histories, *others = read_tables(spark, input_dir, *FACT_SOURCES)
     return match_facts(latest_histories(histories), *others)
 
 
 def build_facts(spark: SparkSession, input_dir: str, data_dir: str) -> DataFrame:
     """Overwrite the fact table with the facts of exported tables, and return it as stored."""
-    return StoredTable(spark, data_dir, FACTS.name).overwrite(exported_facts(spark, input_dir))
+    return _store_facts(exported_facts(spark, input_dir), data_dir)
 
 
 def rebuild_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overwrite a data folder's facts from its own four tables, and return them as stored."""
-    facts = match_facts(*[read_table(spark, data_dir, table) for table in FACT_SOURCES])
-    return StoredTable(spark, data_dir, FACTS.name).overwrite(facts)
+    return _store_facts(match_facts(*read_tables(spark, data_dir, *FACT_SOURCES)), data_dir)
 
 
 def rebuild_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,10 +86,12 @@ def refresh(spark: SparkSession, input_dir: str, data_dir: str) -> DataFrame:
     merges = [partial(_merge_feed, landing, feed, data_dir) for feed in FEEDS]
     side_by_side(spark, partial(landing.quarantine, data_dir), *merges)
 
-    leagues = checkpointed(landing.leagues())
-    sources = [StoredTable(spark, data_dir, table.name).read_matching(leagues) for table in FACT_SOURCES]
     facts, features = StoredTable(spark, data_dir, FACTS.name), StoredTable(spark, data_dir, FEATURES)
-    facts.replace(match_facts(*sources), leagues)
+    if not facts.exists():
+        return rebuild_facts(spark, data_dir)
+    leagues = checkpointed(landing.leagues())
+    sources = [partial(StoredTable(spark, data_dir, table.name).read_matching, leagues) for table in FACT_SOURCES]
+    facts.replace(match_facts(*side_by_side(spark, *sources)), leagues)
     if features.exists():
         features.replace(match_features(facts.read_matching(leagues)), leagues)
     return facts.read()
@@ -144,6 +145,15 @@ def facts_from_csv(spark: SparkSession, csv_dir: str) -> DataFrame:
     return match_facts(latest_histories(histories), *others)
 
 
+def _store_facts(facts: DataFrame, data_dir: str) -> DataFrame:
+    """Overwrite the facts, and with them the features if the folder keeps any."""
+    spark = facts.sparkSession
+    stored = StoredTable(spark, data_dir, FACTS.name).overwrite(facts)
+    if StoredTable(spark, data_dir, FEATURES).exists():
+        rebuild_features(spark, data_dir)
+    return stored
+
+
 def _merge_feed(landing: Landing, feed: Feed, data_dir: str) -> None:
     table = StoredTable(landing.spark, data_dir, feed.table.name)
     if feed is SUMMARY_FEED:

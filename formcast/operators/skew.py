@@ -1,4 +1,4 @@
-"""Joining when one key, such as the most popular league, holds a large share of the rows."""
+"""Joining and aggregating when one key, such as the most popular league, holds a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -45,6 +45,15 @@ def sharded(
     return crowd.toDF(*crowd.columns), lookup.toDF(*lookup.columns)
 
 
+def gathered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring each key's rows together, except that adaptive execution splits a crowded key over several tasks.
+
+    Do this before exploding rows for an aggregation by those keys. The partial aggregates then collapse,
+    and the exploded rows never cross the network.
+    """
+    return rows.hint("rebalance", *keys)
+
+
 def spread_join(
     crowd: DataFrame,
     lookup: DataFrame,

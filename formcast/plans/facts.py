@@ -6,7 +6,7 @@ from formcast.jobs import ingest
 from formcast.operators import facts, fixtures, ratings
 from formcast.session import scratch_folder
 from formcast.sources.schemas import FIXTURES, HISTORIES, PLAYERS, TEAMS
-from formcast.sources.tables import read_export, read_table
+from formcast.sources.tables import read_export, read_table, read_tables
 
 
 def latest_histories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def csv_tables_to_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per league, how many rows the fact build and the forecast drop, and why."""
-    others = [read_table(spark, data_dir, table) for table in (PLAYERS, TEAMS, FIXTURES)]
+    others = read_tables(spark, data_dir, PLAYERS, TEAMS, FIXTURES)
     return facts.audit_tables(read_export(spark, data_dir, HISTORIES), *others)
 
 
@@ -49,4 +49,4 @@ def upcoming_fixture_sides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fixture_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each club's next five gameweeks: opponents, difficulty, blanks and doubles."""
-    return fixtures.fixture_outlook(read_table(spark, data_dir, TEAMS), read_table(spark, data_dir, FIXTURES))
+    return fixtures.fixture_outlook(*read_tables(spark, data_dir, TEAMS, FIXTURES))

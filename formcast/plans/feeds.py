@@ -47,14 +47,14 @@ def fetch_feeds_to_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored histories after the landed records are merged in, with what happened to each row."""
     work = scratch_folder(spark)
-    ingest.store_export(read_table(spark, data_dir, HISTORIES), HISTORIES, work)
+    ingest.store_exports(spark, data_dir, work, [HISTORIES])
     return ingest.merge_histories(spark, data_dir, work)
 
 
 def merge_player_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signings, removals, moves and changes of price or availability in the newest player lists."""
     work = scratch_folder(spark)
-    ingest.store_export(read_table(spark, data_dir, PLAYERS), PLAYERS, work)
+    ingest.store_exports(spark, data_dir, work, [PLAYERS])
     return ingest.merge_players(spark, data_dir, work)
 
 

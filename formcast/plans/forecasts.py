@@ -14,7 +14,7 @@ from formcast.plans.features import training_set, training_set_point_in_time
 from formcast.session import checkpointed, scratch_folder, side_by_side
 from formcast.sources.schemas import FIXTURES, PLAYER_MATCH, PLAYERS
 from formcast.sources.store import StoredTable
-from formcast.sources.tables import literal_rows, read_table
+from formcast.sources.tables import literal_rows, read_tables
 
 _RELOAD_COLUMNS = {
     **dict.fromkeys(PLAYER_MATCH, "bigint"),
@@ -27,8 +27,8 @@ _RELOAD_COLUMNS = {
 def model_folder(spark: SparkSession, data_dir: str) -> str:
     """A new folder with the facts, players and fixtures that the train and predict jobs read."""
     work = scratch_folder(spark)
-    copies = [partial(ingest.store_export, read_table(spark, data_dir, t), t, work) for t in (PLAYERS, FIXTURES)]
-    side_by_side(spark, partial(ingest.build_facts, spark, data_dir, work), *copies)
+    copy = partial(ingest.store_exports, spark, data_dir, work, [PLAYERS, FIXTURES])
+    side_by_side(spark, partial(ingest.build_facts, spark, data_dir, work), copy)
     return work
 
 
@@ -74,7 +74,7 @@ def score_with_missing_inputs(
         return literal_rows(spark, _RELOAD_COLUMNS)
     reloaded = PointsModel.load(spark, work)
     snapshot = latest_snapshot(StoredTable(spark, work, ingest.FEATURES).read())
-    rows = scoring_set(snapshot, read_table(spark, data_dir, PLAYERS), read_table(spark, data_dir, FIXTURES))
+    rows = scoring_set(snapshot, *read_tables(spark, data_dir, PLAYERS, FIXTURES))
     lost = [name for name in model.inputs if name.startswith("expected_")]
     rows = rows.withColumn("lost_values", F.size(F.array_compact(F.array(*lost))).cast("bigint"))
     rows = model.score(rows, "original_points")
@@ -100,7 +100,7 @@ def tune_points_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def season_replay_backtest(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """What one squad per league would have scored by following the weekly advice over recent gameweeks."""
-    players, fixtures = read_table(spark, data_dir, PLAYERS), read_table(spark, data_dir, FIXTURES)
+    players, fixtures = read_tables(spark, data_dir, PLAYERS, FIXTURES)
     return replay_season(ingest.exported_facts(spark, data_dir), players, fixtures, settings=settings)
 
 
@@ -109,7 +109,7 @@ def weekly_run_fresh_squads(
 ) -> DataFrame:
     """Each league's best fresh squad after the weekly run on the exported tables and landed payloads."""
     work = scratch_folder(spark)
-    ingest.load_exports(spark, data_dir, work)
+    ingest.store_exports(spark, data_dir, work)
     return weekly.weekly_run(spark, data_dir, work, work, work, settings=settings)
 
 
@@ -118,5 +118,5 @@ def weekly_run_manager_transfers(
 ) -> DataFrame:
     """Every manager's best transfers after the same weekly run."""
     work = scratch_folder(spark)
-    ingest.load_exports(spark, data_dir, work)
+    ingest.store_exports(spark, data_dir, work)
     return weekly.weekly_run(spark, data_dir, work, work, work, live_squads=True, settings=settings)

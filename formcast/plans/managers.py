@@ -8,7 +8,7 @@ from formcast.operators import managers, ownership, standings
 from formcast.session import scratch_folder
 from formcast.sources.schemas import CALENDARS, PICKS, PLAYERS
 from formcast.sources.store import StoredTable
-from formcast.sources.tables import read_table
+from formcast.sources.tables import read_table, read_tables
 
 
 def current_gameweeks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +18,7 @@ def current_gameweeks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_current_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per pick of every manager's current squad, as read back after storing them."""
-    fetches = managers.current_fetches(read_table(spark, data_dir, PICKS), read_table(spark, data_dir, CALENDARS))
+    fetches = managers.current_fetches(*read_tables(spark, data_dir, PICKS, CALENDARS))
     return StoredTable(spark, scratch_folder(spark), "current_picks").overwrite(managers.flatten_picks(fetches))
 
 

@@ -4,9 +4,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formcast.sources import paths
 from formcast.sources.schemas import Table, ddl
-from formcast.sources.tables import MissingTableError, SchemaMismatchError
+from formcast.sources.tables import SchemaMismatchError, require
 
 _DIALECT = {
     "header": True,
@@ -35,8 +34,7 @@ def read_csv(spark: SparkSession, folder: str, table: Table, line_end: str = "\n
     every other file's header as it reads it, and fails on a value that is not of its declared type.
     """
     path = f"{folder}/{table.name}.csv"
-    if not paths.exists(spark, path):
-        raise MissingTableError(f"The table {table.name} is missing: there is nothing at {path}.")
+    require(spark, path, table)
 
     def reader():
         # An empty field is null whatever the marker is. A marker that occurs nowhere leaves "" as empty text.

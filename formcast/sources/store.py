@@ -32,12 +32,8 @@ class StoredTable:
         self._pending = f"{self.path}/_pending_blocks"
 
     def exists(self) -> bool:
-        """Whether the table has been written. An export at its path is refused: merging would damage it."""
-        if paths.contains(self.spark, self.path, f"{BLOCK}=*"):
-            return True
-        if paths.is_file(self.spark, self.path) or paths.contains(self.spark, self.path, "[!_.]*"):
-            raise ValueError(f"{self.path} is not laid out in league blocks; load it into a data folder first.")
-        return False
+        """Whether the table has been written."""
+        return paths.contains(self.spark, self.path, f"{BLOCK}=*")
 
     def read(self) -> DataFrame:
         """All rows."""
@@ -58,6 +54,7 @@ class StoredTable:
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table and return its rows as read back."""
+        self._refuse_export()
         _write(_laid_out(rows), self.path)
         if not self.exists():
             self._write_empty_block(rows, 0)
@@ -117,6 +114,12 @@ class StoredTable:
             paths.write_note(self.spark, self._pending, " ".join(map(str, blocks)))
             self._finish_merge()
 
+    def _refuse_export(self) -> None:
+        """Mixing up the input and data folders must not cost the provider's files."""
+        has_files = paths.is_file(self.spark, self.path) or paths.contains(self.spark, self.path, "[!_.]*")
+        if has_files and not self.exists():
+            raise ValueError(f"{self.path} is not laid out in league blocks; write to a separate data folder.")
+
     def _read_blocks(self, blocks: list[int]) -> DataFrame:
         listed = ", ".join(map(str, blocks)) or "NULL"
         return self.spark.read.parquet(self.path).where(f"{BLOCK} IN ({listed})").drop(BLOCK)

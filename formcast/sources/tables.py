@@ -1,11 +1,13 @@
 """Reading declared tables from Parquet, in one go or as a stream."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcast.functions.text import decimal_from_text
+from formcast.session import side_by_side
 from formcast.sources import paths
 from formcast.sources.schemas import Table, ddl
 
@@ -23,6 +25,11 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return as_declared(_read_checked(spark, folder, table, table.columns), table)
 
 
+def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
+    """Read several tables, checking their schemas at the same time."""
+    return side_by_side(spark, *[partial(read_table, spark, folder, table) for table in tables])
+
+
 def read_export(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read a table exactly as the provider sent it, with decimals still as text."""
     return _read_checked(spark, folder, table, table.export_columns).selectExpr(*table.export_columns)
@@ -30,11 +37,15 @@ def read_export(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 def read_stream(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """Follow the files of an exported table as they land."""
+    path = paths.table_path(folder, table.name)
+    require(spark, path, table)
     reader = spark.readStream.schema(ddl(table.export_columns))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The braces make the path a glob, which lets the table be a single file as well as a folder.
-    return as_declared(reader.parquet(paths.table_path(folder, f"{{{table.name}}}")), table)
+    if paths.is_file(spark, path):
+        # A file stream takes a folder or a glob, so a single file is named by a glob that matches only it.
+        path = paths.table_path(folder, f"{{{table.name}}}")
+    return as_declared(reader.parquet(path), table)
 
 
 def as_declared(rows: DataFrame, table: Table) -> DataFrame:
@@ -50,10 +61,15 @@ def literal_rows(spark: SparkSession, columns: Mapping[str, str], rows: Sequence
     return spark.range(1, numPartitions=1).select(F.inline(structs))
 
 
-def _read_checked(spark: SparkSession, folder: str, table: Table, columns: Mapping[str, str]) -> DataFrame:
-    path = paths.table_path(folder, table.name)
+def require(spark: SparkSession, path: str, table: Table) -> None:
+    """Stop with a clear message if a table is not where it should be."""
     if not paths.exists(spark, path):
         raise MissingTableError(f"The table {table.name} is missing: there is nothing at {path}.")
+
+
+def _read_checked(spark: SparkSession, folder: str, table: Table, columns: Mapping[str, str]) -> DataFrame:
+    path = paths.table_path(folder, table.name)
+    require(spark, path, table)
     rows = spark.read.parquet(path)
     found = dict(rows.dtypes)
     faults = [

@@ -14,7 +14,7 @@ from formcast.operators.player_form import PLAYER_FORM
 from formcast.operators.standings import gameweek_scores
 from formcast.session import checkpointed
 from formcast.sources.schemas import CALENDARS, FACTS, FIXTURES, HISTORIES, PICKS, PLAYER, PLAYER_MATCH, PLAYERS, TEAMS
-from formcast.sources.tables import read_table
+from formcast.sources.tables import read_tables
 from formcast.streaming.runner import Stream
 
 PLAYER_FORMS = "player_form"
@@ -51,7 +51,7 @@ def keep_live_scores(stream: Stream, data_dir: str) -> StreamingQuery:
     """
     spark, points, scores = stream.spark, "match_points", stream.table(LIVE_SCORES)
     upsert = _fact_upserter(stream, data_dir, points, [*PLAYER_MATCH, "gameweek", "total_points"])
-    fetches = current_fetches(read_table(spark, data_dir, PICKS), read_table(spark, data_dir, CALENDARS))
+    fetches = current_fetches(*read_tables(spark, data_dir, PICKS, CALENDARS))
     lineups = checkpointed(lineups_of(fetches))
 
     def merge(batch: DataFrame, number: int) -> None:
@@ -95,7 +95,7 @@ def _fact_upserter(
     stream: Stream, data_dir: str, name: str, columns: Sequence[str]
 ) -> Callable[[DataFrame], DataFrame]:
     """A function that upserts some columns of a batch's facts into a table, and returns those facts."""
-    context = [read_table(stream.spark, data_dir, table) for table in (PLAYERS, TEAMS, FIXTURES)]
+    context = read_tables(stream.spark, data_dir, PLAYERS, TEAMS, FIXTURES)
 
     def upsert(batch: DataFrame) -> DataFrame:
         facts = checkpointed(with_match_context(latest_histories(batch), *context).selectExpr(*columns, "fetched_at"))

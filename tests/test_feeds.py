@@ -123,7 +123,7 @@ def test_merging_players_twice_logs_each_change_once(spark, tmp_path):
     listed = [{"id": 1, "news": "fit"}, {"id": 2, "chance_of_playing_next_round": 0}, {"id": 4}]
     payloads = [payload("players", *listed, {"id": 3, "team": None}), payload("players", league_id=3)]
     input_dir, data_dir = write_folder(tmp_path / "in", players=stored, payloads=payloads), str(tmp_path / "data")
-    ingest.store_export(read_table(spark, input_dir, PLAYERS), PLAYERS, data_dir)
+    ingest.store_exports(spark, input_dir, data_dir, [PLAYERS])
     for _ in range(2):
         changes = tuples(ingest.merge_players(spark, input_dir, data_dir), "league_id", "player_id", "change")
         assert changes == [(1, 2, "changed"), (1, 3, "removed"), (1, 4, "added"), (3, 1, "removed")]

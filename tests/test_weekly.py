@@ -11,8 +11,8 @@ from formcast.model.points import ModelSettings
 from formcast.operators.pool import player_pool
 from formcast.sources.store import StoredTable
 from tests.brute_force import check_answer, checked_score, players_by_league
+from tests.problems import solve
 from tests.rows import payload, write_folder
-from tests.test_squad_search import solve
 
 FEW_TREES = ModelSettings(trees=2)
 
