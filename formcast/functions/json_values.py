@@ -22,16 +22,25 @@ def whole_json(text: Column) -> Column:
     return F.transform(F.array(parsed), unsealed)[0]
 
 
+def reading_type(kind: str) -> str:
+    """The type under which ``from_json`` should read a field that is meant to become a ``kind``.
+
+    It is strict about integers and booleans, so ``"3"`` and ``3.0`` are not integers. But it takes any
+    value as text, so text and decimals are read as variants and checked by ``json_as``.
+    """
+    return {"string": "variant", "double": "variant", "timestamp": "string"}.get(kind, kind)
+
+
 def json_as(value: Column, kind: str) -> Column:
-    """Convert a variant to the SQL type ``kind`` if it was sent as a fitting JSON type, else to null.
+    """Finish a field that was read under ``reading_type(kind)``; one sent as an unfitting type gives null.
 
-    Doubles may be bare or quoted, and timestamps are ISO-8601 text. No other conversion is made:
-    ``"3"`` and ``3.0`` are not integers, and ``3`` is not text.
+    Decimals may be bare or quoted, and times are ISO-8601 text.
     """
-    sent_as = F.schema_of_variant(value)
     if kind == "timestamp":
-        return time_from_text(value.try_cast("string"))
-    if kind == "double":
-        quoted = decimal_from_text(value.try_cast("string"))
-        return F.when(sent_as == "STRING", quoted).when(sent_as != "BOOLEAN", value.try_cast("double"))
-    return F.when(sent_as == kind.upper(), value.try_cast(kind))
+        return time_from_text(value)
+    if reading_type(kind) != "variant":
+        return value
+    sent_as, text = F.schema_of_variant(value), value.try_cast("string")
+    if kind == "string":
+        return F.when(sent_as == "STRING", text)
+    return F.when(sent_as == "STRING", decimal_from_text(text)).when(sent_as != "BOOLEAN", value.try_cast("double"))

@@ -16,7 +16,7 @@ def validate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payload's status and number of records. Unreadable ones are quarantined."""
     landing = Landing(read_table(spark, data_dir, PAYLOADS), wanted=())
     landing.quarantine(scratch_folder(spark))
-    return landing.parsed.select("payload_id", "league_id", "feed", "status", "records")
+    return landing.checked.select("payload_id", "league_id", "feed", "status", "records")
 
 
 def ingest_players(spark: SparkSession, data_dir: str) -> DataFrame:

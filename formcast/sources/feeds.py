@@ -1,6 +1,6 @@
 """Landed JSON responses: checking them and turning their records into typed rows.
 
-Each body is parsed once, in the JVM. A bad payload or record gets a reason instead of failing the job.
+All parsing stays in the JVM. A bad payload or record gets a reason instead of failing the job.
 """
 
 from collections.abc import Mapping
@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formcast.functions.json_values import json_as, whole_json
+from formcast.functions.json_values import json_as, reading_type, whole_json
 from formcast.operators.versions import newest
 from formcast.sources import schemas
 from formcast.sources.schemas import Table
@@ -74,12 +74,8 @@ RECORD_VERSION = [*PAYLOAD_VERSION, "place"]
 _PAYLOAD_COLUMNS = ["payload_id", "league_id", "feed", "fetched_at"]
 
 
-def parse_payloads(payloads: DataFrame) -> DataFrame:
-    """Give each payload a ``status``.
-
-    A readable one gets its array of records as the variant ``items`` and their number as ``records``.
-    Any other keeps its ``body``, for the quarantine.
-    """
+def check_payloads(payloads: DataFrame) -> DataFrame:
+    """Give each payload a ``status``, and a readable one the number of its ``records``."""
     # An object that repeats a name is still JSON; this makes the last value count instead of failing.
     payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     document, objects = F.col("document"), F.col("objects")
@@ -91,36 +87,30 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
         .when(objects.isNull() | F.exists(objects, F.isnull), "wrong_shape")
         .otherwise(READABLE)
     )
-    readable = F.col("status") == READABLE
     return (
         # Exploding a one-item array keeps later filters from being pushed below the parse and repeating it.
         payloads.withColumn("document", F.explode(F.array(whole_json(F.col("body")))))
         .withColumn("items", F.when(F.col("feed") == SUMMARY_FEED.name, history).otherwise(document))
         .withColumn("objects", F.try_variant_get("items", "$", "array<struct<id:boolean>>"))
         .withColumn("status", status)
-        .select(
-            *_PAYLOAD_COLUMNS,
-            "status",
-            F.when(readable, F.size(objects).cast("bigint")).alias("records"),
-            F.when(readable, F.col("items")).alias("items"),
-            F.when(~readable, F.col("body")).alias("body"),
-        )
+        .withColumn("records", F.when(F.col("status") == READABLE, F.size(objects).cast("bigint")))
+        .select(*_PAYLOAD_COLUMNS, "body", "status", "records")
     )
 
 
-def unreadable_payloads(parsed: DataFrame) -> DataFrame:
+def unreadable_payloads(checked: DataFrame) -> DataFrame:
     """The payloads that cannot be used, with their status and body."""
-    return parsed.where(F.col("status") != READABLE).select(*_PAYLOAD_COLUMNS, "status", "body")
+    return checked.where(F.col("status") != READABLE).select(*_PAYLOAD_COLUMNS, "status", "body")
 
 
-def readable_payloads(parsed: DataFrame) -> DataFrame:
+def readable_payloads(checked: DataFrame) -> DataFrame:
     """The payloads that can be used."""
-    return parsed.where(F.col("status") == READABLE)
+    return checked.where(F.col("status") == READABLE)
 
 
-def payloads_in_force(parsed: DataFrame, feed: Feed) -> DataFrame:
+def payloads_in_force(checked: DataFrame, feed: Feed) -> DataFrame:
     """The readable payloads that count: a league's newest snapshot, or all summaries."""
-    readable = readable_payloads(parsed).where(F.col("feed") == feed.name)
+    readable = readable_payloads(checked).where(F.col("feed") == feed.name)
     return newest(readable, schemas.LEAGUE, PAYLOAD_VERSION) if feed in SNAPSHOT_FEEDS else readable
 
 
@@ -129,16 +119,20 @@ def typed_records(payloads: DataFrame, feed: Feed) -> DataFrame:
 
     A rejected record has a ``reason`` and its JSON text as ``record``; both are null otherwise.
     """
-    declared = schemas.ddl(dict.fromkeys(feed.fields.values(), "variant"))
-    items = F.posexplode(F.try_variant_get("items", "$", f"array<struct<{declared}>>")).alias("place", "item")
+    fields = {sent: reading_type(feed.table.columns[name]) for name, sent in feed.fields.items()}
+    declared = f"array<struct<{schemas.ddl(fields)}>>"
+    if feed is SUMMARY_FEED:
+        path, items = "$.history", F.from_json("body", f"history {declared}")["history"]
+    else:
+        path, items = "$", F.from_json("body", declared)
     typed = {name: json_as(F.col("item")[sent], feed.table.columns[name]) for name, sent in feed.fields.items()}
     reason = F.coalesce(*[F.when(F.isnull(name), f"missing_{name}") for name in feed.required])
     return (
-        payloads.select(*_PAYLOAD_COLUMNS, items)
+        payloads.select(*_PAYLOAD_COLUMNS, "body", F.posexplode(items).alias("place", "item"))
         .withColumns(typed)
         .withColumn("reason", reason)
-        .withColumn("record", F.when(F.isnotnull("reason"), F.to_json("item")))
-        .drop("item")
+        .withColumn("record", F.expr(f"IF(reason IS NULL, NULL, get_json_object(body, '{path}[' || place || ']'))"))
+        .drop("body", "item")
     )
 
 

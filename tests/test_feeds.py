@@ -1,11 +1,13 @@
 """Reading landed JSON. Every body here, the broken ones included, is made up for the test."""
 
+import json
+
 import pytest
 
 from formcast.jobs import ingest
 from formcast.jobs.landing import REJECTED_RECORDS, UNREADABLE_PAYLOADS, Landing
 from formcast.plans.feeds_sql import REFRESHED_FACTS_SQL
-from formcast.sources.feeds import FIXTURES_FEED, PLAYERS_FEED, SUMMARY_FEED, TEAMS_FEED, parse_payloads
+from formcast.sources.feeds import FIXTURES_FEED, PLAYERS_FEED, SUMMARY_FEED, TEAMS_FEED, check_payloads
 from formcast.sources.schemas import FACTS, PAYLOADS, PLAYERS
 from formcast.sources.store import StoredTable
 from formcast.sources.tables import read_table
@@ -42,8 +44,8 @@ def test_each_payload_gets_the_first_status_that_applies(spark):
         ("teams", '[{},{"id":"x","id":[1],"more":{"a":null}}]', "readable", 2),
         ("summary", '{"\\u0068istory":[{}],"other":1}', "readable", 1),
     ]
-    parsed = parse_payloads(frame(spark, PAYLOADS, [{"feed": feed, "body": body} for feed, body, *_ in cases]))
-    assert tuples(parsed, "payload_id", "status", "records") == [(n, *case[2:]) for n, case in enumerate(cases)]
+    checked = check_payloads(frame(spark, PAYLOADS, [{"feed": feed, "body": body} for feed, body, *_ in cases]))
+    assert tuples(checked, "payload_id", "status", "records") == [(n, *case[2:]) for n, case in enumerate(cases)]
 
 
 def test_a_mistyped_field_is_null_and_spoils_nothing_else(spark):
@@ -56,6 +58,17 @@ def test_a_mistyped_field_is_null_and_spoils_nothing_else(spark):
     assert [row[3] for row in rows] == [value if isinstance(value, str) else None for value in sent]
 
 
+def test_mistyped_fields_inside_a_summary_spoil_nothing_either(spark):
+    junk = ["", "3", 3.5, 1e2, 2**70, False, [[{"bps": 1}], 2], {"history": [{"element": 1}], "bonus": 9}]
+    records = [{"fixture": n, "bps": value, "bonus": n, "threat": value} for n, value in enumerate(junk)]
+    summary = payload("summary", {"fixture": 99, "was_home": "true"}, *records, {"fixture": 98, "was_home": 1})
+    landing = Landing(frame(spark, PAYLOADS, [summary]), (SUMMARY_FEED,))
+    threats = [None, 3, 3.5, 100, 2.0**70, None, None, None]
+    rows = tuples(landing.winners(SUMMARY_FEED), "fixture_id", "bps", "bonus", "threat")
+    assert rows == [(n, None, n, threat) for n, threat in enumerate(threats)]
+    assert [json.loads(text)["was_home"] for _, text in tuples(landing.rejected(), "place", "record")] == ["true", 1]
+
+
 def test_a_time_needs_a_zone(spark):
     good = ["2025-01-01T03:00:00Z", "2025-01-01T04:30:00.000+01:30", "2025-01-01T03:00Z", "20250101T020000-0100"]
     bad = ["2025-01-01T03:00:00", "2025-01-01", "2025-02-30T03:00:00Z", "soon", 1735700400, None]
