@@ -1,0 +1,121 @@
+"""Upper bounds on a squad's score by Lagrangian relaxation (Fisher, Management Science 27(1), 1981).
+
+A shape is a formation together with the captain's position. It gives every squad slot a weight: 2 for
+the captain, 1 for other starters and 0 for the bench. Putting a price on money, on transfers and on each
+club's places, instead of limiting them, leaves one small dynamic program per position. Whatever the
+prices, its value is at least the score of any legal squad of that shape.
+
+The last axis of every array runs over problems, so a whole batch is bounded at once.
+"""
+
+from itertools import product
+from typing import NamedTuple
+
+import numpy as np
+
+from formcast.rules import Rules
+
+# The rows of a table of limits or prices: money, transfers, and from there on one per club.
+MONEY, TRANSFERS, CLUBS = 0, 1, 2
+
+
+class Grid(NamedTuple):
+    """Each problem's limits, and its candidates by position and then falling points.
+
+    ``handicap`` is infinite for padding. Otherwise it is tiny and leans ties towards owned and better players.
+    """
+
+    points: np.ndarray
+    cost: np.ndarray
+    is_new: np.ndarray
+    club: np.ndarray
+    handicap: np.ndarray
+    limits: np.ndarray
+
+
+class Priced(NamedTuple):
+    """The value of a priced problem, and two tables for every slot.
+
+    ``gain[slot][i]`` is the most that the slot and its position's later ones yield if the position's
+    candidate ``i`` fills it. ``best[slot][i]`` is the greatest gain from candidate ``i`` on.
+    """
+
+    bound: np.ndarray
+    gain: list[np.ndarray]
+    best: list[np.ndarray]
+
+
+class Relaxation:
+    """The priced problem for grids that hold ``widths`` candidates of each position."""
+
+    def __init__(self, widths: np.ndarray, rules: Rules):
+        spans = [slice(end - width, end) for width, end in zip(widths, widths.cumsum())]
+        self.positions = list(zip(spans, rules.slots.values()))
+        self.shapes = _slot_weights(rules)
+        self.club_cap = rules.club_cap
+
+    def solve(self, grid: Grid, weights: np.ndarray, prices: np.ndarray) -> Priced:
+        """Fill each position's slots in candidate order, so that its best players are the ones who start."""
+        count = prices.shape[1]
+        toll = prices[CLUBS:].take(grid.club * count + np.arange(count))
+        toll += prices[MONEY] * grid.cost + prices[TRANSFERS] * grid.is_new + grid.handicap
+        bound, gains, bests = (prices * grid.limits).sum(axis=0), [], []
+        for span, slots in self.positions:
+            gain = grid.points[span, None] * weights[slots]
+            gain -= toll[span, None]
+            best = np.empty((len(gain) + 1, len(slots), count))
+            best[-1] = -np.inf
+            for head, gain_here, best_here, best_after in zip(gain[::-1, :-1], gain[::-1], best[-2::-1], best[::-1]):
+                head += best_after[1:]
+                np.maximum(gain_here, best_after, out=best_here)
+            bound += best[0, 0]
+            gains.extend(gain.swapaxes(0, 1))
+            bests.extend(best.swapaxes(0, 1))
+        return Priced(bound, gains, bests)
+
+    def picks(self, priced: Priced) -> np.ndarray:
+        """The candidate in each slot of the squads that reach the priced value."""
+        picks, problem = [], np.arange(len(priced.bound))
+        for span, slots in self.positions:
+            start = 0
+            for slot in slots:
+                start = (priced.best[slot] >= priced.best[slot][start, problem]).sum(axis=0, dtype=np.int32)
+                picks.append(span.start + start - 1)
+        return np.array(picks)
+
+    def bound_all_shapes(self, grid: Grid, prices: np.ndarray) -> np.ndarray:
+        """Every shape's bound for every problem. Shapes that weigh a position alike share its work."""
+        patterns = [np.unique(self.shapes[slots], axis=1, return_inverse=True) for _, slots in self.positions]
+        bounds = np.tile((prices * grid.limits).sum(axis=0), (self.shapes.shape[1], 1))
+        for turn in range(max(distinct.shape[1] for distinct, _ in patterns)):
+            weights = np.vstack([distinct.take([turn], axis=1, mode="clip") for distinct, _ in patterns])
+            priced = self.solve(grid, weights, prices)
+            for (_, slots), (_, pattern_of_shape) in zip(self.positions, patterns):
+                bounds[pattern_of_shape.ravel() == turn] += priced.best[slots[0]][0]
+        return bounds
+
+    def cheapest_squad(self, grid: Grid) -> np.ndarray:
+        """Exactly the least that a squad within the quotas and the club cap costs, adding one club at a time."""
+        quotas = [len(slots) for _, slots in self.positions]
+        cheapest = np.full((*(quota + 1 for quota in quotas), grid.cost.shape[1]), np.inf)
+        cheapest[(0,) * len(quotas)] = 0
+        draws = [draw for draw in np.ndindex(cheapest.shape[:-1]) if 0 < sum(draw) <= self.club_cap]
+        for club in np.unique(grid.club):
+            costs = np.where((grid.club == club) & (grid.handicap < np.inf), grid.cost, np.inf)
+            totals = [np.sort(costs[span], axis=0).cumsum(axis=0) for span, _ in self.positions]
+            before = cheapest.copy()
+            for draw in draws:
+                after = cheapest[tuple(slice(taken, None) for taken in draw)]
+                price = sum(total[taken - 1] for total, taken in zip(totals, draw) if taken)
+                np.minimum(after, before[tuple(map(slice, after.shape))] + price, out=after)
+        return cheapest[tuple(quotas)]
+
+
+def _slot_weights(rules: Rules) -> np.ndarray:
+    """One column of slot weights for each formation and captain's position."""
+    shapes = []
+    for formation in product(*(range(p.fewest_starters, p.most_starters + 1) for p in rules.positions)):
+        if sum(formation) == rules.starters:
+            starts = np.concatenate([np.arange(p.in_squad) < taken for p, taken in zip(rules.positions, formation)])
+            shapes += [starts + np.eye(len(starts))[slots[0]] for slots in rules.slots.values() if starts[slots[0]]]
+    return np.column_stack(shapes)

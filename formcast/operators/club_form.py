@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from formcast.functions.numbers import sum_or_zero
 from formcast.operators.rolling import RollingMeans
+from formcast.session import task_slots
 from formcast.sources.schemas import CLUB
 
 # The gameweek totals that make up a club's form.
@@ -75,7 +76,7 @@ def with_opponent_form(rows: DataFrame, club_splits: DataFrame) -> DataFrame:
 
 def _split_totals(facts: DataFrame) -> DataFrame:
     """Totals per split. Facts are reduced first, and everything after shares one partitioning by club."""
-    by_position = club_totals(facts, by=["element_type"]).repartition(*CLUB)
+    by_position = club_totals(facts, by=["element_type"]).repartition(task_slots(facts.sparkSession), *CLUB)
     splits = F.expr(f"explode(array({_OVERALL}, {_VENUE}, {_POSITION}))")
     return club_totals(by_position.withColumn("split", splits), by=["split"])
 

@@ -7,6 +7,7 @@ from formcast.operators import club_form
 from formcast.operators.fixtures import fixture_difficulty, upcoming_sides
 from formcast.operators.player_form import PLAYER_FORM, PLAYER_VENUE_FORM
 from formcast.operators.versions import newest
+from formcast.session import task_slots
 from formcast.sources.schemas import CLUB, PLAYER, PLAYER_MATCH
 
 LABEL = "total_points"
@@ -73,7 +74,8 @@ def player_fixtures(players: DataFrame, fixtures: DataFrame) -> DataFrame:
         "now_cost AS value",
         "selected_by_percent",
     )
-    return present.join(upcoming_sides(fixtures), CLUB)
+    # The join multiplies rows, so its tasks are not left to be sized by the small players table.
+    return present.repartition(task_slots(players.sparkSession), *CLUB).join(upcoming_sides(fixtures), CLUB)
 
 
 def scoring_set(snapshot: DataFrame, players: DataFrame, fixtures: DataFrame) -> DataFrame:
