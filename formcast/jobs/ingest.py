@@ -83,13 +83,13 @@ def refresh(spark: SparkSession, input_dir: str, data_dir: str) -> DataFrame:
     all of a league's facts, so there is no smaller unit. Blocks without such a league are not touched.
     """
     landing = Landing(read_table(spark, input_dir, PAYLOADS))
+    leagues = landing.leagues()
     merges = [partial(_merge_feed, landing, feed, data_dir) for feed in FEEDS]
     side_by_side(spark, partial(landing.quarantine, data_dir), *merges)
 
     facts, features = StoredTable(spark, data_dir, FACTS.name), StoredTable(spark, data_dir, FEATURES)
     if not facts.exists():
         return rebuild_facts(spark, data_dir)
-    leagues = checkpointed(landing.leagues())
     sources = [partial(StoredTable(spark, data_dir, table.name).read_matching, leagues) for table in FACT_SOURCES]
     facts.replace(match_facts(*side_by_side(spark, *sources)), leagues)
     if features.exists():

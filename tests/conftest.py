@@ -7,6 +7,9 @@ from formcast.session import build_session
 
 pytest.register_assert_rewrite("tests.compare", "tests.brute_force")
 
+# JVM options that suit thousands of jobs over a few rows each.
+SHORT_JOBS = "-XX:+UseParallelGC -Xmn300m -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,7 +17,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "3g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn300m -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": SHORT_JOBS,
         "spark.buffer.pageSize": "2m",
     }
     session = build_session("local[*]", settings)
