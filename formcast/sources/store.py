@@ -32,8 +32,8 @@ class StoredTable:
         self._pending = f"{self.path}/_pending_blocks"
 
     def exists(self) -> bool:
-        """Whether the table has been written."""
-        return paths.contains(self.spark, self.path, f"{BLOCK}=*")
+        """Whether the table has been written. After a stop, all its blocks may be waiting to be published."""
+        return paths.contains(self.spark, self.path, f"{BLOCK}=*") or bool(paths.read_note(self.spark, self._pending))
 
     def read(self) -> DataFrame:
         """All rows."""

@@ -109,6 +109,13 @@ def test_a_reloaded_model_ignores_column_order(spark, small_dir):
     assert changed.any() and (rows.lost_values[changed] > 0).all()
 
 
+def test_predictions_are_the_same_from_stored_and_from_rebuilt_features(spark, small_dir, tmp_path):
+    work = forecasts.model_folder(spark, small_dir)
+    forecast.train(spark, work, work, FEW_TREES)
+    rebuilt = forecast.predict(spark, work, work, str(tmp_path))
+    assert_same_rows(rebuilt, forecasts.predict_upcoming_points(spark, small_dir, FEW_TREES))
+
+
 def test_held_out_labels_never_reach_a_fit(spark, honest_rows, tmp_path):
     aged = evaluation.with_age(honest_rows)
     tampered = aged.withColumn("total_points", F.expr("IF(age = 0, 1000, total_points)")).drop("age")
