@@ -81,6 +81,8 @@ def refresh(spark: SparkSession, input_dir: str, data_dir: str) -> DataFrame:
     Snapshots replace a league's rows and match records are upserted. Facts, and features if the folder
     keeps them, are then rebuilt for the leagues that had a readable payload: a new player list restamps
     all of a league's facts, so there is no smaller unit. Blocks without such a league are not touched.
+
+    A summary counts only if the payloads also hold a player list that names its player.
     """
     landing = Landing(read_table(spark, input_dir, PAYLOADS))
     leagues = landing.leagues()

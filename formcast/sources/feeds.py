@@ -91,6 +91,7 @@ def check_payloads(payloads: DataFrame) -> DataFrame:
         # Exploding a one-item array keeps later filters from being pushed below the parse and repeating it.
         payloads.withColumn("document", F.explode(F.array(whole_json(F.col("body")))))
         .withColumn("items", F.when(F.col("feed") == SUMMARY_FEED.name, history).otherwise(document))
+        # Any struct will do here: the cast gives null exactly for what is not an array, or not an object in it.
         .withColumn("objects", F.try_variant_get("items", "$", "array<struct<id:boolean>>"))
         .withColumn("status", status)
         .withColumn("records", F.when(F.col("status") == READABLE, F.size(objects).cast("bigint")))
