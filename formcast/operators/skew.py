@@ -19,28 +19,33 @@ def sharded(
     rows_per_shard: int,
     most_shards: int | None = None,
     sized_like: DataFrame | None = None,
+    key_counts: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Add a ``SHARD`` column to both sides of a join on ``keys``.
 
     A crowded key's rows are dealt by a hash of ``spread_by`` to shards of about ``rows_per_shard``, or
-    to ``most_shards`` larger ones, and its ``lookup`` rows are repeated for each. Other keys have one
-    shard and cost nothing extra. Key sizes are counted in ``sized_like`` if it is given: a cheaper
-    frame, such as the raw table that ``crowd`` comes from.
+    to ``most_shards`` larger ones, and its ``lookup`` rows are repeated for each. A key that holds nulls
+    is split like any other. Small keys have one shard and cost nothing extra.
+
+    Key sizes are counted in ``sized_like`` if it is given: a cheaper frame, such as the raw table that
+    ``crowd`` comes from. A caller that already has them passes ``key_counts``: the keys and a ``count``.
     """
+    if key_counts is None:
+        key_counts = (crowd if sized_like is None else sized_like).groupBy(*keys).count()
+    split_names = [f"_split_{key}" for key in keys]
     split_keys = F.broadcast(
-        (crowd if sized_like is None else sized_like)
-        .groupBy(*keys)
-        .count()
-        .where(F.col("count") > rows_per_shard)
+        key_counts.where(F.col("count") > rows_per_shard)
         .orderBy(F.desc("count"), *keys)
         .limit(_MOST_SPLIT_KEYS)
-        .select(*keys, F.least(F.ceil(F.col("count") / rows_per_shard), F.lit(most_shards)).alias("_shards"))
+        .select(*keys, F.least(F.ceil(F.col("count") / rows_per_shard), F.lit(most_shards)))
+        .toDF(*split_names, "_shards")
     )
+    same_key = [F.col(key).eqNullSafe(F.col(name)) for key, name in zip(keys, split_names)]
     shards = F.coalesce("_shards", F.lit(1))
     dealt = F.pmod(F.xxhash64(*spread_by), shards)
     repeated = F.explode(F.sequence(F.lit(0), shards - 1))
-    crowd = crowd.join(split_keys, list(keys), "left").withColumn(SHARD, dealt).drop("_shards")
-    lookup = lookup.join(split_keys, list(keys), "left").withColumn(SHARD, repeated).drop("_shards")
+    crowd = crowd.join(split_keys, same_key, "left").withColumn(SHARD, dealt).drop("_shards", *split_names)
+    lookup = lookup.join(split_keys, same_key, "left").withColumn(SHARD, repeated).drop("_shards", *split_names)
     # Naming the columns anew keeps the two sides apart when both come from the same frame.
     return crowd.toDF(*crowd.columns), lookup.toDF(*lookup.columns)
 

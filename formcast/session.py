@@ -12,6 +12,8 @@ from urllib.parse import urlsplit
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from formcast.sources import paths
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -54,8 +56,21 @@ def checkpoint_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Name a new folder on shared storage for the tables of one run."""
-    return f"{checkpoint_folder(spark)}/work-{uuid.uuid4().hex}"
+    """Make a new folder on shared storage for the tables of one run. It goes when the application ends."""
+    folder = f"{checkpoint_folder(spark)}/work-{uuid.uuid4().hex}"
+    paths.make_temporary_folder(spark, folder)
+    return folder
+
+
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into Parquet on shared storage.
+
+    Unlike a checkpoint, the result can be read column by column, and the optimizer knows its true size.
+    """
+    spark = rows.sparkSession
+    path = paths.table_path(scratch_folder(spark), "rows")
+    rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

@@ -34,6 +34,15 @@ def contains(spark: SparkSession, folder: str, pattern: str) -> bool:
     return bool(storage.globStatus(location))
 
 
+def make_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder that is removed when the application ends. Nothing may be at ``path`` yet."""
+    storage, location = _resolve(spark, path)
+    if storage.exists(location):
+        raise FileExistsError(path)
+    storage.mkdirs(location)
+    storage.deleteOnExit(location)
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The text of a small progress file, or an empty string if there is none."""
     storage, location = _resolve(spark, path)
