@@ -21,11 +21,11 @@ from formcast.session import scratch_table
 
 SCORE_SCHEMA = "doc_id long, score double, n_sentences long, offending array<struct<start: long, end: long, score: double>>"
 
-_STEM_LETTERS = 5
+_STEM_LETTERS = (4, 7)
 _SENTENCE_MARKS = list(b".!?")
 
-# A feature is a candidate if its likelihood-ratio statistic with the label passes the 0.1% level.
-_LEAST_ASSOCIATION = 10.83
+# A feature is a candidate if several toxic texts have it and its likelihood-ratio statistic passes the 1% level.
+_LEAST_ASSOCIATION = 6.63
 _STEPS = 600
 
 
@@ -39,7 +39,7 @@ class ToxicityModel(NamedTuple):
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_documents: int = 30_000, max_features: int = 8192, sparsity: float = 0.3
+    docs: DataFrame, labels: DataFrame, max_documents: int = 30_000, max_features: int = 8192, sparsity: float = 0.2
 ) -> ToxicityModel:
     """Learn sentence scores from the ``toxic`` column (0 or 1) that ``labels`` gives for some ``doc_id``.
 
@@ -139,10 +139,10 @@ def _code_points(words: Words, documents: np.ndarray, places: np.ndarray) -> np.
 def _spelling_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all features of the distinct spellings, and in ascending order the spelling of each."""
     runs, sources = letter_runs(words.spellings)
-    has_stem = pc.utf8_length(runs).to_numpy() > _STEM_LETTERS
-    stems = ~hashes_of(pc.utf8_slice_codeunits(runs, 0, _STEM_LETTERS))
-    wanted = np.stack([np.ones_like(has_stem), has_stem], axis=1)
-    return np.stack([hashes_of(runs), stems], axis=1)[wanted], np.repeat(sources, 1 + has_stem)
+    letters = pc.utf8_length(runs).to_numpy()
+    hashes = [hashes_of(runs), *(~hashes_of(pc.utf8_slice_codeunits(runs, 0, stem)) for stem in _STEM_LETTERS)]
+    wanted = letters[:, None] > [0, *_STEM_LETTERS]
+    return np.stack(hashes, axis=1)[wanted], np.repeat(sources, wanted.sum(axis=1))
 
 
 def _present(words: Words, groups: np.ndarray, numbers: np.ndarray, sources: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -186,7 +186,7 @@ def _telling_features(sample: DataFrame, max_features: int) -> np.ndarray:
         map_slices(sample, _count_features, "feature long, toxic long, clean long")
         .groupBy("feature")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where((toxic * n_clean > 2 * clean * n_toxic) & (association >= _LEAST_ASSOCIATION))
+        .where((toxic > 1) & (toxic * n_clean > 2 * clean * n_toxic) & (association >= _LEAST_ASSOCIATION))
         .orderBy(association.desc(), "feature")
         .limit(max_features)
     )
