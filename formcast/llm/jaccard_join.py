@@ -14,7 +14,7 @@ No list or candidate is ever cut off, and every link is verified on the texts.
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formcast.llm.components import connected_components
@@ -25,9 +25,12 @@ from formcast.operators.skew import SHARD
 from formcast.session import scratch_table
 
 _LIST = ["key", "deleted"]
+_BITMAP = [f"bits_{word}" for word in range(4)]
+
+# These decide which step finds a link, never whether it is found.
 _SHORT_LIST = 8
 _SMALL_COMPONENT = 8
-_BITMAP = [f"bits_{word}" for word in range(4)]
+_HUBS_TRIED_FIRST = 2
 
 
 class _Index(NamedTuple):
@@ -52,7 +55,7 @@ class _Search(NamedTuple):
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``doc_id, n_shingles, component_id``: the smallest id that a document can reach by links, or its own.
 
-    Crowded sets are first compared with the most typical set of each list that they read. Only the candidates
+    Crowded sets are first compared with the most typical sets of the lists that they read. Only the candidates
     that this leaves in different components are looked at, so a large group of near copies is joined up
     without listing its pairs.
 
@@ -60,7 +63,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     left out and rows that share one count once. Other columns are ignored, and no rows give no rows.
     """
     search = _search(docs, similarity)
-    first_links = _links(search.short_pairs.union(_hub_pairs(search)), search, similarity)
+    first_links = _links(search.short_pairs.union(_hub_pairs(search, similarity)), search, similarity)
     components = connected_components(first_links.drop("jaccard"))
     more_links = scratch_table(_links(_crowd_pairs(search, similarity, components), search, similarity))
     if not more_links.isEmpty():
@@ -201,8 +204,25 @@ def _traits(crowded: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _hub_pairs(search: _Search) -> DataFrame:
-    """Pair each crowded set with the set, on each list that it reads, whose segments the most others share."""
+def _as_other(sets: DataFrame) -> DataFrame:
+    return sets.toDF(*[f"other_{name.removeprefix('doc_')}" for name in sets.columns])
+
+
+def _within_reach() -> Column:
+    return (F.col("size") <= F.col("other_reach")) & (F.col("other_size") <= F.col("reach"))
+
+
+def _differing_bits() -> Column:
+    return sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"other_{name}"))) for name in _BITMAP)
+
+
+def _bitmaps_agree(similarity: Similarity) -> Column:
+    sizes = F.col("size") + F.col("other_size")
+    return (100 + similarity.percent) * _differing_bits() <= (100 - similarity.percent) * sizes
+
+
+def _hub_pairs(search: _Search, similarity: Similarity) -> DataFrame:
+    """Pair each crowded set with the nearest hubs of its lists. A hub is the set whose segments most others share."""
     postings = search.crowd.postings
     company = postings.where(~F.col("deleted")).groupBy("doc_id", "band").agg(F.sum("n_whole").alias("company"))
     hubs = (
@@ -210,7 +230,11 @@ def _hub_pairs(search: _Search) -> DataFrame:
         .groupBy(*_LIST)
         .agg(F.max(F.struct("company", "doc_id")).doc_id.alias("other_id"))
     )
-    return salted_join(search.crowd.probes, hubs, _LIST, "doc_id").select("doc_id", "other_id")
+    pairs = scratch_table(salted_join(search.crowd.probes, hubs, _LIST, "doc_id").select("doc_id", "other_id").distinct())
+    described = salted_join(pairs, _as_other(search.traits), ["other_id"], "doc_id").join(search.traits, "doc_id")
+    plausible = described.where((F.col("doc_id") != F.col("other_id")) & _within_reach() & _bitmaps_agree(similarity))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(_differing_bits(), "other_id"))
+    return plausible.withColumn("place", place).where(F.col("place") <= _HUBS_TRIED_FIRST).select("doc_id", "other_id")
 
 
 def _crowd_pairs(search: _Search, similarity: Similarity, components: DataFrame) -> DataFrame:
@@ -219,15 +243,12 @@ def _crowd_pairs(search: _Search, similarity: Similarity, components: DataFrame)
     The sets of a list are grouped by size, reach and large component, and a probe skips whole groups.
     """
     sets = scratch_table(_with_components(search.traits, components.toDF("doc_id", "component")))
-    others = sets.toDF(*[f"other_{name.removeprefix('doc_')}" for name in sets.columns])
     postings = search.crowd.postings.select(*_LIST, F.col("doc_id").alias("other_id"))
     postings = salted_join(postings, search.crowd.probes.select(*_LIST).distinct(), _LIST, "other_id")
-    postings = scratch_table(postings.join(others, "other_id"))
+    postings = scratch_table(postings.join(_as_other(sets), "other_id"))
 
     group = [*_LIST, "other_size", "other_reach", "other_large_component"]
-    size, other_size = F.col("size"), F.col("other_size")
-    within_reach = (size <= F.col("other_reach")) & (other_size <= F.col("reach"))
-    joined_up = F.coalesce(F.col("component") == F.col("other_large_component"), F.lit(False))
+    joined_up = F.array_contains("other_large_component", F.col("component"))
     probes = search.crowd.probes.drop("cost")
     asks = salted_join(
         probes.join(sets, "doc_id"),
@@ -236,23 +257,22 @@ def _crowd_pairs(search: _Search, similarity: Similarity, components: DataFrame)
         "doc_id",
         key_counts=probes.groupBy(*_LIST).count(),
     )
-    asks = scratch_table(asks.where(within_reach & ~joined_up))
+    asks = scratch_table(asks.where(_within_reach() & ~joined_up))
 
     # Both a group and those who ask for it may be many, so their meeting is split both ways.
     postings, asks = (side.withColumnRenamed(SHARD, "block") for side in salted(postings, asks, group, "other_id"))
-    differing = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"other_{name}"))) for name in _BITMAP)
-    near = (100 + similarity.percent) * differing <= (100 - similarity.percent) * (size + other_size)
     pairs = salted_join(asks, postings, [*group, "block"], "doc_id")
     # Each of two linked sets finds the other, so one direction is enough.
-    return pairs.where(near & (F.col("component") < F.col("other_component"))).select("doc_id", "other_id")
+    apart = F.col("component") < F.col("other_component")
+    return pairs.where(apart & _bitmaps_agree(similarity)).select("doc_id", "other_id")
 
 
 def _with_components(traits: DataFrame, components: DataFrame) -> DataFrame:
-    """Add each set's ``component``, and again as ``large_component`` if it has more than a few members."""
+    """Add each set's ``component``, and the array ``large_component``, which holds it if it has many members."""
     sizes = components.groupBy("component").count()
     sets = traits.join(components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     sets = salted_join(sets, sizes, ["component"], "doc_id", "left", key_counts=sizes)
-    large = F.when(F.col("count") >= _SMALL_COMPONENT, F.col("component"))
+    large = F.when(F.col("count") >= _SMALL_COMPONENT, F.array("component")).otherwise(F.array())
     return sets.withColumn("large_component", large).drop("count")
 
 
