@@ -1,8 +1,8 @@
 """Toxicity by multiple-instance learning: labels are given for documents, scores are learned for sentences.
 
-A sentence is toxic with probability ``sigmoid(bias + the weights of its features)``. A document is toxic
-if any of its sentences is, or by a small ``leak`` that takes up wrong labels (noisy-or). The features of a
-sentence are its lower-cased words and their stems.
+A sentence's score is the logistic function of the weights of its features, which are its lower-cased words
+and their stems. It is rescaled to be 0 without any such weight, so that length alone condemns no document. A
+document is toxic if any of its sentences is, or by a small ``leak`` that takes up wrong labels (noisy-or).
 """
 
 from typing import NamedTuple
@@ -28,13 +28,15 @@ _SENTENCE_MARKS = list(b".!?")
 _LEAST_ASSOCIATION = 6.63
 _STEPS = 600
 
+# The total weight at which a sentence is as likely toxic as not. Weak features count only together.
+_TIPPING_WEIGHT = 6.0
+
 
 class ToxicityModel(NamedTuple):
-    """Hashed features with their weights, the sentences' bias, and the hazard of a document without a cause."""
+    """Hashed features with their weights, and the hazard of a document without a cause."""
 
     features: np.ndarray
     weights: np.ndarray
-    bias: float
     leak: float
 
 
@@ -74,8 +76,8 @@ def fit_toxicity_model(
         }
 
     columns = "doc_id long, toxic boolean, n_sentences long, sentences array<int>, features array<int>"
-    weights, bias, leak = _fit_noisy_or(map_slices(sample, make_bags, columns).toArrow(), len(features), sparsity)
-    return ToxicityModel(features[weights > 0], weights[weights > 0], bias, leak)
+    weights, leak = _fit_noisy_or(map_slices(sample, make_bags, columns).toArrow(), len(features), sparsity)
+    return ToxicityModel(features[weights > 0], weights[weights > 0], leak)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -94,11 +96,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
         first = np.searchsorted(sentences, words.offsets)
         document = owners_of(first)
         sentence, feature = _sentence_features(words, sentences, model.features)
-        hazards = np.logaddexp(0, model.bias + np.bincount(sentence, model.weights[feature], len(document)))
+        hazards = _hazards(np.bincount(sentence, model.weights[feature], len(document)))
         scores = -np.expm1(-model.leak - np.bincount(document, hazards, len(batch)))
         own_scores, worst = -np.expm1(-hazards), np.zeros(len(batch))
         np.maximum.at(worst, document, own_scores)
-        bars = np.where(scores >= threshold, np.minimum(worst, threshold), threshold)
+        bars = np.where((scores >= threshold) & (worst > 0), np.minimum(worst, threshold), threshold)
         listed = np.flatnonzero(own_scores >= bars[document])
         starts = _code_points(words, document[listed], words.starts[sentences[listed]])
         ends = _code_points(words, document[listed], words.ends[sentences[listed + 1] - 1])
@@ -121,6 +123,11 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(F.col(score).isNull()).drop(score)
 
 
+def _hazards(weights: np.ndarray) -> np.ndarray:
+    """Minus the log of the chance that sentences with these total weights are harmless; noisy-or adds them up."""
+    return np.logaddexp(0, weights - _TIPPING_WEIGHT) - np.logaddexp(0, -_TIPPING_WEIGHT)
+
+
 def _sentence_offsets(words: Words) -> np.ndarray:
     """The first word of each sentence, and the number of words."""
     begins = np.zeros(len(words.starts) + 1, bool)
@@ -193,11 +200,8 @@ def _telling_features(sample: DataFrame, max_features: int) -> np.ndarray:
     return np.array([row.feature for row in telling.collect()], np.int64).view(np.uint64)
 
 
-def _fit_noisy_or(bags: pa.Table, n_features: int, sparsity: float) -> tuple[np.ndarray, float, float]:
-    """Maximize the likelihood of the document labels with Adam, keeping the weights at or above zero.
-
-    Sentences without a candidate feature all score the same, so they enter as one count per document.
-    """
+def _fit_noisy_or(bags: pa.Table, n_features: int, sparsity: float) -> tuple[np.ndarray, float]:
+    """Maximize the likelihood of the document labels with Adam, keeping the weights at or above zero."""
     bags = bags.sort_by("doc_id")
     toxic, n_sentences = bags["toxic"].to_numpy().astype(bool), bags["n_sentences"].to_numpy()
     first = offsets_of(n_sentences)
@@ -205,21 +209,17 @@ def _fit_noisy_or(bags: pa.Table, n_features: int, sparsity: float) -> tuple[np.
     own_first = np.repeat(first[:-1], pc.list_value_length(bags["features"]).to_numpy())
     marked, sentence = np.unique(own_first + pc.list_flatten(bags["sentences"]).to_numpy(), return_inverse=True)
     document = np.searchsorted(first, marked, side="right") - 1
-    n_plain = n_sentences - np.bincount(document, minlength=len(toxic))
 
-    values = np.concatenate([np.ones(n_features), [-8.0, -4.0]])
+    # The last value is the log of the leak.
+    values = np.append(np.full(n_features, _TIPPING_WEIGHT / 3), -4.0)
     mean, variance = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, _STEPS + 1):
-        bias, leak = values[-2], np.exp(values[-1])
-        own_hazards = np.logaddexp(0, bias + np.bincount(sentence, values[feature], len(marked)))
-        plain_hazard = np.logaddexp(0, bias)
-        hazards = leak + n_plain * plain_hazard + np.bincount(document, own_hazards, len(toxic))
+        totals, leak = np.bincount(sentence, values[feature], len(marked)), np.exp(values[-1])
+        hazards = leak + np.bincount(document, _hazards(totals), len(toxic))
         by_hazard = np.where(toxic, np.exp(-hazards) / np.expm1(-hazards), 1.0)
-        by_logit = by_hazard[document] * -np.expm1(-own_hazards)
-        by_bias = by_logit.sum() - np.expm1(-plain_hazard) * (by_hazard * n_plain).sum()
-        by_weight = np.bincount(feature, by_logit[sentence], n_features) + sparsity
-        gradient = np.concatenate([by_weight, [by_bias, leak * by_hazard.sum()]])
+        by_total = by_hazard[document] / (1 + np.exp(_TIPPING_WEIGHT - totals))
+        gradient = np.append(np.bincount(feature, by_total[sentence], n_features) + sparsity, leak * by_hazard.sum())
         mean, variance = 0.9 * mean + 0.1 * gradient, 0.9 * variance + 0.1 * gradient**2
         values -= 0.2 * (1 - step / (_STEPS + 1)) * mean / (np.sqrt(variance) + 1e-8)
-        values[:-2] = np.maximum(values[:-2], 0)
-    return values[:-2], float(values[-2]), float(np.exp(values[-1]))
+        values[:-1] = np.maximum(values[:-1], 0)
+    return values[:-1], float(np.exp(values[-1]))

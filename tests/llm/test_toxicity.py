@@ -41,7 +41,7 @@ def test_document_labels_are_enough_to_locate_sentences(spark, model):
 
 
 def test_a_documents_score_is_the_noisy_or_of_its_sentences(spark, model):
-    weaker = model._replace(bias=-1.0, weights=model.weights / 20)
+    weaker = model._replace(weights=model.weights / 2)
     found = score_toxicity(frame(spark, [(1, "One grobnik. Two. Three snarfle")]), weaker, threshold=0).first()
     assert len(found.offending) == 3
     assert 1 - found.score == pytest.approx(math.exp(-model.leak) * math.prod(1 - s.score for s in found.offending))
