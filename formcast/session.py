@@ -3,11 +3,14 @@
 import atexit
 import shutil
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from urllib.parse import urlsplit
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -24,11 +27,10 @@ SESSION_SETTINGS = {
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
+_setting_locks = WeakKeyDictionary()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. The library also works in any other session."""
@@ -36,6 +38,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a session a setting for the actions within a block, and then put back what it had."""
+    with _setting_locks.setdefault(spark, threading.RLock()):
+        before = spark.conf.get(name)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(name, before)
+
+
 def checkpoint_folder(spark: SparkSession) -> str:
     """Return the folder for checkpoints and scratch tables, which every executor must be able to reach.
 
@@ -62,14 +76,14 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into Parquet on shared storage.
+def scratch_table(rows: DataFrame, *split_by: str) -> DataFrame:
+    """Compute ``rows`` once into Parquet on shared storage, with a folder for each value of ``split_by``.
 
     Unlike a checkpoint, the result can be read column by column, and the optimizer knows its true size.
     """
     spark = rows.sparkSession
     path = paths.table_path(scratch_folder(spark), "rows")
-    rows.write.parquet(path, compression="zstd")
+    rows.write.parquet(path, partitionBy=list(split_by) or None, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -91,7 +105,12 @@ def task_slots(spark: SparkSession) -> int:
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time and return their results in order."""
+    return list(as_ready(spark, *actions))
+
+
+def as_ready(spark: SparkSession, *actions: Callable[[], object]) -> Iterator:
+    """As ``side_by_side``, but hand over each result while the later actions are still running."""
     checkpoint_folder(spark)
     with ThreadPoolExecutor(max_workers=8) as threads:
         running = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
+        yield from (action.result() for action in running)

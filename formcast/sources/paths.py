@@ -1,6 +1,7 @@
 """The few file-system calls that jobs need, on whatever storage the session is configured for."""
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -29,9 +30,24 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 def contains(spark: SparkSession, folder: str, pattern: str) -> bool:
     """Whether anything in ``folder`` matches a glob pattern."""
+    return bool(_matches(spark, folder, pattern))
+
+
+def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in ``folder`` that match a glob pattern."""
+    return [status.getPath().getName() for status in _matches(spark, folder, pattern)]
+
+
+def _matches(spark: SparkSession, folder: str, pattern: str):
     literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
     storage, location = _resolve(spark, f"{literal_folder}/{pattern}")
-    return bool(storage.globStatus(location))
+    return storage.globStatus(location) or []
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the caller made itself."""
+    storage, location = _resolve(spark, path)
+    storage.delete(location, True)
 
 
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
@@ -63,3 +79,12 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def publish_note(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small new file appear whole or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_note(spark, draft, text)
+    storage, location = _resolve(spark, path)
+    if storage.exists(location) or not storage.rename(_resolve(spark, draft)[1], location):
+        raise FileExistsError(f"Another job has written {path} meanwhile.")

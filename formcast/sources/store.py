@@ -1,81 +1,116 @@
 """The Parquet tables that jobs write.
 
-A table is partitioned by blocks of consecutive league ids and sorted by league within each file. One
-folder per league would mean millions of tiny files; blocks keep files large, still let a reader skip
-to one league, and let a merge leave finished seasons alone.
+Leagues are hashed into a fixed number of buckets, and each file is sorted by league. A write puts the buckets
+that it changes into a new folder, once, and then publishes a small manifest that names the folders of every
+bucket. Readers follow the newest manifest, so they see a write whole or not at all.
 """
 
-from collections.abc import Callable, Sequence
+import json
+import uuid
+from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from formcast.operators.versions import newest
 from formcast.sources import paths
 
-BLOCK = "league_block"
-_BLOCK_BITS = 10
-_FILES_PER_BLOCK = 8
+# The number of buckets of a table that is written whole; by default, the number of shuffle partitions.
+BUCKETS_SETTING = "spark.formcast.tableBuckets"
+
+# A bucket that has been appended to this often is rewritten as one.
+_MOST_FOLDERS_PER_BUCKET = 16
+
+# Only these are ever removed: what earlier runs wrote may still have readers that this one cannot know of.
+_written_in_this_run: set[str] = set()
+
+
+class _Manifest(NamedTuple):
+    number: int
+    version: str
+    built_from: str
+    schema: dict
+    buckets: int
+    folders: dict[str, list[str]]
+    """The folders of each bucket that has rows, relative to the table."""
+    retired: list[str]
+    """What only the version before this one still needs."""
 
 
 class StoredTable:
     """A table with a ``league_id`` column, written by one job at a time.
 
-    Every write can be repeated after a stop. Frames passed to the merging methods are evaluated more
-    than once, so pass stored or checkpointed ones if they are costly.
+    Every write can be repeated after a stop. A frame that was read stays valid through the next write.
+    Frames passed to the merging methods are evaluated more than once, so pass stored or checkpointed ones
+    if they are costly. A derived table can note the ``version`` of the table that it was ``built_from``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, name: str):
         self.spark = spark
         self.path = paths.table_path(folder, name)
-        self._staging = f"{folder}/_staging/{name}"
-        self._pending = f"{self.path}/_pending_blocks"
 
     def exists(self) -> bool:
-        """Whether the table has been written. After a stop, all its blocks may be waiting to be published."""
-        return paths.contains(self.spark, self.path, f"{BLOCK}=*") or bool(paths.read_note(self.spark, self._pending))
+        """Whether a write has been published."""
+        return paths.contains(self.spark, self.path, "_manifests/*.json")
+
+    def version(self) -> str:
+        """A name that changes with every write; empty before the first."""
+        return self._manifest().version if self.exists() else ""
+
+    def is_built_from(self, source: "StoredTable") -> bool:
+        """Whether this table exists and follows from the present version of ``source``."""
+        return self.exists() and self._manifest().built_from == source.version() != ""
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self.spark.read.parquet(self.path).drop(BLOCK)
+        manifest = self._manifest()
+        return self._read(manifest, manifest.folders)
 
     def read_league(self, league_id: int) -> DataFrame:
-        """One league's rows, scanning only its block."""
-        return self._read_blocks([league_id >> _BLOCK_BITS]).where(F.col("league_id") == league_id)
+        """One league's rows, scanning only its bucket."""
+        manifest, league = self._manifest(), self.spark.range(1).select(F.lit(league_id).alias("league_id"))
+        return self._read(manifest, _buckets_of(league, manifest)).where(F.col("league_id") == league_id)
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
-        """The rows that agree with a row of ``keys`` in all its columns, scanning only their blocks.
-
-        This is for the table's writer: it first completes a merge that was stopped.
-        """
-        self._finish_merge()
-        stored = self._read_blocks(_blocks_of(keys))
+        """The rows that agree with a row of ``keys`` in all its columns, scanning only their buckets."""
+        manifest = self._manifest()
+        stored = self._read(manifest, _buckets_of(keys, manifest))
         return stored.join(keys, keys.columns, "left_semi").selectExpr(*stored.columns)
 
-    def overwrite(self, rows: DataFrame) -> DataFrame:
+    def overwrite(self, rows: DataFrame, built_from: str = "") -> DataFrame:
         """Replace the whole table and return its rows as read back."""
-        self._refuse_export()
-        _write(_laid_out(rows), self.path)
-        if not self.exists():
-            self._write_empty_block(rows, 0)
-        return self.spark.read.schema(rows.schema).parquet(self.path).drop(BLOCK)
+        previous = self._manifest() if self.exists() else None
+        if previous is None:
+            self._refuse_export()
+        buckets = int(self.spark.conf.get(BUCKETS_SETTING, self.spark.conf.get("spark.sql.shuffle.partitions")))
+        self._publish(rows, previous, buckets, kept={}, built_from=built_from)
+        return self.read()
 
     def insert_new(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add those of ``rows`` whose key is not stored yet. Stored rows are never rewritten."""
-        if self.exists():
-            _laid_out(self.absent(rows, key)).write.mode("append").partitionBy(BLOCK).parquet(self.path)
-        else:
+        """Add those of ``rows`` whose key is not stored yet, rewriting a bucket only when it is in many pieces."""
+        if not self.exists():
             self.overwrite(rows)
+            return
+        manifest = self._manifest()
+        if touched := _buckets_of(rows, manifest):
+            new = rows.join(self._read(manifest, touched), list(key), "left_anti")
+            pieced = {bucket for bucket in touched if len(manifest.folders.get(bucket, ())) >= _MOST_FOLDERS_PER_BUCKET}
+            self._change(manifest, pieced, self._read(manifest, pieced).unionByName(new))
 
     def absent(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Those of ``rows`` whose key is not stored yet."""
         if not self.exists():
             return rows
-        return rows.join(self._read_blocks(_blocks_of(rows)), list(key), "left_anti").select(*rows.columns)
+        manifest = self._manifest()
+        return rows.join(self._read(manifest, _buckets_of(rows, manifest)), list(key), "left_anti").select(*rows.columns)
 
-    def replace(self, rows: DataFrame, scope: DataFrame) -> None:
+    def replace(self, rows: DataFrame, scope: DataFrame, built_from: str = "") -> None:
         """Swap the stored rows that agree with a row of ``scope`` for ``rows``, which must lie within it."""
-        self._merge(rows, scope, lambda stored: rows.unionByName(stored.join(scope, scope.columns, "left_anti")))
+        self._merge(
+            rows, scope, lambda stored: rows.unionByName(stored.join(scope, scope.columns, "left_anti")), built_from
+        )
 
     def upsert(self, rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> None:
         """Merge rows with distinct keys. The greater ``version`` wins whole; on a tie, the incoming row."""
@@ -86,62 +121,83 @@ class StoredTable:
 
         self._merge(rows, rows, winners)
 
-    def _finish_merge(self) -> None:
-        """Publish the staged blocks of a merge, if there is one that has not finished."""
-        blocks = paths.read_note(self.spark, self._pending).split()
-        if not blocks:
-            return
-        emptied = [block for block in blocks if not paths.exists(self.spark, f"{self._staging}/{BLOCK}={block}")]
-        staged = self.spark.read.schema(paths.read_note(self.spark, f"{self._staging}/_schema")).parquet(self._staging)
-        if len(emptied) < len(blocks):
-            _write(staged.sortWithinPartitions(BLOCK, "league_id"), self.path, only_blocks_present=True)
-        for block in emptied:
-            self._write_empty_block(staged.drop(BLOCK), block)
-        paths.write_note(self.spark, self._pending, "")
-
-    def _merge(self, rows: DataFrame, scope: DataFrame, merged: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite the blocks that ``scope`` touches.
-
-        Replacing a partition is not atomic, and a block also holds rows that the merge only carries
-        over. So the new blocks are staged whole and noted as pending before any stored one is touched.
-        """
-        self._finish_merge()
+    def unused_folders(self) -> list[str]:
+        """What earlier or stopped runs left behind. It can be removed while no job uses the table."""
+        used = {folder for folders in self._manifest().folders.values() for folder in folders}
+        return [
+            f"{self.path}/{version}/{bucket}"
+            for version in paths.names_in(self.spark, self.path, "_rows-*")
+            for bucket in paths.names_in(self.spark, f"{self.path}/{version}", "bucket=*")
+            if f"{version}/{bucket}" not in used
+        ]
+
+    def _merge(
+        self, rows: DataFrame, scope: DataFrame, merged: Callable[[DataFrame], DataFrame], built_from: str = ""
+    ) -> None:
         if not self.exists():
-            self.overwrite(rows)
-        elif blocks := _blocks_of(scope):
-            _write(_laid_out(merged(self._read_blocks(blocks))), self._staging)
-            paths.write_note(self.spark, f"{self._staging}/_schema", rows.schema.toDDL())
-            paths.write_note(self.spark, self._pending, " ".join(map(str, blocks)))
-            self._finish_merge()
+            self.overwrite(rows, built_from)
+            return
+        manifest = self._manifest()
+        if touched := _buckets_of(scope, manifest):
+            self._change(manifest, touched, merged(self._read(manifest, touched)), built_from)
 
-    def _refuse_export(self) -> None:
-        """Mixing up the input and data folders must not cost the provider's files."""
-        has_files = paths.is_file(self.spark, self.path) or paths.contains(self.spark, self.path, "[!_.]*")
-        if has_files and not self.exists():
-            raise ValueError(f"{self.path} is not laid out in league blocks; write to a separate data folder.")
+    def _change(self, previous: _Manifest, dropped: set[str], added: DataFrame, built_from: str = "") -> None:
+        kept = {bucket: folders for bucket, folders in previous.folders.items() if bucket not in dropped}
+        self._publish(added, previous, previous.buckets, kept, built_from)
+
+    def _publish(
+        self, rows: DataFrame, previous: _Manifest | None, buckets: int, kept: dict[str, list[str]], built_from: str
+    ) -> None:
+        """Write ``rows`` and make them, with the ``kept`` folders, the next version.
 
-    def _read_blocks(self, blocks: list[int]) -> DataFrame:
-        listed = ", ".join(map(str, blocks)) or "NULL"
-        return self.spark.read.parquet(self.path).where(f"{BLOCK} IN ({listed})").drop(BLOCK)
+        The leading underscore hides the folders from a plain Parquet reader, which would mix the versions.
+        """
+        version, folders = f"_rows-{uuid.uuid4().hex}", dict(kept)
+        placed = rows.withColumn("bucket", _bucket(buckets)).hint("rebalance", "bucket")
+        placed.sortWithinPartitions("bucket", "league_id").write.partitionBy("bucket").parquet(f"{self.path}/{version}")
+        for bucket in paths.names_in(self.spark, f"{self.path}/{version}", "bucket=*"):
+            folders[bucket] = [*kept.get(bucket, ()), f"{version}/{bucket}"]
+            _written_in_this_run.add(f"{self.path}/{version}/{bucket}")
+
+        number, retired = 0, []
+        if previous:
+            number, retired = previous.number + 1, [_manifest_file(previous.number)]
+            retired += [folder for bucket in previous.folders.keys() - kept.keys() for folder in previous.folders[bucket]]
+        manifest = _Manifest(number, version, built_from, rows.schema.jsonValue(), buckets, folders, retired)
+        paths.publish_note(self.spark, f"{self.path}/{_manifest_file(number)}", json.dumps(manifest._asdict()))
+        _written_in_this_run.add(f"{self.path}/{_manifest_file(number)}")
+        if previous:
+            for path in _written_in_this_run & {f"{self.path}/{name}" for name in previous.retired}:
+                paths.remove(self.spark, path)
+                _written_in_this_run.discard(path)
+
+    def _manifest(self) -> _Manifest:
+        published = paths.names_in(self.spark, f"{self.path}/_manifests", "*.json")
+        if not published:
+            raise FileNotFoundError(f"No table has been written to {self.path}.")
+        return _Manifest(**json.loads(paths.read_note(self.spark, f"{self.path}/_manifests/{max(published)}")))
+
+    def _read(self, manifest: _Manifest, buckets: Iterable[str]) -> DataFrame:
+        schema = StructType.fromJson(manifest.schema).toNullable()
+        folders = [f"{self.path}/{folder}" for bucket in sorted(buckets) for folder in manifest.folders.get(bucket, ())]
+        if folders:
+            return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.range(0).select(F.inline(F.array(F.lit(None).cast(schema))))
 
-    def _write_empty_block(self, like: DataFrame, block: int | str) -> None:
-        """A partitioned write makes no file for no rows; an empty one keeps the table's schema readable."""
-        like.limit(0).write.mode("overwrite").parquet(f"{self.path}/{BLOCK}={block}")
+    def _refuse_export(self) -> None:
+        """Mixing up the input and data folders must not hide the provider's files."""
+        if paths.is_file(self.spark, self.path) or paths.contains(self.spark, self.path, "[!_.]*"):
+            raise ValueError(f"{self.path} is not a stored table; write to a separate data folder.")
 
 
-def _blocks_of(rows: DataFrame) -> list[int]:
-    """The partitions that ``rows`` fall in: one number per folder, however many rows there are."""
-    return [row[0] for row in rows.select(F.shiftright("league_id", _BLOCK_BITS)).distinct().collect()]
+def _manifest_file(number: int) -> str:
+    return f"_manifests/{number:012}.json"
 
 
-def _laid_out(rows: DataFrame) -> DataFrame:
-    """Gather each block into a few sorted files. Rebalancing splits a crowded league over many tasks."""
-    placed = rows.withColumns(
-        {BLOCK: F.shiftright("league_id", _BLOCK_BITS), "_file": F.pmod("league_id", F.lit(_FILES_PER_BLOCK))}
-    )
-    return placed.hint("rebalance", BLOCK, "_file").drop("_file").sortWithinPartitions(BLOCK, "league_id")
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64(F.col("league_id").cast("bigint")), F.lit(buckets))
 
 
-def _write(rows: DataFrame, path: str, only_blocks_present: bool = False) -> None:
-    writer = rows.write.mode("overwrite").partitionBy(BLOCK)
-    writer.option("partitionOverwriteMode", "dynamic" if only_blocks_present else "static").parquet(path)
+def _buckets_of(rows: DataFrame, manifest: _Manifest) -> set[str]:
+    """The buckets that ``rows`` fall in: never more than the table has, whatever the league ids."""
+    return {f"bucket={row[0]}" for row in rows.select(_bucket(manifest.buckets)).distinct().collect()}

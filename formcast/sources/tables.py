@@ -10,6 +10,7 @@ from formcast.functions.text import decimal_from_text
 from formcast.session import side_by_side
 from formcast.sources import paths
 from formcast.sources.schemas import Table, ddl
+from formcast.sources.store import StoredTable
 
 
 class MissingTableError(FileNotFoundError):
@@ -70,7 +71,8 @@ def require(spark: SparkSession, path: str, table: Table) -> None:
 def _read_checked(spark: SparkSession, folder: str, table: Table, columns: Mapping[str, str]) -> DataFrame:
     path = paths.table_path(folder, table.name)
     require(spark, path, table)
-    rows = spark.read.parquet(path)
+    stored = StoredTable(spark, folder, table.name)
+    rows = stored.read() if stored.exists() else spark.read.parquet(path)
     found = dict(rows.dtypes)
     faults = [
         f"{name} should be {kind} but is {found.get(name, 'absent')}"
