@@ -56,6 +56,34 @@ def best_score(pool: Sequence[Player], budget: int, owned: Sequence[int] = (), f
     return (starters + captain - 4 * (bought - free).clip(0))[legal].max() if legal.any() else None
 
 
+def knapsack_score(pool: Sequence[Player], budget: int, owned: Sequence[int] = (), free: int = 15) -> float:
+    """The best score if there were no club cap, from full tables over cost. A legal squad that reaches it is optimal.
+
+    A table's axes are the starters, the captains, the players bought, and the money spent.
+    """
+
+    def after(table: np.ndarray, *steps: int) -> np.ndarray:
+        return table[tuple(slice(step, None) for step in steps)]
+
+    table = np.full((12, 2, 16 if owned else 1, budget + 1), -np.inf)
+    table[0, 0, 0, 0] = 0
+    for kind, quota in QUOTAS.items():
+        starting = {formation[kind - 1] for formation in FORMATIONS}
+        tables = {(0, 0): table}
+        for player in (player for player in pool if player.element_type == kind):
+            bought = int(bool(owned) and player.player_id not in owned)
+            for (held, starters), weight in product(sorted(tables, reverse=True), (0, 1, 2)):
+                state = held + 1, starters + bool(weight)
+                if held < quota and state[1] <= max(starting) and state[0] - state[1] <= quota - min(starting):
+                    if state not in tables:
+                        tables[state] = np.full_like(table, -np.inf)
+                    target = after(tables[state], bool(weight), weight // 2, bought, player.cost)
+                    source = tables[held, starters][tuple(map(slice, target.shape))]
+                    np.maximum(target, source + weight * player.predicted_points, out=target)
+        table = np.max([tables[quota, starters] for starters in starting], axis=0)
+    return max(best - 4 * max(bought - free, 0) for bought, best in enumerate(table[11, 1].max(axis=1)))
+
+
 def checked_score(squad: Sequence[Player], budget: int, owned: Sequence[int] = (), free: int = 15) -> float:
     """Require a legal squad and return its score net of hits."""
     assert len(set(squad)) == 15

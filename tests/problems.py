@@ -15,6 +15,7 @@ POINTS = {
     "noisy": lambda rng, cost, club: cost / 8 + rng.normal(0, 4),
     "whole": lambda rng, cost, club: rng.integers(-1, 7),
     "proportional": lambda rng, cost, club: cost * 0.137,
+    "sevenths": lambda rng, cost, club: cost / 7,
     "by_club": lambda rng, cost, club: 1.234567 * club**1.5,
     "stepped": lambda rng, cost, club: cost // 15 * 3.141593,
     "negative": lambda rng, cost, club: -9 * rng.random(),
