@@ -36,11 +36,17 @@ def fills_quotas(element_types: Column, rules: Rules = STANDARD_RULES) -> Column
 
 
 def is_formation(element_types: Column, rules: Rules = STANDARD_RULES) -> Column:
-    """Whether an array of positions fills every starting place within each position's limits."""
+    """Whether an array of positions fills every starting place, with each position's least number of starters.
+
+    An upper limit counts only where it is below the squad's quota, as for keepers. Starting more players of a
+    position than a squad may hold is a fault of the squad and not of the lineup.
+    """
     counts = {position: occurrences(element_types, position.element_type) for position in rules.positions}
     legal = sum(counts.values()) == rules.starters
     for position, count in counts.items():
-        legal &= count.between(position.fewest_starters, position.most_starters)
+        legal &= count >= position.fewest_starters
+        if position.most_starters < position.in_squad:
+            legal &= count <= position.most_starters
     return legal
 
 
