@@ -2,7 +2,7 @@
 
 A club has several forms at once: overall, at each venue and for each position. Each is called a split.
 All splits are computed by one aggregation and one window and then packed into a small map, so a player
-row needs one join for its own club and one for the opponent.
+row needs one look-up for its own club and one for the opponent.
 """
 
 from collections.abc import Sequence
@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formcast.functions.numbers import sum_or_zero
+from formcast.operators.leagues import as_map, by_league, shared_by_league
 from formcast.operators.rolling import RollingMeans
-from formcast.session import task_slots
 from formcast.sources.schemas import CLUB
 
 # The gameweek totals that make up a club's form.
@@ -38,6 +38,9 @@ def _as_opponent(name: str) -> str:
 OWN_CLUB_FEATURES = [*CLUB_FORM.names, *CLUB_VENUE_FORM.names]
 OPPONENT_FEATURES = [_as_opponent(name) for name in (*OWN_CLUB_FEATURES, *CLUB_POSITION_FORM.names)]
 
+# What ``with_match_day_form`` reads of the facts.
+CLUB_FACT_COLUMNS = [*CLUB, "team_code", "gameweek", "opponent_team", "was_home", "element_type", *CLUB_STATISTICS]
+
 
 def club_totals(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Goals and expected goals, for and against, per club, gameweek, venue and any further columns ``by``.
@@ -53,40 +56,42 @@ def club_totals(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def splits_by_gameweek(facts: DataFrame, point_in_time: bool = False) -> DataFrame:
-    """One row per club and gameweek that it played in, with the map ``splits`` of its forms then."""
-    return _packed(_SPLIT_FORM.by_gameweek(_split_totals(facts), point_in_time), [*CLUB, "gameweek"])
-
-
-def splits_at_present(facts: DataFrame) -> DataFrame:
-    """One row per club, with the map ``splits`` of its latest form of each kind."""
-    return _packed(_SPLIT_FORM.at_present(_split_totals(facts)), CLUB)
+def with_match_day_form(facts: DataFrame, point_in_time: bool = False) -> DataFrame:
+    """Add to each fact the form of the player's club and of the opponent in that gameweek.
 
-
-def with_own_club_form(rows: DataFrame, club_splits: DataFrame) -> DataFrame:
-    """Add the form of each row's ``team_id``: overall, and at the row's venue."""
-    return _with_splits(rows, club_splits, [_OVERALL, _VENUE], OWN_CLUB_FEATURES)
+    The facts are read once and end up partitioned by league, so pass only the columns that are needed.
+    """
+    facts = shared_by_league(facts)
+    seasons = _packed(_SPLIT_FORM.by_gameweek(_split_totals(facts), point_in_time), [*CLUB, "gameweek"])
+    seasons = seasons.groupBy(*CLUB).agg(as_map("gameweek", "splits").alias("season"))
+    leagues = seasons.groupBy("league_id").agg(as_map("team_id", "season").alias("clubs"))
+    splits = {
+        name: F.try_element_at(F.try_element_at("clubs", club)["season"], "gameweek")["splits"]
+        for name, club in (("own", "team_id"), ("opposing", "opponent_team"))
+    }
+    return _unpacked(facts.join(leagues, "league_id").withColumns(splits).drop("clubs"))
 
 
-def with_opponent_form(rows: DataFrame, club_splits: DataFrame) -> DataFrame:
-    """Add the form of each row's ``opponent_team``: overall, at the other venue, and in the player's position."""
-    opponents = club_splits.withColumnRenamed("team_id", "opponent_team")
-    return _with_splits(rows, opponents, [_OVERALL, _OTHER_VENUE, _POSITION], OPPONENT_FEATURES)
+def with_present_form(rows: DataFrame, facts: DataFrame) -> DataFrame:
+    """Add the latest form of each row's ``team_id`` and ``opponent_team``, each split at its own last gameweek."""
+    clubs = _packed(_SPLIT_FORM.at_present(_split_totals(facts)), CLUB)
+    own, opposing = clubs.toDF(*CLUB, "own"), clubs.toDF("league_id", "opponent_team", "opposing")
+    return _unpacked(rows.join(own, CLUB, "left").join(opposing, ["league_id", "opponent_team"], "left"))
 
 
 def _split_totals(facts: DataFrame) -> DataFrame:
-    """Totals per split. Facts are reduced first, and everything after shares one partitioning by club."""
-    by_position = club_totals(facts, by=["element_type"]).repartition(task_slots(facts.sparkSession), *CLUB)
+    """Totals per split. Facts are reduced first, and everything after shares one partitioning by league."""
     splits = F.expr(f"explode(array({_OVERALL}, {_VENUE}, {_POSITION}))")
-    return club_totals(by_position.withColumn("split", splits), by=["split"])
+    return club_totals(by_league(club_totals(facts, by=["element_type"])).withColumn("split", splits), by=["split"])
 
 
 def _packed(forms: DataFrame, key: Sequence[str]) -> DataFrame:
-    entry = F.struct("split", F.struct(*_SPLIT_FORM.names))
-    return forms.groupBy(*key).agg(F.map_from_entries(F.collect_list(entry)).alias("splits"))
+    return forms.groupBy(*key).agg(as_map("split", *_SPLIT_FORM.names).alias("splits"))
 
 
-def _with_splits(rows: DataFrame, club_splits: DataFrame, splits: Sequence[str], names: Sequence[str]) -> DataFrame:
-    key = [name for name in club_splits.columns if name != "splits"]
-    means = [F.expr(f"try_element_at(splits, {split}).{name}") for split in splits for name in _SPLIT_FORM.names]
-    return rows.join(club_splits, key, "left").withColumns(dict(zip(names, means, strict=True))).drop("splits")
+def _unpacked(rows: DataFrame) -> DataFrame:
+    """The own club overall and at the row's venue; the opponent overall, at the other venue and in the position."""
+    wanted = {"own": [_OVERALL, _VENUE], "opposing": [_OVERALL, _OTHER_VENUE, _POSITION]}
+    splits = [f"try_element_at({side}, {split})" for side in wanted for split in wanted[side]]
+    means = [F.expr(f"{split}.{name}") for split in splits for name in _SPLIT_FORM.names]
+    return rows.withColumns(dict(zip([*OWN_CLUB_FEATURES, *OPPONENT_FEATURES], means, strict=True))).drop(*wanted)

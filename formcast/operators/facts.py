@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from formcast.functions.numbers import sum_or_zero
 from formcast.functions.text import decimal_from_text
 from formcast.operators.fixtures import finished_fixtures
+from formcast.operators.leagues import as_map, by_league
 from formcast.operators.versions import first_per_key, newest
 from formcast.sources import schemas
 from formcast.sources.schemas import FIXTURE, PLAYER, PLAYER_MATCH
@@ -30,14 +31,26 @@ def with_match_context(records: DataFrame, players: DataFrame, teams: DataFrame,
     """Join match records to their player, that player's current club, and their finished fixture.
 
     Records that lack any of the three are dropped. Clubs are found by code, the lowest id winning
-    where a code is shared.
+    where a code is shared. Records have one version each, so a league's are bounded. They cross the
+    network once, and stay partitioned by league for whatever windows and totals follow.
     """
-    clubs = first_per_key(teams.select(*_CLUB_CODE, *schemas.FACT_CLUB_COLUMNS), _CLUB_CODE, ["team_id"])
-    signed = players.select("league_id", *schemas.FACT_PLAYER_COLUMNS).join(clubs, _CLUB_CODE)
-    played = finished_fixtures(fixtures).select(*FIXTURE, *schemas.FACT_FIXTURE_COLUMNS)
-    # Players are joined last, which leaves the rows partitioned as the per-player windows need them.
-    in_played = records.join(first_per_key(played, FIXTURE, ["team_h"]), FIXTURE)
-    return in_played.join(first_per_key(signed, PLAYER, ["team_id"]), PLAYER)
+    clubs = first_per_key(by_league(teams.select(*_CLUB_CODE, *schemas.FACT_CLUB_COLUMNS)), _CLUB_CODE, ["team_id"])
+    clubs = clubs.groupBy("league_id").agg(as_map("team_code", *schemas.FACT_CLUB_COLUMNS).alias("clubs"))
+    details = [name for name in schemas.FACT_PLAYER_COLUMNS if name != "player_id"]
+    roster = first_per_key(by_league(players.select(*PLAYER, *details)), PLAYER, ["team_code"])
+    roster = roster.groupBy("league_id").agg(as_map("player_id", *details).alias("roster"))
+    played = by_league(finished_fixtures(fixtures).select(*FIXTURE, *schemas.FACT_FIXTURE_COLUMNS))
+    played = first_per_key(played, FIXTURE, ["team_h"])
+    played = played.groupBy("league_id").agg(as_map("fixture_id", *schemas.FACT_FIXTURE_COLUMNS).alias("played"))
+    return (
+        by_league(records)
+        .join(roster.join(clubs, "league_id").join(played, "league_id"), "league_id")
+        .withColumn("player", F.try_element_at("roster", "player_id"))
+        .withColumn("club", F.try_element_at("clubs", "player.team_code"))
+        .withColumn("fixture", F.try_element_at("played", "fixture_id"))
+        .where("club IS NOT NULL AND fixture IS NOT NULL")
+        .selectExpr(*records.columns, "player.*", "club.*", "fixture.*")
+    )
 
 
 def match_facts(records: DataFrame, players: DataFrame, teams: DataFrame, fixtures: DataFrame) -> DataFrame:

@@ -43,9 +43,8 @@ def match_features(facts: DataFrame, point_in_time: bool = False) -> DataFrame:
     By default the means include the match itself, and so its label. With ``point_in_time`` they cover
     the five gameweeks before it; measure accuracy only that way.
     """
-    clubs = club_form.splits_by_gameweek(facts, point_in_time)
-    rows = PLAYER_VENUE_FORM.add_to(PLAYER_FORM.add_to(facts, point_in_time), point_in_time)
-    rows = club_form.with_opponent_form(club_form.with_own_club_form(rows, clubs), clubs)
+    rows = club_form.with_match_day_form(facts.selectExpr(*NEEDED_FACT_COLUMNS), point_in_time)
+    rows = PLAYER_VENUE_FORM.add_to(PLAYER_FORM.add_to(rows, point_in_time), point_in_time)
     match = [*PLAYER_MATCH, "team_id", "gameweek", "was_home", "element_type", "opponent_team"]
     return rows.withColumn("fixture_difficulty", fixture_difficulty()).selectExpr(
         *match, *FORM_FEATURES, *CONTEXT_FEATURES, LABEL
@@ -94,8 +93,7 @@ def scoring_set_current_form(facts: DataFrame, players: DataFrame, fixtures: Dat
 
     This is the counterpart of point-in-time training rows.
     """
-    clubs = club_form.splits_at_present(facts)
-    rows = club_form.with_opponent_form(club_form.with_own_club_form(player_fixtures(players, fixtures), clubs), clubs)
+    rows = club_form.with_present_form(player_fixtures(players, fixtures), facts)
     for form in (PLAYER_FORM, PLAYER_VENUE_FORM):
         rows = rows.join(form.at_present(facts).drop("gameweek", "matches"), list(form.groups), "left")
     return rows.selectExpr(*_IDENTIFIERS, "player_name", *MODEL_INPUTS)

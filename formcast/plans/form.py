@@ -60,7 +60,7 @@ def team_position_form(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def opponent_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every player-match, the opponent's form: overall, at its venue and in the player's position."""
-    facts = exported_facts(spark, data_dir)
-    return club_form.with_opponent_form(facts, club_form.splits_by_gameweek(facts)).selectExpr(
+    facts = exported_facts(spark, data_dir).select("player_id", "fixture_id", *club_form.CLUB_FACT_COLUMNS)
+    return club_form.with_match_day_form(facts).selectExpr(
         *PLAYER_MATCH, "gameweek", "opponent_team", "was_home", "element_type", *club_form.OPPONENT_FEATURES
     )
