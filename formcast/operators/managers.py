@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from formcast.functions.numbers import in_millions
 from formcast.functions.picks import estimated_free_transfers, first_flagged, picked_ids
 from formcast.functions.squads import fills_quotas, is_formation, occurrences, position_label
+from formcast.operators.pruning import probably_among
 from formcast.operators.skew import spread_join
 from formcast.operators.versions import newest
 from formcast.rules import STANDARD_RULES, Rules
@@ -29,8 +30,12 @@ def current_gameweeks(calendars: DataFrame) -> DataFrame:
 
 
 def current_fetches(picks: DataFrame, calendars: DataFrame) -> DataFrame:
-    """Each manager's newest fetch for their league's current gameweek. No other gameweek stands in."""
-    return newest(picks.join(current_gameweeks(calendars), GAMEWEEK, "left_semi"), MANAGER, ["fetched_at"])
+    """Each manager's newest fetch for their league's current gameweek. No other gameweek stands in.
+
+    Nearly all picks are of other gameweeks, and are dropped where they are read.
+    """
+    current = current_gameweeks(calendars).select(*GAMEWEEK)
+    return newest(probably_among(picks, current).join(current, GAMEWEEK, "left_semi"), MANAGER, ["fetched_at"])
 
 
 def flatten_picks(fetches: DataFrame) -> DataFrame:
