@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from formcast.functions.numbers import finite
 from formcast.functions.text import decimal_from_text, time_from_text
 
 
@@ -43,4 +44,5 @@ def json_as(value: Column, kind: str) -> Column:
     sent_as, text = F.schema_of_variant(value), value.try_cast("string")
     if kind == "string":
         return F.when(sent_as == "STRING", text)
-    return F.when(sent_as == "STRING", decimal_from_text(text)).when(sent_as != "BOOLEAN", value.try_cast("double"))
+    bare = finite(value.try_cast("double"))
+    return F.when(sent_as == "STRING", decimal_from_text(text)).when(sent_as != "BOOLEAN", bare)

@@ -4,13 +4,15 @@ All parsing stays in the JVM. A bad payload or record gets a reason instead of f
 """
 
 from collections.abc import Mapping
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcast.functions.json_values import json_as, reading_type, whole_json
 from formcast.operators.versions import newest
+from formcast.session import setting
 from formcast.sources import schemas
 from formcast.sources.schemas import Table
 
@@ -74,10 +76,13 @@ RECORD_VERSION = [*PAYLOAD_VERSION, "place"]
 _PAYLOAD_COLUMNS = ["payload_id", "league_id", "feed", "fetched_at"]
 
 
+def repeated_names_allowed(spark: SparkSession) -> AbstractContextManager:
+    """An object that repeats a name is still JSON. Evaluate this module's frames within this, and the last one counts."""
+    return setting(spark, "spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def check_payloads(payloads: DataFrame) -> DataFrame:
     """Give each payload a ``status``, and a readable one the number of its ``records``."""
-    # An object that repeats a name is still JSON; this makes the last value count instead of failing.
-    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     document, objects = F.col("document"), F.col("objects")
     history = F.try_variant_get(document, "$.history", "variant")
     status = (

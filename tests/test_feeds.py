@@ -7,7 +7,7 @@ import pytest
 from formcast.jobs import ingest
 from formcast.jobs.landing import REJECTED_RECORDS, UNREADABLE_PAYLOADS, Landing
 from formcast.plans.feeds_sql import REFRESHED_FACTS_SQL
-from formcast.sources.feeds import FIXTURES_FEED, PLAYERS_FEED, SUMMARY_FEED, TEAMS_FEED, check_payloads
+from formcast.sources.feeds import FIXTURES_FEED, PLAYERS_FEED, SUMMARY_FEED, TEAMS_FEED
 from formcast.sources.schemas import FACTS, PAYLOADS, PLAYERS
 from formcast.sources.store import StoredTable
 from formcast.sources.tables import read_table
@@ -44,7 +44,8 @@ def test_each_payload_gets_the_first_status_that_applies(spark):
         ("teams", '[{},{"id":"x","id":[1],"more":{"a":null}}]', "readable", 2),
         ("summary", '{"\\u0068istory":[{}],"other":1}', "readable", 1),
     ]
-    checked = check_payloads(frame(spark, PAYLOADS, [{"feed": feed, "body": body} for feed, body, *_ in cases]))
+    checked = Landing(frame(spark, PAYLOADS, [{"feed": feed, "body": body} for feed, body, *_ in cases])).checked
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
     assert tuples(checked, "payload_id", "status", "records") == [(n, *case[2:]) for n, case in enumerate(cases)]
 
 
@@ -69,6 +70,12 @@ def test_mistyped_fields_inside_a_summary_spoil_nothing_either(spark):
     assert [json.loads(text)["was_home"] for _, text in tuples(landing.rejected(), "place", "record")] == ["true", 1]
 
 
+def test_a_number_too_large_for_a_double_is_null(spark):
+    sent = payload("players", {"selected_by_percent": 0.5})
+    sent["body"] = sent["body"].replace("0.5", "1e999")
+    assert tuples(landed(spark, PLAYERS_FEED, [sent]), "player_id", "selected_by_percent") == [(1, None)]
+
+
 def test_a_time_needs_a_zone(spark):
     good = ["2025-01-01T03:00:00Z", "2025-01-01T04:30:00.000+01:30", "2025-01-01T03:00Z", "20250101T020000-0100"]
     bad = ["2025-01-01T03:00:00", "2025-01-01", "2025-02-30T03:00:00Z", "soon", 1735700400, None]
