@@ -11,9 +11,11 @@ from formcast.operators.facts import latest_histories, with_match_context
 from formcast.operators.managers import current_fetches
 from formcast.operators.ownership import lineups_of
 from formcast.operators.player_form import PLAYER_FORM
+from formcast.operators.pruning import only_leagues_of
 from formcast.operators.standings import gameweek_scores
-from formcast.session import checkpointed
+from formcast.session import checkpointed, scratch_folder
 from formcast.sources.schemas import CALENDARS, FACTS, FIXTURES, HISTORIES, PICKS, PLAYER, PLAYER_MATCH, PLAYERS, TEAMS
+from formcast.sources.store import StoredTable
 from formcast.sources.tables import read_tables
 from formcast.streaming.runner import Stream
 
@@ -51,16 +53,16 @@ def keep_live_scores(stream: Stream, data_dir: str) -> StreamingQuery:
     """
     spark, points, scores = stream.spark, "match_points", stream.table(LIVE_SCORES)
     upsert = _fact_upserter(stream, data_dir, points, [*PLAYER_MATCH, "gameweek", "total_points"])
-    fetches = current_fetches(*read_tables(spark, data_dir, PICKS, CALENDARS))
-    lineups = checkpointed(lineups_of(fetches))
+    lineups = StoredTable(spark, scratch_folder(spark), "lineups")
+    lineups.overwrite(lineups_of(current_fetches(*read_tables(spark, data_dir, PICKS, CALENDARS))))
 
     def merge(batch: DataFrame, number: int) -> None:
         leagues = upsert(batch).select("league_id").distinct()
         facts = stream.table(points).read_matching(leagues)
         if number == 0:
-            scores.overwrite(gameweek_scores(lineups, facts))
+            scores.overwrite(gameweek_scores(lineups.read(), facts))
         else:
-            scores.replace(gameweek_scores(lineups.join(leagues, "league_id", "left_semi"), facts), leagues)
+            scores.replace(gameweek_scores(lineups.read_matching(leagues), facts), leagues)
 
     return stream.start(LIVE_SCORES, stream.read(HISTORIES), merge)
 
@@ -68,27 +70,25 @@ def keep_live_scores(stream: Stream, data_dir: str) -> StreamingQuery:
 def keep_feed_lateness(stream: Stream, late_after_hours: int = 72) -> StreamingQuery:
     """Keep daily counts of fetched match records and of those fetched long after kickoff.
 
-    Repeats are dropped and days are counted in Spark's state store, so a batch only rewrites the days
-    that it changes. The state holds one small key per fetch; use the RocksDB store for large feeds.
+    The distinct fetches are kept in a stored table, not in memory, and the days that a batch touches are
+    counted afresh from it. So a record counts once however late or often it arrives.
     """
-    day, fetched = ["league_id", "day_start"], F.unix_micros("fetched_at")
-    counts = (
-        stream.read(HISTORIES)
-        .select(*PLAYER_MATCH, "fetched_at", (fetched - F.unix_micros("kickoff_time")).alias("delay"))
-        .dropDuplicates([*PLAYER_MATCH, "fetched_at"])
-        .withColumn("day_start", F.timestamp_micros(floor_to(fetched, 24 * _HOUR)))
-        .groupBy(*day)
-        .agg(
+    day, fetch, fetched = ["league_id", "day_start"], [*PLAYER_MATCH, "fetched_at"], F.unix_micros("fetched_at")
+    seen, days = stream.table("seen_fetches"), stream.table(FEED_LATENESS)
+
+    def merge(batch: DataFrame, _: int) -> None:
+        delay, day_start = fetched - F.unix_micros("kickoff_time"), F.timestamp_micros(floor_to(fetched, 24 * _HOUR))
+        fetches = checkpointed(batch.select(*fetch, delay.alias("delay"), day_start.alias("day_start")).distinct())
+        seen.insert_new(fetches, fetch)
+        touched = fetches.select(*day).distinct()
+        counts = seen.read_matching(touched).groupBy(*day).agg(
             F.count("*").alias("fetches"),
             F.count_if(F.col("delay") > late_after_hours * _HOUR).alias("late_fetches"),
             F.call_function("div", floor_to(F.max("delay"), _SECOND), F.lit(_SECOND)).alias("max_delay_seconds"),
         )
-    )
-
-    def merge(changed_days: DataFrame, _: int) -> None:
-        stream.table(FEED_LATENESS).upsert(checkpointed(changed_days), day, ["fetches"])
+        days.replace(counts, touched)
 
-    return stream.start(FEED_LATENESS, counts, merge, output_mode="update")
+    return stream.start(FEED_LATENESS, stream.read(HISTORIES), merge)
 
 
 def _fact_upserter(
@@ -98,7 +98,8 @@ def _fact_upserter(
     context = read_tables(stream.spark, data_dir, PLAYERS, TEAMS, FIXTURES)
 
     def upsert(batch: DataFrame) -> DataFrame:
-        facts = checkpointed(with_match_context(latest_histories(batch), *context).selectExpr(*columns, "fetched_at"))
+        in_context = with_match_context(latest_histories(batch), *map(only_leagues_of(batch), context))
+        facts = checkpointed(in_context.selectExpr(*columns, "fetched_at"))
         stream.table(name).upsert(facts, PLAYER_MATCH, ["fetched_at"])
         return facts
 
