@@ -29,7 +29,7 @@ _JOBS = {
     "load": (ingest.load_exports, "input_dir data_dir"),
     "refresh": (ingest.refresh, "input_dir data_dir"),
     "train": (forecast.train, "data_dir model_dir point_in_time"),
-    "predict": (forecast.predict, "data_dir model_dir output_dir point_in_time"),
+    "predict": (forecast.predict, "data_dir model_dir output_dir"),
     "optimize": (advice.optimize, "request_dir forecast_dir data_dir output_dir picks_dir"),
     "sheets": (advice.request_sheets, "request_dir forecast_dir data_dir output_dir picks_dir"),
     "show-teams": (advice.show_teams, "data_dir output_dir picks_dir"),

@@ -12,7 +12,7 @@ from formcast.operators import managers
 from formcast.operators.pool import player_outlooks
 from formcast.operators.requests import parse_requests
 from formcast.operators.selection import ANSWER_COLUMNS, answer_requests, fresh_squads, manager_transfers
-from formcast.operators.sheets import squad_lines
+from formcast.operators.sheets import manager_sheets, squad_lines, transfer_moves
 from formcast.session import checkpointed, side_by_side
 from formcast.sources.schemas import CALENDARS, MANAGER, PICKS, PLAYERS, REQUESTS
 from formcast.sources.store import StoredTable
@@ -22,6 +22,8 @@ ANSWERS = "squad_answers"
 REQUEST_SHEETS = "request_sheets"
 INVALID_REQUESTS = "quarantined_requests"
 RECOMMENDATIONS = "transfer_recommendations"
+RECOMMENDED_SHEETS = "manager_sheets"
+RECOMMENDED_MOVES = "transfer_moves"
 LEAGUE_SHEETS = "squad_sheets"
 TEAM_SHEETS = "team_sheets"
 INVALID_MANAGERS = "invalid_managers"
@@ -87,6 +89,18 @@ def recommend_transfers(states: DataFrame, pool: DataFrame, output_dir: str) ->
     return StoredTable(states.sparkSession, output_dir, RECOMMENDATIONS).overwrite(answers)
 
 
+def recommend_with_sheets(states: DataFrame, players: DataFrame, pool: DataFrame, output_dir: str) -> DataFrame:
+    """As ``recommend_transfers``, and also overwrite the tables that show the same choices as sheets and as moves."""
+    spark, answers = states.sparkSession, checkpointed(manager_transfers(states, pool))
+    tables = {
+        RECOMMENDATIONS: answers.select(*MANAGER, *ANSWER_COLUMNS),
+        RECOMMENDED_SHEETS: manager_sheets(answers, players),
+        RECOMMENDED_MOVES: transfer_moves(answers, players, MANAGER),
+    }
+    writes = [partial(StoredTable(spark, output_dir, name).overwrite, rows) for name, rows in tables.items()]
+    return side_by_side(spark, *writes)[0]
+
+
 def recommend_squads(players: DataFrame, pool: DataFrame, output_dir: str) -> DataFrame:
     """Overwrite the sheets table with each league's best fresh squad."""
     lines = squad_lines(fresh_squads(players, pool), players).select(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formcast.jobs.ingest import rebuild_features
+from formcast.jobs.ingest import rebuild_features, stored_features
 from formcast.model import evaluation
 from formcast.model.points import DEFAULT_SETTINGS, ModelSettings, PointsModel, fit_model
 from formcast.operators.features import (
@@ -45,14 +45,14 @@ def train(
 ) -> tuple[PointsModel | None, DataFrame]:
     """Fit the model on the stored facts and save it. Returns the model and its training rows.
 
-    Without training rows there is no model and nothing is saved. The usual features are also stored,
-    for scoring to reuse; point-in-time ones are of no use to scoring and are not.
+    Without training rows there is no model and nothing is saved. The usual features are stored, unless
+    they already are, for scoring and later weeks to reuse; point-in-time ones are of no use to scoring.
     """
     if point_in_time:
         training = checkpointed(training_set(match_features(read_table(spark, data_dir, FACTS), point_in_time)))
     else:
-        training = training_set(rebuild_features(spark, data_dir))
-    model = fit_model(training, settings)
+        training = training_set(stored_features(spark, data_dir) or rebuild_features(spark, data_dir))
+    model = fit_model(training, settings, point_in_time=point_in_time)
     if model:
         model.save(spark, model_dir)
     return model, training
@@ -68,27 +68,21 @@ def train_and_check(
     return PointsModel.load(spark, model_dir).score(training, "fitted_points").select(*_FITTED_COLUMNS)
 
 
-def predict(
-    spark: SparkSession,
-    data_dir: str,
-    model_dir: str,
-    output_dir: str,
-    point_in_time: bool = False,
-    features: DataFrame | None = None,
-) -> DataFrame:
+def predict(spark: SparkSession, data_dir: str, model_dir: str, output_dir: str) -> DataFrame:
     """Score every player's upcoming fixtures with the saved model and overwrite the predictions table.
 
-    With no upcoming fixture the result is empty and nothing is written. ``point_in_time`` should be
-    what it was in training. ``features`` saves rebuilding them when the stored ones are known to be current.
+    The model says which kind of inputs it was trained on. With no upcoming fixture the result is empty
+    and nothing is written.
     """
     model, fixtures = PointsModel.load(spark, model_dir), read_table(spark, data_dir, FIXTURES)
     if upcoming_fixtures(fixtures).isEmpty():
         return no_predictions(spark)
     facts, players = read_table(spark, data_dir, FACTS), read_table(spark, data_dir, PLAYERS)
-    if point_in_time:
+    if model.point_in_time:
         rows = scoring_set_current_form(facts, players, fixtures)
     else:
-        rows = scoring_set(latest_snapshot(match_features(facts) if features is None else features), players, fixtures)
+        features = stored_features(spark, data_dir) or match_features(facts)
+        rows = scoring_set(latest_snapshot(features), players, fixtures)
     return StoredTable(spark, output_dir, PREDICTIONS.name).overwrite(model.score(rows).select(*PREDICTION_COLUMNS))
 
 
@@ -116,7 +110,7 @@ def backtest(training: DataFrame, output_dir: str, settings: ModelSettings = DEF
 
 
 def tune(training: DataFrame, model_dir: str, **grid) -> DataFrame:
-    """Compare model settings on held-out gameweeks, save the best model, and return the comparison."""
+    """Compare settings on held-out gameweeks of point-in-time rows, save the best model, and return the comparison."""
     trials, best = evaluation.tune(training, **grid)
     if best:
         best.save(training.sparkSession, model_dir)

@@ -10,6 +10,7 @@ from formcast.jobs.landing import Landing
 from formcast.operators.changes import history_changes, player_changes
 from formcast.operators.facts import latest_histories, match_facts
 from formcast.operators.features import match_features
+from formcast.operators.pruning import only_leagues_of
 from formcast.session import checkpointed, side_by_side
 from formcast.sources.csv_exchange import read_csv, write_csv
 from formcast.sources.feeds import FEEDS, PLAYERS_FEED, SUMMARY_FEED, Feed
@@ -18,6 +19,7 @@ from formcast.sources.store import StoredTable
 from formcast.sources.tables import as_declared, read_export, read_table, read_tables
 
 FEATURES = "match_features"
+APPLIED_PAYLOADS = "applied_payloads"
 PLAYER_CHANGES = "player_changes"
 HISTORY_CHANGES = "history_changes"
 
@@ -29,8 +31,11 @@ def fetch(spark: SparkSession, input_dir: str, data_dir: str) -> DataFrame:
     """Replace the four tables and the facts by what the landed payloads alone say. Returns the facts."""
     landing = Landing(read_table(spark, input_dir, PAYLOADS))
     writes = [partial(store_feed, landing, feed, data_dir) for feed in FEEDS]
+    _forget_applied_payloads(spark, data_dir)
     side_by_side(spark, partial(landing.quarantine, data_dir), *writes)
-    return rebuild_facts(spark, data_dir)
+    facts = rebuild_facts(spark, data_dir)
+    _note_applied_payloads(landing, data_dir)
+    return facts
 
 
 def store_feed(landing: Landing, feed: Feed, data_dir: str) -> DataFrame:
@@ -45,6 +50,7 @@ def store_exports(spark: SparkSession, input_dir: str, data_dir: str, tables: Se
         rows = read_table(spark, input_dir, table)
         StoredTable(spark, data_dir, table.name).overwrite(latest_histories(rows) if table is HISTORIES else rows)
 
+    _forget_applied_payloads(spark, data_dir)
     side_by_side(spark, *[partial(store, table) for table in tables])
 
 
@@ -72,31 +78,55 @@ def rebuild_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebuild_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overwrite the feature table, which training and scoring share, from the stored facts."""
-    return StoredTable(spark, data_dir, FEATURES).overwrite(match_features(read_table(spark, data_dir, FACTS)))
+    version = StoredTable(spark, data_dir, FACTS.name).version()
+    return StoredTable(spark, data_dir, FEATURES).overwrite(match_features(read_table(spark, data_dir, FACTS)), version)
+
+
+def stored_features(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The feature table, if the folder has one that was built from its present facts."""
+    features = StoredTable(spark, data_dir, FEATURES)
+    return features.read() if features.is_built_from(StoredTable(spark, data_dir, FACTS.name)) else None
 
 
 def refresh(spark: SparkSession, input_dir: str, data_dir: str) -> DataFrame:
-    """Merge landed payloads into a data folder and return its facts.
+    """Merge newly landed payloads into a data folder and return its facts.
 
-    Snapshots replace a league's rows and match records are upserted. Facts, and features if the folder
-    keeps them, are then rebuilt for the leagues that had a readable payload: a new player list restamps
-    all of a league's facts, so there is no smaller unit. Blocks without such a league are not touched.
+    Only the leagues with a payload that has not been applied yet are read. Their snapshots replace their
+    rows and their match records are upserted. Their facts, and features if the folder keeps them, are then
+    rebuilt: a new player list restamps all of a league's facts, so there is no smaller unit.
 
-    A summary counts only if the payloads also hold a player list that names its player.
+    A summary counts only if the league's payloads also hold a player list that names its player.
     """
-    landing = Landing(read_table(spark, input_dir, PAYLOADS))
-    leagues = landing.leagues()
+    payloads, facts = read_table(spark, input_dir, PAYLOADS), StoredTable(spark, data_dir, FACTS.name)
+    applied = StoredTable(spark, data_dir, APPLIED_PAYLOADS)
+    if applied.exists():
+        new = checkpointed(applied.absent(payloads.select("league_id", "payload_id"), ["payload_id"]))
+        if facts.exists() and new.isEmpty():
+            return facts.read()
+        payloads = only_leagues_of(new)(payloads)
+
+    landing = Landing(payloads)
     merges = [partial(_merge_feed, landing, feed, data_dir) for feed in FEEDS]
+    leagues = landing.leagues()
     side_by_side(spark, partial(landing.quarantine, data_dir), *merges)
+    if facts.exists():
+        _rebuild_leagues(leagues, data_dir)
+    else:
+        rebuild_facts(spark, data_dir)
+    _note_applied_payloads(landing, data_dir)
+    return facts.read()
 
+
+def _rebuild_leagues(leagues: DataFrame, data_dir: str) -> None:
+    spark = leagues.sparkSession
     facts, features = StoredTable(spark, data_dir, FACTS.name), StoredTable(spark, data_dir, FEATURES)
-    if not facts.exists():
-        return rebuild_facts(spark, data_dir)
+    in_step = features.is_built_from(facts)
     sources = [partial(StoredTable(spark, data_dir, table.name).read_matching, leagues) for table in FACT_SOURCES]
     facts.replace(match_facts(*side_by_side(spark, *sources)), leagues)
-    if features.exists():
-        features.replace(match_features(facts.read_matching(leagues)), leagues)
-    return facts.read()
+    if in_step:
+        features.replace(match_features(facts.read_matching(leagues)), leagues, facts.version())
+    elif features.exists():
+        rebuild_features(spark, data_dir)
 
 
 def merge_players(spark: SparkSession, input_dir: str, data_dir: str) -> DataFrame:
@@ -156,6 +186,18 @@ def _store_facts(facts: DataFrame, data_dir: str) -> DataFrame:
     return stored
 
 
+def _note_applied_payloads(landing: Landing, data_dir: str) -> None:
+    """This comes last in a job, so that one which stops earlier takes the same payloads up again."""
+    applied = landing.checked.select("league_id", "payload_id")
+    StoredTable(landing.spark, data_dir, APPLIED_PAYLOADS).insert_new(applied, ["payload_id"])
+
+
+def _forget_applied_payloads(spark: SparkSession, data_dir: str) -> None:
+    applied = StoredTable(spark, data_dir, APPLIED_PAYLOADS)
+    if applied.exists():
+        applied.overwrite(applied.read().limit(0))
+
+
 def _merge_feed(landing: Landing, feed: Feed, data_dir: str) -> None:
     table = StoredTable(landing.spark, data_dir, feed.table.name)
     if feed is SUMMARY_FEED:

@@ -5,8 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formcast.jobs import forecast, ingest, weekly
-from formcast.model.evaluation import importance_table
+from formcast.jobs import advice, forecast, ingest, weekly
+from formcast.model.evaluation import importance_table, missing_value_fit
 from formcast.model.points import DEFAULT_SETTINGS, ModelSettings, PointsModel, fit_model
 from formcast.model.replay import replay_season
 from formcast.operators.features import latest_snapshot, scoring_set
@@ -46,7 +46,7 @@ def predict_upcoming_points(
     work = model_folder(spark, data_dir)
     if forecast.train(spark, work, work, settings)[0] is None:
         return forecast.no_predictions(spark)
-    return forecast.predict(spark, work, work, work, features=StoredTable(spark, work, ingest.FEATURES).read())
+    return forecast.predict(spark, work, work, work)
 
 
 def predict_points_point_in_time(
@@ -56,7 +56,7 @@ def predict_points_point_in_time(
     work = model_folder(spark, data_dir)
     if forecast.train(spark, work, work, settings, point_in_time=True)[0] is None:
         return forecast.no_predictions(spark)
-    return forecast.predict(spark, work, work, work, point_in_time=True)
+    return forecast.predict(spark, work, work, work)
 
 
 def score_with_missing_inputs(
@@ -88,6 +88,14 @@ def feature_importance(spark: SparkSession, data_dir: str, settings: ModelSettin
     return importance_table(fit_model(training, settings), training)
 
 
+def missing_input_fit(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """For each input, how the saved model fits the training rows where it is missing and those where it is zero."""
+    work = scratch_folder(spark)
+    ingest.build_facts(spark, data_dir, work)
+    model, training = forecast.train(spark, work, work, settings)
+    return missing_value_fit(model and PointsModel.load(spark, work), training)
+
+
 def walk_forward_backtest(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Each league's last three gameweeks, each predicted from earlier ones only, beside a baseline."""
     return forecast.backtest(training_set_point_in_time(spark, data_dir), scratch_folder(spark), settings)
@@ -99,7 +107,7 @@ def tune_points_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def season_replay_backtest(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """What one squad per league would have scored by following the weekly advice over recent gameweeks."""
+    """What one squad per league would have scored by following the weekly advice all season."""
     players, fixtures = read_tables(spark, data_dir, PLAYERS, FIXTURES)
     return replay_season(ingest.exported_facts(spark, data_dir), players, fixtures, settings=settings)
 
@@ -120,3 +128,13 @@ def weekly_run_manager_transfers(
     work = scratch_folder(spark)
     ingest.store_exports(spark, data_dir, work)
     return weekly.weekly_run(spark, data_dir, work, work, work, live_squads=True, settings=settings)
+
+
+def weekly_run_manager_sheets(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The sheet that this run stores for each manager: names, prices, armbands, and whom to buy and sell."""
+    work = scratch_folder(spark)
+    ingest.store_exports(spark, data_dir, work)
+    weekly.weekly_run(spark, data_dir, work, work, work, live_squads=True, settings=settings)
+    return StoredTable(spark, work, advice.RECOMMENDED_SHEETS).read()

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from formcast.jobs import forecast, ingest
-from formcast.model import evaluation
+from formcast.model import evaluation, points
 from formcast.model.points import ModelSettings, PointsModel, fit_model
 from formcast.model.replay import replay_season
 from formcast.operators.features import MODEL_INPUTS
@@ -37,6 +37,7 @@ def default_results(spark, sample_dir):
         forecasts.walk_forward_backtest,
         forecasts.tune_points_model,
         forecasts.feature_importance,
+        forecasts.missing_input_fit,
     ]
     results = side_by_side(spark, *[lambda query=query: query(spark, sample_dir) for query in queries])
     return dict(zip(queries, results))
@@ -102,6 +103,47 @@ def test_null_is_told_apart_from_zero_and_an_absent_input_is_null(spark, tmp_pat
     assert set(tuples(model.score(rows.drop("x")), "predicted_points")) == {(9,)}
 
 
+def test_a_few_nulls_among_many_distinct_values_are_told_apart_from_zeros(spark, tmp_path):
+    x = "CASE WHEN id < 30 THEN NULL WHEN id < 60 THEN 0 ELSE id END AS x"
+    rows = spark.range(20_000).selectExpr(x, "IF(id < 30, 50, 1) AS total_points")
+    fit_model(rows, FEW_TREES, inputs=["x"]).save(spark, str(tmp_path))
+    scored = PointsModel.load(spark, str(tmp_path)).score(rows)
+    assert set(tuples(scored, "total_points", "predicted_points")) == {(50, 50), (1, 1)}
+
+
+def test_the_model_is_the_same_on_any_number_of_tasks(spark, monkeypatch):
+    inputs = [f"nullif(xxhash64(id, {n}) % {spread}, 0) / 7 AS x{n}" for n, spread in enumerate((50, 999, 10**6))]
+    rows = spark.range(150_000).selectExpr(*inputs).selectExpr("*", "int(nvl(sin(x0) * x1 + x2 / 9000, 3)) AS total_points")
+    scores = []
+    for rows_per_task in (75_000, 37_500):
+        monkeypatch.setattr(points, "_FEWEST_ROWS_PER_TASK", rows_per_task)
+        monkeypatch.setattr(points, "_MOST_ROWS_PER_TASK", rows_per_task)
+        scores.append(fit_model(rows, ModelSettings(trees=3), ["x0", "x1", "x2"]).score(rows).toArrow()["predicted_points"])
+    np.testing.assert_allclose(*scores, atol=1e-9)
+
+
+def test_predicting_uses_the_kind_of_inputs_that_the_model_was_trained_on(spark, small_dir, tmp_path):
+    work = forecasts.model_folder(spark, small_dir)
+    model, _ = forecast.train(spark, work, work, FEW_TREES, point_in_time=True)
+    expected = model.score(features.scoring_set_current_form(spark, small_dir)).select(*forecast.PREDICTION_COLUMNS)
+    assert_same_rows(forecast.predict(spark, work, work, str(tmp_path)), expected)
+
+
+def test_missing_and_zero_inputs_are_fitted_as_groups_of_their_own(spark, sample_dir, default_results):
+    training = features.training_set(spark, sample_dir).toPandas()
+    report = default_results[forecasts.missing_input_fit].collect()
+    assert sorted(row.feature for row in report) == sorted(MODEL_INPUTS)
+    for row in report:
+        values = training[row.feature].astype(float)
+        for group, members in (("missing", values.isna()), ("zero", values.abs() <= 1e-9)):
+            actual = training.total_points[members].mean() if members.any() else None
+            assert (row[f"{group}_rows"], row[f"{group}_actual"]) == (members.sum(), pytest.approx(actual))
+            if members.sum() > 1000:
+                assert abs(row[f"{group}_fitted"] - actual) <= training.total_points.std() / 4
+        assert (row.filled_fitted is None) == (row.missing_rows == 0)
+    assert any(row.filled_fitted != pytest.approx(row.missing_fitted) for row in report)
+
+
 def test_a_reloaded_model_ignores_column_order(spark, small_dir):
     rows = forecasts.score_with_missing_inputs(spark, small_dir, FEW_TREES).toPandas()
     assert (rows.original_points == rows.reloaded_points).all() and np.isfinite(rows.reduced_points).all()
@@ -156,11 +198,32 @@ def test_a_replay_carries_the_squad_forward_and_cannot_see_ahead(spark, small_di
 
     matches = sql_rows(f"FROM ({MATCH_FACTS_SQL}) ORDER BY league_id, gameweek, fixture_id", small_dir)
     for league_id, league_matches in groupby(matches, lambda match: match.league_id):
-        check_replayed_weeks(replay.where(f"league_id = {league_id}").sort("gameweek").collect(), list(league_matches))
+        weeks = replay.where(f"league_id = {league_id}").sort("gameweek").collect()
+        assert len(weeks) == 3
+        check_replayed_weeks(weeks, list(league_matches))
+
+
+def test_the_replay_query_covers_the_whole_season(spark, tmp_path):
+    """The first gameweek gives form, the second the first labelled rows, and so the third the first squad."""
+    positions, season = [1] * 3 + [2] * 7 + [3] * 7 + [4] * 4, range(1, 10)
+    teams = [{"team_id": club, "team_code": club} for club in range(7)]
+    players = [{"player_id": n, "element_type": kind, "team": n % 7, "team_code": n % 7} for n, kind in enumerate(positions)]
+    fixtures = [
+        {"fixture_id": 7 * week + club, "gameweek": week, "team_h": club, "team_a": 9} for week in season for club in range(7)
+    ]
+    histories = [
+        {"player_id": n, "fixture_id": 7 * week + n % 7, "gameweek": week, "total_points": n * week % 11, "value": 50 + n}
+        for week in season
+        for n in range(len(positions))
+    ]
+    folder = write_folder(tmp_path, teams=teams, players=players, fixtures=fixtures, histories=histories)
+    weeks = forecasts.season_replay_backtest(spark, folder, FEW_TREES).sort("gameweek").collect()
+    assert [week.gameweek for week in weeks] == list(season[2:])
+    check_replayed_weeks(weeks, sql_rows(f"FROM ({MATCH_FACTS_SQL}) ORDER BY gameweek", folder))
 
 
 def check_replayed_weeks(weeks, matches):
-    assert [week.decision for week in weeks] == ["fresh", "optimized", "optimized"]
+    assert [week.decision for week in weeks] == ["fresh", *["optimized"] * (len(weeks) - 1)]
     held, bank, free, total = [], 1000, 15, 0
     for week in weeks:
         past = [m for m in matches if m.gameweek < week.gameweek and m.value is not None]

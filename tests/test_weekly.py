@@ -1,5 +1,6 @@
 """The weekly run and the command line."""
 
+from functools import partial
 from itertools import groupby
 
 import pytest
@@ -9,10 +10,14 @@ from formcast.jobs import advice, forecast, ingest
 from formcast.jobs.weekly import weekly_run
 from formcast.model.points import ModelSettings
 from formcast.operators.pool import player_pool
+from formcast.operators.selection import ANSWER_COLUMNS
+from formcast.plans import forecasts
+from formcast.session import side_by_side
 from formcast.sources.store import StoredTable
 from tests.brute_force import check_answer, checked_score, players_by_league
+from tests.compare import assert_same_rows, tuples
 from tests.problems import solve
-from tests.rows import payload, write_folder
+from tests.rows import at, payload, write_folder
 
 FEW_TREES = ModelSettings(trees=2)
 
@@ -51,6 +56,56 @@ def test_a_stopped_run_resumes_and_selects_the_best_for_its_predictions(spark, s
         weekly_run(spark, small_dir, *folders, settings=FEW_TREES)
 
 
+def test_the_weekly_queries_give_sheets_that_agree_with_their_recommendations(spark, small_dir):
+    queries = forecasts.weekly_run_fresh_squads, forecasts.weekly_run_manager_transfers, forecasts.weekly_run_manager_sheets
+    fresh, answers, sheets = side_by_side(spark, *[partial(query, spark, small_dir, FEW_TREES) for query in queries])
+    assert answers.columns == ["league_id", "entry_id", *ANSWER_COLUMNS] and not fresh.isEmpty()
+    for _, lines in groupby(fresh.orderBy("league_id", "line").collect(), lambda line: line.league_id):
+        check_sheet(list(lines))
+
+    states = {row[:2]: row for row in advice.read_states(spark, small_dir).collect()}
+    answered = {row[:2]: row for row in answers.where("status = 'optimal'").collect()}
+    assert answered and answers.count() == len(states)
+    for manager, lines in groupby(sheets.orderBy("league_id", "entry_id", "line").collect(), lambda line: line[:2]):
+        lines, answer, owned = list(lines), answered.pop(manager), set(states[manager].squad_ids)
+        check_sheet(lines, lines[0].hit_cost)
+        assert [line.is_bought for line in lines] == [line.player_id not in owned for line in lines]
+        assert lines[0].sold_ids == sorted(owned - {line.player_id for line in lines})
+        assert lines[0].transfers_made == sum(line.is_bought for line in lines)
+        assert lines[0].budget == answer.budget >= round(10 * sum(line.price for line in lines))
+        assert lines[0].total_predicted_points == pytest.approx(answer.total_predicted_points)
+    assert not answered
+
+
+def check_sheet(lines, hit_cost=0):
+    assert [(line.line, line.is_starter) for line in lines] == [(number, number <= 11) for number in range(1, 16)]
+    assert sorted(line.tag for line in lines) == [*[""] * 9, "(C)", "(V)", *["[bench]"] * 4]
+    starters = [line.predicted_points for line in lines[:11]]
+    assert [line.predicted_points for line in lines if line.tag == "(C)"] == [max(starters)]
+    assert lines[0].total_predicted_points == pytest.approx(sum(starters) + max(starters) - hit_cost)
+
+
+def test_a_second_week_recomputes_only_the_league_with_a_new_payload(spark, tmp_path, monkeypatch):
+    feeds = ("players", "teams", "fixtures", "summary")
+    payloads = [payload(feed, {}, league_id=league) for league in (1, 2, 3) for feed in feeds]
+    folders, computed = [str(tmp_path / "work")] * 3, []
+    weekly_run(spark, write_folder(tmp_path / "first", payloads=payloads), *folders, settings=FEW_TREES)
+
+    def watched(build):
+        return lambda rows, *more: computed.append(tuples(rows, "league_id")) or build(rows, *more)
+
+    correction = payload("summary", {"total_points": 7}, league_id=2, fetched_at=at(1))
+    input_dir = write_folder(tmp_path / "second", payloads=[*payloads, correction])
+    with monkeypatch.context() as patch:
+        for name in ("Landing", "match_facts", "match_features"):
+            patch.setattr(ingest, name, watched(getattr(ingest, name)))
+        weekly_run(spark, input_dir, *folders, settings=FEW_TREES)
+        facts = ingest.refresh(spark, input_dir, folders[0])
+    assert computed == [[(2,)] * 5, [(2,)], [(2,)]]
+    assert_same_rows(facts, ingest.fetch(spark, input_dir, str(tmp_path / "anew")))
+    assert_same_rows(ingest.stored_features(spark, folders[0]), ingest.rebuild_features(spark, str(tmp_path / "anew")))
+
+
 def test_with_nothing_upcoming_nothing_is_selected_and_a_new_name_starts_over(spark, tmp_path, monkeypatch):
     payloads = [payload(feed, {}) for feed in ("players", "teams", "fixtures", "summary")]
     input_dir, work = write_folder(tmp_path / "in", payloads=payloads), tmp_path / "work"
