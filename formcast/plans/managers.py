@@ -6,7 +6,7 @@ from formcast.jobs import advice
 from formcast.jobs.ingest import exported_facts
 from formcast.operators import managers, ownership, standings
 from formcast.session import scratch_folder
-from formcast.sources.schemas import CALENDARS, PICKS, PLAYERS
+from formcast.sources.schemas import CALENDARS, PICKS, PLAYER_SNAPSHOTS, PLAYERS
 from formcast.sources.store import StoredTable
 from formcast.sources.tables import read_table, read_tables
 
@@ -63,6 +63,12 @@ def manager_transfer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return ownership.transfer_history(_lineups(spark, data_dir))
 
 
+def manager_purchase_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When and at what price every manager bought each player, and what the sale brought or would bring now."""
+    picks, snapshots, players = read_tables(spark, data_dir, PICKS, PLAYER_SNAPSHOTS, PLAYERS)
+    return ownership.with_sale_prices(ownership.ownership_spells(ownership.gameweek_lineups(picks)), snapshots, players)
+
+
 def approx_distinct_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of different managers who have ever owned each player."""
     return ownership.distinct_owners(read_table(spark, data_dir, PICKS))

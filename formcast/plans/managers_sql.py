@@ -123,3 +123,27 @@ SELECT n.league_id, n.entry_id, n.gameweek, [i FOR i IN n.ids IF NOT list_contai
 FROM complete n JOIN complete o ON o.league_id = n.league_id AND o.entry_id = n.entry_id AND o.gameweek = n.gameweek - 1
 WHERE n.ids <> o.ids
 """
+
+PURCHASE_PRICES_SQL = f"""
+WITH complete AS (
+    SELECT league_id, entry_id, gameweek, list_distinct(squad_ids) AS ids,
+           row_number() OVER season AS number, lead(gameweek) OVER season AS next_gameweek
+    FROM ({NEWEST_SQUADS_SQL}) WHERE len(ids) = 15
+    WINDOW season AS (PARTITION BY league_id, entry_id ORDER BY gameweek)
+), held AS (
+    SELECT *, number - row_number() OVER (PARTITION BY league_id, entry_id, player_id ORDER BY number) AS spell
+    FROM (SELECT *, unnest(ids) AS player_id FROM complete)
+), spells AS (
+    SELECT league_id, entry_id, player_id, min(gameweek) AS bought_gameweek, min(number) = 1 AS is_opening,
+           last(next_gameweek ORDER BY number) AS sold_gameweek
+    FROM held GROUP BY league_id, entry_id, player_id, spell
+), priced AS (
+    SELECT spells.*, arg_max(s.now_cost, gameweek) FILTER (gameweek <= bought_gameweek) AS purchase_price,
+           arg_max(s.now_cost, gameweek) FILTER (gameweek <= sold_gameweek) AS price_when_sold
+    FROM spells LEFT JOIN player_snapshots s USING (league_id, player_id) GROUP BY ALL
+)
+SELECT priced.* EXCLUDE (price_when_sold), if(sold_gameweek IS NULL, now_cost, price_when_sold) AS market_price,
+       CASE WHEN market_price > purchase_price THEN purchase_price + (market_price - purchase_price) // 2
+            WHEN market_price <= purchase_price THEN market_price END AS sale_price
+FROM priced LEFT JOIN players USING (league_id, player_id)
+"""

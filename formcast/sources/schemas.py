@@ -69,6 +69,11 @@ PLAYERS = Table(
     export_only={"news_added": "timestamp", "transfers_in": "bigint", "transfers_out": "bigint"},
 )
 
+PLAYER_SNAPSHOTS = Table(
+    "player_snapshots",
+    {"league_id": "bigint", "gameweek": "bigint", "player_id": "bigint", "now_cost": "bigint"},
+)
+
 FIXTURES = Table(
     "fixtures",
     {

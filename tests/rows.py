@@ -27,6 +27,7 @@ _TABLES = {
         schemas.PLAYERS,
         {"player_id": 1, "player_name": "Player", "element_type": 3, "team": 1, "team_code": 101, "now_cost": 50},
     ),
+    "snapshots": (schemas.PLAYER_SNAPSHOTS, {"gameweek": 1, "player_id": 1, "now_cost": 50}),
     "fixtures": (schemas.FIXTURES, {"fixture_id": 1, "gameweek": 1, "finished": True, "team_h": 1, "team_a": 2}),
     "histories": (
         schemas.HISTORIES,
