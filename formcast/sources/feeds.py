@@ -77,7 +77,7 @@ _PAYLOAD_COLUMNS = ["payload_id", "league_id", "feed", "fetched_at"]
 
 
 def repeated_names_allowed(spark: SparkSession) -> AbstractContextManager:
-    """An object that repeats a name is still JSON. Evaluate this module's frames within this, and the last one counts."""
+    """Evaluate this module's frames within this, so that the last value counts where an object repeats a name."""
     return setting(spark, "spark.sql.variant.allowDuplicateKeys", "true")
 
 

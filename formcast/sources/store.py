@@ -104,7 +104,8 @@ class StoredTable:
         if not self.exists():
             return rows
         manifest = self._manifest()
-        return rows.join(self._read(manifest, _buckets_of(rows, manifest)), list(key), "left_anti").select(*rows.columns)
+        stored = self._read(manifest, _buckets_of(rows, manifest))
+        return rows.join(stored, list(key), "left_anti").select(*rows.columns)
 
     def replace(self, rows: DataFrame, scope: DataFrame, built_from: str = "") -> None:
         """Swap the stored rows that agree with a row of ``scope`` for ``rows``, which must lie within it."""
@@ -162,7 +163,8 @@ class StoredTable:
         number, retired = 0, []
         if previous:
             number, retired = previous.number + 1, [_manifest_file(previous.number)]
-            retired += [folder for bucket in previous.folders.keys() - kept.keys() for folder in previous.folders[bucket]]
+            for bucket in previous.folders.keys() - kept.keys():
+                retired += previous.folders[bucket]
         manifest = _Manifest(number, version, built_from, rows.schema.jsonValue(), buckets, folders, retired)
         paths.publish_note(self.spark, f"{self.path}/{_manifest_file(number)}", json.dumps(manifest._asdict()))
         _written_in_this_run.add(f"{self.path}/{_manifest_file(number)}")

@@ -113,12 +113,13 @@ def test_a_few_nulls_among_many_distinct_values_are_told_apart_from_zeros(spark,
 
 def test_the_model_is_the_same_on_any_number_of_tasks(spark, monkeypatch):
     inputs = [f"nullif(xxhash64(id, {n}) % {spread}, 0) / 7 AS x{n}" for n, spread in enumerate((50, 999, 10**6))]
-    rows = spark.range(150_000).selectExpr(*inputs).selectExpr("*", "int(nvl(sin(x0) * x1 + x2 / 9000, 3)) AS total_points")
-    scores = []
+    label = "int(nvl(sin(x0) * x1 + x2 / 9000, 3)) AS total_points"
+    rows, scores = spark.range(150_000).selectExpr(*inputs).selectExpr("*", label), []
     for rows_per_task in (75_000, 37_500):
         monkeypatch.setattr(points, "_FEWEST_ROWS_PER_TASK", rows_per_task)
         monkeypatch.setattr(points, "_MOST_ROWS_PER_TASK", rows_per_task)
-        scores.append(fit_model(rows, ModelSettings(trees=3), ["x0", "x1", "x2"]).score(rows).toArrow()["predicted_points"])
+        model = fit_model(rows, ModelSettings(trees=3), ["x0", "x1", "x2"])
+        scores.append(model.score(rows).toArrow()["predicted_points"])
     np.testing.assert_allclose(*scores, atol=1e-9)
 
 
@@ -207,12 +208,15 @@ def test_the_replay_query_covers_the_whole_season(spark, tmp_path):
     """The first gameweek gives form, the second the first labelled rows, and so the third the first squad."""
     positions, season = [1] * 3 + [2] * 7 + [3] * 7 + [4] * 4, range(1, 10)
     teams = [{"team_id": club, "team_code": club} for club in range(7)]
-    players = [{"player_id": n, "element_type": kind, "team": n % 7, "team_code": n % 7} for n, kind in enumerate(positions)]
+    players = [{"player_id": n, "element_type": positions[n], "team": n % 7, "team_code": n % 7} for n in range(21)]
     fixtures = [
-        {"fixture_id": 7 * week + club, "gameweek": week, "team_h": club, "team_a": 9} for week in season for club in range(7)
+        {"fixture_id": 7 * week + club, "gameweek": week, "team_h": club, "team_a": 9}
+        for week in season
+        for club in range(7)
     ]
     histories = [
-        {"player_id": n, "fixture_id": 7 * week + n % 7, "gameweek": week, "total_points": n * week % 11, "value": 50 + n}
+        {"player_id": n, "fixture_id": 7 * week + n % 7, "gameweek": week}
+        | {"total_points": n * week % 11, "value": 50 + n}
         for week in season
         for n in range(len(positions))
     ]

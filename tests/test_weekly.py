@@ -11,7 +11,7 @@ from formcast.jobs.weekly import weekly_run
 from formcast.model.points import ModelSettings
 from formcast.operators.pool import player_pool
 from formcast.operators.selection import ANSWER_COLUMNS
-from formcast.plans import forecasts
+from formcast.plans.forecasts import weekly_run_fresh_squads, weekly_run_manager_sheets, weekly_run_manager_transfers
 from formcast.session import side_by_side
 from formcast.sources.store import StoredTable
 from tests.brute_force import check_answer, checked_score, players_by_league
@@ -57,7 +57,7 @@ def test_a_stopped_run_resumes_and_selects_the_best_for_its_predictions(spark, s
 
 
 def test_the_weekly_queries_give_sheets_that_agree_with_their_recommendations(spark, small_dir):
-    queries = forecasts.weekly_run_fresh_squads, forecasts.weekly_run_manager_transfers, forecasts.weekly_run_manager_sheets
+    queries = weekly_run_fresh_squads, weekly_run_manager_transfers, weekly_run_manager_sheets
     fresh, answers, sheets = side_by_side(spark, *[partial(query, spark, small_dir, FEW_TREES) for query in queries])
     assert answers.columns == ["league_id", "entry_id", *ANSWER_COLUMNS] and not fresh.isEmpty()
     for _, lines in groupby(fresh.orderBy("league_id", "line").collect(), lambda line: line.league_id):
