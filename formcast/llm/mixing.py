@@ -10,8 +10,9 @@ dual; each step is one aggregation over the corpus. Sources may be as many, and
 """
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from formcast.llm.documents import unique_documents, words_of
@@ -28,6 +29,23 @@ _MOST_NEWTON_STEPS = 200
 # How many of the documents next in line are tried against what a source still lacks after sampling.
 _TOP_UP_CHOICES = 256
 
+_SOURCES_PER_TASK = 20_000
+
+
+class _PerSource(NamedTuple):
+    """Stores and joins frames that have one row for each of ``count`` sources."""
+
+    count: int
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        return scratch_table(rows.coalesce(self.count // _SOURCES_PER_TASK + 1))
+
+    def join(self, rows: DataFrame, stored: DataFrame, spread_by: str = "doc_id") -> DataFrame:
+        """Left-join by broadcast if one task holds all sources, and otherwise with the large sources salted."""
+        if self.count < _SOURCES_PER_TASK:
+            return rows.join(F.broadcast(stored), "source_key", "left")
+        return salted_join(rows, stored, ["source_key"], spread_by, "left")
+
 
 def repeating_weights(cycle: Sequence[float]) -> Weights:
     """Weigh the sources by ``cycle`` again and again, in order of code points with the null source last."""
@@ -60,16 +78,17 @@ def mix_sources(
         docs.select(
             F.col("doc_id").cast("long"),
             "source",
-            F.unhex(F.md5(F.to_json(F.struct("source")))).alias("source_key"),
+            F.md5(F.to_json(F.struct("source"))).alias("source_key"),
             F.size(words_of(F.col("text"))).cast("long").alias("size"),
             "base",
         )
     )
-    sources = scratch_table(sized.groupBy("source_key", "source").agg(F.sum("size").alias("source_size")))
-    targets = _capped_targets(scratch_table(weights(sources)), volume, max_copies)
-    tilts = _solve_tilts(sized, targets, max_copies)
-    rated = salted_join(sized, tilts, ["source_key"], "doc_id").withColumn("rate", _rate(max_copies))
-    copies = _with_copies(scratch_table(rated))
+    totals = F.sum("size").alias("source_size"), F.min("base").alias("least_base"), F.max("base").alias("most_base")
+    sources = scratch_table(sized.groupBy("source_key", "source").agg(*totals))
+    per_source = _PerSource(sources.count())
+    targets = _capped_targets(per_source.store(weights(sources)), volume, max_copies)
+    tilts = _solve_tilts(sized, targets, max_copies, per_source)
+    copies = _with_copies(per_source.join(sized, tilts).withColumn("rate", _rate(max_copies)), per_source)
     return copies.select("doc_id", "source", "size", "source_size", "target", "rate", "copies")
 
 
@@ -89,7 +108,7 @@ def _capped_targets(sources: DataFrame, volume: float, max_copies: int) -> DataF
             F.sum("source_size"), F.sum(F.when(full, most).otherwise(0)), F.sum(F.when(~full, weight))
         ).first()
         if not open_weight or (raised := (volume * words - full_words) / open_weight) <= level:
-            return sources.select("source_key", "source_size", F.least(most, level * weight).alias("target"))
+            return sources.withColumn("target", F.least(most, level * weight))
         level = raised
 
 
@@ -102,26 +121,24 @@ def _rate(max_copies: int) -> Column:
     )
 
 
-def _solve_tilts(sized: DataFrame, targets: DataFrame, max_copies: int) -> DataFrame:
+def _solve_tilts(sized: DataFrame, targets: DataFrame, max_copies: int, per_source: _PerSource) -> DataFrame:
     """Newton's method for all sources at once; the Hessian is diagonal because a document has one source.
 
     The cap bends the dual, so each source keeps an interval around its tilt and halves it whenever a step
     would leave it. Sums are taken in decimals, whose result does not depend on the order of the rows.
     """
     size, rate, tilt, target = F.col("size"), _rate(max_copies), F.col("tilt"), F.col("target")
-    alike = scratch_table(sized.where(size > 0).groupBy("source_key", "size", "base").count())
-    bases = sized.groupBy("source_key").agg(F.min("base").alias("least_base"), F.max("base").alias("most_base"))
+    alike = scratch_table(sized.groupBy("source_key", "size", "base").count())
     # Beyond these tilts even a one-word document would be taken less, or more, than the source's mean rate.
     mean_rate = F.try_divide(target, F.col("source_size"))
-    state = scratch_table(
-        targets.join(bases, "source_key").select(
-            *targets.columns,
-            F.lit(0.0).alias("tilt"),
-            (F.least(F.log(mean_rate / F.col("most_base")), F.lit(0.0)) - 1).alias("low"),
-            (F.greatest(F.log(mean_rate / F.col("least_base")), F.lit(0.0)) + 1).alias("high"),
-        )
+    state = targets.select(
+        "source_key",
+        "source_size",
+        "target",
+        F.lit(0.0).alias("tilt"),
+        (F.least(F.log(mean_rate / F.col("most_base")), F.lit(0.0)) - 1).alias("low"),
+        (F.greatest(F.log(mean_rate / F.col("least_base")), F.lit(0.0)) + 1).alias("high"),
     )
-    wordless = state.where(F.col("source_size") == 0)
     words = F.col("count") * size * rate
     gradient = F.sum(words.cast("decimal(38, 9)")).cast("double") - target
     curvature = F.sum(F.when(rate < max_copies, words * size).cast("decimal(38, 9)")).cast("double")
@@ -132,48 +149,47 @@ def _solve_tilts(sized: DataFrame, targets: DataFrame, max_copies: int) -> DataF
     stepped = F.when(settled, tilt).when((newton > low) & (newton < high), newton).otherwise((low + high) / 2)
     for _ in range(_MOST_NEWTON_STEPS):
         slopes = (
-            alike.join(broadcast_if_few(state), "source_key")
+            per_source.join(alike, state, spread_by="size")
             .groupBy(*state.columns)
             .agg(gradient.alias("gradient"), curvature.alias("curvature"))
+            .observe(progress := Observation(), F.count_if(~settled).alias("unsettled"))
         )
-        moved = scratch_table(slopes.withColumns({"tilt": stepped, "low": low, "high": high}))
-        state = moved.select(*state.columns)
-        if moved.where(~settled).isEmpty():
-            return state.unionByName(wordless).drop("low", "high")
+        moved = slopes.withColumns({"tilt": stepped, "low": low, "high": high})
+        state = per_source.store(moved.select(*state.columns))
+        if not per_source.count or not progress.get["unsettled"]:
+            return state.drop("low", "high")
     raise ArithmeticError(f"The sampling rates did not settle in {_MOST_NEWTON_STEPS} steps.")
 
 
-def _with_copies(rated: DataFrame) -> DataFrame:
-    """Round rates down, then give one more copy to documents in Pareto order (Rosén, 1997) while the target allows."""
+def _with_copies(rated: DataFrame, per_source: _PerSource) -> DataFrame:
+    """Take the whole part of each rate, and one more copy in Pareto order (Rosén, 1997) while the target allows."""
     size, whole = F.col("size"), F.floor("rate")
     chance = F.col("rate") - whole
     draw = (F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 40)) + 0.5) / (1 << 40)
-    turn = F.log(draw / (1 - draw)) - F.log(chance / (1 - chance))
-    waiting = rated.where(chance > 0).select("source_key", turn.alias("turn"), "doc_id", "size")
-    waiting = waiting.withColumn("source_order", F.hex("source_key"))
-    queue = scratch_table(with_total_before(waiting, ["source_order", "turn", "doc_id"], size, "before"))
-
-    lacking = rated.groupBy("source_key").agg((F.max("target") - F.sum(whole * size)).alias("lacking"))
-    limits = queue.groupBy("source_key").agg(F.min("before").alias("first")).join(lacking, "source_key")
-    room = F.col("lacking") - (F.col("before") - F.col("first"))
-    queue = scratch_table(
-        salted_join(queue, limits, ["source_key"], "doc_id").select(
-            "source_key", "before", "doc_id", "size", room.alias("room")
-        )
-    )
+    waits = chance > 0
+    turn = F.when(waits, F.log(draw / (1 - draw)) - F.log(chance / (1 - chance)))
+    order, waiting_size = ["source_key", "turn", "doc_id"], F.when(waits, size).otherwise(0)
+    rated = scratch_table(rated.withColumn("turn", turn))
+    queue = scratch_table(with_total_before(rated, order, waiting_size, "before"))
+
+    limit = F.min("before") + F.floor(F.max("target") + 0.5) - F.sum(whole * size)
+    limits = per_source.store(queue.groupBy("source_key").agg(limit.alias("limit")))
+    queue = per_source.join(queue, limits).withColumn("room", F.col("limit") - F.col("before"))
     fits = size <= F.col("room")
-    raised = queue.where(fits).select("doc_id").union(_top_ups(queue.where(~fits))).withColumn("extra", F.lit(1))
-    return rated.join(raised, "doc_id", "left").withColumn("copies", whole + F.coalesce("extra", F.lit(0)))
+    topped_up = F.array_contains("top_ups", F.col("doc_id"))
+    copies = whole + F.when(waits & (fits | topped_up), 1).otherwise(0)
+    return per_source.join(queue, per_source.store(_top_ups(queue.where(waits & ~fits)))).withColumn("copies", copies)
 
 
 def _top_ups(left_over: DataFrame) -> DataFrame:
     """Fill the room that a source's first misfit leaves with the next documents that bring it nearer its target."""
     place = F.row_number().over(Window.partitionBy("source_key").orderBy("before"))
+    line = F.sort_array(F.collect_list(F.struct("place", "size", "doc_id")))
     next_up = (
         left_over.withColumn("place", place)
         .where(F.col("place") <= _TOP_UP_CHOICES)
         .groupBy("source_key")
-        .agg(F.max("room").alias("room"), F.sort_array(F.collect_list(F.struct("place", "size", "doc_id"))).alias("line"))
+        .agg(F.max("room").alias("room"), line.alias("line"))
     )
 
     def take_if_it_fits(fill: Column, doc: Column) -> Column:
@@ -181,8 +197,8 @@ def _top_ups(left_over: DataFrame) -> DataFrame:
         return F.when(doc.size <= fill.room, taken).otherwise(fill)
 
     nothing = F.struct("room", F.array().cast("array<long>").alias("ids"))
-    filled = next_up.select("line", F.aggregate("line", nothing, take_if_it_fits).alias("fill"))
+    filled = next_up.select("source_key", "line", F.aggregate("line", nothing, take_if_it_fits).alias("fill"))
     fill = F.col("fill")
     nearer = F.filter("line", lambda doc: ~F.array_contains(fill.ids, doc.doc_id) & (doc.size < 2 * fill.room))
     smallest = F.array_min(F.transform(nearer, lambda doc: doc.dropFields("place")))
-    return filled.select(F.explode(F.array_compact(F.array_append(fill.ids, smallest.doc_id))).alias("doc_id"))
+    return filled.select("source_key", F.array_compact(F.array_append(fill.ids, smallest.doc_id)).alias("top_ups"))

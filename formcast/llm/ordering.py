@@ -56,10 +56,10 @@ def with_previous(rows: DataFrame, key: str, values: dict[str, Column]) -> DataF
 
 
 def _cut_points(rows: DataFrame, keys: Sequence[str]) -> list[dict]:
-    """Distinct keys of ``rows``, ascending, that divide them about evenly."""
+    """Keys of ``rows``, ascending, that divide them about evenly."""
     samples = task_slots(rows.sparkSession) * _RANGES_PER_TASK * _SAMPLES_PER_RANGE
     one_in = rows.count() // samples + 1
-    sample = rows.select(*keys).where(F.pmod(F.xxhash64(*keys), F.lit(one_in)) == 0).distinct()
+    sample = rows.select(*keys).where(F.pmod(F.xxhash64(*keys), F.lit(one_in)) == 0)
     ascending = sample.orderBy(*keys).limit(2 * samples).collect()
     return [row.asDict() for row in ascending[_SAMPLES_PER_RANGE - 1 :: _SAMPLES_PER_RANGE]]
 

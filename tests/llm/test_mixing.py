@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from formcast.llm import queries
+from formcast.llm import mixing, queries
 from formcast.llm.mixing import mix_sources, repeat_documents, repeating_weights
 from formcast.llm.queries_sql import MIX_TARGETS_SQL
 from tests.compare import assert_same_rows, run_sql
@@ -18,7 +18,7 @@ def uneven(spark):
     return frame(spark, [(n, "w " * (1 + n * 7 % 53), None, sources[n % 20]) for n in range(2000)])
 
 
-def test_rates_are_exponential_in_size_and_meet_the_targets(uneven):
+def test_rates_are_exponential_in_size_and_meet_the_targets(uneven, monkeypatch):
     mix = by_id(mix_sources(uneven, repeating_weights([3, 1, 2]), volume=0.7))
     for source in ("a", "b", "c", None):
         own = [row for row in mix.values() if row.source == source]
@@ -32,6 +32,7 @@ def test_rates_are_exponential_in_size_and_meet_the_targets(uneven):
     targets = {row.source: row.target for row in mix.values()}
     assert targets["c"] == pytest.approx(2 * targets["b"])
     assert sum(targets.values()) == pytest.approx(0.7 * sum(row.size for row in mix.values()))
+    monkeypatch.setattr(mixing, "_SOURCES_PER_TASK", 2)
     assert by_id(mix_sources(uneven.repartition(5), repeating_weights([3, 1, 2]), volume=0.7)) == mix
 
 
@@ -61,7 +62,8 @@ def test_odd_rows_are_repeated_with_all_their_columns(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_without_words_nothing_is_taken(spark, rows):
-    assert [(row.target, row.copies) for row in queries.standard_mix(frame(spark, rows)).collect()] == [(0, 0)] * len(rows)
+    mix = queries.standard_mix(frame(spark, rows))
+    assert [(row.target, row.copies) for row in mix.collect()] == [(0, 0)] * len(rows)
 
 
 def test_the_query_matches_sql_and_comes_near_its_targets(spark, sample_dir):
