@@ -81,7 +81,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     """
     search = _search(docs, similarity)
     unjoined = search.members.select("doc_id", "representative").limit(0)
-    return _links(search.short_pairs.union(_crowd_pairs(search, similarity, unjoined)), search, similarity), search.members
+    candidates = search.short_pairs.union(_crowd_pairs(search, similarity, unjoined))
+    return _links(candidates, search, similarity), search.members
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -173,7 +174,8 @@ def _cheapest_probes(postings: DataFrame, deletions: bool) -> DataFrame:
         segment = Window.partitionBy("doc_id", "band", "segment")
         first, second = (F.sum(F.when(unit == n, F.col("cost")).otherwise(0)).over(segment) for n in (1, 2))
         # A second unit needs the first. Where it is the cheaper, both are priced at their mean and go together.
-        price = F.when(unit == 1, F.least(first, (first + second) / 2)).otherwise(F.greatest(second, (first + second) / 2))
+        mean = (first + second) / 2
+        price = F.when(unit == 1, F.least(first, mean)).otherwise(F.greatest(second, mean))
     dearest_first = Window.partitionBy("doc_id", "band").orderBy(F.desc("price"), "segment", F.desc("unit"))
     return (
         reads.repartition("doc_id", "band")
@@ -230,7 +232,8 @@ def _hub_pairs(search: _Search, similarity: Similarity) -> DataFrame:
         .groupBy(*_LIST)
         .agg(F.max(F.struct("company", "doc_id")).doc_id.alias("other_id"))
     )
-    pairs = scratch_table(salted_join(search.crowd.probes, hubs, _LIST, "doc_id").select("doc_id", "other_id").distinct())
+    met = salted_join(search.crowd.probes, hubs, _LIST, "doc_id")
+    pairs = scratch_table(met.select("doc_id", "other_id").distinct())
     described = salted_join(pairs, _as_other(search.traits), ["other_id"], "doc_id").join(search.traits, "doc_id")
     plausible = described.where((F.col("doc_id") != F.col("other_id")) & _within_reach() & _bitmaps_agree(similarity))
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(_differing_bits(), "other_id"))

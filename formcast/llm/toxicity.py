@@ -14,12 +14,23 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formcast.llm.batches import Words, hashes_of, letter_runs, map_slices, offsets_of, owners_of, split_words, take_runs
+from formcast.llm.batches import (
+    Words,
+    hashes_of,
+    letter_runs,
+    map_slices,
+    offsets_of,
+    owners_of,
+    split_words,
+    take_runs,
+)
 from formcast.llm.documents import texts, unique_documents
 from formcast.llm.joins import attach, broadcast_if_few
 from formcast.session import scratch_table
 
-SCORE_SCHEMA = "doc_id long, score double, n_sentences long, offending array<struct<start: long, end: long, score: double>>"
+SCORE_SCHEMA = (
+    "doc_id long, score double, n_sentences long, offending array<struct<start: long, end: long, score: double>>"
+)
 
 _STEM_LETTERS = (4, 7)
 _SENTENCE_MARKS = list(b".!?")
@@ -152,7 +163,9 @@ def _spelling_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.stack(hashes, axis=1)[wanted], np.repeat(sources, wanted.sum(axis=1))
 
 
-def _present(words: Words, groups: np.ndarray, numbers: np.ndarray, sources: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _present(
+    words: Words, groups: np.ndarray, numbers: np.ndarray, sources: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a group of words and a feature in it, given the feature ``numbers`` of spellings."""
     entries, offsets = take_runs(offsets_of(np.bincount(sources, minlength=len(words.spellings))), words.codes)
     cells = np.sort((owners_of(offsets[groups]) << 32) | numbers[entries])

@@ -203,7 +203,9 @@ def _page(payload: bytes, http_fields: dict[str, str], uri: str) -> Page | None:
     return Page(decode_payload(payload, http_fields), None, [], []) if media_type == "text/plain" else None
 
 
-def _new_record(kind: str, media_type: str, text: str, source: dict[str, str], concurrent_to: str | None = None) -> dict:
+def _new_record(
+    kind: str, media_type: str, text: str, source: dict[str, str], concurrent_to: str | None = None
+) -> dict:
     block = text.encode(errors="replace")
     name = f"{source['warc-record-id']} {source['warc-block-digest']} {kind}"
     headers = {

@@ -9,7 +9,8 @@ def test_a_hosts_frequent_lines_go_and_depleted_documents_with_them(spark):
     footers = ["Page {} of 90 - Contact us!", "page {}  of 7 contact US"]
     notice = prose(60, 999)
     rows = [(n, f"{prose(30, n)}\n\n{footers[n % 2].format(n)}\n{notice}", None, "busy") for n in range(300)]
-    rows += [(300, f"{notice}\n{prose(12, 300)}", None, "busy"), (301, f"{footers[0].format(1)}\n{prose(9, 1)}", None, "busy")]
+    rows += [(300, f"{notice}\n{prose(12, 300)}", None, "busy")]
+    rows += [(301, f"{footers[0].format(1)}\n{prose(9, 1)}", None, "busy")]
     rows += [(302, f"{prose(30, 302)}\n{footers[0].format(1)}\n{notice}", None, "quiet")]
     docs = frame(spark, rows)
     verdicts, cleaned = by_id(judge_documents(docs)), by_id(clean_documents(docs))
@@ -20,9 +21,11 @@ def test_a_hosts_frequent_lines_go_and_depleted_documents_with_them(spark):
 
 def test_limits_count_distinct_documents(spark):
     def host(name, first_id, documents, sharing):
-        return [(first_id + n, prose(30, first_id + n) + "\nmenu" * (n < sharing), None, name) for n in range(documents)]
+        ids = range(first_id, first_id + documents)
+        return [(n, prose(30, n) + "\nmenu" * (n in ids[:sharing]), None, name) for n in ids]
 
-    rows = host("at the limit", 0, 120, 10) + host("over it", 200, 120, 11) + host(None, 400, 20, 4) + host("tiny", 500, 3, 3)
+    rows = host("at the limit", 0, 120, 10) + host("over it", 200, 120, 11)
+    rows += host(None, 400, 20, 4) + host("tiny", 500, 3, 3)
     rows += [(600 + n, prose(30, 600), None, "copies") for n in range(50)]
     verdicts = by_id(judge_documents(frame(spark, rows)))
     assert {key for key, row in verdicts.items() if row.removed_lines} == {*range(200, 211), *range(400, 404)}
@@ -48,6 +51,7 @@ def test_cleaning_keeps_all_columns_and_copes_with_no_rows(spark):
 def test_the_query_matches_sql_and_keeps_good_documents(spark, sample_dir):
     verdicts = queries.line_frequency_quality(spark, sample_dir)
     assert_same_rows(verdicts.select(verdicts.columns[:7]), run_sql(QUALITY_MEASURES_SQL, sample_dir))
-    good = verdicts.join(queries.read_corpus_table(spark, sample_dir, "labels"), "doc_id").where("quality = 1").collect()
+    labels = queries.read_corpus_table(spark, sample_dir, "labels")
+    good = verdicts.join(labels, "doc_id").where("quality = 1").collect()
     assert not any(row.kept for row in good if row.base_failed)
     assert sum(row.kept for row in good) > 0.98 * sum(not row.base_failed for row in good)

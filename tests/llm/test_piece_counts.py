@@ -11,7 +11,7 @@ from formcast.llm.piece_counts import PieceAutomaton, count_word_pieces, read_vo
 from formcast.llm.tokenizing import tokenizer_file
 from tests.llm.corpora import ODD_ROWS, frame, odd_frame
 
-PIECES = st.sets(st.tuples(st.sampled_from(["", "##"]), st.text("abc", min_size=1, max_size=4)).map("".join), max_size=40)
+PIECES = st.sets(st.from_regex("(##)?[abc]{1,4}", fullmatch=True), max_size=40)
 
 
 def greedy_count(word: str, vocabulary: set[str]) -> int | None:
@@ -25,7 +25,8 @@ def greedy_count(word: str, vocabulary: set[str]) -> int | None:
 
 
 def library_counts(rows, vocabulary: list[str]) -> Counter:
-    tokenizer = Tokenizer(WordPiece({piece: n for n, piece in enumerate(["[UNK]", *vocabulary])}, max_input_chars_per_word=999))
+    ids = {piece: n for n, piece in enumerate(["[UNK]", *vocabulary])}
+    tokenizer = Tokenizer(WordPiece(ids, max_input_chars_per_word=999))
     tokenizer.pre_tokenizer = BertPreTokenizer()
     encoded = [(doc_id, tokenizer.encode(text or "")) for doc_id, text, *_ in rows]
     return Counter((doc_id, len(set(found.word_ids)), len(found.ids), found.ids.count(0)) for doc_id, found in encoded)
@@ -57,6 +58,7 @@ def test_a_vocabulary_file_has_one_piece_per_line(tmp_path):
 
 
 def test_the_query_matches_the_tokenizers_library(spark, small_dir):
-    docs, vocabulary = queries.read_corpus_table(spark, small_dir), read_vocabulary(tokenizer_file("piece_bpe_32k.model"))
+    docs = queries.read_corpus_table(spark, small_dir)
+    vocabulary = read_vocabulary(tokenizer_file("piece_bpe_32k.model"))
     found = queries.word_piece_counts(spark, small_dir).collect()
     assert Counter(map(tuple, found)) == library_counts(docs.collect(), vocabulary)
