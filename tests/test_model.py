@@ -142,7 +142,13 @@ def test_missing_and_zero_inputs_are_fitted_as_groups_of_their_own(spark, sample
             if members.sum() > 1000:
                 assert abs(row[f"{group}_fitted"] - actual) <= training.total_points.std() / 4
         assert (row.filled_fitted is None) == (row.missing_rows == 0)
-    assert any(row.filled_fitted != pytest.approx(row.missing_fitted) for row in report)
+
+
+def test_the_report_shows_what_filling_in_zero_would_change(spark):
+    planted = {"value": F.expr("IF(id < 30, NULL, id div 60)"), "total_points": F.expr("IF(id < 30, 50, 1)")}
+    rows = spark.range(400).withColumns(dict.fromkeys(MODEL_INPUTS, F.lit(1)) | planted)
+    report = evaluation.missing_value_fit(fit_model(rows, FEW_TREES), rows)
+    assert report.where("feature = 'value'").first() == ("value", 30, 30, 50, 1, 50, 1, 1)
 
 
 def test_a_reloaded_model_ignores_column_order(spark, small_dir):
