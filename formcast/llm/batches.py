@@ -1,5 +1,7 @@
 """Array helpers for the steps that run inside tasks on Arrow batches of texts."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
@@ -38,6 +40,14 @@ def slices(batches: Iterable[pa.RecordBatch], by: str = "text") -> Iterator[pa.R
             count = min(max(fitting, 1), _SLICE_ROWS)
             yield batch.slice(start, count)
             start += count
+    _release_freed_memory()
+
+
+def _release_freed_memory() -> None:
+    """Workers outlive their tasks, and would otherwise hold on to the most that any earlier step needed."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def per_worker[Built](spark: SparkSession, build: Callable[..., Built], *arguments) -> Callable[[], Built]:
