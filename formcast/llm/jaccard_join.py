@@ -8,6 +8,7 @@ Each set allots its units to the segments whose index lists are shortest. Work f
 3. A set whose cheapest allotment reads only short lists is compared with everything on them.
 4. The remaining *crowded* sets are indexed among themselves with their one-deletion neighbourhoods, so that
    they can give two units to cheap segments and pass over more than half of the dear ones.
+5. Where two ``camps`` of crowded sets would meet on many lists, they meet once instead.
 
 No list or candidate is ever cut off, and every link is verified on the texts.
 """
@@ -17,6 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from formcast.llm.camps import LIST, cheapest_routes, on_rosters, with_camps
 from formcast.llm.components import connected_components
 from formcast.llm.documents import texts, unique_documents
 from formcast.llm.joins import attach, broadcast_if_few, salted, salted_join
@@ -24,12 +26,10 @@ from formcast.llm.segments import Similarity, set_profiles, shingle_rows, signat
 from formcast.operators.skew import SHARD
 from formcast.session import scratch_table
 
-_LIST = ["key", "deleted"]
 _BITMAP = [f"bits_{word}" for word in range(4)]
 
 # These decide which step finds a link, never whether it is found.
 _SHORT_LIST = 8
-_SMALL_COMPONENT = 8
 _HUBS_TRIED_FIRST = 2
 
 
@@ -118,7 +118,7 @@ def _search(docs: DataFrame, similarity: Similarity) -> _Search:
     short_pairs = (
         index.probes.where(F.col("cost") <= _SHORT_LIST)
         .join(crowded_ids, "doc_id", "left_anti")
-        .join(on_short_lists.select(*_LIST, F.col("doc_id").alias("other_id")), _LIST)
+        .join(on_short_lists.select(*LIST, F.col("doc_id").alias("other_id")), LIST)
         .select("doc_id", "other_id")
     )
     crowded = contenders.join(crowded_ids, "doc_id", "left_semi")
@@ -182,7 +182,7 @@ def _cheapest_probes(postings: DataFrame, deletions: bool) -> DataFrame:
         .withColumn("price", price)
         .withColumn("place", F.dense_rank().over(dearest_first))
         .where((F.col("place") > F.col("spare")) & (F.col("cost") > 0))
-        .select(*_LIST, "doc_id", "cost")
+        .select(*LIST, "doc_id", "cost")
     )
 
 
@@ -229,10 +229,10 @@ def _hub_pairs(search: _Search, similarity: Similarity) -> DataFrame:
     company = postings.where(~F.col("deleted")).groupBy("doc_id", "band").agg(F.sum("n_whole").alias("company"))
     hubs = (
         postings.join(company, ["doc_id", "band"])
-        .groupBy(*_LIST)
+        .groupBy(*LIST)
         .agg(F.max(F.struct("company", "doc_id")).doc_id.alias("other_id"))
     )
-    met = salted_join(search.crowd.probes, hubs, _LIST, "doc_id")
+    met = salted_join(search.crowd.probes, hubs, LIST, "doc_id")
     pairs = scratch_table(met.select("doc_id", "other_id").distinct())
     described = salted_join(pairs, _as_other(search.traits), ["other_id"], "doc_id").join(search.traits, "doc_id")
     plausible = described.where((F.col("doc_id") != F.col("other_id")) & _within_reach() & _bitmaps_agree(similarity))
@@ -243,42 +243,30 @@ def _hub_pairs(search: _Search, similarity: Similarity) -> DataFrame:
 def _crowd_pairs(search: _Search, similarity: Similarity, components: DataFrame) -> DataFrame:
     """All candidate pairs of crowded sets that lie in different ``components`` and that their traits allow.
 
-    The sets of a list are grouped by size, reach and large component, and a probe skips whole groups.
+    The sets of a list are grouped by camp, size and reach. A set asks only the groups on its camp's routes, and
+    skips those that are out of reach as a whole.
     """
-    sets = scratch_table(_with_components(search.traits, components.toDF("doc_id", "component")))
-    postings = search.crowd.postings.select(*_LIST, F.col("doc_id").alias("other_id"))
-    postings = salted_join(postings, search.crowd.probes.select(*_LIST).distinct(), _LIST, "other_id")
-    postings = scratch_table(postings.join(_as_other(sets), "other_id"))
-
-    group = [*_LIST, "other_size", "other_reach", "other_large_component"]
-    joined_up = F.array_contains("other_large_component", F.col("component"))
-    probes = search.crowd.probes.drop("cost")
-    asks = salted_join(
-        probes.join(sets, "doc_id"),
-        postings.select(*group).distinct(),
-        _LIST,
-        "doc_id",
-        key_counts=probes.groupBy(*_LIST).count(),
-    )
-    asks = scratch_table(asks.where(_within_reach() & ~joined_up))
+    sets = search.traits.join(components.toDF("doc_id", "component"), "doc_id", "left")
+    sets = with_camps(sets.withColumn("component", F.coalesce("component", "doc_id")), search.crowd.postings)
+    readers = scratch_table(search.crowd.probes.drop("cost").join(sets, "doc_id"))
+    listed = search.crowd.postings.select(*LIST, F.col("doc_id").alias("other_id"))
+    listed = salted_join(listed, readers.select(*LIST).distinct(), LIST, "other_id")
+    listed = scratch_table(listed.join(_as_other(sets), "other_id"))
+    routes = cheapest_routes(readers, listed)
+    readers, listed = readers.unionByName(on_rosters(sets)), listed.unionByName(on_rosters(_as_other(sets)))
+
+    group = [*LIST, "other_camp", "other_size", "other_reach"]
+    offered = salted_join(routes, listed.select(*group).distinct(), [*LIST, "other_camp"], "camp")
+    asks = scratch_table(salted_join(readers, offered, [*LIST, "camp"], "doc_id").where(_within_reach()))
 
     # Both a group and those who ask for it may be many, so their meeting is split both ways.
-    postings, asks = (side.withColumnRenamed(SHARD, "block") for side in salted(postings, asks, group, "other_id"))
-    pairs = salted_join(asks, postings, [*group, "block"], "doc_id")
-    # Each of two linked sets finds the other, so one direction is enough.
-    apart = F.col("component") < F.col("other_component")
+    listed, asks = (side.withColumnRenamed(SHARD, "block") for side in salted(listed, asks, group, "other_id"))
+    pairs = salted_join(asks, listed, [*group, "block"], "doc_id")
+    own, other = F.col("component"), F.col("other_component")
+    apart = F.when(F.col("camp") == F.col("other_camp"), own < other).otherwise(own != other)
     return pairs.where(apart & _bitmaps_agree(similarity)).select("doc_id", "other_id")
 
 
-def _with_components(traits: DataFrame, components: DataFrame) -> DataFrame:
-    """Add each set's ``component``, and the array ``large_component``, which holds it if it has many members."""
-    sizes = components.groupBy("component").count()
-    sets = traits.join(components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    sets = salted_join(sets, sizes, ["component"], "doc_id", "left", key_counts=sizes)
-    large = F.when(F.col("count") >= _SMALL_COMPONENT, F.array("component")).otherwise(F.array())
-    return sets.withColumn("large_component", large).drop("count")
-
-
 def _links(candidates: DataFrame, search: _Search, similarity: Similarity) -> DataFrame:
     ends = ["doc_id", "other_id"]
     pairs = candidates.where(F.col("doc_id") != F.col("other_id")).select(F.least(*ends), F.greatest(*ends))
