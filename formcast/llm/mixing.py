@@ -12,7 +12,7 @@ dual; each step is one aggregation over the corpus. Sources may be as many, and
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from formcast.llm.documents import unique_documents, words_of
@@ -26,8 +26,7 @@ type Weights = Callable[[DataFrame], DataFrame]
 _TOLERANCE = 1e-6
 _MOST_NEWTON_STEPS = 200
 
-# How many of the documents next in line are tried against what a source still lacks after sampling.
-_TOP_UP_CHOICES = 256
+_QUEUE_ORDER = ("source_key", "turn", "doc_id")
 
 _SOURCES_PER_TASK = 20_000
 
@@ -168,37 +167,40 @@ def _with_copies(rated: DataFrame, per_source: _PerSource) -> DataFrame:
     draw = (F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 40)) + 0.5) / (1 << 40)
     waits = chance > 0
     turn = F.when(waits, F.log(draw / (1 - draw)) - F.log(chance / (1 - chance)))
-    order, waiting_size = ["source_key", "turn", "doc_id"], F.when(waits, size).otherwise(0)
     rated = scratch_table(rated.withColumn("turn", turn))
-    queue = scratch_table(with_total_before(rated, order, waiting_size, "before"))
+    queue = scratch_table(with_total_before(rated, _QUEUE_ORDER, F.when(waits, size).otherwise(0), "before"))
 
     limit = F.min("before") + F.floor(F.max("target") + 0.5) - F.sum(whole * size)
     limits = per_source.store(queue.groupBy("source_key").agg(limit.alias("limit")))
     queue = per_source.join(queue, limits).withColumn("room", F.col("limit") - F.col("before"))
     fits = size <= F.col("room")
-    topped_up = F.array_contains("top_ups", F.col("doc_id"))
-    copies = whole + F.when(waits & (fits | topped_up), 1).otherwise(0)
-    return per_source.join(queue, per_source.store(_top_ups(queue.where(waits & ~fits)))).withColumn("copies", copies)
-
-
-def _top_ups(left_over: DataFrame) -> DataFrame:
-    """Fill the room that a source's first misfit leaves with the next documents that bring it nearer its target."""
-    place = F.row_number().over(Window.partitionBy("source_key").orderBy("before"))
-    line = F.sort_array(F.collect_list(F.struct("place", "size", "doc_id")))
-    next_up = (
-        left_over.withColumn("place", place)
-        .where(F.col("place") <= _TOP_UP_CHOICES)
-        .groupBy("source_key")
-        .agg(F.max("room").alias("room"), line.alias("line"))
-    )
+    top_ups = _top_ups(queue.where(waits & ~fits), per_source).withColumn("topped_up", F.lit(True))
+    copies = whole + F.when(waits & (fits | F.col("topped_up")), 1).otherwise(0)
+    return queue.join(broadcast_if_few(top_ups), "doc_id", "left").withColumn("copies", copies)
+
 
-    def take_if_it_fits(fill: Column, doc: Column) -> Column:
-        taken = F.struct((fill.room - doc.size).alias("room"), F.array_append(fill.ids, doc.doc_id).alias("ids"))
-        return F.when(doc.size <= fill.room, taken).otherwise(fill)
+def _top_ups(left_over: DataFrame, per_source: _PerSource) -> DataFrame:
+    """The ids of the documents that fill the room which a source's first misfit leaves.
 
-    nothing = F.struct("room", F.array().cast("array<long>").alias("ids"))
-    filled = next_up.select("source_key", "line", F.aggregate("line", nothing, take_if_it_fits).alias("fill"))
-    fill = F.col("fill")
-    nearer = F.filter("line", lambda doc: ~F.array_contains(fill.ids, doc.doc_id) & (doc.size < 2 * fill.room))
-    smallest = F.array_min(F.transform(nearer, lambda doc: doc.dropFields("place")))
-    return filled.select("source_key", F.array_compact(F.array_append(fill.ids, smallest.doc_id)).alias("top_ups"))
+    Every document that fits when its turn comes is taken. A pass sets aside those larger than the room and takes
+    the others up to the next misfit, so at least one. When none fits any more, the smallest of all the rest is
+    taken too if that brings the source nearer its target.
+    """
+    size, room = F.col("size"), F.col("room")
+    fits = F.col("before") - F.col("start") + size <= room
+    rooms = per_source.store(left_over.groupBy("source_key").agg(F.max(room).alias("room")))
+    left_over = left_over.select(*_QUEUE_ORDER, "size")
+    waiting, taken = left_over, left_over.select("doc_id").limit(0)
+    while not (waiting := scratch_table(per_source.join(waiting, rooms).where(size <= room))).isEmpty():
+        queue = scratch_table(with_total_before(waiting, _QUEUE_ORDER, size, "before"))
+        starts = per_source.store(queue.groupBy("source_key").agg(F.min("before").alias("start")))
+        queue = per_source.join(queue, starts)
+        used = queue.where(fits).select("source_key", (-size).alias("room"))
+        rooms = per_source.store(rooms.unionByName(used).groupBy("source_key").agg(F.sum(room).alias("room")))
+        taken = taken.unionByName(queue.where(fits).select("doc_id"))
+        waiting = queue.where(~fits).select(*left_over.columns)
+
+    taken = scratch_table(taken)
+    nearer = per_source.join(left_over, rooms).where(size < 2 * room).join(taken, "doc_id", "left_anti")
+    nearest = nearer.groupBy("source_key").agg(F.min_by("doc_id", F.struct("size", "doc_id")).alias("doc_id"))
+    return scratch_table(taken.unionByName(nearest.select("doc_id")))

@@ -47,6 +47,24 @@ def test_base_rates_favour_documents_and_a_source_without_weight_is_left_out(une
     assert copies.keys() == {("b", True), ("b", False)} and 5 < copies["b", True] / copies["b", False] < 12
 
 
+def test_short_documents_fill_the_room_that_a_huge_one_leaves(spark):
+    docs = frame(spark, [(0, "w " * 10_000), *((n, "w w") for n in range(1, 5001))])
+    mix = by_id(mix_sources(docs, repeating_weights([1]), volume=1.2))
+    assert sum(row.copies * row.size for row in mix.values()) == 24_000
+    assert mix[0].copies == 1 and {row.copies for row in mix.values()} == {1, 2}
+
+
+def test_top_ups_follow_the_whole_queue_and_end_with_the_nearest_document(spark):
+    queues = {"refilled": [500, 60, 50, 30, 20, 7, 6, 2, 2, 1, 1], "nearer": [190] * 400 + [110, 110], "full": [200]}
+    rows = [
+        (source, float(place), 1000 * number + place, size, 100 - sum(sizes[:place]))
+        for number, (source, sizes) in enumerate(queues.items())
+        for place, size in enumerate(sizes)
+    ]
+    left_over = spark.createDataFrame(rows, "source_key string, turn double, doc_id long, size long, room long")
+    assert by_id(mixing._top_ups(left_over, mixing._PerSource(len(queues)))).keys() == {1, 3, 5, 7, 9, 1400}
+
+
 def test_odd_rows_are_repeated_with_all_their_columns(spark):
     docs = odd_frame(spark)
     mix = queries.standard_mix(docs)
