@@ -3,20 +3,22 @@
 A word that some language is known to use scores its log frequency in each language. Any other word scores
 the mean log frequency of its longest n-grams of which any is known. A language that lacks a known word or
 n-gram gets a fixed low frequency for it. A text's language is the one with the best sum over all its words.
+
+The model is a table of every word and n-gram seen in training. Common words are also broadcast, so that only
+the other words of a text have to be joined to that table.
 """
 
-import math
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formcast.llm.batches import (
-    bytes_of,
     hashes_of,
     letter_runs,
     map_slices,
@@ -35,24 +37,31 @@ UNDETERMINED = "und"
 # The n-gram length under which whole words are listed.
 _WHOLE_WORD = 0
 
+# Gains are multiples of this power of two, so that their sums do not depend on the order of the rows.
+_GAIN_UNIT = 2.0**-26
+
 
 class LanguageModel(NamedTuple):
-    """What is known of each language. Its size is bounded by ``max_features`` of ``fit_language_model``."""
+    """What is known of each language. It lasts as long as the Spark application that fitted it."""
 
     languages: list[str]
     """Ordered by the number of training documents, most first."""
-    features: pa.Table
-    """``length, feature, lang, gain``: the log of how much more frequent a feature is there than a missing one."""
+    longest_ngram: int
+    features: DataFrame
+    """``length, feature, gains``: per ``lang``, the log of how much more frequent it is there than a missing one."""
+    common_words: pa.Table
+    """``feature, lang, gain`` of the words to broadcast, each with all its languages."""
 
 
 def fit_language_model(
     docs: DataFrame, longest_ngram: int = 4, min_frequency: float = 1e-6, max_features: int = 2_000_000
 ) -> LanguageModel:
-    """Count the words and n-grams of all documents that have a ``lang``, and keep the frequent ones.
+    """Count the words and n-grams of all documents that have a ``lang``, and keep them all.
 
-    Words are lower-cased runs of letters; n-grams see a space at both ends of a word. The model keeps
-    what has at least ``min_frequency`` within its language and length, most frequent first up to
-    ``max_features``. Rarer words are still scored, by their n-grams. Repeated rows count each time.
+    Words are lower-cased runs of letters; n-grams see a space at both ends of a word. Repeated rows count each time.
+    A word is common if it has ``min_frequency`` in some language. Up to ``max_features`` entries for common words
+    are broadcast, which changes the speed and no result. What a language lacks counts as half of ``min_frequency``,
+    or as half an occurrence in the largest language if that is less, so that having seen a feature is always a gain.
     """
     labelled = texts(docs, F.col("lang").cast("string").alias("lang")).where(F.col("lang").isNotNull())
     partial = map_slices(labelled.drop("doc_id"), _count_words, "lang string, feature string, count long")
@@ -67,17 +76,17 @@ def fit_language_model(
         .agg(F.sum("count").alias("count"))
     )
     counts = words.withColumn("length", F.lit(_WHOLE_WORD)).unionByName(scratch_table(ngrams))
-    totals = counts.groupBy("lang", "length").agg(F.sum("count").alias("total"))
+    totals = scratch_table(counts.groupBy("lang", "length").agg(F.sum("count").alias("total")))
+    missing = totals.groupBy("length").agg((F.least(1 / F.max("total"), F.lit(min_frequency)) / 2).alias("missing"))
     frequency = F.col("count") / F.col("total")
-    features = (
-        salted_join(counts, totals, ["lang", "length"], "feature")
-        .where(frequency >= min_frequency)
-        .select("length", "feature", "lang", (F.log(frequency) - math.log(min_frequency / 2)).alias("gain"))
-        .orderBy(F.desc("gain"), "length", "feature", "lang")
-        .limit(max_features)
+    gains = F.collect_list(_gain(F.col("lang"), F.log(frequency / F.col("missing"))))
+    features = scratch_table(
+        counts.join(F.broadcast(totals.join(missing, "length")), ["lang", "length"])
+        .groupBy("length", "feature")
+        .agg(gains.alias("gains"), F.max(frequency).alias("frequency"))
     )
-    by_size = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_features)
-    return LanguageModel([row.lang for row in by_size.collect()], features.toArrow())
+    languages = [row.lang for row in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()]
+    return LanguageModel(languages, longest_ngram, features, _common_words(features, min_frequency, max_features))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -86,22 +95,82 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null text, one without a letter, and any text under a model without languages is ``und`` with score 0.
     Ties, as for a script that the model has never seen, go to the language with the most training documents.
     Each row is scored on its own, also one that repeats another or has no ``doc_id``. Other columns are
-    ignored, and no rows give no rows. Nothing is shuffled.
+    ignored, and no rows give no rows. Neither texts nor common words are shuffled.
     """
-    scorer = per_worker(docs.sparkSession, _Scorer, model.languages or [UNDETERMINED], model.features)
-    names, has_languages = np.array([*model.languages, UNDETERMINED], object), bool(model.languages)
+    languages = model.languages or [UNDETERMINED]
+    scorer = per_worker(docs.sparkSession, _Scorer, languages, model.common_words)
+
+    def score_common_words(batch: pa.RecordBatch) -> dict:
+        has_letter = pc.match_substring_regex(batch["text"], r"\pL")
+        return {"doc_id": batch["doc_id"], "has_letter": has_letter, **scorer().score_texts(batch["text"])}
+
+    columns = "doc_id long, has_letter boolean, n_words long, sums array<double>, other_words array<string>"
+    begun = map_slices(texts(docs), score_common_words, columns)
+    begun = scratch_table(begun.withColumn("row", F.monotonically_increasing_id()))
+    uses = begun.select("row", F.explode("other_words").alias("word"))
+    words = scratch_table(uses.groupBy("word").count().withColumn("word_id", F.monotonically_increasing_id()))
+    others = _summed_gains(salted_join(uses, _word_gains(words, model), ["word"], "row", key_counts=words), "row")
+
+    def evidence_for(lang: Column, common: Column) -> Column:
+        other = F.coalesce(F.try_element_at("gains", lang), F.lit(0.0))
+        return (common + other) / F.sqrt(F.greatest("n_words", F.lit(1)))
+
+    decided, best = F.col("has_letter") & F.lit(bool(model.languages)), F.col("best")
+    winner = F.element_at(F.lit(languages), F.array_position("evidence", best).cast("int"))
+    shares = F.aggregate("evidence", F.lit(0.0), lambda total, own: total + F.exp(own - best))
+    return (
+        begun.join(others.select("row", F.map_from_entries("gains").alias("gains")), "row", "left")
+        .withColumn("evidence", F.zip_with(F.lit(languages), "sums", evidence_for))
+        .withColumn("best", F.array_max("evidence"))
+        .select(
+            "doc_id",
+            F.when(decided, winner).otherwise(UNDETERMINED).alias("lang_pred"),
+            F.when(decided, 1 / shares).otherwise(0.0).alias("score"),
+        )
+    )
 
-    def identify(batch: pa.RecordBatch) -> dict:
-        evidence = scorer().score_texts(batch["text"])
-        shares = np.exp(evidence - evidence.max(axis=1, keepdims=True))
-        decided = pc.match_substring_regex(batch["text"], r"\pL").to_numpy(zero_copy_only=False) & has_languages
-        return {
-            "doc_id": batch["doc_id"],
-            "lang_pred": names[np.where(decided, evidence.argmax(axis=1), -1)],
-            "score": np.where(decided, 1 / shares.sum(axis=1), 0.0),
-        }
 
-    return map_slices(texts(docs), identify, "doc_id long, lang_pred string, score double")
+def _gain(lang: Column, value: Column) -> Column:
+    return F.struct(lang.alias("lang"), (F.rint(value / _GAIN_UNIT) * _GAIN_UNIT).alias("gain"))
+
+
+def _common_words(features: DataFrame, min_frequency: float, most_entries: int) -> pa.Table:
+    """The most frequent words' entries. A word whose languages do not all fit is left to the join."""
+    entries = (
+        features.where((F.col("length") == _WHOLE_WORD) & (F.col("frequency") >= min_frequency))
+        .select("frequency", "feature", F.inline("gains"))
+        .orderBy(F.desc("frequency"), "feature")
+        .limit(most_entries + 1)
+        .drop("frequency")
+        .toArrow()
+    )
+    return entries.filter(pc.field("feature") != entries["feature"][-1]) if len(entries) > most_entries else entries
+
+
+def _word_gains(words: DataFrame, model: LanguageModel) -> DataFrame:
+    """The ``gains`` of each ``word``: its own, or else the mean of its longest n-grams of which any is known."""
+    padded, unseen, found = F.concat(F.lit(" "), "word", F.lit(" ")), words, []
+    means = F.transform("gains", lambda entry: _gain(entry.lang, entry.gain / F.col("n_rows")))
+    for length in (_WHOLE_WORD, *range(model.longest_ngram, 0, -1)):
+        ngrams = F.regexp_extract_all(padded, F.lit(f"(?=(.{{{length}}}))."), 1)
+        parts = unseen.select("word_id", F.explode(ngrams if length else F.array("word")).alias("feature"))
+        known = salted_join(parts, model.features.where(F.col("length") == length), ["feature"], "word_id")
+        found.append(scratch_table(_summed_gains(known, "word_id").select("word_id", means.alias("gains"))))
+        unseen = scratch_table(unseen.join(found[-1], "word_id", "left_anti"))
+        if unseen.isEmpty():
+            break
+    return words.join(reduce(DataFrame.unionByName, found), "word_id").select("word", "gains")
+
+
+def _summed_gains(rows: DataFrame, key: str) -> DataFrame:
+    """Per ``key``, the ``gains`` of its rows added up by language, and ``n_rows``."""
+    return (
+        rows.select(key, F.posexplode("gains").alias("place", "entry"))
+        .groupBy(key, "entry.lang")
+        .agg(F.sum("entry.gain").alias("gain"), F.count_if(F.col("place") == 0).alias("n_rows"))
+        .groupBy(key)
+        .agg(F.collect_list(F.struct("lang", "gain")).alias("gains"), F.sum("n_rows").alias("n_rows"))
+    )
 
 
 def _count_words(batch: pa.RecordBatch) -> dict:
@@ -119,72 +188,36 @@ def _count_words(batch: pa.RecordBatch) -> dict:
     }
 
 
-def _ngram_hashes(strings: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of every n-gram of some strings, and the string that each is in."""
-    points = np.frombuffer(bytes_of(strings)[0].tobytes().decode().encode("utf-32-le"), "<u4")
-    owners = owners_of(offsets_of(pc.utf8_length(strings).to_numpy()))
-    count = max(len(points) - length + 1, 0)
-    hashes = np.zeros(count, np.uint64)
-    for shift in range(length):
-        hashes = (hashes + points[shift : shift + count]) * np.uint64(0x9E3779B97F4A7C15)
-    inside = owners[:count] == owners[length - 1 :]
-    return hashes[inside], owners[:count][inside]
-
-
-class _Gains:
-    """The features of one length, each with the languages that have it."""
+class _Scorer:
+    """The common words, each with the languages that have it, laid out for looking up many at once."""
 
-    def __init__(self, hashes: np.ndarray, languages: np.ndarray, gains: np.ndarray, n_languages: int):
+    def __init__(self, languages: list[str], entries: pa.Table):
+        hashes = hashes_of(entries["feature"].combine_chunks())
+        numbers = pc.index_in(entries["lang"], pa.array(languages, entries["lang"].type)).to_numpy()
         order = np.argsort(hashes, kind="stable")
         distinct, counts = np.unique(hashes, return_counts=True)
-        self._index, self._offsets = pd.Index(distinct), offsets_of(counts)
-        self._languages, self._gains, self._n_languages = languages[order], gains[order], n_languages
-
-    def means(self, hashes: np.ndarray, owners: np.ndarray, n_owners: int) -> tuple[np.ndarray, np.ndarray]:
-        """Per owner and language, the mean gain of the known features; and which owners have any."""
-        rows = self._index.get_indexer(hashes)
-        rows, owners = rows[rows >= 0], owners[rows >= 0]
-        entries, offsets = take_runs(self._offsets, rows)
-        cells = np.repeat(owners * self._n_languages, np.diff(offsets)) + self._languages[entries]
-        sums = np.bincount(cells, self._gains[entries], n_owners * self._n_languages)
-        known = np.bincount(owners, minlength=n_owners)
-        return sums.reshape(n_owners, self._n_languages) / np.maximum(known, 1)[:, None], known > 0
-
+        self._index, self._offsets, self._n_languages = pd.Index(distinct), offsets_of(counts), len(languages)
+        self._languages, self._gains = numbers[order], entries["gain"].to_numpy()[order]
 
-class _Scorer:
-    """A model laid out for looking up many words at once."""
-
-    def __init__(self, languages: list[str], features: pa.Table):
-        self._n_languages, self._backoff = len(languages), {}
-        lengths = pc.unique(features["length"]).to_pylist()
-        for length in sorted(lengths, key=lambda length: (length != _WHOLE_WORD, -length)):
-            own = features.filter(pc.field("length") == length)
-            strings = own["feature"].combine_chunks()
-            hashes = hashes_of(strings) if length == _WHOLE_WORD else _ngram_hashes(strings, length)[0]
-            numbers = pc.index_in(own["lang"], pa.array(languages, own["lang"].type)).to_numpy()
-            self._backoff[length] = _Gains(hashes, numbers, own["gain"].to_numpy(), len(languages))
-
-    def score_texts(self, values: pa.Array) -> np.ndarray:
-        """Per text and language, the sum of its words' scores over the root of their number."""
+    def score_texts(self, values: pa.Array) -> dict:
+        """Per text, ``n_words``, the ``sums`` of its common words' gains by language, and its ``other_words``."""
         words = split_words(values)
         runs, sources = letter_runs(words.spellings)
-        text_of_word = owners_of(words.offsets)
+        rows, text_of_word = self._index.get_indexer(hashes_of(runs)), owners_of(words.offsets)
         sums = [
             np.bincount(text_of_word, np.bincount(sources, scores, len(words.spellings))[words.codes], len(values))
-            for scores in self._score_words(runs).T
+            for scores in self._score_words(rows).T
         ]
-        return np.stack(sums, axis=1) / np.sqrt(np.maximum(np.diff(words.offsets), 1))[:, None]
-
-    def _score_words(self, words: pa.Array) -> np.ndarray:
-        scores, unseen = np.zeros((len(words), self._n_languages)), np.arange(len(words))
-        space = pa.scalar(" ", words.type)
-        for length, gains in self._backoff.items():
-            if not len(unseen):
-                break
-            if length == _WHOLE_WORD:
-                hashes, owners = hashes_of(words), unseen
-            else:
-                hashes, owners = _ngram_hashes(pc.binary_join_element_wise(space, space, words.take(unseen)), length)
-            scores[unseen], known = gains.means(hashes, owners, len(unseen))
-            unseen = unseen[~known]
+        others = np.flatnonzero(rows < 0)
+        other, offsets = take_runs(np.searchsorted(sources[others], np.arange(len(words.spellings) + 1)), words.codes)
+        return {
+            "n_words": np.diff(words.offsets),
+            "sums": list(np.stack(sums, axis=1, dtype=float)),
+            "other_words": pa.LargeListArray.from_arrays(offsets[words.offsets], runs.take(others[other])),
+        }
+
+    def _score_words(self, rows: np.ndarray) -> np.ndarray:
+        scores, common = np.zeros((len(rows), self._n_languages)), np.flatnonzero(rows >= 0)
+        entries, offsets = take_runs(self._offsets, rows[common])
+        scores[common[owners_of(offsets)], self._languages[entries]] = self._gains[entries]
         return scores
