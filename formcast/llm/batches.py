@@ -18,25 +18,27 @@ _SLICE_BYTES = 3 << 20
 _SLICE_ROWS = 2048
 
 
-def map_slices(rows: DataFrame, step: Callable[[pa.RecordBatch], dict], schema: str, by: str = "text") -> DataFrame:
+def map_slices(
+    rows: DataFrame, step: Callable[[pa.RecordBatch], dict], schema: str, by: str = "text", size: int | None = None
+) -> DataFrame:
     """Run ``step`` on slices of rows whose column ``by`` has a bounded size. It returns its columns by name."""
     columns = to_arrow_schema(StructType.fromDDL(schema))
 
     def each_slice(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, by):
+        for batch in slices(batches, by, size):
             yield pa.RecordBatch.from_pydict(step(batch), schema=columns)
 
     each_slice.__name__ = step.__name__
     return rows.mapInArrow(each_slice, schema)
 
 
-def slices(batches: Iterable[pa.RecordBatch], by: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows into slices of a bounded size."""
+def slices(batches: Iterable[pa.RecordBatch], by: str = "text", size: int | None = None) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows into slices of a bounded ``size``, in bytes of a text or in items of a list."""
     for batch in batches:
-        lengths = pc.binary_length(batch[by]).fill_null(0).to_numpy()
-        ends, start = offsets_of(lengths), 0
+        length = pc.list_value_length if pa.types.is_list(batch[by].type) else pc.binary_length
+        ends, start = offsets_of(length(batch[by]).fill_null(0).to_numpy()), 0
         while start < len(batch):
-            fitting = int(np.searchsorted(ends, ends[start] + _SLICE_BYTES, side="right")) - 1 - start
+            fitting = int(np.searchsorted(ends, ends[start] + (size or _SLICE_BYTES), side="right")) - 1 - start
             count = min(max(fitting, 1), _SLICE_ROWS)
             yield batch.slice(start, count)
             start += count

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcast.llm import sketches
+from formcast.llm.alignment import align_tokens, count_links, score_links
+from formcast.llm.byte_pairs import decode_tokens, encode_texts, read_ranks
 from formcast.llm.documents import in_fold, texts, unique_documents
 from formcast.llm.jaccard_join import near_duplicate_groups
 from formcast.llm.language import fit_language_model, identify_languages
@@ -13,10 +15,11 @@ from formcast.llm.ordering import with_previous
 from formcast.llm.packing import pack_along_curve
 from formcast.llm.piece_counts import count_word_pieces, read_vocabulary
 from formcast.llm.segments import Similarity
+from formcast.llm.spelled_tokens import load_tokenizer
 from formcast.llm.token_shards import read_token_shards, write_token_shards
 from formcast.llm.tokenizing import tokenizer_file
 from formcast.llm.toxicity import fit_toxicity_model, score_toxicity
-from formcast.session import scratch_folder
+from formcast.session import scratch_folder, scratch_table
 from formcast.sources.paths import table_path
 
 
@@ -101,6 +104,27 @@ def entropy_balanced_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.select("doc_id", "size", "source_size", "target", taken, "rate", "copies")
 
 
+def cross_tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document's byte-level BPE tokens line up with its SentencePiece tokens, and how typical that is."""
+    a, b = (load_tokenizer(spark, tokenizer_file(name)) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = align_tokens(read_corpus_table(spark, data_dir), a, b, ["n_a", "n_b", "n_groups", "notation", "links"])
+    digest = F.when(F.col("n_groups") > 0, F.sha2("notation", 256)).otherwise("")
+    aligned = scratch_table(aligned.withColumn("groups_sha256", digest).drop("notation"))
+    scored = score_links(aligned, count_links(aligned))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of multilingual byte-level BPE tokens, with digests of its ids and of their decoding."""
+    ranks = read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    described = {
+        "n_tokens": F.size("token_ids").cast("long"),
+        "ids_sha256": F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256),
+    }
+    decoded = decode_tokens(encode_texts(read_corpus_table(spark, data_dir), ranks).withColumns(described), ranks)
+    return decoded.select("doc_id", *described, F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def standard_mix(docs: DataFrame) -> DataFrame:
     """Sources weigh 3, 1, 2 in turn and share 150% of all words, and no document is taken more than twice."""
     return mix_sources(docs, repeating_weights([3, 1, 2]), volume=1.5, max_copies=2)

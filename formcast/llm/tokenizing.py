@@ -2,6 +2,7 @@
 
 import json
 import os
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 from pathlib import Path
 
@@ -29,10 +30,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder or os.environ["TOKENIZER_DIR"]) / name)
 
 
-def shared_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> tuple[Callable[[], "Encoder"], np.dtype]:
+def shared_encoder(
+    spark: SparkSession, tokenizer_path: str, end_id: int | None
+) -> tuple[Callable[[], "Encoder"], np.dtype]:
     """A function that gives tasks their worker's encoder, and the narrowest unsigned type that holds its ids."""
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    highest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
+    highest = max(end_id or 0, *Tokenizer.from_str(definition).get_vocab().values())
     id_type = np.dtype("<u2" if highest < 1 << 16 else "<u4")
     return per_worker(spark, Encoder, definition, end_id, id_type, _merges_within_words(definition)), id_type
 
@@ -55,18 +58,11 @@ def _merges_within_words(definition: str) -> bool:
     return False
 
 
-class Encoder:
-    """Gives the ids of whole texts, each followed by an end id. Special tokens' spellings are ordinary text."""
+class ChunkEncoder(ABC):
+    """Gives the ids of whole texts. With ``by_chunk`` it cuts them near word ends and remembers each chunk's ids."""
 
-    def __init__(self, definition: str, end_id: int, id_type: np.dtype, by_chunk: bool):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._end_id, self._id_type, self._by_chunk = end_id, id_type, by_chunk
-        if by_chunk:
-            self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
+    def __init__(self, id_type: np.dtype, by_chunk: bool):
+        self._id_type, self._by_chunk = id_type, by_chunk
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -82,10 +78,15 @@ class Encoder:
         else:
             each = [self._ask(text) for text in as_objects(texts)]
             ids, offsets = np.concatenate(each).astype(self._id_type), offsets_of([len(ids) for ids in each])
-        return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
+        return ids, offsets
 
+    @abstractmethod
     def _ask(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+        """The ids of one whole text."""
+
+    @abstractmethod
+    def _ask_each(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of chunks of UTF-8 end to end, and where each chunk's ids end."""
 
     def _forget(self) -> None:
         self._sorted_keys, self._entry_of_key = np.empty(0, np.uint64), np.empty(0, np.int32)
@@ -116,13 +117,46 @@ class Encoder:
         return entries
 
     def _learn(self, chunks: np.ndarray) -> None:
+        ids, ends = self._ask_each(chunks)
+        self._offsets = np.concatenate([self._offsets, len(self._ids) + ends])
+        self._ids = np.concatenate([self._ids, ids.astype(self._id_type)])
+
+
+class Encoder(ChunkEncoder):
+    """Encodes by a ``tokenizers`` file and ends each text with ``end_id``, if any. Special tokens are plain text."""
+
+    def __init__(self, definition: str, end_id: int | None, id_type: np.dtype, by_chunk: bool):
+        super().__init__(id_type, by_chunk)
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._end_id = end_id
+        if by_chunk:
+            self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, offsets = super().encode(texts)
+        if self._end_id is None:
+            return ids, offsets
+        return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
+
+    def _ask(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def _ask_each(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         separator = _SEPARATOR.encode()
         calls = (chunks[first : first + _CHUNKS_PER_CALL] for first in range(0, len(chunks), _CHUNKS_PER_CALL))
         ids = np.concatenate([self._ask((separator.join(call) + separator).decode()) for call in calls])
         is_separator = ids == self._tokenizer.token_to_id(_SEPARATOR)
-        ends = np.flatnonzero(is_separator) - np.arange(len(chunks))
-        self._offsets = np.concatenate([self._offsets, len(self._ids) + ends])
-        self._ids = np.concatenate([self._ids, ids[~is_separator].astype(self._id_type)])
+        return ids[~is_separator], np.flatnonzero(is_separator) - np.arange(len(chunks))
+
+
+def spans_a_cut(tokens: pa.Array) -> bool:
+    """Whether any of some tokens, given as their bytes, reaches across a place where texts are cut into chunks."""
+    data, starts = bytes_of(tokens)
+    return not np.isin(_chunk_cuts(data, starts), starts).all()
 
 
 def _chunk_cuts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
