@@ -2,6 +2,7 @@
 
 import codecs
 import html
+import math
 import re
 import zlib
 from contextlib import suppress
@@ -9,12 +10,18 @@ from typing import NamedTuple
 from urllib.parse import urljoin
 
 # Comments, elements whose content is not markup, and other tags. Each may be cut off by the end of the page.
-_MARKUP = re.compile(
+_MARKUP_PATTERN = (
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|template|title)(?=[\s/>])[^>]*+>?(?P<content>.*?)(?:</(?P=raw)\s*>|\Z)"
-    r"""|<(?P<tag>/?[a-z][^\s/>]*+|[!?])(?P<attributes>(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?""",
-    re.IGNORECASE | re.DOTALL,
+    r"|<(?P<raw>script|style|template|title)(?=[\s/>])[^>]*+{unless}>?(?P<content>.*?)(?:</(?P=raw)\s*>|\Z)"
+    r"""|<(?P<tag>/?[a-z][^\s/>]*+|[!?])(?P<attributes>(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?"""
 )
+_HTML_MARKUP = re.compile(_MARKUP_PATTERN.format(unless=""), re.IGNORECASE | re.DOTALL)
+# In XHTML, a tag that ends in a slash closes itself.
+_XHTML_MARKUP = re.compile(_MARKUP_PATTERN.format(unless="(?<!/)"), re.IGNORECASE | re.DOTALL)
+_XHTML_SIGN = re.compile(r"<\?xml|<!doctype[^>]*xhtml|<html[^>]*xmlns", re.IGNORECASE)
+_HTML_SIGN = re.compile(r"<(?:!--|!doctype|\?xml|[a-z][a-z0-9]*[\s/>])", re.IGNORECASE)
+_BINARY_SIGN = re.compile(r"[\x00-\x08\x0e-\x1a]|\A%PDF-")
+_SNIFFED_LENGTH = 1024
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 _CHUNK_HEAD = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]+)[^\n]*\n")
@@ -27,7 +34,8 @@ _BLOCKS = frozenset(
 # HTML elements that link to something, and the attribute that says to what.
 _LINKS = {"a": "href", "area": "href", "form": "action", "iframe": "src", "img": "src", "link": "href"}
 
-_MOST_INFLATED_BYTES = 256 << 20
+_HTML, _XHTML, _PLAIN = "text/html", "application/xhtml+xml", "text/plain"
+_COMPRESSED_BYTES_AT_ONCE = 1 << 14
 
 
 class Page(NamedTuple):
@@ -37,7 +45,21 @@ class Page(NamedTuple):
     links: list[dict[str, str]]
 
 
-def decode_payload(payload: bytes, headers: dict[str, str]) -> str:
+def page_of(payload: bytes, headers: dict[str, str], uri: str, max_inflated_bytes: int | None = None) -> Page | None:
+    """The page in a response with these lower-cased ``headers``, or None if it is neither HTML nor plain text."""
+    media_type = headers.get("content-type", "").partition(";")[0].strip().lower()
+    if media_type not in (_HTML, _XHTML, _PLAIN, ""):
+        return None
+    source = decode_payload(payload, headers, max_inflated_bytes)
+    if not media_type and _BINARY_SIGN.search(source, 0, _SNIFFED_LENGTH):
+        raise ValueError("no media type, and the payload is not text")
+    if media_type == _PLAIN or not (media_type or _HTML_SIGN.search(source, 0, _SNIFFED_LENGTH)):
+        return Page(source, None, [], [])
+    is_xhtml = media_type == _XHTML or bool(_XHTML_SIGN.search(source, 0, _SNIFFED_LENGTH))
+    return read_page(source, uri.strip("<>"), is_xhtml)
+
+
+def decode_payload(payload: bytes, headers: dict[str, str], max_inflated_bytes: int | None = None) -> str:
     """Undo chunking and compression, and decode by the declared character set or else as UTF-8.
 
     Raises ``ValueError`` if the payload is not what its lower-cased ``headers`` say.
@@ -46,22 +68,22 @@ def decode_payload(payload: bytes, headers: dict[str, str]) -> str:
         payload = _join_chunks(payload)
     coding = headers.get("content-encoding", "").lower()
     if coding in ("gzip", "x-gzip", "deflate"):
-        payload = _inflate(payload)
+        payload = _inflate(payload, max_inflated_bytes or math.inf)
     elif coding not in ("", "identity"):
         raise ValueError(f"unsupported content encoding {coding}")
     if payload.startswith(codecs.BOM_UTF8):
         return payload.decode("utf-8-sig", "replace")
-    for declaration in (headers.get("content-type", "").encode(), payload[:1024]):
+    for declaration in (headers.get("content-type", "").encode(), payload[:_SNIFFED_LENGTH]):
         if charset := _CHARSET.search(declaration):
             with suppress(LookupError, UnicodeError):
                 return payload.decode(charset[1].decode(), "replace")
     return payload.decode("utf-8", "replace")
 
 
-def read_page(source: str, url: str) -> Page:
+def read_page(source: str, url: str, is_xhtml: bool = False) -> Page:
     """The visible text of an HTML page, one line per block, and its title, meta tags and absolute links."""
     blocks, title, metas, links, position = [[]], None, [], [], 0
-    for markup in _MARKUP.finditer(source):
+    for markup in (_XHTML_MARKUP if is_xhtml else _HTML_MARKUP).finditer(source):
         blocks[-1].append(source[position : markup.start()])
         position, tag = markup.end(), (markup["tag"] or markup["raw"] or "").lower()
         if tag.removeprefix("/") in _BLOCKS:
@@ -104,12 +126,18 @@ def _join_chunks(payload: bytes) -> bytes:
     raise ValueError("broken chunked encoding")
 
 
-def _inflate(payload: bytes) -> bytes:
-    """Accept gzip, zlib and bare deflate streams alike, as browsers do."""
+def _inflate(payload: bytes, most_bytes: float) -> bytearray:
+    """Accept gzip of any number of members, zlib and bare deflate streams alike, as browsers do."""
     for window in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):
         with suppress(zlib.error):
-            stream = zlib.decompressobj(window)
-            inflated = stream.decompress(payload, _MOST_INFLATED_BYTES)
+            inflated, stream, position = bytearray(), zlib.decompressobj(window), 0
+            while not stream.eof and (compressed := payload[position : position + _COMPRESSED_BYTES_AT_ONCE]):
+                inflated += stream.decompress(compressed)
+                position += len(compressed) - len(stream.unused_data)
+                if len(inflated) > most_bytes:
+                    raise ValueError(f"the payload inflates to more than {most_bytes} bytes")
+                if stream.eof and payload.startswith(b"\x1f\x8b", position):
+                    stream = zlib.decompressobj(window)
             if stream.eof:
                 return inflated
-    raise ValueError("broken or oversized compressed payload")
+    raise ValueError("broken compressed payload")

@@ -1,23 +1,19 @@
-"""Web archives (WARC 1.1): reading and writing them, and deriving metadata and plain-text records from responses."""
+"""Deriving metadata and plain-text records (WARC 1.1) from archived responses, and writing them as archives."""
 
 import base64
-import gzip
 import hashlib
-import io
 import json
 import re
 import uuid
-import zlib
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import batched
-from typing import BinaryIO
+from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formcast.llm.archives import BLANK_LINE, RECORD_END
 from formcast.llm.batches import as_objects, map_slices
-from formcast.llm.pages import Page, decode_payload, read_page
+from formcast.llm.pages import page_of
 
 DERIVED_COLUMNS = {
     "warc_type": "string",
@@ -31,14 +27,12 @@ DERIVED_COLUMNS = {
     "record": "binary",
 }
 
-_RECORD_END = b"\r\n\r\n"
-_BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
-_HTML_TYPES = ("text/html", "application/xhtml+xml")
-_RECORDS_PER_BATCH = 64
 
 
-def derive_records(records: DataFrame, column: str = "record", keep: Sequence[str] = ()) -> DataFrame:
+def derive_records(
+    records: DataFrame, column: str = "record", keep: Sequence[str] = (), max_inflated_bytes: int | None = None
+) -> DataFrame:
     """Turn each raw response record into a ``metadata`` record and, if it holds text, a ``conversion`` record.
 
     Both refer to the response by its id, URI and date and carry its payload digest; the metadata record also
@@ -49,13 +43,16 @@ def derive_records(records: DataFrame, column: str = "record", keep: Sequence[st
     Records of other types give no row. A null or unreadable record gives one row with only a ``fault``. A
     digest that does not match, or a payload that cannot be decoded, is noted as the ``fault`` of what could
     still be derived. An empty page has an empty conversion and a long one is read whole. Repeated rows give
-    repeated records, no rows give none, and columns not in ``keep`` are ignored.
+    repeated records, no rows give none, and columns not in ``keep`` are ignored. A response that names no media
+    type is judged by its first bytes. To guard against compression bombs, give ``max_inflated_bytes``; a payload
+    that exceeds it then gets a fault.
     """
     if clashing := DERIVED_COLUMNS.keys() & set(keep):
         raise ValueError(f"Rename {sorted(clashing)} to keep them: the result has columns of those names.")
 
     def derive_slice(batch: pa.RecordBatch) -> dict:
-        derived = [(n, row) for n, record in enumerate(as_objects(batch["record"])) for row in _derive(record or b"")]
+        numbered = enumerate(as_objects(batch["record"]))
+        derived = [(n, row) for n, record in numbered for row in _derive(record or b"", max_inflated_bytes)]
         sources = pa.array([n for n, _ in derived], pa.int64())
         kept = {name: batch[name].take(sources) for name in keep}
         return kept | {name: [row.get(name) for _, row in derived] for name in DERIVED_COLUMNS}
@@ -65,57 +62,16 @@ def derive_records(records: DataFrame, column: str = "record", keep: Sequence[st
     return map_slices(rows, derive_slice, schema, by="record")
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """``file, number, record`` for each raw record of some plain or gzipped archives, each read by one task.
-
-    Where an archive is damaged, a null record stands for the rest of it.
-    """
-
-    def split_archives(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for some in batched(enumerate(_split_archive(content.as_py())), _RECORDS_PER_BATCH):
-                    numbers, records = zip(*some)
-                    columns = {"file": [name] * len(some), "number": numbers, "record": pa.array(records, pa.binary())}
-                    yield pa.RecordBatch.from_pydict(columns)
-
-    archives = spark.read.format("binaryFile").load(path).select("path", "content")
-    return archives.mapInArrow(split_archives, "file string, number long, record binary")
-
-
 def write_derived(derived: DataFrame, path: str) -> None:
     """Write derived records as gzipped archives to the new folder ``path``, with a subfolder for each type."""
-    content = F.substring("record", 1, F.length("record") - len(_RECORD_END)).cast("string")
+    content = F.substring("record", 1, F.length("record") - len(RECORD_END)).cast("string")
     rows = derived.where(F.col("record").isNotNull()).select("warc_type", content)
-    rows.write.partitionBy("warc_type").text(path, compression="gzip", lineSep=_RECORD_END.decode())
-
-
-def _split_archive(content: bytes) -> Iterator[bytes | None]:
-    stream = gzip.open(io.BytesIO(content)) if content.startswith(b"\x1f\x8b") else io.BytesIO(content)
-    try:
-        while record := _next_record(stream):
-            yield record
-    except (ValueError, EOFError, OSError, zlib.error):
-        yield None
-
-
-def _next_record(stream: BinaryIO) -> bytes:
-    head = b""
-    for line in stream:
-        if head and not line.strip():
-            length = _content_length(_by_name(_split_message(head + line)[1]))
-            return head + line + _whole_block(stream.read(length), length) + _RECORD_END
-        if not head and line.strip() and not line.startswith(b"WARC/"):
-            raise ValueError("not a WARC record")
-        head += line if line.strip() else b""
-    if head:
-        raise ValueError("headers are cut off")
-    return b""
+    rows.write.partitionBy("warc_type").text(path, compression="gzip", lineSep=RECORD_END.decode())
 
 
 def _split_message(message: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     """The first line, the headers and the rest of a WARC record or an HTTP response."""
-    head, *rest = _BLANK_LINE.split(message, maxsplit=1)
+    head, *rest = BLANK_LINE.split(message, maxsplit=1)
     try:
         text = head.decode()
     except UnicodeDecodeError:
@@ -154,7 +110,7 @@ def _contradicts(declared: str, content: bytes) -> bool:
     return value.rstrip("=") not in (actual.hex(), base64.b32encode(actual).decode().lower().rstrip("="))
 
 
-def _derive(record: bytes) -> list[dict]:
+def _derive(record: bytes, max_inflated_bytes: int | None) -> list[dict]:
     version, headers, rest = _split_message(record)
     fields = _by_name(headers)
     if not version.startswith("WARC/") or "warc-record-id" not in fields:
@@ -174,7 +130,7 @@ def _derive(record: bytes) -> list[dict]:
         elif _contradicts(fields[name], content):
             faults.append(f"{name} does not match")
     try:
-        page = _page(payload, _by_name(http_headers), fields.get("warc-target-uri", ""))
+        page = page_of(payload, _by_name(http_headers), fields.get("warc-target-uri", ""), max_inflated_bytes)
     except ValueError as error:
         page = None
         faults.append(str(error))
@@ -196,13 +152,6 @@ def _derive(record: bytes) -> list[dict]:
     return [row | {"fault": "; ".join(faults) or None} for row in rows]
 
 
-def _page(payload: bytes, http_fields: dict[str, str], uri: str) -> Page | None:
-    media_type = http_fields.get("content-type", "").partition(";")[0].strip().lower()
-    if media_type in _HTML_TYPES:
-        return read_page(decode_payload(payload, http_fields), uri.strip("<>"))
-    return Page(decode_payload(payload, http_fields), None, [], []) if media_type == "text/plain" else None
-
-
 def _new_record(
     kind: str, media_type: str, text: str, source: dict[str, str], concurrent_to: str | None = None
 ) -> dict:
@@ -230,5 +179,5 @@ def _new_record(
         "target_uri": headers["WARC-Target-URI"],
         "block_digest": headers["WARC-Block-Digest"],
         "source_payload_digest": source["warc-payload-digest"],
-        "record": f"WARC/1.1\r\n{head}\r\n".encode() + block + _RECORD_END,
+        "record": f"WARC/1.1\r\n{head}\r\n".encode() + block + RECORD_END,
     }

@@ -4,12 +4,16 @@ import base64
 import gzip
 import hashlib
 import json
+from html.parser import HTMLParser
 
 import pytest
 from pyspark.sql import functions as F
 
-from formcast.llm.pages import decode_payload, read_page
-from formcast.llm.warc import derive_records, read_warc, write_derived
+from formcast.llm.archives import read_warc, split_records
+from formcast.llm.pages import decode_payload, page_of, read_page
+from formcast.llm.queries import read_corpus_table
+from formcast.llm.warc import derive_records, write_derived
+from formcast.session import setting
 
 PAGE = """<!DOCTYPE html><html><head><title>Caf&eacute; menu</title><meta name=robots content='none'>
 <script>var end = "</p>";</script><style>p {margin: 0}</style></head><body><!-- <p>hidden</p> -->
@@ -117,3 +121,88 @@ def test_archives_are_read_derived_written_and_read_again(spark, tmp_path):
     write_derived(derived, str(tmp_path / "out"))
     written = sorted(row.record for row in read_warc(spark, str(tmp_path / "out")).collect())
     assert len(written) == 300 and written == sorted(row.record for row in derived.collect() if row.record)
+
+
+def test_every_gzip_member_is_inflated_however_large():
+    headers = {"content-type": "text/plain", "content-encoding": "gzip"}
+    payload = gzip.compress(b"x" * (1 << 20)) * 257 + gzip.compress(b" end")
+    text = page_of(payload, headers, "").text
+    assert len(text) == (257 << 20) + 4 and text.endswith("x end")
+    with pytest.raises(ValueError, match="more than 1000 bytes"):
+        page_of(payload, headers, "", max_inflated_bytes=1000)
+
+
+def test_a_tag_closes_itself_only_in_xhtml():
+    body = b'<title/><script src="a.js"/><p>one</p><script>hidden()</script><p>two</p>'
+    assert page_of(body, {"content-type": "application/xhtml+xml"}, "").text == "one\ntwo"
+    assert page_of(b'<?xml version="1.0"?>' + body, {"content-type": "text/html"}, "").text == "one\ntwo"
+    assert page_of(body[8:], {"content-type": "text/html"}, "").text == "two"
+
+
+def test_a_response_without_a_media_type_is_judged_by_its_content():
+    assert page_of(PAGE.encode(), {}, "").text == TEXT and page_of(b"1 < 2\n\n", {}, "").text == "1 < 2\n\n"
+    with pytest.raises(ValueError, match="not text"):
+        page_of(b"\x89PNG\r\n\x1a\n\0", {}, "")
+
+
+DAMAGES = [
+    lambda record: record[:60],
+    lambda record: record[:-30],
+    lambda record: b"\xff" + record[1:],
+    lambda record: record.replace(b"Content-Length: ", b"Content-Length: x"),
+    lambda record: record.replace(b"Content-Length: ", b"Content-Length: 9999"),
+]
+
+
+@pytest.mark.parametrize("damage", DAMAGES)
+@pytest.mark.parametrize("piece_bytes", [7, 1 << 20])
+def test_one_damaged_record_among_a_hundred_leaves_the_others(damage, piece_bytes):
+    records = [response(n, b"<p>page %d</p>" % n) for n in range(100)]
+    archive = b"".join([*records[:3], damage(records[3]), *records[4:]])
+    pieces = (archive[start : start + piece_bytes] for start in range(0, len(archive), piece_bytes))
+    assert list(split_records(pieces)) == [*records[:3], None, *records[4:]]
+
+
+def test_a_broken_gzip_member_costs_only_its_record(spark, tmp_path):
+    records = [response(n, b"<p>page %d</p>" % n) for n in range(100)]
+    members = list(map(gzip.compress, records))
+    members[3] = members[3][:50] + b"\xff" * 9 + members[3][70:]
+    (tmp_path / "broken.warc.gz").write_bytes(b"".join(members))
+    read = read_warc(spark, str(tmp_path)).orderBy("number").collect()
+    assert [row.record for row in read] == [*records[:3], None, *records[4:]]
+
+
+def test_large_archives_are_streamed_also_where_they_hold_archives(spark, tmp_path):
+    records = [response(n, b"\xff\n" + response(n, b"inner") * (n % 3)) for n in range(200)]
+    (tmp_path / "a.warc").write_bytes(b"".join(records))
+    (tmp_path / "b.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "20000"):
+        read = read_warc(spark, str(tmp_path), stream_above=0).orderBy("file", "number").collect()
+    assert [row.record for row in read] == 2 * records
+
+
+class VisibleText(HTMLParser):
+    """What the standard library's parser finds outside titles, scripts and styles, without any white space."""
+
+    def __init__(self, source: str):
+        super().__init__()
+        self.text, self._hidden = "", False
+        self.feed(source)
+        self.close()
+
+    def handle_starttag(self, tag, _):
+        self._hidden |= tag in ("title", "script", "style")
+
+    def handle_endtag(self, tag):
+        self._hidden &= tag not in ("title", "script", "style")
+
+    def handle_data(self, data):
+        self.text += "" if self._hidden else "".join(data.split())
+
+
+def test_converted_pages_hold_what_a_plain_parser_sees(spark, sample_dir):
+    pages = [row.html or "" for row in read_corpus_table(spark, sample_dir, "pages").collect()]
+    derived = derive(spark, [response(n, page.encode()) for n, page in enumerate(pages)])
+    converted = derived.where("warc_type = 'conversion'").orderBy("number").collect()
+    texts = ["".join(opened(row.record)[1].decode().split()) for row in converted]
+    assert texts == [VisibleText(page).text for page in pages]
