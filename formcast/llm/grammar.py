@@ -55,9 +55,9 @@ class Grammar(NamedTuple):
         return self.terminals[leaves]
 
 
-def symbol_type(n_terminals: int) -> np.dtype:
-    """Symbols take two bytes where that leaves room for a useful number of rules, and four otherwise."""
-    return np.dtype("<u2" if n_terminals <= 50_000 else "<u4")
+def symbol_type(n_symbols: int) -> np.dtype:
+    """Symbols take two bytes as long as all terminals and rules fit, and four from then on."""
+    return np.dtype("<u2" if n_symbols <= 1 << 16 else "<u4")
 
 
 def compress(ids: np.ndarray) -> Grammar:
@@ -68,22 +68,25 @@ def compress(ids: np.ndarray) -> Grammar:
     symbols = (np.cumsum(present) - 1).astype(kind).take(ids)
     rules, lengths = np.empty((0, 2), kind), np.ones(len(terminals), np.int64)
     ceiling = len(symbols)
-    while len(symbols) > _FEWEST_USES and (room := np.iinfo(kind).max + 1 - len(lengths)):
+    while len(symbols) > _FEWEST_USES:
         pairs = _pair_codes(symbols)
         frequent, counts = _frequent_pairs(pairs)
         ceiling = min(ceiling, counts.max(initial=0)) // _BAND
-        chosen = frequent[counts >= ceiling][:room]
+        chosen = frequent[counts >= ceiling]
         places, ranks = _without_overlaps(*_occurrences(pairs, chosen))
         repaid = np.bincount(ranks, minlength=len(chosen)) >= _FEWEST_USES
         places, ranks = places[repaid[ranks]], ranks[repaid[ranks]]
         new_rules = chosen[repaid].view(kind).reshape(-1, 2)
+        kind = symbol_type(len(lengths) + len(new_rules))
+        symbols = symbols.astype(kind, copy=False)
         symbols[places] = (len(lengths) + np.cumsum(repaid) - 1)[ranks]
         symbols = np.delete(symbols, places + 1)
         rules, lengths = np.concatenate([rules, new_rules]), np.concatenate([lengths, lengths[new_rules].sum(axis=1)])
         if ceiling <= _FEWEST_USES and len(places) <= _LEAST_SAVING * len(symbols):
             break
     samples = offsets_of(lengths.take(symbols))[:-1:SAMPLE_EVERY]
-    return Grammar(terminals, rules, lengths[len(terminals) :].astype("<u4"), symbols, samples.astype("<u4"))
+    rule_lengths = lengths[len(terminals) :].astype("<u4")
+    return Grammar(terminals, rules.astype(kind), rule_lengths, symbols, samples.astype("<u4"))
 
 
 def _pair_codes(symbols: np.ndarray) -> np.ndarray:

@@ -84,12 +84,12 @@ def read_token_shards(spark: SparkSession, path: str, start: int = 0, stop: int
 
 def grammar_of(shard: dict) -> Grammar:
     """The grammar in one row of a shard file, for readers that work without Spark."""
-    terminals = np.frombuffer(shard["terminals"], "<u4")
-    kind = symbol_type(len(terminals))
+    terminals, rule_lengths = np.frombuffer(shard["terminals"], "<u4"), np.frombuffer(shard["rule_lengths"], "<u4")
+    kind = symbol_type(len(terminals) + len(rule_lengths))
     return Grammar(
         terminals=terminals,
         rules=np.frombuffer(shard["rules"], kind).reshape(-1, 2),
-        rule_lengths=np.frombuffer(shard["rule_lengths"], "<u4"),
+        rule_lengths=rule_lengths,
         symbols=np.frombuffer(shard["symbols"], kind),
         samples=np.frombuffer(shard["samples"], "<u4"),
     )
