@@ -5,6 +5,8 @@ and their stems. It is rescaled to be 0 without any such weight, so that length
 document is toxic if any of its sentences is, or by a small ``leak`` that takes up wrong labels (noisy-or).
 """
 
+from collections.abc import Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +23,7 @@ from formcast.llm.batches import (
     map_slices,
     offsets_of,
     owners_of,
+    slices,
     split_words,
     take_runs,
 )
@@ -37,7 +40,10 @@ _SENTENCE_MARKS = list(b".!?")
 
 # A feature is a candidate if several toxic texts have it and its likelihood-ratio statistic passes the 1% level.
 _LEAST_ASSOCIATION = 6.63
-_STEPS = 600
+
+# The fit makes this many passes over the sample, with about this many occurrences of features in each task.
+_PASSES = 32
+_HITS_PER_TASK = 2_000_000
 
 # The total weight at which a sentence is as likely toxic as not. Weak features count only together.
 _TIPPING_WEIGHT = 6.0
@@ -52,12 +58,14 @@ class ToxicityModel(NamedTuple):
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_documents: int = 30_000, max_features: int = 8192, sparsity: float = 0.2
+    docs: DataFrame, labels: DataFrame, max_documents: int = 30_000, sparsity: float = 0.2
 ) -> ToxicityModel:
     """Learn sentence scores from the ``toxic`` column (0 or 1) that ``labels`` gives for some ``doc_id``.
 
     The fit uses a sample of at most ``max_documents`` labelled documents, chosen by a hash of their id, and
-    the ``max_features`` features that go most with toxic ones. ``sparsity`` is the price of a unit of weight.
+    every feature that goes with toxic ones. ``sparsity`` is the price of a unit of weight. The sample stays on
+    the executors, which send the driver only sums of gradients.
+
     Null labels and ids are ignored. Equal texts count once, as toxic if any label says so. Without toxic or
     without clean examples the model has no features and gives all documents about the same score.
     """
@@ -70,7 +78,7 @@ def fit_toxicity_model(
         .groupBy("text")
         .agg(F.max("toxic").alias("toxic"), F.min("doc_id").alias("doc_id"))
     )
-    features = _telling_features(sample, max_features)
+    features = _telling_features(sample)
 
     def make_bags(batch: pa.RecordBatch) -> dict:
         words = split_words(batch["text"])
@@ -87,7 +95,7 @@ def fit_toxicity_model(
         }
 
     columns = "doc_id long, toxic boolean, n_sentences long, sentences array<int>, features array<int>"
-    weights, leak = _fit_noisy_or(map_slices(sample, make_bags, columns).toArrow(), len(features), sparsity)
+    weights, leak = _fit_noisy_or(scratch_table(map_slices(sample, make_bags, columns)), len(features), sparsity)
     return ToxicityModel(features[weights > 0], weights[weights > 0], leak)
 
 
@@ -192,8 +200,8 @@ def _count_features(batch: pa.RecordBatch) -> dict:
     }
 
 
-def _telling_features(sample: DataFrame, max_features: int) -> np.ndarray:
-    """The features that toxic documents have more often than chance explains, strongest first."""
+def _telling_features(sample: DataFrame) -> np.ndarray:
+    """The features that toxic documents have more often than chance explains, by ascending hash."""
     n_toxic, n_clean = sample.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     toxic, clean = F.col("toxic"), F.col("clean")
 
@@ -207,32 +215,47 @@ def _telling_features(sample: DataFrame, max_features: int) -> np.ndarray:
         .groupBy("feature")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where((toxic > 1) & (toxic * n_clean > 2 * clean * n_toxic) & (association >= _LEAST_ASSOCIATION))
-        .orderBy(association.desc(), "feature")
-        .limit(max_features)
     )
-    return np.array([row.feature for row in telling.collect()], np.int64).view(np.uint64)
+    return np.sort(telling.select("feature").toArrow()["feature"].to_numpy().view(np.uint64))
 
 
-def _fit_noisy_or(bags: pa.Table, n_features: int, sparsity: float) -> tuple[np.ndarray, float]:
-    """Maximize the likelihood of the document labels with Adam, keeping the weights at or above zero."""
-    bags = bags.sort_by("doc_id")
-    toxic, n_sentences = bags["toxic"].to_numpy().astype(bool), bags["n_sentences"].to_numpy()
-    first = offsets_of(n_sentences)
-    feature = pc.list_flatten(bags["features"]).to_numpy()
-    own_first = np.repeat(first[:-1], pc.list_value_length(bags["features"]).to_numpy())
-    marked, sentence = np.unique(own_first + pc.list_flatten(bags["sentences"]).to_numpy(), return_inverse=True)
-    document = np.searchsorted(first, marked, side="right") - 1
+def _fit_noisy_or(bags: DataFrame, n_features: int, sparsity: float) -> tuple[np.ndarray, float]:
+    """Maximize the likelihood of the document labels, keeping the weights at or above zero.
 
+    Each weight has a step of its own, which grows while its gradient keeps its sign and halves when that turns
+    (Rprop; Igel and Hüsken, 2000). That needs few passes, and no pass needs more than a sum over documents.
+    """
+    tasks = (bags.agg(F.sum(F.size("features"))).first()[0] or 0) // _HITS_PER_TASK + 1
+    bags = bags.repartitionById(tasks, F.hash("doc_id")).sortWithinPartitions("doc_id").persist()
     # The last value is the log of the leak.
     values = np.append(np.full(n_features, _TIPPING_WEIGHT / 3), -4.0)
-    mean, variance = np.zeros_like(values), np.zeros_like(values)
-    for step in range(1, _STEPS + 1):
-        totals, leak = np.bincount(sentence, values[feature], len(marked)), np.exp(values[-1])
+    steps, last_signs = np.full_like(values, 0.25), np.zeros_like(values)
+    try:
+        for _ in range(_PASSES):
+            sums = bags.mapInArrow(partial(_sum_gradients, values), "gradient binary").collect()
+            signs = np.sign(sum((np.frombuffer(row.gradient) for row in sums), np.append([sparsity] * n_features, 0)))
+            agreement = signs * last_signs
+            steps = np.minimum(steps * np.select([agreement > 0, agreement < 0], [1.2, 0.5], 1.0), 2.0)
+            last_signs = np.where(agreement < 0, 0.0, signs)
+            values = values - steps * last_signs
+            values[:-1] = np.maximum(values[:-1], 0)
+    finally:
+        bags.unpersist()
+    return values[:-1], float(np.exp(values[-1]))
+
+
+def _sum_gradients(values: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One task's gradient of the negative log likelihood, by each weight and by the log of the leak."""
+    gradient, leak = np.zeros_like(values), np.exp(values[-1])
+    for bags in slices(batches, by="features"):
+        toxic, first = bags["toxic"].to_numpy(zero_copy_only=False), offsets_of(bags["n_sentences"].to_numpy())
+        feature = bags["features"].flatten().to_numpy()
+        own_first = np.repeat(first[:-1], pc.list_value_length(bags["features"]).to_numpy())
+        marked, sentence = np.unique(own_first + bags["sentences"].flatten().to_numpy(), return_inverse=True)
+        document = np.searchsorted(first, marked, side="right") - 1
+        totals = np.bincount(sentence, values[feature], len(marked))
         hazards = leak + np.bincount(document, _hazards(totals), len(toxic))
         by_hazard = np.where(toxic, np.exp(-hazards) / np.expm1(-hazards), 1.0)
         by_total = by_hazard[document] / (1 + np.exp(_TIPPING_WEIGHT - totals))
-        gradient = np.append(np.bincount(feature, by_total[sentence], n_features) + sparsity, leak * by_hazard.sum())
-        mean, variance = 0.9 * mean + 0.1 * gradient, 0.9 * variance + 0.1 * gradient**2
-        values -= 0.2 * (1 - step / (_STEPS + 1)) * mean / (np.sqrt(variance) + 1e-8)
-        values[:-1] = np.maximum(values[:-1], 0)
-    return values[:-1], float(np.exp(values[-1]))
+        gradient += np.append(np.bincount(feature, by_total[sentence], len(values) - 1), leak * by_hazard.sum())
+    yield pa.record_batch({"gradient": [gradient.tobytes()]})

@@ -2,11 +2,14 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from formcast.llm import queries
+from formcast.llm import queries, toxicity
+from formcast.llm.documents import in_fold
 from formcast.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
-from tests.llm.corpora import ODD_ROWS, ODD_TEXTS, by_id, frame, odd_frame, words
+from tests.llm.corpora import ODD_ROWS, ODD_TEXTS, by_id, frame, odd_frame, prose, words
 
 # Made-up insults, and made-up harmless words.
 INSULTS = ["grobnik", "snarfle", "blüggut"]
@@ -71,3 +74,35 @@ def test_the_query_is_accurate_on_held_out_documents(spark, large_dir):
     outcomes = Counter((row.toxic, row.predicted) for row in found)
     assert outcomes[1, 1] > 0.9 * (outcomes[1, 1] + outcomes[0, 1])
     assert outcomes[1, 1] > 0.8 * (outcomes[1, 1] + outcomes[1, 0])
+
+
+def test_the_fit_in_several_tasks_reaches_the_optimum_of_a_plain_search(spark, monkeypatch):
+    # Each made-up text, how often it occurs, and how often it is labelled toxic.
+    kinds = {"zug.": (40, 24), "zug. zug.": (20, 17), "vex.": (30, 27), "zug vex.": (10, 10), "fine.": (400, 12)}
+    texts = [(text, number < toxic) for text, (count, toxic) in kinds.items() for number in range(count)]
+    docs = frame(spark, [(doc_id, f"{text} {doc_id}") for doc_id, (text, _) in enumerate(texts)])
+    labels = spark.createDataFrame([(doc_id, int(toxic)) for doc_id, (_, toxic) in enumerate(texts)], LABELS)
+    monkeypatch.setattr(toxicity, "_HITS_PER_TASK", 50)
+    found = score_toxicity(frame(spark, list(enumerate(kinds))), fit_toxicity_model(docs, labels)).collect()
+
+    zug, vex, leak = np.meshgrid(np.arange(4, 10, 0.05), np.arange(4, 10, 0.05), np.arange(0.002, 0.08, 0.002))
+    scores, loss = [], 0.2 * (zug + vex)
+    for text, (count, toxic) in kinds.items():
+        totals = [zug * ("zug" in sentence) + vex * ("vex" in sentence) for sentence in text.split(".")]
+        scores.append(1 - np.exp(-leak) * math.prod((1 + math.exp(-6)) / (1 + np.exp(total - 6)) for total in totals))
+        loss = loss - toxic * np.log(scores[-1]) - (count - toxic) * np.log(1 - scores[-1])
+    assert [row.score for row in found] == pytest.approx([score.flat[loss.argmin()] for score in scores], abs=0.01)
+
+
+def test_every_telling_feature_is_kept(spark):
+    jargon = prose(12_000, 1)
+    sample = frame(spark, [(n, f"{n} {jargon}" if n < 5 else str(n)) for n in range(50)])
+    assert len(toxicity._telling_features(sample.withColumn("toxic", F.col("doc_id") < 5))) > 12_000
+
+
+def test_held_out_labels_change_no_score(spark, small_dir, tmp_path):
+    flipped = F.when(in_fold(folds=5, fold=0), 1 - F.col("toxic")).otherwise(F.col("toxic"))
+    labels = queries.read_corpus_table(spark, small_dir, "labels").withColumn("toxic", flipped)
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    queries.read_corpus_table(spark, small_dir).repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
+    assert by_id(queries.toxicity_scores(spark, str(tmp_path))) == by_id(queries.toxicity_scores(spark, small_dir))
