@@ -7,12 +7,16 @@ Of all sampling rates that give every source its target number of words and take
 
 with one ``tilt`` per source, the multiplier of its constraint. Newton's method finds the tilts on the convex
 dual; each step is one aggregation over the corpus. Sources may be as many, and as uneven, as documents.
+
+Rounding a long document's rate can leave its source far from the target. Such a source tries every rounding of
+its longest documents, and then balances its shorter ones anew to what is still missing.
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from formcast.llm.documents import unique_documents, words_of
@@ -26,6 +30,10 @@ type Weights = Callable[[DataFrame], DataFrame]
 _TOLERANCE = 1e-6
 _MOST_NEWTON_STEPS = 200
 
+# A source is on target within this share of it, or within one word.
+_CLOSE_ENOUGH = 0.005
+_LONGEST_TRIED_TOGETHER = 10
+
 _QUEUE_ORDER = ("source_key", "turn", "doc_id")
 
 _SOURCES_PER_TASK = 20_000
@@ -82,12 +90,10 @@ def mix_sources(
             "base",
         )
     )
-    totals = F.sum("size").alias("source_size"), F.min("base").alias("least_base"), F.max("base").alias("most_base")
-    sources = scratch_table(sized.groupBy("source_key", "source").agg(*totals))
+    sources = scratch_table(sized.groupBy("source_key", "source").agg(*_source_totals()))
     per_source = _PerSource(sources.count())
-    targets = _capped_targets(per_source.store(weights(sources)), volume, max_copies)
-    tilts = _solve_tilts(sized, targets, max_copies, per_source)
-    copies = _with_copies(per_source.join(sized, tilts).withColumn("rate", _rate(max_copies)), per_source)
+    targets = _capped_targets(per_source.store(weights(sources)), volume, max_copies).drop("source")
+    copies = per_source.join(_balanced(sized, targets, max_copies, per_source), targets)
     return copies.select("doc_id", "source", "size", "source_size", "target", "rate", "copies")
 
 
@@ -97,6 +103,65 @@ def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
     return docs.withColumn(copies, F.explode(F.array_repeat(F.lit(0), F.col(copies).cast("int")))).drop(copies)
 
 
+def _source_totals() -> list[Column]:
+    return [F.sum("size").alias("source_size"), F.min("base").alias("least_base"), F.max("base").alias("most_base")]
+
+
+def _balanced(sized: DataFrame, targets: DataFrame, max_copies: int, per_source: _PerSource) -> DataFrame:
+    """Add each document's ``rate`` and ``copies``.
+
+    Where a gap to the target remains, the documents that are no longer than it are balanced again. Rounding
+    misses by at most half a document, so their greatest size halves from pass to pass.
+    """
+    size, gap, taken = F.col("size"), F.col("gap"), F.sum(F.col("copies") * F.col("size"))
+    targets = targets.withColumn("slack", F.greatest(_CLOSE_ENOUGH * F.col("target"), F.lit(1.0)))
+
+    def gaps_of(rounded: DataFrame) -> DataFrame:
+        reached = rounded.groupBy("source_key").agg(taken.alias("taken")).join(targets, "source_key")
+        gaps = reached.select("source_key", "slack", (F.col("target") - F.col("taken")).alias("gap"))
+        return per_source.store(gaps.where(F.abs(gap) > F.col("slack")))
+
+    settled = []
+    while True:
+        tilts = _solve_tilts(sized, targets, max_copies, per_source)
+        rounded = _with_copies(per_source.join(sized, tilts).withColumn("rate", _rate(max_copies)), per_source)
+        rounded = scratch_table(rounded.select(*sized.columns, "rate", "copies"))
+        if (gaps := gaps_of(rounded)).isEmpty():
+            break
+        rounded = scratch_table(_with_longest_rounded_anew(rounded, gaps, per_source))
+        with_gaps, reopened = per_source.join(rounded, gaps_of(rounded)), size.between(1, F.nvl(F.abs(gap), F.lit(0)))
+        if (shorter := scratch_table(with_gaps.where(reopened))).isEmpty():
+            break
+        settled.append(with_gaps.where(~reopened).select(*rounded.columns))
+        reachable = F.least(F.greatest(taken + gap, F.lit(0.0)), max_copies * F.sum(size)).alias("target")
+        targets = per_source.store(shorter.groupBy("source_key", "slack", "gap").agg(*_source_totals(), reachable))
+        sized = shorter.select(*sized.columns)
+    return reduce(DataFrame.unionByName, settled, rounded)
+
+
+def _with_longest_rounded_anew(rounded: DataFrame, gaps: DataFrame, per_source: _PerSource) -> DataFrame:
+    """Of all ways to round each source's few longest documents, take the one that best closes its gap."""
+    rate, options = F.col("rate"), F.col("options")
+    other_way = F.when(F.col("copies") > rate, -1).otherwise(1).alias("change")
+    place = F.row_number().over(Window.partitionBy("source_key").orderBy(F.desc("size"), "doc_id"))
+    longest = rounded.where(rate != F.floor(rate)).withColumn("place", place)
+    listed = F.sort_array(F.collect_list(F.struct("doc_id", "size", other_way))).alias("options")
+    longest = longest.where(F.col("place") <= _LONGEST_TRIED_TOGETHER).groupBy("source_key").agg(listed)
+
+    def changed(choice: Column) -> Column:
+        return F.filter(options, lambda _, number: F.getbit(choice, number) == 1)
+
+    def outcome(choice: Column) -> Column:
+        gap = F.aggregate(changed(choice), F.col("gap"), lambda gap, option: gap - option["change"] * option["size"])
+        return F.struct(F.abs(gap), F.bit_count(choice), choice.alias("choice"))
+
+    choices = F.sequence(F.lit(0), F.pow(2, F.size(options)).cast("int") - 1)
+    best = longest.join(gaps, "source_key").withColumn("best", F.array_min(F.transform(choices, outcome))["choice"])
+    changes = scratch_table(best.select(F.inline(changed(F.col("best")))).drop("size"))
+    copies = F.col("copies") + F.nvl("change", F.lit(0))
+    return rounded.join(broadcast_if_few(changes), "doc_id", "left").withColumn("copies", copies).drop("change")
+
+
 def _capped_targets(sources: DataFrame, volume: float, max_copies: int) -> DataFrame:
     """Raise the words per unit of weight until the sources that are not yet full take up the rest."""
     weight, most = F.greatest(F.col("weight").cast("double"), F.lit(0.0)), max_copies * F.col("source_size")

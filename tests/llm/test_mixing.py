@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from itertools import groupby, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -90,3 +91,26 @@ def test_the_query_matches_sql_and_comes_near_its_targets(spark, sample_dir):
     assert mix.where("taken > 2 * size").count() == 0
     for _, target, taken in mix.groupBy("source_size", "target").agg(F.sum("taken")).collect():
         assert taken == pytest.approx(target, rel=0.02)
+
+
+def test_small_sources_come_as_near_as_exhaustive_rounding(spark, small_dir):
+    mix = queries.standard_mix(queries.read_corpus_table(spark, small_dir)).orderBy("source").collect()
+    compared = 0
+    for (_, target), rows in groupby(mix, lambda row: (row.source, row.target)):
+        rows = list(rows)
+        missed = abs(sum(row.copies * row.size for row in rows) - target)
+        assert missed <= 0.02 * target
+        assert all(math.floor(row.rate) <= row.copies <= math.ceil(row.rate) <= 2 for row in rows)
+        if len(rows) <= 10 and any(row.rate % 1 for row in rows):
+            roundings = product(*({math.floor(row.rate) * row.size, math.ceil(row.rate) * row.size} for row in rows))
+            assert missed <= max(min(abs(sum(words) - target) for words in roundings), 0.005 * target) + 1e-6
+            compared += 1
+    assert compared
+
+
+@pytest.mark.parametrize(("long_texts", "target"), [(1, 30_333), (20, 291_000)])
+def test_short_documents_make_up_for_the_rounding_of_long_ones_in_a_shrinking_source(spark, long_texts, target):
+    sizes = [20_000] * long_texts + [100] * 200
+    docs = frame(spark, [(doc_id, "w " * size) for doc_id, size in enumerate(sizes)])
+    mix = by_id(mix_sources(docs, repeating_weights([1]), volume=target / sum(sizes))).values()
+    assert len(mix) == len(sizes) and abs(sum(row.copies * row.size for row in mix) - target) <= 50
