@@ -9,6 +9,7 @@ Each set allots its units to the segments whose index lists are shortest. Work f
 4. The remaining *crowded* sets are indexed among themselves with their one-deletion neighbourhoods, so that
    they can give two units to cheap segments and pass over more than half of the dear ones.
 5. Where two ``camps`` of crowded sets would meet on many lists, they meet once instead.
+6. Bitmaps that grow with the sets rule out near misses there, before any text is moved.
 
 No list or candidate is ever cut off, and every link is verified on the texts.
 """
@@ -22,7 +23,7 @@ from formcast.llm.camps import LIST, cheapest_routes, on_rosters, with_camps
 from formcast.llm.components import connected_components
 from formcast.llm.documents import texts, unique_documents
 from formcast.llm.joins import attach, broadcast_if_few, salted, salted_join
-from formcast.llm.segments import Similarity, set_profiles, shingle_rows, signatures, verified
+from formcast.llm.segments import Similarity, set_profiles, shingle_rows, signatures, verified, wide_bitmaps
 from formcast.operators.skew import SHARD
 from formcast.session import scratch_table
 
@@ -218,9 +219,20 @@ def _differing_bits() -> Column:
     return sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"other_{name}"))) for name in _BITMAP)
 
 
-def _bitmaps_agree(similarity: Similarity) -> Column:
+def _few_enough(differences: Column, similarity: Similarity) -> Column:
     sizes = F.col("size") + F.col("other_size")
-    return (100 + similarity.percent) * _differing_bits() <= (100 - similarity.percent) * sizes
+    return (100 + similarity.percent) * differences <= (100 - similarity.percent) * sizes
+
+
+def _bitmaps_agree(similarity: Similarity) -> Column:
+    return _few_enough(_differing_bits(), similarity)
+
+
+def _wide_bitmaps_agree(similarity: Similarity) -> Column:
+    """Null for sets whose sizes are too far apart to share a width, and so to be linked."""
+    own, other = (F.try_element_at(name, F.least("width", "other_width")) for name in ("bitmaps", "other_bitmaps"))
+    by_word = F.zip_with(own, other, lambda word, other_word: F.bit_count(word.bitwiseXOR(other_word)))
+    return _few_enough(F.aggregate(by_word, F.lit(0).cast("long"), lambda total, bits: total + bits), similarity)
 
 
 def _hub_pairs(search: _Search, similarity: Similarity) -> DataFrame:
@@ -259,12 +271,18 @@ def _crowd_pairs(search: _Search, similarity: Similarity, components: DataFrame)
     offered = salted_join(routes, listed.select(*group).distinct(), [*LIST, "other_camp"], "camp")
     asks = scratch_table(salted_join(readers, offered, [*LIST, "camp"], "doc_id").where(_within_reach()))
 
+    listed = scratch_table(salted_join(listed, asks.select(*group).distinct(), group, "other_id"))
+    meeting = _stored_ids(asks.select("doc_id").union(listed.select("other_id")))
+    bitmaps = scratch_table(wide_bitmaps(search.contenders.join(meeting, "doc_id", "left_semi"), similarity))
+
     # Both a group and those who ask for it may be many, so their meeting is split both ways.
     listed, asks = (side.withColumnRenamed(SHARD, "block") for side in salted(listed, asks, group, "other_id"))
-    pairs = salted_join(asks, listed, [*group, "block"], "doc_id")
+    listed, askers = listed.join(_as_other(bitmaps), "other_id"), asks.groupBy(*group, "block").count()
+    pairs = salted_join(asks.join(bitmaps, "doc_id"), listed, [*group, "block"], "doc_id", key_counts=askers)
     own, other = F.col("component"), F.col("other_component")
     apart = F.when(F.col("camp") == F.col("other_camp"), own < other).otherwise(own != other)
-    return pairs.where(apart & _bitmaps_agree(similarity)).select("doc_id", "other_id")
+    plausible = F.when(apart & _bitmaps_agree(similarity), _wide_bitmaps_agree(similarity))
+    return pairs.where(plausible).select("doc_id", "other_id")
 
 
 def _links(candidates: DataFrame, search: _Search, similarity: Similarity) -> DataFrame:

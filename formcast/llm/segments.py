@@ -18,6 +18,9 @@ from pyspark.sql import DataFrame
 
 from formcast.llm.batches import as_objects, map_slices, scrambled, split_words
 
+# A wide bitmap has at least this many bits for each shingle in which two linked sets may differ.
+_BITS_PER_DIFFERENCE = 8
+
 
 class Band(NamedTuple):
     """How a set takes part in the search for pairs whose smaller set has at most ``top`` shingles."""
@@ -130,6 +133,32 @@ def signatures(rows: DataFrame, similarity: Similarity, deletions: bool) -> Data
     return map_slices(rows, sign_segments, "key long, deleted boolean, doc_id long, band int, segment int, spare int")
 
 
+def wide_bitmaps(rows: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each set's ``bitmaps``: the parity of its shingles in so many classes that a near miss does not fill them.
+
+    Two sets differ in at least as many shingles as their bitmaps of one width do in bits. The ``width``, in 64-bit
+    words, is a power of two that follows a set's size. ``bitmaps`` has that width and those of all smaller partners.
+    """
+    percent = similarity.percent
+
+    def width_for(size: int) -> int:
+        most_differences = 2 * size * (100 - percent) // (100 + percent)
+        return 1 << (_BITS_PER_DIFFERENCE * most_differences // 64).bit_length()
+
+    def bitmaps_of(hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        width = width_for(len(hashes) * percent // 100)
+        while width <= width_for(len(hashes)):
+            counts = np.bincount(hashes.view(np.int64) & (64 * width - 1), minlength=64 * width)
+            yield width, np.packbits(counts & 1).view(np.int64)
+            width *= 2
+
+    def draw_bitmaps(batch: pa.RecordBatch) -> dict:
+        bitmaps = [list(bitmaps_of(hashes)) for hashes in similarity.hashed_sets(batch["text"])]
+        return {"doc_id": batch["doc_id"], "width": [own[-1][0] for own in bitmaps], "bitmaps": bitmaps}
+
+    return map_slices(rows, draw_bitmaps, "doc_id long, width int, bitmaps map<int, array<long>>")
+
+
 def verified(pairs: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``doc_id, other_id`` whose ``text`` and ``other_text`` are linked, by their words and not by hashes."""
 
