@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formcast.llm.joins import broadcast_if_few
+from formcast.llm.joins import broadcast_if_few, free_name
 from formcast.session import checkpointed
 
 # A word is a run of anything but ASCII white space.
@@ -46,7 +46,8 @@ def unique_documents(docs: DataFrame) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.max_by("row", "preference").alias("row"))
     )
-    others = docs.join(repeated.toDF("_repeated_id"), F.col("doc_id") == F.col("_repeated_id"), "left_anti")
+    repeated_id = free_name(docs, "_repeated_id")
+    others = docs.join(repeated.toDF(repeated_id), F.col("doc_id") == F.col(repeated_id), "left_anti")
     return others.unionByName(chosen.select("row.*"))
 
 

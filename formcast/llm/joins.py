@@ -42,8 +42,14 @@ def salted_join(
 
 def attach(docs: DataFrame, findings: DataFrame, column: str) -> tuple[DataFrame, str]:
     """Left-join one column of per-document ``findings`` under a name that ``docs`` does not use; return that name."""
-    taken, name = {existing.lower() for existing in docs.columns}, column
-    while name in taken:
-        name += "_"
+    name = free_name(docs, column)
     joined = docs.join(findings.select("doc_id", F.col(column).alias(name)), "doc_id", "left")
     return joined.select(docs["*"], name), name
+
+
+def free_name(docs: DataFrame, name: str) -> str:
+    """A lower-case ``name``, lengthened until ``docs`` has no such column."""
+    taken = {existing.lower() for existing in docs.columns}
+    while name in taken:
+        name += "_"
+    return name

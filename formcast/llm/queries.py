@@ -67,6 +67,9 @@ def bottom_k_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The other document is the one with the next smaller id, or for the smallest id the one with the greatest.
     The edited copy has its last third replaced by the beginning of that document.
+
+    A null text is empty and a long one is read whole. Rows without a ``doc_id`` are left out and rows that share
+    one count once. A single document is its own neighbour, other columns are ignored, and no rows give no rows.
     """
     text, own, edited = F.col("text"), F.col("sketch"), F.col("edited_sketch")
     docs = unique_documents(texts(read_corpus_table(spark, data_dir)))

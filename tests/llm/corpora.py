@@ -11,7 +11,7 @@ COLUMNS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.strin
 # Names that the operators use for their own working and result columns.
 CLASHING = (
     "score size count key rate copies host lines kept removed_lines position ids row component_id "
-    "toxic target base sketch _range _shard"
+    "toxic target base sketch _range _shard _repeated_id token_ids links pair"
 ).split()
 
 LONG_ID = 7

@@ -31,9 +31,11 @@ def test_array_steps_agree_with_plain_splitting_even_without_any_word(texts):
 
     batch = pa.record_batch({"text": values, "lang": ["xa"] * len(texts), "toxic": [True] * len(texts)})
     assert language._count_words(batch)["count"].sum() == len(regex.findall(r"\p{L}+", " ".join(texts)))
-    features = pa.table({"length": [0, 1], "feature": ["ab", "b"], "lang": ["xa", "xa"], "gain": [1.0, 1.0]})
-    evidence = language._Scorer(["xa"], features).score_texts(values)
-    assert (evidence[:, 0] > 0).tolist() == ["b" in text.lower() for text in texts]
+    gains, own_words = {"ab": 1.0, "b": 2.0}, [regex.findall(r"\p{L}+", text.lower()) for text in texts]
+    common = pa.table({"feature": list(gains), "lang": ["xa", "xa"], "gain": list(gains.values())})
+    evidence = language._Scorer(["xa"], common).score_texts(values)
+    assert [sums[0] for sums in evidence["sums"]] == [sum(gains.get(word, 0) for word in own) for own in own_words]
+    assert evidence["other_words"].to_pylist() == [[word for word in own if word not in gains] for own in own_words]
     assert not toxicity._count_features(batch)["clean"].any()
     sentences = toxicity._sentence_offsets(words)
     assert set(words.offsets) <= set(sentences)

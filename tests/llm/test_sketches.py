@@ -1,4 +1,5 @@
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from formcast.llm import queries, sketches
@@ -72,3 +73,22 @@ def test_the_query_tells_edited_copies_from_other_documents_without_python(spark
     result.explain()
     plan = capsys.readouterr().out
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "SinglePartition"))
+
+
+def plain_sketch(text: str, k: int) -> list[int]:
+    """Spark's ``xxhash64`` starts from the seed 42, and hashes each item of an array with the hash so far as seed."""
+    hashed, found = [xxhash.xxh64_intdigest(word, 42) for word in text.lower().encode().split()], set()
+    for start in range(max(len(hashed) - 4, min(len(hashed), 1))):
+        state = 42
+        for word in hashed[start : start + 5]:
+            state = xxhash.xxh64_intdigest(word.to_bytes(8, "little"), state)
+        found.add(state - (state >> 63 << 64))
+    return sorted(found)[:k]
+
+
+def test_sketches_equal_the_smallest_plainly_computed_hashes(spark, small_dir):
+    docs = queries.read_corpus_table(spark, small_dir).withColumn("sketch", sketches.sketch(F.col("text"), 32))
+    rows = docs.collect()
+    assert [row.sketch for row in rows] == [plain_sketch(row.text or "", 32) for row in rows]
+    for source, merged in sketches.merge_parts(docs, ["source"], k=32).collect():
+        assert merged == sorted({value for row in rows if row.source == source for value in row.sketch})[:32]
