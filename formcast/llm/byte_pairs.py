@@ -10,6 +10,7 @@ Bytes are spelled as Latin-1 characters throughout, since the Aho-Corasick autom
 """
 
 import base64
+import math
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
@@ -24,13 +25,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
-from formcast.llm.batches import as_objects, map_slices, offsets_of, per_worker, slices
+from formcast.llm.batches import map_slices, offsets_of, per_worker, slices
 from formcast.llm.documents import texts
+from formcast.llm.tokenizing import ChunkEncoder
 
 # The usual split of byte-level vocabularies: contractions, letters, digits, other marks and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A worker forgets its pieces, or its pairs, beyond this many. Together they then take about 150 MB.
+# A worker forgets its pieces, or its pairs, beyond this many. Together they then take some 150 MB.
 _MOST_REMEMBERED = 600_000
 _LONGEST_REMEMBERED_PIECE = 32
 
@@ -60,9 +62,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_
     encoder = per_worker(docs.sparkSession, BacktrackingEncoder, ranks, pattern)
 
     def encode_by_backtracking(batch: pa.RecordBatch) -> dict:
-        packed = list(map(encoder().packed_ids, as_objects(batch["text"])))
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        offsets = offsets_of([len(own) // ids.itemsize for own in packed])
+        ids, offsets = encoder().encode(batch["text"])
         return {"doc_id": batch["doc_id"], "token_ids": pa.ListArray.from_arrays(offsets, ids)}
 
     return map_slices(texts(docs), encode_by_backtracking, "doc_id long, token_ids array<int>")
@@ -109,10 +109,14 @@ class _Memo(dict):
         return result
 
 
-class BacktrackingEncoder:
-    """One worker's automaton, with what it remembers of pieces and of pairs of tokens."""
+class BacktrackingEncoder(ChunkEncoder):
+    """One worker's automaton, with what it remembers of pieces and of pairs of tokens.
+
+    No match of the usual pattern spans two chunks, so that pattern only has to split the chunks that are new.
+    """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+        super().__init__(np.dtype(np.int32), by_chunk=pattern == SPLIT_PATTERN)
         self._split = regex.compile(pattern).findall
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
         self._spellings = {_NOTHING: "", **{rank: token for token, rank in self._ranks.items()}}
@@ -123,12 +127,16 @@ class BacktrackingEncoder:
         for token, rank in self._ranks.items():
             self._automaton.add_word(token[::-1], rank)
         self._automaton.make_automaton()
-        self._compatible = _Memo(self._stays_apart)
+        self._compatible, self._histories = _Memo(self._stays_apart), _Memo(self._merge_alone)
         self._pieces = _Memo(self._encode_piece, lambda piece: len(piece) <= _LONGEST_REMEMBERED_PIECE)
 
-    def packed_ids(self, text: str) -> bytes:
-        """The ids of a text as 32-bit integers."""
-        return b"".join(map(self._pieces.__getitem__, self._split(text)))
+    def _ask(self, text: str) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self._pieces.__getitem__, self._split(text))), np.int32)
+
+    def _ask_each(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        packed = [b"".join(map(self._encode_piece, self._split(chunk.decode()))) for chunk in chunks]
+        ids = np.frombuffer(b"".join(packed), np.int32)
+        return ids, np.cumsum(list(map(len, packed))) // ids.itemsize
 
     def _encode_piece(self, text: str) -> bytes:
         piece = text.encode().decode("latin-1")
@@ -158,11 +166,28 @@ class BacktrackingEncoder:
         beginnings = (token[:length] for length in range(len(token) - 1, 0, -1))
         return next((self._ranks[beginning] for beginning in beginnings if beginning in self._ranks), _NOTHING)
 
-    def _stays_apart(self, pair: int) -> bool:
-        """Whether merging the bytes of two tokens, lowest rank first, ends in just those tokens."""
-        tokens = [self._spellings[token] for token in divmod(pair, 1 << 32) if token != _NOTHING]
-        parts, ranks = list("".join(tokens)), self._ranks
+    def _merge_alone(self, token: int) -> list[tuple[float, str, str]] | None:
+        """Before each merge of a token's own bytes, that merge's rank and the first and last part; None if it fails."""
+        parts, ranks, history = list(self._spellings[token]), self._ranks, []
         while merges := [(ranks[x + y], at) for at, (x, y) in enumerate(pairwise(parts)) if x + y in ranks]:
-            _, at = min(merges)
+            rank, at = min(merges)
+            history.append((rank, parts[0], parts[-1]))
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == tokens
+        return [*history, (math.inf, *parts, *parts)] if len(parts) == 1 else None
+
+    def _stays_apart(self, pair: int) -> bool:
+        """Whether two tokens' own merges, taken in the order of their ranks, all come before any merge across."""
+        left, right = divmod(pair, 1 << 32)
+        rights = self._histories[right]
+        if left == _NOTHING or not rights:
+            return bool(rights)
+        lefts, done_left, done_right = self._histories[left], 0, 0
+        while lefts:
+            (left_rank, _, last), (right_rank, first, _) = lefts[done_left], rights[done_right]
+            across = self._ranks.get(last + first, math.inf)
+            if across < left_rank and across <= right_rank:
+                return False
+            if left_rank == right_rank == math.inf:
+                return True
+            done_left, done_right = done_left + (left_rank <= right_rank), done_right + (left_rank > right_rank)
+        return False

@@ -3,7 +3,7 @@
 import hashlib
 import random
 
-import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -24,7 +24,7 @@ def merging(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
 
 def backtracking(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
     encoder = BacktrackingEncoder(ranks, pattern)
-    return lambda text: np.frombuffer(encoder.packed_ids(text), np.int32).tolist()
+    return lambda text: encoder.encode(pa.array([text]))[0].tolist()
 
 
 MERGED, BACKTRACKED = merging(RANKS), backtracking(RANKS)
@@ -58,7 +58,7 @@ def test_the_work_on_one_long_piece_is_linear():
     for piece in ("a" * 40_001, "=" * 40_001, prose(6000, 1).replace(" ", ""), "漢字語" * 4000):
         encoder = BacktrackingEncoder(RANKS)
         encoder._compatible = Counting(encoder._stays_apart)
-        assert np.frombuffer(encoder.packed_ids(piece), np.int32).tolist() == MERGED(piece)
+        assert encoder.encode(pa.array([piece]))[0].tolist() == MERGED(piece)
         assert encoder._compatible.asked < 4 * len(piece.encode())
 
 
