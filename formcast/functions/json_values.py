@@ -46,3 +46,11 @@ def json_as(value: Column, kind: str) -> Column:
         return F.when(sent_as == "STRING", text)
     bare = finite(value.try_cast("double"))
     return F.when(sent_as == "STRING", decimal_from_text(text)).when(sent_as != "BOOLEAN", bare)
+
+
+def json_type(value: Column) -> Column:
+    """What a variant was sent as: ``null``, ``boolean``, ``number``, ``string``, ``array`` or ``object``."""
+    names = {"VOID": "null", "BOOLEAN": "boolean", "STRING": "string", "ARRAY": "array", "OBJECT": "object"}
+    by_variant_type = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
+    sent_as = F.substring_index(F.schema_of_variant(value), "<", 1)
+    return F.coalesce(F.try_element_at(by_variant_type, sent_as), F.lit("number"))

@@ -16,7 +16,7 @@ from formcast.operators.sheets import manager_sheets, squad_lines, transfer_move
 from formcast.session import checkpointed, side_by_side
 from formcast.sources.schemas import CALENDARS, MANAGER, PICKS, PLAYERS, REQUESTS
 from formcast.sources.store import StoredTable
-from formcast.sources.tables import read_table, read_tables
+from formcast.sources.tables import is_split, read_table, read_tables
 
 ANSWERS = "squad_answers"
 REQUEST_SHEETS = "request_sheets"
@@ -31,9 +31,17 @@ INVALID_MANAGERS = "invalid_managers"
 REQUEST_ANSWER_COLUMNS = ["request_id", "league_id", "mode", *ANSWER_COLUMNS]
 
 
+def read_current_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each manager's newest fetch for the current gameweek, from picks that may be landed by gameweek."""
+    picks, calendars = read_tables(spark, data_dir, PICKS, CALENDARS)
+    if is_split(spark, data_dir, PICKS):
+        picks = managers.in_current_folders(picks, calendars)
+    return managers.current_fetches(picks, calendars)
+
+
 def read_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state of every manager in a folder's picks."""
-    return managers.manager_states(*read_tables(spark, data_dir, PICKS, CALENDARS))
+    return managers.fold_picks(read_current_fetches(spark, data_dir)).drop("fetched_at")
 
 
 def read_outlooks(spark: SparkSession, forecast_dir: str, data_dir: str) -> DataFrame:

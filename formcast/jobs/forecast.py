@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formcast.jobs.ingest import rebuild_features, stored_features
 from formcast.model import evaluation
+from formcast.model.early_stopping import fit_stopping_early, loss_curve
 from formcast.model.points import DEFAULT_SETTINGS, ModelSettings, PointsModel, fit_model
 from formcast.operators.features import (
     LABEL,
@@ -22,6 +23,7 @@ from formcast.sources.store import StoredTable
 from formcast.sources.tables import MissingTableError, literal_rows, read_table
 
 BACKTEST_ERRORS = "backtest_errors"
+LOSS_CURVE = "loss_curve"
 
 PREDICTION_COLUMNS = {
     "league_id": "bigint",
@@ -42,17 +44,24 @@ def train(
     model_dir: str,
     settings: ModelSettings = DEFAULT_SETTINGS,
     point_in_time: bool = False,
+    stop_early: bool = False,
 ) -> tuple[PointsModel | None, DataFrame]:
     """Fit the model on the stored facts and save it. Returns the model and its training rows.
 
     Without training rows there is no model and nothing is saved. The usual features are stored, unless
-    they already are, for scoring and later weeks to reuse; point-in-time ones are of no use to scoring.
+    they already are, for scoring and later weeks to reuse; point-in-time ones are of no use to scoring. With
+    ``stop_early``, trees are grown only while they help on held-out rows, and their losses are stored too.
     """
     if point_in_time:
         training = checkpointed(training_set(match_features(read_table(spark, data_dir, FACTS), point_in_time)))
     else:
         training = training_set(stored_features(spark, data_dir) or rebuild_features(spark, data_dir))
-    model = fit_model(training, settings, point_in_time=point_in_time)
+    if stop_early:
+        fit = fit_stopping_early(training, settings, point_in_time=point_in_time)
+        StoredTable(spark, model_dir, LOSS_CURVE).overwrite(loss_curve(spark, fit, settings.trees))
+        model = fit and fit.model
+    else:
+        model = fit_model(training, settings, point_in_time=point_in_time)
     if model:
         model.save(spark, model_dir)
     return model, training

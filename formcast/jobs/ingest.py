@@ -1,57 +1,77 @@
 """Filling a data folder with players, clubs, fixtures, histories and facts, and keeping it current."""
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formcast.jobs.intake import Intake, forget_payloads
 from formcast.jobs.landing import Landing
 from formcast.operators.changes import history_changes, player_changes
-from formcast.operators.facts import latest_histories, match_facts
+from formcast.operators.facts import latest_histories, match_facts, of_listed_players
 from formcast.operators.features import match_features
 from formcast.operators.pruning import only_leagues_of
-from formcast.session import checkpointed, side_by_side
-from formcast.sources.csv_exchange import read_csv, write_csv
-from formcast.sources.feeds import FEEDS, PLAYERS_FEED, SUMMARY_FEED, Feed
+from formcast.operators.versions import newest
+from formcast.session import checkpointed, scratch_scope, side_by_side
+from formcast.sources.csv_exchange import read_csv, read_csv_by_name, write_csv
+from formcast.sources.feeds import (
+    FEEDS,
+    OTHER_FIELDS,
+    PAYLOAD_VERSION,
+    PLAYERS_FEED,
+    RECORD_VERSION,
+    SNAPSHOT_FEEDS,
+    SUMMARY_FEED,
+    Feed,
+)
+from formcast.sources.new_fields import with_field_columns
 from formcast.sources.schemas import FACTS, FIXTURES, HISTORIES, PAYLOADS, PLAYER, PLAYER_MATCH, PLAYERS, TEAMS, Table
-from formcast.sources.store import StoredTable
+from formcast.sources.store import Layout, StoredTable
 from formcast.sources.tables import as_declared, read_export, read_table, read_tables
 
 FEATURES = "match_features"
-APPLIED_PAYLOADS = "applied_payloads"
+PENDING_RECORDS = "pending_records"
 PLAYER_CHANGES = "player_changes"
 HISTORY_CHANGES = "history_changes"
+CORRUPT_LINES = "quarantined_lines"
 
 # The tables that facts are built from, in the order in which ``match_facts`` takes them.
 FACT_SOURCES = (HISTORIES, PLAYERS, TEAMS, FIXTURES)
 
 
+def league_table(spark: SparkSession, data_dir: str, name: str) -> StoredTable:
+    """One of the tables in which a league's rows are bounded. They are bucketed alike, so they join in place."""
+    return StoredTable(spark, data_dir, name, Layout.BUCKETED)
+
+
 def fetch(spark: SparkSession, input_dir: str, data_dir: str) -> DataFrame:
     """Replace the four tables and the facts by what the landed payloads alone say. Returns the facts."""
-    landing = Landing(read_table(spark, input_dir, PAYLOADS))
-    writes = [partial(store_feed, landing, feed, data_dir) for feed in FEEDS]
-    _forget_applied_payloads(spark, data_dir)
-    side_by_side(spark, partial(landing.quarantine, data_dir), *writes)
-    facts = rebuild_facts(spark, data_dir)
-    _note_applied_payloads(landing, data_dir)
+    payloads = read_table(spark, input_dir, PAYLOADS)
+    with scratch_scope(spark):
+        landing = Landing(payloads)
+        forget_payloads(spark, data_dir)
+        unlisted = landing.winners(SUMMARY_FEED).join(landing.winners(PLAYERS_FEED), PLAYER, "left_anti")
+
+        def store_tables() -> DataFrame:
+            side_by_side(spark, *[partial(store_feed, landing, feed, data_dir) for feed in FEEDS])
+            return rebuild_facts(spark, data_dir)
+
+        set_aside = partial(landing.quarantine, data_dir), partial(_pending(spark, data_dir).overwrite, unlisted)
+        facts, *_ = side_by_side(spark, store_tables, *set_aside, landing.leagues)
+        Intake(payloads, data_dir).finish(landing)
     return facts
 
 
 def store_feed(landing: Landing, feed: Feed, data_dir: str) -> DataFrame:
-    """Overwrite one feed's table and return it."""
-    return StoredTable(landing.spark, data_dir, feed.table.name).overwrite(landing.table(feed))
+    """Overwrite one feed's table, with a column for each undeclared field too, and return its declared columns."""
+    rows = with_field_columns(landing.table(feed, OTHER_FIELDS, "payload_id"), {})
+    return as_declared(league_table(landing.spark, data_dir, feed.table.name).overwrite(rows), feed.table)
 
 
 def store_exports(spark: SparkSession, input_dir: str, data_dir: str, tables: Sequence[Table] = FACT_SOURCES) -> None:
     """Overwrite a data folder's tables with exported ones. Of match records, only the newest versions are kept."""
-
-    def store(table: Table) -> None:
-        rows = read_table(spark, input_dir, table)
-        StoredTable(spark, data_dir, table.name).overwrite(latest_histories(rows) if table is HISTORIES else rows)
-
-    _forget_applied_payloads(spark, data_dir)
-    side_by_side(spark, *[partial(store, table) for table in tables])
+    _start_over(spark, data_dir, tables, read_tables(spark, input_dir, *tables))
 
 
 def load_exports(spark: SparkSession, input_dir: str, data_dir: str) -> DataFrame:
@@ -60,6 +80,21 @@ def load_exports(spark: SparkSession, input_dir: str, data_dir: str) -> DataFram
     return rebuild_facts(spark, data_dir)
 
 
+def load_csv(spark: SparkSession, csv_dir: str, data_dir: str, league_id: int | None = None) -> DataFrame:
+    """Start a data folder from four CSV tables whose columns may be more, or in any order. Returns the facts.
+
+    Lines that cannot be read are quarantined. Files of a single league need no ``league_id`` column if that id is
+    given, and match records without a ``fetched_at`` count as older than any landed one.
+    """
+    defaults = {"fetched_at": F.timestamp_seconds(F.lit(0))} | ({} if league_id is None else {"league_id": league_id})
+    with scratch_scope(spark):
+        reads = [partial(read_csv_by_name, spark, csv_dir, table, defaults) for table in FACT_SOURCES]
+        readable, corrupt = zip(*side_by_side(spark, *reads))
+        StoredTable(spark, data_dir, CORRUPT_LINES).overwrite(reduce(DataFrame.union, corrupt))
+        _start_over(spark, data_dir, FACT_SOURCES, readable)
+    return rebuild_facts(spark, data_dir)
+
+
 def exported_facts(spark: SparkSession, input_dir: str) -> DataFrame:
     """The facts of a folder's four tables, whose histories may hold several versions of a record."""
     histories, *others = read_tables(spark, input_dir, *FACT_SOURCES)
@@ -79,7 +114,8 @@ def rebuild_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuild_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overwrite the feature table, which training and scoring share, from the stored facts."""
     version = StoredTable(spark, data_dir, FACTS.name).version()
-    return StoredTable(spark, data_dir, FEATURES).overwrite(match_features(read_table(spark, data_dir, FACTS)), version)
+    features = match_features(read_table(spark, data_dir, FACTS))
+    return league_table(spark, data_dir, FEATURES).overwrite(features, version)
 
 
 def stored_features(spark: SparkSession, data_dir: str) -> DataFrame | None:
@@ -91,41 +127,70 @@ def stored_features(spark: SparkSession, data_dir: str) -> DataFrame | None:
 def refresh(spark: SparkSession, input_dir: str, data_dir: str) -> DataFrame:
     """Merge newly landed payloads into a data folder and return its facts.
 
-    Only the leagues with a payload that has not been applied yet are read. Their snapshots replace their
-    rows and their match records are upserted. Their facts, and features if the folder keeps them, are then
-    rebuilt: a new player list restamps all of a league's facts, so there is no smaller unit.
+    Only the bodies of payloads that have not been taken in are read. A league's snapshot replaces its rows,
+    unless a newer one has landed before it, and match records are upserted. Those leagues' facts, and features if
+    the folder keeps them, are then rebuilt: a new player list restamps all of a league's facts, so there is no
+    smaller unit. However the payloads are spread over runs, the facts are those of one run over all of them.
 
-    A summary counts only if the league's payloads also hold a player list that names its player.
+    A summary counts once a landed player list names its player, and until then waits in ``pending_records``.
     """
-    payloads, facts = read_table(spark, input_dir, PAYLOADS), StoredTable(spark, data_dir, FACTS.name)
-    applied = StoredTable(spark, data_dir, APPLIED_PAYLOADS)
-    if applied.exists():
-        new = checkpointed(applied.absent(payloads.select("league_id", "payload_id"), ["payload_id"]))
-        if facts.exists() and new.isEmpty():
+    facts = league_table(spark, data_dir, FACTS.name)
+    with scratch_scope(spark):
+        intake = Intake(read_table(spark, input_dir, PAYLOADS), data_dir)
+        if facts.exists() and intake.is_empty():
             return facts.read()
-        payloads = only_leagues_of(new)(payloads)
-
-    landing = Landing(payloads)
-    merges = [partial(_merge_feed, landing, feed, data_dir) for feed in FEEDS]
-    leagues = landing.leagues()
-    side_by_side(spark, partial(landing.quarantine, data_dir), *merges)
-    if facts.exists():
-        _rebuild_leagues(leagues, data_dir)
-    else:
-        rebuild_facts(spark, data_dir)
-    _note_applied_payloads(landing, data_dir)
+        landing = Landing(intake.new_payloads())
+        leagues = landing.leagues()
+
+        def merge(feed: Feed) -> None:
+            _replace_snapshots(landing, feed, intake.superseded_leagues(landing, feed), data_dir)
+            if feed is PLAYERS_FEED:
+                _merge_summaries(landing, intake.supplied_leagues(landing, feed), data_dir)
+
+        side_by_side(spark, partial(landing.quarantine, data_dir), *[partial(merge, feed) for feed in SNAPSHOT_FEEDS])
+        if facts.exists():
+            _rebuild_leagues(leagues, data_dir)
+        else:
+            rebuild_facts(spark, data_dir)
+        intake.finish(landing)
     return facts.read()
 
 
+def compact(spark: SparkSession, data_dir: str) -> None:
+    """Drop the versions of match records that later fetches have superseded. No result changes."""
+    league_table(spark, data_dir, HISTORIES.name).compact()
+
+
+def _replace_snapshots(landing: Landing, feed: Feed, leagues: DataFrame, data_dir: str) -> None:
+    table = league_table(landing.spark, data_dir, feed.table.name)
+    rows = landing.table(feed, OTHER_FIELDS, "payload_id").join(leagues, "league_id", "left_semi")
+    table.replace(with_field_columns(rows, table.columns()), leagues)
+
+
+def _merge_summaries(landing: Landing, leagues_with_list: DataFrame, data_dir: str) -> None:
+    """Records leave the pending table only after they have reached the histories."""
+    spark, leagues, records = landing.spark, landing.leagues(), landing.winners(SUMMARY_FEED)
+    pending = _pending(spark, data_dir)
+    if pending.exists():
+        records = newest(records.unionByName(pending.read_matching(leagues)), PLAYER_MATCH, RECORD_VERSION)
+    records, listed = checkpointed(records), league_table(spark, data_dir, PLAYERS.name).read_matching(leagues_with_list)
+    _upsert_records(of_listed_players(records, listed), data_dir)
+    pending.replace(records.join(listed, PLAYER, "left_anti"), leagues)
+
+
+def _upsert_records(records: DataFrame, data_dir: str) -> None:
+    histories = league_table(records.sparkSession, data_dir, HISTORIES.name)
+    histories.upsert(with_field_columns(records.drop("place"), histories.columns()), PLAYER_MATCH, PAYLOAD_VERSION)
+
+
 def _rebuild_leagues(leagues: DataFrame, data_dir: str) -> None:
-    spark = leagues.sparkSession
-    facts, features = StoredTable(spark, data_dir, FACTS.name), StoredTable(spark, data_dir, FEATURES)
+    spark, of_those_leagues = leagues.sparkSession, only_leagues_of(leagues)
+    facts, features = league_table(spark, data_dir, FACTS.name), league_table(spark, data_dir, FEATURES)
     in_step = features.is_built_from(facts)
-    sources = [partial(StoredTable(spark, data_dir, table.name).read_matching, leagues) for table in FACT_SOURCES]
-    facts.replace(match_facts(*side_by_side(spark, *sources)), leagues)
+    facts.replace(match_facts(*map(of_those_leagues, read_tables(spark, data_dir, *FACT_SOURCES))), leagues)
     if in_step:
-        features.replace(match_features(facts.read_matching(leagues)), leagues, facts.version())
-    elif features.exists():
+        features.replace(match_features(of_those_leagues(facts.read())), leagues, facts.version())
+    elif features.is_begun():
         rebuild_features(spark, data_dir)
 
 
@@ -141,7 +206,7 @@ def merge_players(spark: SparkSession, input_dir: str, data_dir: str) -> DataFra
     old = players.read_matching(applied.select("league_id")) if players.exists() else new.limit(0)
     changes, cause = player_changes(old, new).join(applied, "league_id"), [*PLAYER, "payload_id"]
     side_by_side(spark, partial(landing.quarantine, data_dir), partial(log.insert_new, changes, cause))
-    _merge_feed(landing, PLAYERS_FEED, data_dir)
+    _replace_snapshots(landing, PLAYERS_FEED, applied.select("league_id"), data_dir)
     return log.read_matching(applied).drop("payload_id")
 
 
@@ -156,9 +221,9 @@ def merge_histories(spark: SparkSession, input_dir: str, data_dir: str) -> DataF
     stored = histories.read_matching(incoming.select(*PLAYER_MATCH)) if histories.exists() else incoming.limit(0)
     changes = history_changes(stored, incoming)
     side_by_side(spark, partial(landing.quarantine, data_dir), partial(log.insert_new, changes, cause))
-    histories.upsert(incoming.selectExpr(*HISTORIES.columns), PLAYER_MATCH, ["fetched_at"])
+    _upsert_records(incoming, data_dir)
     actions = log.read_matching(incoming.select(*cause)).drop("payload_id")
-    merged = histories.read().join(actions, PLAYER_MATCH, "left")
+    merged = as_declared(histories.read(), HISTORIES).join(actions, PLAYER_MATCH, "left")
     return merged.withColumn("action", F.coalesce("action", F.lit("unchanged")))
 
 
@@ -180,27 +245,20 @@ def facts_from_csv(spark: SparkSession, csv_dir: str) -> DataFrame:
 def _store_facts(facts: DataFrame, data_dir: str) -> DataFrame:
     """Overwrite the facts, and with them the features if the folder keeps any."""
     spark = facts.sparkSession
-    stored = StoredTable(spark, data_dir, FACTS.name).overwrite(facts)
-    if StoredTable(spark, data_dir, FEATURES).exists():
+    stored = league_table(spark, data_dir, FACTS.name).overwrite(facts)
+    if StoredTable(spark, data_dir, FEATURES).is_begun():
         rebuild_features(spark, data_dir)
     return stored
 
 
-def _note_applied_payloads(landing: Landing, data_dir: str) -> None:
-    """This comes last in a job, so that one which stops earlier takes the same payloads up again."""
-    applied = landing.checked.select("league_id", "payload_id")
-    StoredTable(landing.spark, data_dir, APPLIED_PAYLOADS).insert_new(applied, ["payload_id"])
-
+def _start_over(spark: SparkSession, data_dir: str, tables: Sequence[Table], contents: Sequence[DataFrame]) -> None:
+    def store(table: Table, rows: DataFrame) -> None:
+        league_table(spark, data_dir, table.name).overwrite(latest_histories(rows) if table is HISTORIES else rows)
 
-def _forget_applied_payloads(spark: SparkSession, data_dir: str) -> None:
-    applied = StoredTable(spark, data_dir, APPLIED_PAYLOADS)
-    if applied.exists():
-        applied.overwrite(applied.read().limit(0))
+    forget_payloads(spark, data_dir)
+    _pending(spark, data_dir).clear()
+    side_by_side(spark, *[partial(store, table, rows) for table, rows in zip(tables, contents)])
 
 
-def _merge_feed(landing: Landing, feed: Feed, data_dir: str) -> None:
-    table = StoredTable(landing.spark, data_dir, feed.table.name)
-    if feed is SUMMARY_FEED:
-        table.upsert(landing.table(feed), feed.key, ["fetched_at"])
-    else:
-        table.replace(landing.table(feed), landing.leagues(feed))
+def _pending(spark: SparkSession, data_dir: str) -> StoredTable:
+    return StoredTable(spark, data_dir, PENDING_RECORDS, Layout.FOLDERS)

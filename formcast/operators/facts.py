@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from formcast.functions.numbers import sum_or_zero
 from formcast.functions.text import decimal_from_text
 from formcast.operators.fixtures import finished_fixtures
-from formcast.operators.leagues import as_map, by_league
+from formcast.operators.leagues import by_league, hash_tables, look_up
 from formcast.operators.versions import first_per_key, newest
 from formcast.sources import schemas
 from formcast.sources.schemas import FIXTURE, PLAYER, PLAYER_MATCH
@@ -35,19 +35,19 @@ def with_match_context(records: DataFrame, players: DataFrame, teams: DataFrame,
     network once, and stay partitioned by league for whatever windows and totals follow.
     """
     clubs = first_per_key(by_league(teams.select(*_CLUB_CODE, *schemas.FACT_CLUB_COLUMNS)), _CLUB_CODE, ["team_id"])
-    clubs = clubs.groupBy("league_id").agg(as_map("team_code", *schemas.FACT_CLUB_COLUMNS).alias("clubs"))
+    clubs = hash_tables(clubs, "clubs", "team_code", schemas.FACT_CLUB_COLUMNS)
     details = [name for name in schemas.FACT_PLAYER_COLUMNS if name != "player_id"]
     roster = first_per_key(by_league(players.select(*PLAYER, *details)), PLAYER, ["team_code"])
-    roster = roster.groupBy("league_id").agg(as_map("player_id", *details).alias("roster"))
+    roster = hash_tables(roster, "roster", "player_id", details)
     played = by_league(finished_fixtures(fixtures).select(*FIXTURE, *schemas.FACT_FIXTURE_COLUMNS))
     played = first_per_key(played, FIXTURE, ["team_h"])
-    played = played.groupBy("league_id").agg(as_map("fixture_id", *schemas.FACT_FIXTURE_COLUMNS).alias("played"))
+    played = hash_tables(played, "played", "fixture_id", schemas.FACT_FIXTURE_COLUMNS)
     return (
         by_league(records)
         .join(roster.join(clubs, "league_id").join(played, "league_id"), "league_id")
-        .withColumn("player", F.try_element_at("roster", "player_id"))
-        .withColumn("club", F.try_element_at("clubs", "player.team_code"))
-        .withColumn("fixture", F.try_element_at("played", "fixture_id"))
+        .withColumn("player", look_up("roster", "player_id"))
+        .withColumn("club", look_up("clubs", "player.team_code"))
+        .withColumn("fixture", look_up("played", "fixture_id"))
         .where("club IS NOT NULL AND fixture IS NOT NULL")
         .selectExpr(*records.columns, "player.*", "club.*", "fixture.*")
     )

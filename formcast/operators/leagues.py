@@ -4,15 +4,28 @@ Spark shuffles both sides of a join again unless they are partitioned by all of
 partitioned by league stay in place if the other side is packed into one map per league and joined on that alone.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcast.session import task_slots
 
+# How many partitions and buckets leagues are hashed to. Jobs that share a data folder should agree on it.
+BUCKETS_SETTING = "spark.formcast.tableBuckets"
+
+# A league's few hundred players or fixtures leave about ten keys in each slot of a hash table.
+_SLOTS = 31
+
+
+def league_buckets(spark: SparkSession) -> int:
+    """The number of partitions by league, and of a new table's buckets; by default the cluster's task slots."""
+    return int(spark.conf.get(BUCKETS_SETTING, None) or task_slots(spark))
+
 
 def by_league(rows: DataFrame) -> DataFrame:
-    """Partition rows by league. This costs nothing if they already are."""
-    return rows.repartition(task_slots(rows.sparkSession), "league_id")
+    """Partition rows by league. This costs nothing if they already are, or come from a bucketed table."""
+    return rows.repartition(league_buckets(rows.sparkSession), "league_id")
 
 
 def shared_by_league(rows: DataFrame) -> DataFrame:
@@ -27,3 +40,25 @@ def shared_by_league(rows: DataFrame) -> DataFrame:
 def as_map(key: str, *values: str) -> Column:
     """An aggregate that packs a group's rows into a map from ``key`` to a struct of ``values``."""
     return F.map_from_entries(F.collect_list(F.struct(key, F.struct(*values))))
+
+
+def hash_tables(rows: DataFrame, name: str, key: str, values: Sequence[str]) -> DataFrame:
+    """Pack each league's rows into one hash table ``name``, from an integer ``key`` to a struct of ``values``.
+
+    Spark searches a map key by key, so the table is an array of short maps, of which ``look_up`` searches one.
+    """
+
+    def slot_map(slot: Column) -> Column:
+        return F.map_from_entries(F.filter("entries", lambda entry: _slot_of(entry[key]) == slot))
+
+    entries = rows.groupBy("league_id").agg(F.collect_list(F.struct(key, F.struct(*values))).alias("entries"))
+    return entries.select("league_id", F.transform(F.sequence(F.lit(0), F.lit(_SLOTS - 1)), slot_map).alias(name))
+
+
+def look_up(table: str, key: Column | str) -> Column:
+    """What one of ``hash_tables`` holds for a row's ``key``, or null."""
+    return F.try_element_at(F.get(table, _slot_of(key)), key)
+
+
+def _slot_of(key: Column | str) -> Column:
+    return F.pmod(key, F.lit(_SLOTS)).cast("int")

@@ -13,6 +13,7 @@ from formcast.operators.pruning import probably_among
 from formcast.operators.skew import spread_join
 from formcast.operators.versions import newest
 from formcast.rules import STANDARD_RULES, Rules
+from formcast.session import checkpointed
 from formcast.sources.schemas import GAMEWEEK, LEAGUE, MANAGER
 
 OK = "ok"
@@ -21,6 +22,9 @@ INVALID = "invalid_input"
 # Where a player who is not in the league's list sorts among the positions.
 _UNKNOWN_POSITION = 9
 
+# Bounds the broadcast list of current gameweeks. Any that are this far apart only have each other's folders opened.
+_GAMEWEEKS_TOLD_APART = 1024
+
 
 def current_gameweeks(calendars: DataFrame) -> DataFrame:
     """Each league's first calendar entry that is flagged current, or the status ``no_current_gameweek``."""
@@ -29,6 +33,17 @@ def current_gameweeks(calendars: DataFrame) -> DataFrame:
     return calendars.select("league_id", gameweek.alias("gameweek")).withColumn("status", status)
 
 
+def in_current_folders(picks: DataFrame, calendars: DataFrame) -> DataFrame:
+    """Of picks that are stored by gameweek, open only the folders of the gameweeks that some league is in.
+
+    Spark prunes the folders while the query runs, from the broadcast side of a join. That side has to be a filter on
+    stored rows, or Spark plans it twice and gives up.
+    """
+    week = F.pmod("gameweek", F.lit(_GAMEWEEKS_TOLD_APART))
+    current = valid(checkpointed(current_gameweeks(calendars))).select(week.alias("week")).distinct()
+    return picks.join(F.broadcast(current), week == F.col("week"), "left_semi")
+
+
 def current_fetches(picks: DataFrame, calendars: DataFrame) -> DataFrame:
     """Each manager's newest fetch for their league's current gameweek. No other gameweek stands in.
 
@@ -69,11 +84,6 @@ def fold_picks(fetches: DataFrame) -> DataFrame:
     ).withColumn("status", F.when(complete, OK).otherwise(INVALID))
 
 
-def manager_states(picks: DataFrame, calendars: DataFrame) -> DataFrame:
-    """One state per manager who has picks for their league's current gameweek."""
-    return fold_picks(current_fetches(picks, calendars)).drop("fetched_at")
-
-
 def valid(rows: DataFrame) -> DataFrame:
     """The states or requests that passed validation."""
     return rows.where(F.col("status") == OK)

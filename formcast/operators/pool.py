@@ -30,20 +30,21 @@ def current_forecasts(forecasts: DataFrame, fixtures: DataFrame) -> DataFrame:
     )
 
 
-def player_outlooks(predictions: DataFrame, players: DataFrame) -> DataFrame:
+def player_outlooks(predictions: DataFrame, players: DataFrame, pool_key: Sequence[str] = tuple(LEAGUE)) -> DataFrame:
     """One row per listed player with predictions: price, position, club and the array ``outlook``.
 
     ``outlook`` holds the player's predictions for the rest of the season in order, and
     ``first_gameweek`` is the first gameweek predicted for anyone in the league, listed or not. A pool
-    for any horizon and discount follows from such a row alone.
+    for any horizon and discount follows from such a row alone. A longer ``pool_key`` keeps several pools per league.
     """
-    outlooks = predictions.groupBy(*PLAYER).agg(
+    player = [*pool_key, "player_id"]
+    outlooks = predictions.groupBy(*player).agg(
         F.min("gameweek").alias("first_gameweek"),
         F.sort_array(F.collect_list(F.struct("gameweek", "predicted_points"))).alias("outlook"),
     )
-    league_first = F.min("first_gameweek").over(Window.partitionBy("league_id"))
-    listed = players.selectExpr(*PLAYER, "player_name", "now_cost AS cost", "element_type", "team AS team_id")
-    return outlooks.withColumn("first_gameweek", league_first).join(listed, PLAYER)
+    league_first = F.min("first_gameweek").over(Window.partitionBy(*pool_key))
+    listed = players.selectExpr(*player, "player_name", "now_cost AS cost", "element_type", "team AS team_id")
+    return outlooks.withColumn("first_gameweek", league_first).join(listed, player)
 
 
 def plays_within(horizon: Column | int) -> Column:
@@ -68,10 +69,15 @@ def check_planning(horizon: int, discount: float) -> None:
         raise ValueError(f"Need a positive horizon and a discount from 0 to 1, not {horizon} and {discount}.")
 
 
-def player_pool(outlooks: DataFrame, horizon: int = DEFAULT_HORIZON, discount: float = DEFAULT_DISCOUNT) -> DataFrame:
+def player_pool(
+    outlooks: DataFrame,
+    horizon: int = DEFAULT_HORIZON,
+    discount: float = DEFAULT_DISCOUNT,
+    pool_key: Sequence[str] = tuple(LEAGUE),
+) -> DataFrame:
     """Each league's players with a prediction within the horizon, ranked by discounted points."""
     check_planning(horizon, discount)
-    return _pool(outlooks.withColumns({"horizon": F.lit(horizon), "discount": F.lit(float(discount))}), LEAGUE)
+    return _pool(outlooks.withColumns({"horizon": F.lit(horizon), "discount": F.lit(float(discount))}), pool_key)
 
 
 def pool_grid(outlooks: DataFrame, horizons: Sequence[int], discounts: Sequence[float]) -> DataFrame:

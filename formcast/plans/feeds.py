@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formcast.jobs import ingest
+from formcast.jobs import archive, ingest
 from formcast.jobs.landing import Landing
 from formcast.session import scratch_folder, side_by_side
 from formcast.sources.feeds import FIXTURES_FEED, PLAYERS_FEED, SUMMARY_FEED, TEAMS_FEED, Feed
@@ -65,6 +65,11 @@ def refresh_match_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.refresh(spark, data_dir, work)
 
 
+def archive_feed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields each league's feeds have sent, as which types and when, from an archive of all their records."""
+    return archive.field_report(archive.archive_records(spark, data_dir, scratch_folder(spark)))
+
+
 def _ingest(spark: SparkSession, data_dir: str, feed: Feed, *needed: Feed) -> DataFrame:
     landing, work = Landing.of_feeds(read_table(spark, data_dir, PAYLOADS), feed, *needed), scratch_folder(spark)
     return side_by_side(spark, partial(ingest.store_feed, landing, feed, work), partial(landing.quarantine, work))[0]

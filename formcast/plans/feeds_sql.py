@@ -97,3 +97,23 @@ REFRESHED_FACTS_SQL = facts_sql(
     _replaced_sql("FROM teams", TEAMS_FEED),
     _replaced_sql("FROM fixtures", FIXTURES_FEED),
 )
+
+FEED_FIELDS_SQL = f"""
+WITH listed AS (
+    SELECT league_id, feed, payload_id, fetched_at, unnest(items -> '$[*]') AS item,
+           generate_subscripts(items -> '$[*]', 1) AS place
+    FROM ({_CHECKED_SQL}) WHERE status = 'readable'
+), fields AS (
+    SELECT * EXCLUDE (item), unnest(json_keys(item)) AS field, unnest(json_type(item, '$.*')) AS kind,
+           generate_subscripts(json_keys(item), 1) AS turn, count(*) OVER (PARTITION BY league_id, feed) AS total
+    FROM listed
+), last_values AS (
+    SELECT *, CASE WHEN kind = 'VARCHAR' THEN 'string' WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+                   ELSE lower(kind) END AS json_type
+    FROM fields QUALIFY row_number() OVER (PARTITION BY payload_id, place, field ORDER BY turn DESC) = 1
+)
+SELECT league_id, feed, field, json_type, count(*) AS records, count(DISTINCT payload_id) AS payloads,
+       (total - sum(count(*)) OVER (PARTITION BY league_id, feed, field))::BIGINT AS absent_records,
+       min(fetched_at) AS first_seen, max(fetched_at) AS last_seen
+FROM last_values GROUP BY league_id, feed, field, json_type, total
+"""

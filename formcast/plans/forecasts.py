@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from formcast.jobs import advice, forecast, ingest, weekly
 from formcast.model.evaluation import importance_table, missing_value_fit
 from formcast.model.points import DEFAULT_SETTINGS, ModelSettings, PointsModel, fit_model
-from formcast.model.replay import replay_season
+from formcast.model.replay import Seasons, replay_season
+from formcast.operators.facts import latest_histories
 from formcast.operators.features import latest_snapshot, scoring_set
 from formcast.plans.features import training_set, training_set_point_in_time
 from formcast.session import checkpointed, scratch_folder, side_by_side
-from formcast.sources.schemas import FIXTURES, PLAYER_MATCH, PLAYERS
+from formcast.sources.schemas import FIXTURES, PLAYER_MATCH, PLAYER_SNAPSHOTS, PLAYERS
 from formcast.sources.store import StoredTable
 from formcast.sources.tables import literal_rows, read_tables
 
@@ -39,6 +40,14 @@ def train_points_model(spark: SparkSession, data_dir: str, settings: ModelSettin
     return forecast.train_and_check(spark, work, work, settings)
 
 
+def early_stopping_curve(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The model's loss on fitted and on held-out rows after each tree, and where training stopped for lack of gain."""
+    work = scratch_folder(spark)
+    ingest.build_facts(spark, data_dir, work)
+    forecast.train(spark, work, work, settings, stop_early=True)
+    return StoredTable(spark, work, forecast.LOSS_CURVE).read()
+
+
 def predict_upcoming_points(
     spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -108,8 +117,8 @@ def tune_points_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def season_replay_backtest(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """What one squad per league would have scored by following the weekly advice all season."""
-    players, fixtures = read_tables(spark, data_dir, PLAYERS, FIXTURES)
-    return replay_season(ingest.exported_facts(spark, data_dir), players, fixtures, settings=settings)
+    histories, *others = read_tables(spark, data_dir, *ingest.FACT_SOURCES, PLAYER_SNAPSHOTS)
+    return replay_season(Seasons(latest_histories(histories), *others), scratch_folder(spark), settings=settings)
 
 
 def weekly_run_fresh_squads(

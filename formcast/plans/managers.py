@@ -18,7 +18,7 @@ def current_gameweeks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_current_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per pick of every manager's current squad, as read back after storing them."""
-    fetches = managers.current_fetches(*read_tables(spark, data_dir, PICKS, CALENDARS))
+    fetches = advice.read_current_fetches(spark, data_dir)
     return StoredTable(spark, scratch_folder(spark), "current_picks").overwrite(managers.flatten_picks(fetches))
 
 

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial
 from urllib.parse import urlsplit
 from weakref import WeakKeyDictionary
@@ -30,6 +31,7 @@ SESSION_SETTINGS = {
 }
 
 _setting_locks = WeakKeyDictionary()
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -69,10 +71,24 @@ def checkpoint_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """When a block ends, remove the scratch folders and checkpoints that it made. No frame on them may outlive it."""
+    made = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for path in made:
+            paths.remove(spark, path)
+
+
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder on shared storage for the tables of one run. It goes when the application ends."""
+    """Make a new folder on shared storage. It goes when its ``scratch_scope`` or else the application ends."""
     folder = f"{checkpoint_folder(spark)}/work-{uuid.uuid4().hex}"
     paths.make_temporary_folder(spark, folder)
+    _made_in_scope.get([]).append(folder)
     return folder
 
 
@@ -90,7 +106,18 @@ def scratch_table(rows: DataFrame, *split_by: str) -> DataFrame:
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once onto shared storage, so that reuse is cheap and survives lost executors."""
     checkpoint_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    _made_in_scope.get([]).append(_checkpoint_path(stored))
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Remove the files that ``checkpointed`` made for a frame which is no longer needed."""
+    paths.remove(stored.sparkSession, _checkpoint_path(stored))
+
+
+def _checkpoint_path(stored: DataFrame) -> str:
+    return stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
 
 
 def checkpointed_together(*frames: DataFrame) -> list[DataFrame]:
@@ -112,5 +139,5 @@ def as_ready(spark: SparkSession, *actions: Callable[[], object]) -> Iterator:
     """As ``side_by_side``, but hand over each result while the later actions are still running."""
     checkpoint_folder(spark)
     with ThreadPoolExecutor(max_workers=8) as threads:
-        running = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [threads.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         yield from (action.result() for action in running)

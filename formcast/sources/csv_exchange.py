@@ -1,11 +1,15 @@
 """Exchanging exported tables as CSV files with headers, without losing anything on the way."""
 
 import uuid
+from collections.abc import Mapping
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
+from formcast.session import checkpointed
 from formcast.sources.schemas import Table, ddl
-from formcast.sources.tables import SchemaMismatchError, require
+from formcast.sources.tables import SchemaMismatchError, as_declared, require
 
 _DIALECT = {
     "header": True,
@@ -35,12 +39,39 @@ def read_csv(spark: SparkSession, folder: str, table: Table, line_end: str = "\n
     """
     path = f"{folder}/{table.name}.csv"
     require(spark, path, table)
-
-    def reader():
-        # An empty field is null whatever the marker is. A marker that occurs nowhere leaves "" as empty text.
-        return spark.read.options(**_DIALECT, lineSep=line_end, multiLine=True, nullValue=uuid.uuid4().hex)
-
-    header, declared = reader().csv(path).columns, list(table.export_columns)
+    header, declared = _reader(spark, line_end).csv(path).columns, list(table.export_columns)
     if header != declared:
         raise SchemaMismatchError(f"The header of {path} should be {declared} but is {header}.")
-    return reader().csv(path, schema=ddl(table.export_columns), enforceSchema=False, mode="FAILFAST")
+    return _reader(spark, line_end).csv(path, schema=ddl(table.export_columns), enforceSchema=False, mode="FAILFAST")
+
+
+def read_csv_by_name(
+    spark: SparkSession, folder: str, table: Table, defaults: Mapping[str, Any] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Pick a table's declared columns by name from files with any further columns, in any order and any line ends.
+
+    All files must have the same header, and ``defaults`` stand in for columns that it lacks. Returns the rows that
+    can be read and, as ``table, file, line``, those with too few or too many values or with one of the wrong type.
+    """
+    path, defaults, corrupt = f"{folder}/{table.name}.csv", defaults or {}, f"line_{uuid.uuid4().hex}"
+    require(spark, path, table)
+    header = _reader(spark).csv(path).schema
+    absent = [name for name in table.columns if name not in header.names]
+    if missing := [name for name in absent if name not in defaults]:
+        raise SchemaMismatchError(f"The header of {path} lacks {missing}.")
+
+    kinds = {name: table.export_columns[name] if name in table.columns else "string" for name in header.names}
+    reader = _reader(spark).options(enforceSchema=False, columnNameOfCorruptRecord=corrupt)
+    parsed = reader.csv(path, ddl(kinds | {corrupt: "string"}))
+    # Spark finds faults only in the columns that it is asked for, so all are parsed before any is dropped.
+    parsed = checkpointed(parsed.select(F.struct("*").alias("row"), F.col("_metadata.file_path").alias("file")))
+    line = F.col("row")[corrupt]
+    filled = {name: F.lit(defaults[name]).cast(table.columns[name]) for name in absent}
+    readable = as_declared(parsed.where(line.isNull()).select("row.*").withColumns(filled), table)
+    return readable, parsed.where(line.isNotNull()).select(F.lit(table.name).alias("table"), "file", line.alias("line"))
+
+
+def _reader(spark: SparkSession, line_end: str | None = None) -> DataFrameReader:
+    # An empty field is null whatever the marker is. A marker that occurs nowhere leaves "" as empty text.
+    reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
+    return reader.option("lineSep", line_end) if line_end else reader

@@ -7,10 +7,10 @@ from collections.abc import Mapping
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formcast.functions.json_values import json_as, reading_type, whole_json
+from formcast.functions.json_values import json_as, json_type, reading_type, whole_json
 from formcast.operators.versions import newest
 from formcast.session import setting
 from formcast.sources import schemas
@@ -71,6 +71,7 @@ SNAPSHOT_FEEDS = (PLAYERS_FEED, TEAMS_FEED, FIXTURES_FEED)
 FEEDS = (*SNAPSHOT_FEEDS, SUMMARY_FEED)
 
 READABLE = "readable"
+OTHER_FIELDS = "other_fields"
 PAYLOAD_VERSION = ["fetched_at", "payload_id"]
 RECORD_VERSION = [*PAYLOAD_VERSION, "place"]
 _PAYLOAD_COLUMNS = ["payload_id", "league_id", "feed", "fetched_at"]
@@ -123,7 +124,8 @@ def payloads_in_force(checked: DataFrame, feed: Feed) -> DataFrame:
 def typed_records(payloads: DataFrame, feed: Feed) -> DataFrame:
     """One row per record of readable payloads, with its ``place`` in the array and typed columns.
 
-    A rejected record has a ``reason`` and its JSON text as ``record``; both are null otherwise.
+    The fields that the feed does not declare are kept as JSON text in the map ``other_fields``. A rejected
+    record has a ``reason`` and its JSON text as ``record``; both are null otherwise.
     """
     fields = {sent: reading_type(feed.table.columns[name]) for name, sent in feed.fields.items()}
     declared = f"array<struct<{schemas.ddl(fields)}>>"
@@ -131,23 +133,41 @@ def typed_records(payloads: DataFrame, feed: Feed) -> DataFrame:
         path, items = "$.history", F.from_json("body", f"history {declared}")["history"]
     else:
         path, items = "$", F.from_json("body", declared)
-    typed = {name: json_as(F.col("item")[sent], feed.table.columns[name]) for name, sent in feed.fields.items()}
+    typed = {name: json_as(F.col("read.item")[sent], feed.table.columns[name]) for name, sent in feed.fields.items()}
     reason = F.coalesce(*[F.when(F.isnull(name), f"missing_{name}") for name in feed.required])
+    undeclared = F.map_filter("read.sent", lambda name, _: ~name.isin(list(fields)))
+    read_both_ways = F.arrays_zip(items.alias("item"), _sent_fields(path).alias("sent"))
     return (
-        payloads.select(*_PAYLOAD_COLUMNS, "body", F.posexplode(items).alias("place", "item"))
-        .withColumns(typed)
+        payloads.select(*_PAYLOAD_COLUMNS, "body", F.posexplode(read_both_ways).alias("place", "read"))
+        .withColumns(typed | {OTHER_FIELDS: F.transform_values(undeclared, lambda _, value: F.to_json(value))})
         .withColumn("reason", reason)
         .withColumn("record", F.expr(f"IF(reason IS NULL, NULL, get_json_object(body, '{path}[' || place || ']'))"))
-        .drop("body", "item")
+        .drop("body", "read")
     )
 
 
+def whole_records(payloads: DataFrame) -> DataFrame:
+    """One row per record of readable payloads of any feed, with its ``place`` and all its ``fields`` as sent."""
+
+    def described(_: Column, value: Column) -> Column:
+        return F.struct(json_type(value).alias("json_type"), F.to_json(value).alias("json"))
+
+    records = F.when(F.col("feed") == SUMMARY_FEED.name, _sent_fields("$.history")).otherwise(_sent_fields("$"))
+    listed = payloads.select(*_PAYLOAD_COLUMNS, F.posexplode(records).alias("place", "fields"))
+    return listed.withColumn("fields", F.transform_values("fields", described))
+
+
+def _sent_fields(path: str) -> Column:
+    """The records at ``path`` in a readable body, each as a map from all its names to their values."""
+    return F.try_variant_get(F.try_parse_json("body"), path, "array<map<string,variant>>")
+
+
 def rejected_records(records: DataFrame) -> DataFrame:
     """The typed records that lack a required value, for the quarantine."""
     return records.where(F.isnotnull("reason")).select(*_PAYLOAD_COLUMNS, "place", "reason", "record")
 
 
 def winning_records(records: DataFrame, feed: Feed) -> DataFrame:
-    """The last accepted record for each key: the table's columns, then those that order versions."""
-    columns = dict.fromkeys([*feed.table.columns, *RECORD_VERSION])
+    """The last accepted record for each key: the table's columns, its other fields, and its version."""
+    columns = dict.fromkeys([*feed.table.columns, OTHER_FIELDS, *RECORD_VERSION])
     return newest(records.where(F.isnull("reason")).select(*columns), feed.key, RECORD_VERSION)

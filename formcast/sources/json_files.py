@@ -1,7 +1,7 @@
 """Responses that were saved as one JSON file each, turned into input tables.
 
 A response does not say whom or when it is from, so the folder names give the ids and the file's
-modification time is ``fetched_at``::
+modification time is ``fetched_at``. Each response needs a file name of its own::
 
     feeds/league_id=1/feed=players/*.json
     calendars/league_id=1/*.json
@@ -15,30 +15,42 @@ from formcast.operators.versions import newest
 from formcast.sources.schemas import CALENDARS, LEAGUE, MANAGER, PAYLOADS, PICKS, Table, ddl
 
 FETCH = [*MANAGER, "gameweek", "fetched_at"]
+FILE_VERSION = ["fetched_at", "file"]
 
+# Each kind of response, and the ids that its folder names give.
+KINDS = {
+    "feeds": {"league_id": "bigint", "feed": "string"},
+    "picks": dict.fromkeys([*MANAGER, "gameweek"], "bigint"),
+    "calendars": {"league_id": "bigint"},
+}
 
-def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
+_FILES_PER_BATCH = 200_000
+# By default Spark passes over files that are a week older than the newest one that it has seen.
+_GREATEST_LATENESS = "36500d"
+
+
+def follow_files(spark: SparkSession, files_dir: str, kind: str) -> DataFrame:
+    """A stream with the ids, ``body``, ``file`` and ``fetched_at`` of each saved response of one kind."""
+    reader = spark.readStream.schema(ddl({"body": "string", **KINDS[kind]}))
+    reader = reader.options(maxFilesPerTrigger=_FILES_PER_BATCH, maxFileAge=_GREATEST_LATENESS)
+    files = reader.text(f"{files_dir}/{kind}", wholetext=True)
+    return files.selectExpr("*", "_metadata.file_path AS file", "_metadata.file_modification_time AS fetched_at")
+
+
+def as_payloads(files: DataFrame) -> DataFrame:
     """The payloads table, with bodies as they are. A payload's id is a hash of its file's path and time."""
-    files = _read_files(spark, folder, PAYLOADS, ["league_id", "feed"])
     return files.withColumn("payload_id", F.xxhash64("file", "fetched_at")).select(*PAYLOADS.columns)
 
 
-def read_calendar_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The calendars table, from each league's newest file that has a list of events."""
-    calendars = _parsed(_read_files(spark, folder, CALENDARS, LEAGUE), CALENDARS, ["events"])
-    return newest(calendars.where("events IS NOT NULL"), LEAGUE, ["fetched_at", "file"]).select(*CALENDARS.columns)
+def as_calendars(files: DataFrame) -> DataFrame:
+    """The calendars table with its ``FILE_VERSION``, from each league's newest file that has a list of events."""
+    calendars = _parsed(files, CALENDARS, ["events"]).where("events IS NOT NULL")
+    return newest(calendars, LEAGUE, FILE_VERSION).select(*CALENDARS.columns, *FILE_VERSION)
 
 
-def read_pick_files(spark: SparkSession, folder: str) -> DataFrame:
+def as_picks(files: DataFrame) -> DataFrame:
     """The picks table. A file that cannot be read gives a fetch without picks, and so an invalid state."""
-    fetches = _parsed(_read_files(spark, folder, PICKS, [*MANAGER, "gameweek"]), PICKS, ["picks", "entry_history"])
-    return newest(fetches, FETCH, ["file"]).select(*PICKS.columns)
-
-
-def _read_files(spark: SparkSession, folder: str, table: Table, ids: list[str]) -> DataFrame:
-    schema = ddl({"body": "string", **{name: table.columns[name] for name in ids}})
-    files = spark.read.schema(schema).text(folder, wholetext=True)
-    return files.selectExpr("*", "_metadata.file_path AS file", "_metadata.file_modification_time AS fetched_at")
+    return newest(_parsed(files, PICKS, ["picks", "entry_history"]), FETCH, ["file"]).select(*PICKS.columns)
 
 
 def _parsed(files: DataFrame, table: Table, fields: list[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -16,6 +16,12 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its storage's scheme."""
+    storage, location = _resolve(spark, path)
+    return storage.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     storage, location = _resolve(spark, path)
@@ -48,6 +54,7 @@ def remove(spark: SparkSession, path: str) -> None:
     """Remove a file or folder that the caller made itself."""
     storage, location = _resolve(spark, path)
     storage.delete(location, True)
+    storage.cancelDeleteOnExit(location)
 
 
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
@@ -82,9 +89,13 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
 
 
 def publish_note(spark: SparkSession, path: str, text: str) -> None:
-    """Make a small new file appear whole or not at all."""
+    """Write a small file so that a reader finds the whole old text or the whole new one."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     write_note(spark, draft, text)
-    storage, location = _resolve(spark, path)
-    if storage.exists(location) or not storage.rename(_resolve(spark, draft)[1], location):
-        raise FileExistsError(f"Another job has written {path} meanwhile.")
+    (storage, source), (_, target) = _resolve(spark, draft), _resolve(spark, path)
+    if not storage.rename(source, target):
+        # HDFS renames onto an existing file only when it is told to.
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(storage.getUri(), storage.getConf()).rename(source, target, options)

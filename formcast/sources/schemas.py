@@ -9,13 +9,14 @@ class Table:
     """A table's name and its columns with their SQL types.
 
     An export is the table as the provider sends it: ``text_decimals`` are strings there, and it has
-    ``export_only`` columns that no job uses.
+    ``export_only`` columns that no job uses. A landed table may have a folder for each value of ``split_by``.
     """
 
     name: str
     columns: Mapping[str, str]
     text_decimals: tuple[str, ...] = ()
     export_only: Mapping[str, str] = field(default_factory=dict)
+    split_by: str = ""
 
     @property
     def export_columns(self) -> dict[str, str]:
@@ -24,7 +25,7 @@ class Table:
 
 def ddl(columns: Mapping[str, str]) -> str:
     """Columns as a schema string."""
-    return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+    return ", ".join(f"`{name.replace('`', '``')}` {kind}" for name, kind in columns.items())
 
 
 LEAGUE = ["league_id"]
@@ -71,7 +72,8 @@ PLAYERS = Table(
 
 PLAYER_SNAPSHOTS = Table(
     "player_snapshots",
-    {"league_id": "bigint", "gameweek": "bigint", "player_id": "bigint", "now_cost": "bigint"},
+    {"gameweek": "bigint", **{name: kind for name, kind in PLAYERS.columns.items() if name not in ("status", "news")}},
+    text_decimals=PLAYERS.text_decimals,
 )
 
 FIXTURES = Table(
@@ -161,6 +163,7 @@ PICKS = Table(
         "picks": "array<struct<element:bigint,is_captain:boolean,is_vice_captain:boolean>>",
         "entry_history": "struct<event_transfers:bigint,event_transfers_cost:bigint,bank:bigint>",
     },
+    split_by="gameweek",
 )
 
 REQUESTS = Table(

@@ -1,205 +1,239 @@
-"""The Parquet tables that jobs write.
+"""The Parquet tables that jobs keep. Spark's own writers make them, and any Parquet reader can open them.
 
-Leagues are hashed into a fixed number of buckets, and each file is sorted by league. A write puts the buckets
-that it changes into a new folder, once, and then publishes a small manifest that names the folders of every
-bucket. Readers follow the newest manifest, so they see a write whole or not at all.
+A whole table is overwritten, some leagues are replaced by dynamic partition overwrite, and logs and new versions
+of rows are appended. One marker file beside each table has its columns and says whether its last write finished.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from enum import StrEnum, auto
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from formcast.operators.leagues import league_buckets
+from formcast.operators.pruning import only_leagues_of
 from formcast.operators.versions import newest
 from formcast.sources import paths
+from formcast.sources.schemas import LEAGUE, ddl
 
-# The number of buckets of a table that is written whole; by default, the number of shuffle partitions.
-BUCKETS_SETTING = "spark.formcast.tableBuckets"
+BUCKET, WRITE_NUMBER = "bucket", "write_number"
 
-# A bucket that has been appended to this often is rewritten as one.
-_MOST_FOLDERS_PER_BUCKET = 16
 
-# Only these are ever removed: what earlier runs wrote may still have readers that this one cannot know of.
-_written_in_this_run: set[str] = set()
+class Layout(StrEnum):
+    """How a table's rows are spread over its files."""
 
+    PLAIN = auto()
+    """As the tasks leave them. For results and logs, whose leagues are never replaced."""
+    FOLDERS = auto()
+    """One folder for each bucket of leagues, which several tasks share if a league is crowded."""
+    BUCKETED = auto()
+    """The same folders, declared to Spark as buckets, so that a scan is already partitioned by league."""
 
-class _Manifest(NamedTuple):
-    number: int
-    version: str
-    built_from: str
-    schema: dict
+
+class UnfinishedTableError(FileNotFoundError):
+    """A job stopped while it was replacing a table's files."""
+
+
+class _Marker(NamedTuple):
+    columns: dict[str, str]
+    layout: str
     buckets: int
-    folders: dict[str, list[str]]
-    """The folders of each bucket that has rows, relative to the table."""
-    retired: list[str]
-    """What only the version before this one still needs."""
+    finished: bool = True
+    replacing: Sequence[str] = ()
+    """The folders that a write has set out to replace."""
+    version: str = ""
+    built_from: str = ""
+    key: Sequence[str] = ()
+    order: Sequence[str] = ()
+    """Once a table has been upserted into, its key and the columns that order the versions of a row."""
+    upserts: int = 0
 
 
 class StoredTable:
-    """A table with a ``league_id`` column, written by one job at a time.
+    """A table that one job at a time writes; ``layout`` applies when it is made or overwritten.
 
-    Every write can be repeated after a stop. A frame that was read stays valid through the next write.
+    Every write can be repeated after a stop, and may bring new columns, which are null in the earlier rows.
     Frames passed to the merging methods are evaluated more than once, so pass stored or checkpointed ones
     if they are costly. A derived table can note the ``version`` of the table that it was ``built_from``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, name: str):
-        self.spark = spark
-        self.path = paths.table_path(folder, name)
+    def __init__(self, spark: SparkSession, folder: str, name: str, layout: Layout = Layout.PLAIN):
+        self.spark, self.path = spark, paths.table_path(folder, name)
+        self._layout, self._marker_path = layout, f"{folder}/_{name}.json"
+
+    def is_begun(self) -> bool:
+        """Whether a job has written here, even if it did not finish."""
+        return self._last_marker() is not None
 
     def exists(self) -> bool:
-        """Whether a write has been published."""
-        return paths.contains(self.spark, self.path, "_manifests/*.json")
+        """Whether the table can be read."""
+        return self._is_whole(self._last_marker())
+
+    def columns(self) -> dict[str, str]:
+        """The stored columns with their types; none before the first write."""
+        return self._marker().columns if self.exists() else {}
 
     def version(self) -> str:
         """A name that changes with every write; empty before the first."""
-        return self._manifest().version if self.exists() else ""
+        return self._marker().version if self.exists() else ""
 
     def is_built_from(self, source: "StoredTable") -> bool:
         """Whether this table exists and follows from the present version of ``source``."""
-        return self.exists() and self._manifest().built_from == source.version() != ""
+        return self.exists() and self._marker().built_from == source.version() != ""
 
     def read(self) -> DataFrame:
-        """All rows."""
-        manifest = self._manifest()
-        return self._read(manifest, manifest.folders)
-
-    def read_league(self, league_id: int) -> DataFrame:
-        """One league's rows, scanning only its bucket."""
-        manifest, league = self._manifest(), self.spark.range(1).select(F.lit(league_id).alias("league_id"))
-        return self._read(manifest, _buckets_of(league, manifest)).where(F.col("league_id") == league_id)
+        """All rows, each in its newest version."""
+        marker = self._marker()
+        if marker.layout == Layout.BUCKETED:
+            with self._declared(marker.columns, marker.buckets, "OPTIONS (recursiveFileLookup true)") as name:
+                rows = self.spark.table(name)
+        else:
+            rows = self._scan(marker, self.path)
+        return newest(rows, marker.key, [*marker.order, WRITE_NUMBER]).drop(WRITE_NUMBER) if marker.key else rows
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
-        """The rows that agree with a row of ``keys`` in all its columns, scanning only their buckets."""
-        manifest = self._manifest()
-        stored = self._read(manifest, _buckets_of(keys, manifest))
-        return stored.join(keys, keys.columns, "left_semi").selectExpr(*stored.columns)
+        """The rows that agree with a row of ``keys`` in all its columns. A few leagues are a filter at the scan."""
+        rows = only_leagues_of(keys)(self.read())
+        return rows if keys.columns == LEAGUE else rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
+
+    def absent(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Those of ``rows`` whose key is not stored yet."""
+        if not self.is_begun():
+            return rows
+        return rows.join(only_leagues_of(rows)(self.read()), list(key), "left_anti").select(*rows.columns)
 
     def overwrite(self, rows: DataFrame, built_from: str = "") -> DataFrame:
         """Replace the whole table and return its rows as read back."""
-        previous = self._manifest() if self.exists() else None
-        if previous is None:
-            self._refuse_export()
-        buckets = int(self.spark.conf.get(BUCKETS_SETTING, self.spark.conf.get("spark.sql.shuffle.partitions")))
-        self._publish(rows, previous, buckets, kept={}, built_from=built_from)
+        marker = self._new_marker(rows)
+        self._note(marker, finished=False)
+        self._write(rows, marker, "overwrite")
+        self._note(marker, built_from=built_from)
         return self.read()
 
+    def clear(self) -> None:
+        """Leave the table, if there is one, without rows."""
+        if marker := self._last_marker():
+            self.overwrite(self._no_rows(marker))
+
     def insert_new(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add those of ``rows`` whose key is not stored yet, rewriting a bucket only when it is in many pieces."""
-        if not self.exists():
-            self.overwrite(rows)
-            return
-        manifest = self._manifest()
-        if touched := _buckets_of(rows, manifest):
-            new = rows.join(self._read(manifest, touched), list(key), "left_anti")
-            pieced = {bucket for bucket in touched if len(manifest.folders.get(bucket, ())) >= _MOST_FOLDERS_PER_BUCKET}
-            self._change(manifest, pieced, self._read(manifest, pieced).unionByName(new))
+        """Append those of ``rows`` whose key is not stored yet."""
+        if not (self.exists() and rows.isEmpty()):
+            new, marker = self.absent(rows, key), self._widened_marker(rows)
+            self._note(marker)
+            self._write(new.hint("rebalance", "league_id").sortWithinPartitions("league_id"), marker, "append")
 
-    def absent(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Those of ``rows`` whose key is not stored yet."""
-        if not self.exists():
-            return rows
-        manifest = self._manifest()
-        stored = self._read(manifest, _buckets_of(rows, manifest))
-        return rows.join(stored, list(key), "left_anti").select(*rows.columns)
+    def upsert(self, rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> None:
+        """Append rows with distinct keys. In reading, the greater ``version`` wins whole; on a tie, the later write."""
+        upserts = self._widened_marker(rows).upserts + 1
+        rows = rows.withColumn(WRITE_NUMBER, F.lit(upserts).cast("bigint"))
+        marker = self._widened_marker(rows)
+        self._note(marker, key=key, order=version, upserts=upserts)
+        self._write(rows, marker, "append")
 
     def replace(self, rows: DataFrame, scope: DataFrame, built_from: str = "") -> None:
         """Swap the stored rows that agree with a row of ``scope`` for ``rows``, which must lie within it."""
-        self._merge(
-            rows, scope, lambda stored: rows.unionByName(stored.join(scope, scope.columns, "left_anti")), built_from
+        marker = self._widened_marker(rows)
+        touched = {f"{BUCKET}={bucket}" for (bucket,) in scope.select(_bucket(marker)).distinct().collect()}
+        if folders := sorted(touched & set(self._folders())):
+            stored = self._scan(marker, *[f"{self.path}/{folder}" for folder in folders])
+            rows = rows.unionByName(stored.join(scope, scope.columns, "left_anti"), allowMissingColumns=True)
+        self._replace_folders(rows, marker, folders, built_from)
+
+    def compact(self) -> None:
+        """Rewrite each folder without the versions that upserts have superseded."""
+        marker = self._marker()
+        self._replace_folders(self.read(), marker, self._folders(), marker.built_from)
+
+    def _replace_folders(self, rows: DataFrame, marker: _Marker, folders: list[str], built_from: str) -> None:
+        if marker.layout == Layout.PLAIN:
+            raise ValueError(f"{self.path} has no folders of leagues, so it can only be overwritten whole.")
+        before = {folder: self._files(folder) for folder in folders}
+        self._note(marker, replacing=folders, built_from="")
+        self._write(rows, marker, "overwrite", partitions="dynamic")
+        # Spark leaves a folder alone if it has no row for it.
+        for folder in (folder for folder in folders if before[folder] & self._files(folder)):
+            emptying = self._no_rows(marker).write.option("partitionOverwriteMode", "static")
+            emptying.parquet(f"{self.path}/{folder}", "overwrite", partitionBy="league_id")
+        self._note(marker, replacing=(), built_from=built_from)
+
+    def _write(self, rows: DataFrame, marker: _Marker, mode: str, partitions: str = "static") -> None:
+        if marker.layout == Layout.PLAIN:
+            rows.write.parquet(self.path, mode)
+        elif marker.layout == Layout.FOLDERS:
+            placed = rows.withColumn(BUCKET, _bucket(marker)).hint("rebalance", BUCKET)
+            writer = placed.sortWithinPartitions(BUCKET, "league_id").write
+            writer.option("partitionOverwriteMode", partitions).parquet(self.path, mode, partitionBy=BUCKET)
+        else:
+            # Rows that come partitioned by league stay where they are.
+            placed = rows.repartition(marker.buckets, "league_id").withColumn(BUCKET, _bucket(marker))
+            clauses = f"OPTIONS (partitionOverwriteMode '{partitions}') PARTITIONED BY ({BUCKET})"
+            with self._declared(dict(placed.dtypes), marker.buckets, clauses) as name:
+                placed.write.insertInto(name, overwrite=mode == "overwrite")
+
+    @contextmanager
+    def _declared(self, columns: dict[str, str], buckets: int, clauses: str) -> Iterator[str]:
+        """Spark learns of buckets only from its catalog, so the files are an external table there for a moment."""
+        name, location = f"formcast_{uuid.uuid4().hex}", paths.qualified(self.spark, self.path)
+        self.spark.sql(
+            f"CREATE TABLE {name} ({ddl(columns)}) USING parquet {clauses} "
+            f"CLUSTERED BY (league_id) SORTED BY (league_id) INTO {buckets} BUCKETS LOCATION {location!r}"
         )
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE {name}")
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> None:
-        """Merge rows with distinct keys. The greater ``version`` wins whole; on a tie, the incoming row."""
-
-        def winners(stored: DataFrame) -> DataFrame:
-            both = rows.withColumn("_incoming", F.lit(True)).unionByName(stored.withColumn("_incoming", F.lit(False)))
-            return newest(both, key, [*version, "_incoming"]).drop("_incoming")
-
-        self._merge(rows, rows, winners)
-
-    def unused_folders(self) -> list[str]:
-        """What earlier or stopped runs left behind. It can be removed while no job uses the table."""
-        used = {folder for folders in self._manifest().folders.values() for folder in folders}
-        return [
-            f"{self.path}/{version}/{bucket}"
-            for version in paths.names_in(self.spark, self.path, "_rows-*")
-            for bucket in paths.names_in(self.spark, f"{self.path}/{version}", "bucket=*")
-            if f"{version}/{bucket}" not in used
-        ]
-
-    def _merge(
-        self, rows: DataFrame, scope: DataFrame, merged: Callable[[DataFrame], DataFrame], built_from: str = ""
-    ) -> None:
-        if not self.exists():
-            self.overwrite(rows, built_from)
-            return
-        manifest = self._manifest()
-        if touched := _buckets_of(scope, manifest):
-            self._change(manifest, touched, merged(self._read(manifest, touched)), built_from)
-
-    def _change(self, previous: _Manifest, dropped: set[str], added: DataFrame, built_from: str = "") -> None:
-        kept = {bucket: folders for bucket, folders in previous.folders.items() if bucket not in dropped}
-        self._publish(added, previous, previous.buckets, kept, built_from)
-
-    def _publish(
-        self, rows: DataFrame, previous: _Manifest | None, buckets: int, kept: dict[str, list[str]], built_from: str
-    ) -> None:
-        """Write ``rows`` and make them, with the ``kept`` folders, the next version.
-
-        The leading underscore hides the folders from a plain Parquet reader, which would mix the versions.
-        """
-        version, folders = f"_rows-{uuid.uuid4().hex}", dict(kept)
-        placed = rows.withColumn("bucket", _bucket(buckets)).hint("rebalance", "bucket")
-        placed.sortWithinPartitions("bucket", "league_id").write.partitionBy("bucket").parquet(f"{self.path}/{version}")
-        for bucket in paths.names_in(self.spark, f"{self.path}/{version}", "bucket=*"):
-            folders[bucket] = [*kept.get(bucket, ()), f"{version}/{bucket}"]
-            _written_in_this_run.add(f"{self.path}/{version}/{bucket}")
-
-        number, retired = 0, []
-        if previous:
-            number, retired = previous.number + 1, [_manifest_file(previous.number)]
-            for bucket in previous.folders.keys() - kept.keys():
-                retired += previous.folders[bucket]
-        manifest = _Manifest(number, version, built_from, rows.schema.jsonValue(), buckets, folders, retired)
-        paths.publish_note(self.spark, f"{self.path}/{_manifest_file(number)}", json.dumps(manifest._asdict()))
-        _written_in_this_run.add(f"{self.path}/{_manifest_file(number)}")
-        if previous:
-            for path in _written_in_this_run & {f"{self.path}/{name}" for name in previous.retired}:
-                paths.remove(self.spark, path)
-                _written_in_this_run.discard(path)
-
-    def _manifest(self) -> _Manifest:
-        published = paths.names_in(self.spark, f"{self.path}/_manifests", "*.json")
-        if not published:
-            raise FileNotFoundError(f"No table has been written to {self.path}.")
-        return _Manifest(**json.loads(paths.read_note(self.spark, f"{self.path}/_manifests/{max(published)}")))
-
-    def _read(self, manifest: _Manifest, buckets: Iterable[str]) -> DataFrame:
-        schema = StructType.fromJson(manifest.schema).toNullable()
-        folders = [f"{self.path}/{folder}" for bucket in sorted(buckets) for folder in manifest.folders.get(bucket, ())]
-        if folders:
-            return self.spark.read.schema(schema).parquet(*folders)
-        return self.spark.range(0).select(F.inline(F.array(F.lit(None).cast(schema))))
-
-    def _refuse_export(self) -> None:
-        """Mixing up the input and data folders must not hide the provider's files."""
-        if paths.is_file(self.spark, self.path) or paths.contains(self.spark, self.path, "[!_.]*"):
-            raise ValueError(f"{self.path} is not a stored table; write to a separate data folder.")
+    def _scan(self, marker: _Marker, *folders: str) -> DataFrame:
+        return self.spark.read.schema(ddl(marker.columns)).parquet(*folders, recursiveFileLookup=True)
 
+    def _no_rows(self, marker: _Marker) -> DataFrame:
+        return self.spark.range(0).select(F.inline(F.array(F.lit(None).cast(StructType.fromDDL(ddl(marker.columns))))))
 
-def _manifest_file(number: int) -> str:
-    return f"_manifests/{number:012}.json"
+    def _folders(self) -> list[str]:
+        return paths.names_in(self.spark, self.path, f"{BUCKET}=*")
+
+    def _files(self, folder: str) -> set[str]:
+        return set(paths.names_in(self.spark, f"{self.path}/{folder}", "part-*"))
+
+    def _last_marker(self) -> _Marker | None:
+        noted = paths.read_note(self.spark, self._marker_path)
+        return _Marker(**json.loads(noted)) if noted and paths.exists(self.spark, self.path) else None
+
+    def _is_whole(self, marker: _Marker | None) -> bool:
+        """A stopped replacement leaves each folder old or new, unless it stopped in the very act of swapping one."""
+        return bool(marker and marker.finished and not (marker.replacing and {*marker.replacing} - {*self._folders()}))
+
+    def _marker(self) -> _Marker:
+        marker = self._last_marker()
+        if marker is None:
+            raise FileNotFoundError(f"No table has been written to {self.path}.")
+        if not self._is_whole(marker):
+            raise UnfinishedTableError(f"A write to {self.path} did not finish; run the job that builds it again.")
+        return marker
+
+    def _new_marker(self, rows: DataFrame) -> _Marker:
+        """Mixing up the input and data folders must never cost the provider's files."""
+        taken = paths.is_file(self.spark, self.path) or paths.contains(self.spark, self.path, "[!_.]*")
+        if taken and not self.is_begun():
+            raise ValueError(f"{self.path} is not a stored table; write to a separate data folder.")
+        return _Marker(dict(rows.dtypes), self._layout, league_buckets(self.spark))
 
+    def _widened_marker(self, rows: DataFrame) -> _Marker:
+        marker = self._marker() if self.is_begun() else self._new_marker(rows)
+        if clashes := [name for name, kind in rows.dtypes if marker.columns.get(name, kind) != kind]:
+            raise ValueError(f"{self.path} stores {clashes} with other types.")
+        return marker._replace(columns=marker.columns | dict(rows.dtypes))
 
-def _bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64(F.col("league_id").cast("bigint")), F.lit(buckets))
+    def _note(self, marker: _Marker, **changes) -> None:
+        noted = marker._replace(version=uuid.uuid4().hex, **changes)
+        paths.publish_note(self.spark, self._marker_path, json.dumps(noted._asdict()))
 
 
-def _buckets_of(rows: DataFrame, manifest: _Manifest) -> set[str]:
-    """The buckets that ``rows`` fall in: never more than the table has, whatever the league ids."""
-    return {f"bucket={row[0]}" for row in rows.select(_bucket(manifest.buckets)).distinct().collect()}
+def _bucket(marker: _Marker) -> Column:
+    """A league's bucket, as Spark's own bucketing and hash partitioning number it."""
+    return F.pmod(F.hash(F.col("league_id").cast("bigint")), F.lit(marker.buckets))

@@ -40,7 +40,9 @@ def read_stream(spark: SparkSession, folder: str, table: Table, files_per_batch:
     """Follow the files of an exported table as they land."""
     path = paths.table_path(folder, table.name)
     require(spark, path, table)
-    reader = spark.readStream.schema(ddl(table.export_columns))
+    # Spark puts a column that it takes from folder names last, and a stream's batches must all agree.
+    columns = dict(sorted(table.export_columns.items(), key=lambda column: column[0] == table.split_by))
+    reader = spark.readStream.schema(ddl(columns))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if paths.is_file(spark, path):
@@ -49,6 +51,11 @@ def read_stream(spark: SparkSession, folder: str, table: Table, files_per_batch:
     return as_declared(reader.parquet(path), table)
 
 
+def is_split(spark: SparkSession, folder: str, table: Table) -> bool:
+    """Whether a table lies in one folder per value of its ``split_by`` column."""
+    return bool(table.split_by) and paths.contains(spark, paths.table_path(folder, table.name), f"{table.split_by}=*")
+
+
 def as_declared(rows: DataFrame, table: Table) -> DataFrame:
     """Keep the declared columns, in order, turning decimals sent as text into numbers."""
     found = dict(rows.dtypes)
@@ -72,7 +79,9 @@ def _read_checked(spark: SparkSession, folder: str, table: Table, columns: Mappi
     path = paths.table_path(folder, table.name)
     require(spark, path, table)
     stored = StoredTable(spark, folder, table.name)
-    rows = stored.read() if stored.exists() else spark.read.parquet(path)
+    rows = stored.read() if stored.is_begun() else spark.read.parquet(path)
+    if is_split(spark, folder, table):
+        rows = spark.read.schema(ddl(dict(rows.dtypes) | {table.split_by: columns[table.split_by]})).parquet(path)
     found = dict(rows.dtypes)
     faults = [
         f"{name} should be {kind} but is {found.get(name, 'absent')}"

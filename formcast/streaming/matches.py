@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from formcast.functions.numbers import floor_to
+from formcast.jobs.advice import read_current_fetches
 from formcast.operators.facts import latest_histories, with_match_context
-from formcast.operators.managers import current_fetches
 from formcast.operators.ownership import lineups_of
 from formcast.operators.player_form import PLAYER_FORM
 from formcast.operators.pruning import only_leagues_of
 from formcast.operators.standings import gameweek_scores
 from formcast.session import checkpointed, scratch_folder
-from formcast.sources.schemas import CALENDARS, FACTS, FIXTURES, HISTORIES, PICKS, PLAYER, PLAYER_MATCH, PLAYERS, TEAMS
-from formcast.sources.store import StoredTable
+from formcast.sources.schemas import FACTS, FIXTURES, HISTORIES, PLAYER, PLAYER_MATCH, PLAYERS, TEAMS
+from formcast.sources.store import Layout, StoredTable
 from formcast.sources.tables import read_tables
 from formcast.streaming.runner import Stream
 
@@ -39,7 +39,8 @@ def keep_player_form(stream: Stream, data_dir: str) -> StreamingQuery:
     upsert = _fact_upserter(stream, data_dir, matches, [*PLAYER_MATCH, "gameweek", *PLAYER_FORM.statistics])
 
     def merge(batch: DataFrame, _: int) -> None:
-        players = upsert(batch).select(*PLAYER).distinct()
+        upsert(batch)
+        players = checkpointed(batch.select(*PLAYER).distinct())
         forms.replace(PLAYER_FORM.at_present(stream.table(matches).read_matching(players)), players)
 
     return stream.start(PLAYER_FORMS, stream.read(HISTORIES), merge)
@@ -53,11 +54,12 @@ def keep_live_scores(stream: Stream, data_dir: str) -> StreamingQuery:
     """
     spark, points, scores = stream.spark, "match_points", stream.table(LIVE_SCORES)
     upsert = _fact_upserter(stream, data_dir, points, [*PLAYER_MATCH, "gameweek", "total_points"])
-    lineups = StoredTable(spark, scratch_folder(spark), "lineups")
-    lineups.overwrite(lineups_of(current_fetches(*read_tables(spark, data_dir, PICKS, CALENDARS))))
+    lineups = StoredTable(spark, scratch_folder(spark), "lineups", Layout.FOLDERS)
+    lineups.overwrite(lineups_of(read_current_fetches(spark, data_dir)))
 
     def merge(batch: DataFrame, number: int) -> None:
-        leagues = upsert(batch).select("league_id").distinct()
+        upsert(batch)
+        leagues = checkpointed(batch.select("league_id").distinct())
         facts = stream.table(points).read_matching(leagues)
         if number == 0:
             scores.overwrite(gameweek_scores(lineups.read(), facts))
@@ -91,16 +93,13 @@ def keep_feed_lateness(stream: Stream, late_after_hours: int = 72) -> StreamingQ
     return stream.start(FEED_LATENESS, stream.read(HISTORIES), merge)
 
 
-def _fact_upserter(
-    stream: Stream, data_dir: str, name: str, columns: Sequence[str]
-) -> Callable[[DataFrame], DataFrame]:
-    """A function that upserts some columns of a batch's facts into a table, and returns those facts."""
+def _fact_upserter(stream: Stream, data_dir: str, name: str, columns: Sequence[str]) -> Callable[[DataFrame], None]:
+    """A function that upserts some columns of a batch's facts into a table."""
     context = read_tables(stream.spark, data_dir, PLAYERS, TEAMS, FIXTURES)
 
-    def upsert(batch: DataFrame) -> DataFrame:
+    def upsert(batch: DataFrame) -> None:
         in_context = with_match_context(latest_histories(batch), *map(only_leagues_of(batch), context))
-        facts = checkpointed(in_context.selectExpr(*columns, "fetched_at"))
-        stream.table(name).upsert(facts, PLAYER_MATCH, ["fetched_at"])
-        return facts
+        facts = in_context.selectExpr(*columns, "fetched_at")
+        stream.table(name, Layout.BUCKETED).upsert(facts, PLAYER_MATCH, ["fetched_at"])
 
     return upsert

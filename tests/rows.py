@@ -21,13 +21,12 @@ def at(hours: float) -> datetime:
     return datetime(2025, 1, 1, tzinfo=UTC) + timedelta(hours=hours)
 
 
+_PLAYER = {"player_id": 1, "player_name": "Player", "element_type": 3, "team": 1, "team_code": 101, "now_cost": 50}
+
 _TABLES = {
     "teams": (schemas.TEAMS, {"team_id": 1, "team_code": 101, "team_name": "Club"}),
-    "players": (
-        schemas.PLAYERS,
-        {"player_id": 1, "player_name": "Player", "element_type": 3, "team": 1, "team_code": 101, "now_cost": 50},
-    ),
-    "snapshots": (schemas.PLAYER_SNAPSHOTS, {"gameweek": 1, "player_id": 1, "now_cost": 50}),
+    "players": (schemas.PLAYERS, _PLAYER),
+    "snapshots": (schemas.PLAYER_SNAPSHOTS, {"gameweek": 1, **_PLAYER}),
     "fixtures": (schemas.FIXTURES, {"fixture_id": 1, "gameweek": 1, "finished": True, "team_h": 1, "team_a": 2}),
     "histories": (
         schemas.HISTORIES,

@@ -1,11 +1,15 @@
 """CSV round trips."""
 
+import pyarrow.csv
 import pytest
 
-from formcast.sources.csv_exchange import read_csv, write_csv
+from formcast.jobs import ingest
+from formcast.plans.facts_sql import MATCH_FACTS_SQL
+from formcast.sources.csv_exchange import read_csv, read_csv_by_name, write_csv
 from formcast.sources.schemas import PLAYERS, TEAMS
+from formcast.sources.store import StoredTable
 from formcast.sources.tables import SchemaMismatchError
-from tests.compare import assert_same_rows, tuples
+from tests.compare import assert_same_rows, run_sql, tuples
 from tests.rows import at, export
 
 # Awkward text, made up for the test.
@@ -36,3 +40,25 @@ def test_a_wrong_header_fails_clearly(spark, tmp_path):
     (tmp_path / "teams.csv").write_text("league_id,team_code,team_id,team_name,team_name_short,strength\n1,2,3,a,b,4\n")
     with pytest.raises(SchemaMismatchError, match="header"):
         read_csv(spark, str(tmp_path), TEAMS)
+
+
+def test_columns_are_picked_by_name_and_lines_damaged_on_purpose_are_set_aside(spark, tmp_path):
+    header = 'strength,"odd `name`.x",team_name,team_id,team_name_short,team_code,form'
+    good, bad = ['4,x,"A,\nB",2,"",3,', ',"",C,5,,6,junk'], ["four,x,A,2,a,3,", "4,x,A,2,a,3", "4,x,A,2,a,3,,more"]
+    (tmp_path / "teams.csv").write_bytes("\r\n".join([header, good[0], *bad, good[1], ""]).encode())
+    rows, corrupt = read_csv_by_name(spark, str(tmp_path), TEAMS, {"league_id": 8, "strength": 1})
+    assert tuples(rows, *rows.columns) == [(8, 2, 3, "A,\nB", "", 4), (8, 5, 6, "C", None, None)]
+    assert [(table, line.strip()) for table, line in tuples(corrupt, "table", "line")] == [("teams", x) for x in sorted(bad)]
+    with pytest.raises(SchemaMismatchError, match="lacks .'league_id'"):
+        read_csv_by_name(spark, str(tmp_path), TEAMS)
+
+
+def test_one_leagues_wider_and_reordered_files_start_a_data_folder(spark, small_dir, tmp_path):
+    for table in ingest.FACT_SOURCES:
+        rows = run_sql(f"SELECT * EXCLUDE (league_id), 'x' AS unused FROM {table.name} WHERE league_id = 2", small_dir)
+        pyarrow.csv.write_csv(rows.select(rows.column_names[::-1]), tmp_path / f"{table.name}.csv")
+    with open(tmp_path / "fixtures.csv", "a") as fixtures:
+        fixtures.write("cut off\n")
+    facts = ingest.load_csv(spark, str(tmp_path), str(tmp_path / "data"), league_id=2)
+    assert_same_rows(facts, run_sql(f"FROM ({MATCH_FACTS_SQL}) WHERE league_id = 2", small_dir))
+    assert tuples(StoredTable(spark, str(tmp_path / "data"), ingest.CORRUPT_LINES).read(), "table") == [("fixtures",)]

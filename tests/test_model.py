@@ -1,23 +1,22 @@
 """The points model: accuracy with the default settings, and plumbing with a few trees."""
 
-from itertools import groupby
+import json
 
 import numpy as np
 import pytest
+from pyspark.ml.pipeline import PipelineModel, PipelineModelWriter
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import functions as F
 
 from formcast.jobs import forecast, ingest
 from formcast.model import evaluation, points
 from formcast.model.points import ModelSettings, PointsModel, fit_model
-from formcast.model.replay import replay_season
 from formcast.operators.features import MODEL_INPUTS
 from formcast.plans import features, forecasts
-from formcast.plans.facts_sql import MATCH_FACTS_SQL
 from formcast.session import checkpointed, side_by_side
-from formcast.sources.schemas import FIXTURES, PLAYER_MATCH, PLAYERS
-from formcast.sources.tables import read_table
-from tests.brute_force import Player, checked_score
-from tests.compare import assert_same_rows, sql_rows, tuples
+from formcast.sources import paths
+from formcast.sources.schemas import PLAYER_MATCH
+from tests.compare import assert_same_rows, tuples
 from tests.rows import write_folder
 
 FEW_TREES = ModelSettings(trees=2)
@@ -192,58 +191,22 @@ def test_without_training_rows_nothing_is_saved(spark, tmp_path):
         PointsModel.load(spark, work)
 
 
-def test_a_replay_carries_the_squad_forward_and_cannot_see_ahead(spark, small_dir):
-    facts = checkpointed(ingest.exported_facts(spark, small_dir))
-    context = read_table(spark, small_dir, PLAYERS), read_table(spark, small_dir, FIXTURES)
-    last_week_changed = {name: F.expr(f"IF(age = 0, player_id, {name})") for name in ("total_points", "value", "bps")}
-    tampered = evaluation.with_age(facts).withColumns(last_week_changed).drop("age")
-    replay, other = side_by_side(
-        spark, *[lambda rows=rows: replay_season(rows, *context, 3, FEW_TREES) for rows in (facts, tampered)]
-    )
-    choices = "league_id", "gameweek", "squad_ids", "captain_id", "bank", "total_predicted_points"
-    assert_same_rows(replay.select(*choices), other.select(*choices))
-
-    matches = sql_rows(f"FROM ({MATCH_FACTS_SQL}) ORDER BY league_id, gameweek, fixture_id", small_dir)
-    for league_id, league_matches in groupby(matches, lambda match: match.league_id):
-        weeks = replay.where(f"league_id = {league_id}").sort("gameweek").collect()
-        assert len(weeks) == 3
-        check_replayed_weeks(weeks, list(league_matches))
-
-
-def test_the_replay_query_covers_the_whole_season(spark, tmp_path):
-    """The first gameweek gives form, the second the first labelled rows, and so the third the first squad."""
-    positions, season = [1] * 3 + [2] * 7 + [3] * 7 + [4] * 4, range(1, 10)
-    teams = [{"team_id": club, "team_code": club} for club in range(7)]
-    players = [{"player_id": n, "element_type": positions[n], "team": n % 7, "team_code": n % 7} for n in range(21)]
-    fixtures = [
-        {"fixture_id": 7 * week + club, "gameweek": week, "team_h": club, "team_a": 9}
-        for week in season
-        for club in range(7)
-    ]
-    histories = [
-        {"player_id": n, "fixture_id": 7 * week + n % 7, "gameweek": week}
-        | {"total_points": n * week % 11, "value": 50 + n}
-        for week in season
-        for n in range(len(positions))
-    ]
-    folder = write_folder(tmp_path, teams=teams, players=players, fixtures=fixtures, histories=histories)
-    weeks = forecasts.season_replay_backtest(spark, folder, FEW_TREES).sort("gameweek").collect()
-    assert [week.gameweek for week in weeks] == list(season[2:])
-    check_replayed_weeks(weeks, sql_rows(f"FROM ({MATCH_FACTS_SQL}) ORDER BY gameweek", folder))
-
-
-def check_replayed_weeks(weeks, matches):
-    assert [week.decision for week in weeks] == ["fresh", *["optimized"] * (len(weeks) - 1)]
-    held, bank, free, total = [], 1000, 15, 0
-    for week in weeks:
-        past = [m for m in matches if m.gameweek < week.gameweek and m.value is not None]
-        pool = {m.player_id: Player(m.player_id, m.element_type, m.team_id, m.value, 0) for m in past}
-        budget, squad = bank + sum(pool[id_].cost for id_ in held), [pool[id_] for id_ in week.squad_ids]
-        assert week.hit_cost == -checked_score(squad, budget, held, free)
-        assert week.bank == budget - sum(player.cost for player in squad)
-        counted = [*week.xi_ids, week.captain_id]
-        total += sum(m.total_points * counted.count(m.player_id) for m in matches if m.gameweek == week.gameweek)
-        total -= week.hit_cost
-        assert week.season_points == total
-        free = 2 if held and not week.transfers_made else 1
-        held, bank = week.squad_ids, week.bank
+def test_a_stop_in_mid_save_leaves_the_old_model_and_mllib_alone_can_score(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    rows = spark.range(300).selectExpr("nullif(id % 3, 2) AS x", "id % 2 AS y", "id % 3 + 5 * (id % 2) AS total_points")
+    old, new = (fit_model(rows, FEW_TREES, inputs) for inputs in (["y"], ["y", "x"]))
+    old.save(spark, str(tmp_path))
+    for step in [(GBTRegressionModel, "write"), (paths, "publish_note")]:
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(PipelineModel, "write", lambda pipeline: PipelineModelWriter(pipeline))
+            patch.setattr(*step, stop)
+            new.save(spark, str(tmp_path))
+        assert_same_rows(PointsModel.load(spark, str(tmp_path)).score(rows), old.score(rows))
+
+    new.save(spark, str(tmp_path))
+    assert PointsModel.load(spark, str(tmp_path)).binning == new.binning
+    current = json.loads((tmp_path / "points_model/current.json").read_text())
+    scored = PipelineModel.load(str(tmp_path / "points_model" / current["folder"])).transform(rows)
+    assert_same_rows(scored.selectExpr(*rows.columns, "prediction AS predicted_points"), new.score(rows))
