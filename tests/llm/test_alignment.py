@@ -21,7 +21,8 @@ A_FILE, B_FILE = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_
 A, B = Tokenizer.from_file(A_FILE), SentencePieceProcessor(model_file=B_FILE)
 A.encode_special_tokens = True
 
-PARTS = [*"ae. ,'\n\t\r0\0\xa0é漢😀", "  ", "the", " tion", "'ll", "<s>", "</s>", "<unk>", "<0x41>", "<|endoftext|>"]
+PARTS = [*"ae. ,'\n\t\r0\0\xa0é漢😀", "  ", "the", " tion", "'ll", "<s>", "</s>", "<unk>", "<0x41>"]
+PARTS.append("<|endoftext|>")
 SHORT_TEXTS = dict(enumerate(["".join(random.Random(n).choices(PARTS, k=n % 30)) for n in range(400)] + ["a▁b"]))
 
 
