@@ -173,7 +173,8 @@ def _merge_summaries(landing: Landing, leagues_with_list: DataFrame, data_dir: s
     pending = _pending(spark, data_dir)
     if pending.exists():
         records = newest(records.unionByName(pending.read_matching(leagues)), PLAYER_MATCH, RECORD_VERSION)
-    records, listed = checkpointed(records), league_table(spark, data_dir, PLAYERS.name).read_matching(leagues_with_list)
+    records = checkpointed(records)
+    listed = league_table(spark, data_dir, PLAYERS.name).read_matching(leagues_with_list)
     _upsert_records(of_listed_players(records, listed), data_dir)
     pending.replace(records.join(listed, PLAYER, "left_anti"), leagues)
 

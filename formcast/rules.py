@@ -1,7 +1,8 @@
 """The rules of the game and the default planning options."""
 
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, product
+from typing import NamedTuple
 
 # Defaults for a squad request. Money is in tenths of a million and the horizon in gameweeks.
 DEFAULT_BUDGET = 1000
@@ -14,6 +15,16 @@ DEFAULT_DISCOUNT = 0.9
 POINT_DECIMALS = 6
 
 
+class Tolerance(NamedTuple):
+    """How far an answer may fall short of the optimum: so many points or this share of it, whichever is more."""
+
+    points: float = 0.0
+    share: float = 0.0
+
+
+EXACT = Tolerance()
+
+
 @dataclass(frozen=True)
 class Position:
     """A position, how many of its players a squad holds and how many of them may start."""
@@ -44,6 +55,21 @@ class Rules:
         ends = accumulate(position.in_squad for position in self.positions)
         return {position: range(end - position.in_squad, end) for position, end in zip(self.positions, ends)}
 
+    @property
+    def shapes(self) -> list[tuple[int, ...]]:
+        """For each formation and captain's position, how often each slot counts: twice, once, or not on the bench."""
+        formations = product(*(range(p.fewest_starters, p.most_starters + 1) for p in self.positions))
+        return [
+            tuple(
+                (place < starters) + (place == 0 and position == captains)
+                for position, starters in zip(self.positions, formation)
+                for place in range(position.in_squad)
+            )
+            for formation in formations
+            for captains, starting in zip(self.positions, formation)
+            if starting and sum(formation) == self.starters
+        ]
+
 
 # The standard game: 15 players, 11 starters, 3 per club and 4 points for each extra transfer.
 STANDARD_RULES = Rules(

@@ -76,7 +76,7 @@ def keep_feed_lateness(stream: Stream, late_after_hours: int = 72) -> StreamingQ
     counted afresh from it. So a record counts once however late or often it arrives.
     """
     day, fetch, fetched = ["league_id", "day_start"], [*PLAYER_MATCH, "fetched_at"], F.unix_micros("fetched_at")
-    seen, days = stream.table("seen_fetches"), stream.table(FEED_LATENESS)
+    seen, days = stream.table("seen_fetches", Layout.PLAIN), stream.table(FEED_LATENESS)
 
     def merge(batch: DataFrame, _: int) -> None:
         delay, day_start = fetched - F.unix_micros("kickoff_time"), F.timestamp_micros(floor_to(fetched, 24 * _HOUR))

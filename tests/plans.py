@@ -11,8 +11,8 @@ def plan_of(rows: DataFrame) -> str:
     return rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
-def steps(rows: DataFrame) -> list[str]:
-    return re.findall(r"^\(\d+\) (\w+)", plan_of(rows), re.MULTILINE)
+def steps(plan: DataFrame | str) -> list[str]:
+    return re.findall(r"^\(\d+\) (\w+)", plan if isinstance(plan, str) else plan_of(plan), re.MULTILINE)
 
 
 @contextmanager

@@ -6,8 +6,8 @@ A problem is a tuple of pool, budget, owned ids and free transfers.
 import numpy as np
 import pyarrow as pa
 
-from formcast.kernels.squad_search import EXACT, choose_squads
-from formcast.rules import STANDARD_RULES
+from formcast.kernels.squad_search import CLUBS, search_branches
+from formcast.rules import EXACT, STANDARD_RULES
 from tests.brute_force import QUOTAS, Player, checked_score
 
 # How points follow from cost and club. All but the first are rich in ties or otherwise awkward.
@@ -37,15 +37,27 @@ def random_problem(rng, kind, sizes=(3, 7, 8, 5), clubs=None):
 
 
 def solve(problems, tolerance=EXACT):
-    """The checked score of the squad that the kernel chooses from each whole pool, or None."""
-    rows = []
-    for pool, budget, owned, free in problems:
-        ordered = sorted(pool, key=lambda p: (p.element_type, -p.predicted_points))
-        held = [player.player_id in owned for player in ordered]
-        candidates = [player._asdict() for player in ordered]
-        rows.append({"terms": {"free_transfers": free}, "budget": budget, "candidates": candidates, "owned": held})
-    squads = choose_squads(pa.RecordBatch.from_pylist(rows), STANDARD_RULES, tolerance).to_pylist()
+    """The checked score of the best squad that the kernel finds in each whole pool over all shapes, or None."""
+    if not any(pool for pool, *_ in problems):
+        return [None] * len(problems)
+    pools = [sorted(pool, key=lambda p: (p.element_type, -p.predicted_points)) for pool, *_ in problems]
+    rows = [
+        {
+            "budget": budget,
+            "free_transfers": min(free, 15),
+            "score": -np.inf,
+            "prices": [0.0] * (CLUBS + 1 + max((player.team_id for player in pool), default=0)),
+            "candidates": [p._asdict() | {"club": p.team_id, "is_new": p.player_id not in owned} for p in pool],
+        }
+        for pool, (_, budget, owned, free) in zip(pools, problems)
+    ]
+    batch, squads = pa.RecordBatch.from_pylist(rows), [None] * len(rows)
+    branches = dict(zip(batch.column_names, batch.columns))
+    for shape in range(len(STANDARD_RULES.shapes)):
+        branches["shape"] = [shape] * len(rows)
+        branches |= search_branches(pa.record_batch(branches), STANDARD_RULES, tolerance)
+        squads = [picks or squad for picks, squad in zip(branches["picks"].to_pylist(), squads)]
     return [
-        squad and checked_score([Player(**player) for player in squad], *problem[1:])
-        for squad, problem in zip(squads, problems)
+        squad and checked_score([pool[pick] for pick in squad], *problem[1:])
+        for squad, pool, problem in zip(squads, pools, problems)
     ]

@@ -48,7 +48,7 @@ def test_columns_are_picked_by_name_and_lines_damaged_on_purpose_are_set_aside(s
     (tmp_path / "teams.csv").write_bytes("\r\n".join([header, good[0], *bad, good[1], ""]).encode())
     rows, corrupt = read_csv_by_name(spark, str(tmp_path), TEAMS, {"league_id": 8, "strength": 1})
     assert tuples(rows, *rows.columns) == [(8, 2, 3, "A,\nB", "", 4), (8, 5, 6, "C", None, None)]
-    assert [(table, line.strip()) for table, line in tuples(corrupt, "table", "line")] == [("teams", x) for x in sorted(bad)]
+    assert [line.strip() for (line,) in tuples(corrupt.where("table = 'teams'"), "line")] == sorted(bad)
     with pytest.raises(SchemaMismatchError, match="lacks .'league_id'"):
         read_csv_by_name(spark, str(tmp_path), TEAMS)
 
