@@ -49,7 +49,7 @@ def build_prefix_trie(
     and ``n_ends`` of them stop there. Its last turn is turn number ``depth`` of that conversation and has ``tokens``,
     by default its text's UTF-8 bytes. Over the node and all below it, ``n_leaves`` counts the childless nodes and
     ``saved_tokens`` adds up ``(n_convs - 1) * tokens``. The root has depth 0, no tokens and a null parent.
-    ``conversations`` may list further values of ``conv_id``, which have no turns and end in the root.
+    If ``conversations`` is given, exactly its values of ``conv_id`` count; one without turns ends in the root.
 
     Turns go by ``turn``, null first, and ties by a hash of their content. A repeated row is one more turn. A null
     role or text is empty, and texts of any length are compared whole. Rows without a ``conv_id`` are left out,
@@ -102,11 +102,11 @@ def _turn_ids(turns: DataFrame, conversations: DataFrame | None, tokens: Column
     content = F.concat(F.octet_length(role).cast("string"), F.lit(":"), role, text)
     size = F.coalesce((F.octet_length(text) if tokens is None else tokens).cast("long"), F.lit(0))
     hashed = turns.select(conv_id, F.col("turn").cast("long"), F.unhex(F.md5(content)), size)
-    hashed = scratch_table(hashed.toDF("conv_id", "turn", "turn_id", "size").where("conv_id IS NOT NULL"))
-    numbered = number_turns(hashed, ["turn_id"]).drop("turn")
+    hashed = hashed.toDF("conv_id", "turn", "turn_id", "size").where("conv_id IS NOT NULL")
     if conversations is None:
-        return numbered
-    listed = conversations.select(conv_id, F.lit(0).alias("position")).where("conv_id IS NOT NULL")
+        return number_turns(scratch_table(hashed), ["turn_id"])
+    listed = conversations.select(conv_id, F.lit(0).alias("position")).dropna().distinct()
+    numbered = number_turns(scratch_table(hashed), ["turn_id"]).join(listed.select("conv_id"), "conv_id")
     return numbered.unionByName(listed, allowMissingColumns=True)
 
 

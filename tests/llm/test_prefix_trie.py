@@ -60,7 +60,8 @@ def test_nodes_equal_brute_force_whatever_the_blocks_and_stretches(spark, monkey
     monkeypatch.setattr(prefix_trie, "_STRETCH_BITS", block_width)
     conversations = branching(150, seed=block_width)
     listed = turn_frame(spark, [(conv_id,) for conv_id in conversations])
-    trie = build_prefix_trie(turn_frame(spark, as_rows(conversations)), listed, block_width=block_width)
+    turns = turn_frame(spark, [*as_rows(conversations), (9999, 0, "user", "not listed")])
+    trie = build_prefix_trie(turns, listed, block_width=block_width)
     assert found_nodes(trie) == plain_trie(conversations)
     ends = trie.endings.join(trie.nodes.select("node_id", "depth"), "node_id").select("conv_id", "depth").collect()
     assert dict(ends) == {conv_id: len(turns) for conv_id, turns in conversations.items()}
