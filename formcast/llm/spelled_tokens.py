@@ -1,7 +1,7 @@
 """Tokenizers together with the bytes that each of their ids stands for, so that tokens can be placed in a text."""
 
 from collections.abc import Callable
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -12,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from formcast.llm.batches import per_worker
-from formcast.llm.tokenizing import ChunkEncoder, shared_encoder, spans_a_cut
+from formcast.llm.tokenizing import ChunkEncoder, shared_encoder
 
 # A byte-level vocabulary writes these bytes as themselves, and all others in turn as the characters from U+0100 on.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -61,12 +61,20 @@ def _piece_spellings(processor: SentencePieceProcessor) -> list[bytes]:
 
 
 class _PieceEncoder(ChunkEncoder):
-    """A SentencePiece model. If none of its pieces spans a cut between chunks, then neither does any merge."""
+    """A SentencePiece model. Texts are cut only between bytes that no piece joins, so no merge crosses a cut."""
 
     def __init__(self, model: bytes):
         self._processor = SentencePieceProcessor(model_proto=model)
-        longer = pa.array([piece for piece in _piece_spellings(self._processor) if len(piece) > 1], pa.binary())
-        super().__init__(np.min_scalar_type(len(self._processor)), by_chunk=not spans_a_cut(longer))
+        super().__init__(np.min_scalar_type(len(self._processor)), by_chunk=True)
+        self._joined = np.zeros((256, 256), bool)
+        for pair in {pair for piece in _piece_spellings(self._processor) for pair in pairwise(piece)}:
+            self._joined[pair] = True
+
+    def _cuts(self, data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+        cuts = super()._cuts(data, text_starts)
+        is_safe = ~self._joined[data.take(cuts - 1, mode="clip"), data.take(cuts, mode="clip")]
+        is_safe[np.searchsorted(cuts, text_starts)] = True
+        return cuts[is_safe]
 
     def _ask(self, text: str) -> np.ndarray:
         return np.array(self._processor.encode(text), np.uint32)

@@ -69,7 +69,7 @@ class ChunkEncoder(ABC):
         """All ids end to end, and the offsets of the texts among them."""
         if self._by_chunk:
             data, text_starts = bytes_of(texts)
-            cuts = _chunk_cuts(data, text_starts)
+            cuts = self._cuts(data, text_starts)
             coded = binary_runs(data, cuts).dictionary_encode()
             entries = self._entries(as_objects(coded.dictionary))
             remembered, entry_offsets = take_runs(self._offsets, entries)
@@ -88,6 +88,9 @@ class ChunkEncoder(ABC):
     def _ask_each(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of chunks of UTF-8 end to end, and where each chunk's ids end."""
 
+    def _cuts(self, data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+        return _chunk_cuts(data, text_starts)
+
     def _forget(self) -> None:
         self._sorted_keys, self._entry_of_key = np.empty(0, np.uint64), np.empty(0, np.int32)
         self._checks, self._offsets, self._ids = np.empty(0, np.uint64), offsets_of([]), np.empty(0, self._id_type)
@@ -153,12 +156,6 @@ class Encoder(ChunkEncoder):
         return ids[~is_separator], np.flatnonzero(is_separator) - np.arange(len(chunks))
 
 
-def spans_a_cut(tokens: pa.Array) -> bool:
-    """Whether any of some tokens, given as their bytes, reaches across a place where texts are cut into chunks."""
-    data, starts = bytes_of(tokens)
-    return not np.isin(_chunk_cuts(data, starts), starts).all()
-
-
 def _chunk_cuts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     """Cut UTF-8 between texts, between a visible character and white space, and between a-z and a stop or comma.
 
