@@ -64,7 +64,7 @@ def fit_toxicity_model(
 
     The fit uses a sample of at most ``max_documents`` labelled documents, chosen by a hash of their id, and
     every feature that goes with toxic ones. ``sparsity`` is the price of a unit of weight. The sample stays on
-    the executors, which send the driver only sums of gradients.
+    the executors, and only sums of gradients are collected.
 
     Null labels and ids are ignored. Equal texts count once, as toxic if any label says so. Without toxic or
     without clean examples the model has no features and gives all documents about the same score.
