@@ -112,8 +112,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def release(stored: DataFrame) -> None:
-    """Remove the files that ``checkpointed`` made for a frame which is no longer needed."""
-    paths.remove(stored.sparkSession, _checkpoint_path(stored))
+    """Remove a checkpoint that the present ``scratch_scope`` made, without waiting for the scope to end."""
+    made, path = _made_in_scope.get([]), _checkpoint_path(stored)
+    if path in made:
+        made.remove(path)
+        paths.remove(stored.sparkSession, path)
 
 
 def _checkpoint_path(stored: DataFrame) -> str:
