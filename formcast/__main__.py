@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from formcast.jobs import advice, archive, forecast, ingest, landing, weekly
 from formcast.rules import DEFAULT_DISCOUNT, DEFAULT_HORIZON
 from formcast.session import build_session
+from formcast.sources.store import compact_tables
 from formcast.sources.tables import SchemaMismatchError
 
 _OPTIONS = {
@@ -32,7 +33,7 @@ _JOBS = {
     "load": (ingest.load_exports, "input_dir data_dir"),
     "load-csv": (ingest.load_csv, "csv_dir data_dir league_id"),
     "refresh": (ingest.refresh, "input_dir data_dir"),
-    "compact": (ingest.compact, "data_dir"),
+    "compact": (compact_tables, "data_dir"),
     "archive": (archive.archive_records, "input_dir data_dir"),
     "train": (forecast.train, "data_dir model_dir point_in_time stop_early"),
     "predict": (forecast.predict, "data_dir model_dir output_dir"),

@@ -156,11 +156,6 @@ def refresh(spark: SparkSession, input_dir: str, data_dir: str) -> DataFrame:
     return facts.read()
 
 
-def compact(spark: SparkSession, data_dir: str) -> None:
-    """Drop the versions of match records that later fetches have superseded. No result changes."""
-    league_table(spark, data_dir, HISTORIES.name).compact()
-
-
 def _replace_snapshots(landing: Landing, feed: Feed, leagues: DataFrame, data_dir: str) -> None:
     table = league_table(landing.spark, data_dir, feed.table.name)
     rows = landing.table(feed, OTHER_FIELDS, "payload_id").join(leagues, "league_id", "left_semi")

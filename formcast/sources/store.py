@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from formcast.operators.leagues import league_buckets
-from formcast.operators.pruning import only_leagues_of
+from formcast.operators.pruning import only_leagues_of, probably_among
 from formcast.operators.versions import newest
 from formcast.sources import paths
 from formcast.sources.schemas import LEAGUE, ddl
@@ -102,10 +102,11 @@ class StoredTable:
         return rows if keys.columns == LEAGUE else rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
 
     def absent(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Those of ``rows`` whose key is not stored yet."""
+        """Those of ``rows`` whose key, of integers or times, is not stored yet. Other stored keys are not shuffled."""
         if not self.is_begun():
             return rows
-        return rows.join(only_leagues_of(rows)(self.read()), list(key), "left_anti").select(*rows.columns)
+        stored = probably_among(only_leagues_of(rows)(self.read()), rows.select(*key))
+        return rows.join(stored, list(key), "left_anti").select(*rows.columns)
 
     def overwrite(self, rows: DataFrame, built_from: str = "") -> DataFrame:
         """Replace the whole table and return its rows as read back."""
@@ -127,7 +128,7 @@ class StoredTable:
             self._note(marker)
             self._write(new.hint("rebalance", "league_id").sortWithinPartitions("league_id"), marker, "append")
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> None:
+    def upsert(self, rows: DataFrame, key: Sequence[str], version: Sequence[str] = ()) -> None:
         """Append rows with distinct keys. In reading, the greater ``version`` wins whole; on a tie, the later write."""
         upserts = self._widened_marker(rows).upserts + 1
         rows = rows.withColumn(WRITE_NUMBER, F.lit(upserts).cast("bigint"))
@@ -147,7 +148,8 @@ class StoredTable:
     def compact(self) -> None:
         """Rewrite each folder without the versions that upserts have superseded."""
         marker = self._marker()
-        self._replace_folders(self.read(), marker, self._folders(), marker.built_from)
+        if marker.key:
+            self._replace_folders(self.read(), marker, self._folders(), marker.built_from)
 
     def _replace_folders(self, rows: DataFrame, marker: _Marker, folders: list[str], built_from: str) -> None:
         if marker.layout == Layout.PLAIN:
@@ -201,8 +203,8 @@ class StoredTable:
         return set(paths.names_in(self.spark, f"{self.path}/{folder}", "part-*"))
 
     def _last_marker(self) -> _Marker | None:
-        noted = paths.read_note(self.spark, self._marker_path)
-        return _Marker(**json.loads(noted)) if noted and paths.exists(self.spark, self.path) else None
+        noted = paths.exists(self.spark, self.path) and paths.read_note(self.spark, self._marker_path)
+        return _Marker(**json.loads(noted)) if noted else None
 
     def _is_whole(self, marker: _Marker | None) -> bool:
         """A stopped replacement leaves each folder old or new, unless it stopped in the very act of swapping one."""
@@ -234,6 +236,14 @@ class StoredTable:
         paths.publish_note(self.spark, self._marker_path, json.dumps(noted._asdict()))
 
 
+def compact_tables(spark: SparkSession, data_dir: str) -> None:
+    """Drop the versions of rows that later upserts have superseded, in all tables of a folder. No result changes."""
+    for marker in paths.names_in(spark, data_dir, "_*.json"):
+        table = StoredTable(spark, data_dir, marker.removeprefix("_").removesuffix(".json"))
+        if table.exists():
+            table.compact()
+
+
 def _bucket(marker: _Marker) -> Column:
     """A league's bucket, as Spark's own bucketing and hash partitioning number it."""
     return F.pmod(F.hash(F.col("league_id").cast("bigint")), F.lit(marker.buckets))

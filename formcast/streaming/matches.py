@@ -41,7 +41,7 @@ def keep_player_form(stream: Stream, data_dir: str) -> StreamingQuery:
     def merge(batch: DataFrame, _: int) -> None:
         upsert(batch)
         players = checkpointed(batch.select(*PLAYER).distinct())
-        forms.replace(PLAYER_FORM.at_present(stream.table(matches).read_matching(players)), players)
+        forms.upsert(PLAYER_FORM.at_present(stream.table(matches).read_matching(players)), PLAYER)
 
     return stream.start(PLAYER_FORMS, stream.read(HISTORIES), merge)
 
@@ -88,7 +88,7 @@ def keep_feed_lateness(stream: Stream, late_after_hours: int = 72) -> StreamingQ
             F.count_if(F.col("delay") > late_after_hours * _HOUR).alias("late_fetches"),
             F.call_function("div", floor_to(F.max("delay"), _SECOND), F.lit(_SECOND)).alias("max_delay_seconds"),
         )
-        days.replace(counts, touched)
+        days.upsert(counts, day)
 
     return stream.start(FEED_LATENESS, stream.read(HISTORIES), merge)
 
