@@ -36,7 +36,7 @@ def random_problem(rng, kind, sizes=(3, 7, 8, 5), clubs=None):
     return pool, int(rng.integers(900, 1250)), owned, int(rng.choice([0, 1, 2, 6])) if owned else 15
 
 
-def solve(problems, tolerance=EXACT):
+def solve(problems, tolerance=EXACT, to_beat=-np.inf):
     """The checked score of the best squad that the kernel finds in each whole pool over all shapes, or None."""
     if not any(pool for pool, *_ in problems):
         return [None] * len(problems)
@@ -45,7 +45,7 @@ def solve(problems, tolerance=EXACT):
         {
             "budget": budget,
             "free_transfers": min(free, 15),
-            "score": -np.inf,
+            "score": to_beat,
             "prices": [0.0] * (CLUBS + 1 + max((player.team_id for player in pool), default=0)),
             "candidates": [p._asdict() | {"club": p.team_id, "is_new": p.player_id not in owned} for p in pool],
         }
