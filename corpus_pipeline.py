@@ -16,7 +16,8 @@ from formcast.llm.mixing import repeat_documents
 from formcast.llm.queries import read_corpus_table, standard_mix, standard_packing, with_checksums
 from formcast.llm.segments import Similarity
 from formcast.llm.toxicity import drop_toxic, fit_toxicity_model
-from formcast.session import scratch_table
+from formcast.session import scratch_folder, scratch_scope
+from formcast.sources.paths import table_path
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +56,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a folder, storing each stage's result as Parquet on shared storage."""
-    docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir))
+    """Apply all stages to the ``documents`` of a folder, storing each stage's result as Parquet on shared storage.
+
+    A stage's own working tables are removed as soon as its result is stored.
+    """
+    docs, work = read_corpus_table(spark, sf_dir), scratch_folder(spark)
+    for name, stage in STAGES:
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(table_path(work, name), compression="zstd")
+        docs = read_corpus_table(spark, work, name)
     return docs
