@@ -55,7 +55,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_
     A match that is itself a token becomes that token, and of equal merges the leftmost comes first. There are no
     special tokens. A null or empty text has no ids, and bytes that are not UTF-8 count as U+FFFD. Each row is
     encoded on its own, also one that repeats another or has no ``doc_id``; nothing is shuffled. Other columns are
-    ignored, and no rows give no rows.
+    ignored, and no rows give no rows. Letters and digits are those of the Unicode version that ``regex`` knows.
     """
     if regex.compile(pattern).groups:
         raise ValueError("The split pattern may only have groups that do not capture, as in (?:...).")
