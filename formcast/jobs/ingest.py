@@ -83,13 +83,18 @@ def load_exports(spark: SparkSession, input_dir: str, data_dir: str) -> DataFram
 def load_csv(spark: SparkSession, csv_dir: str, data_dir: str, league_id: int | None = None) -> DataFrame:
     """Start a data folder from four CSV tables whose columns may be more, or in any order. Returns the facts.
 
-    Lines that cannot be read are quarantined. Files of a single league need no ``league_id`` column if that id is
-    given, and match records without a ``fetched_at`` count as older than any landed one.
+    Columns may also go by their names in the feeds, and lines that cannot be read are quarantined. Files of a single
+    league need no ``league_id`` column if that id is given, and match records without a ``fetched_at`` count as
+    older than any landed one.
     """
     defaults = {"fetched_at": F.timestamp_seconds(F.lit(0))} | ({} if league_id is None else {"league_id": league_id})
+    feed_names = {feed.table.name: feed.sent_as for feed in FEEDS}
+
+    def read(table: Table) -> tuple[DataFrame, DataFrame]:
+        return read_csv_by_name(spark, csv_dir, table, defaults, feed_names[table.name])
+
     with scratch_scope(spark):
-        reads = [partial(read_csv_by_name, spark, csv_dir, table, defaults) for table in FACT_SOURCES]
-        readable, corrupt = zip(*side_by_side(spark, *reads))
+        readable, corrupt = zip(*side_by_side(spark, *[partial(read, table) for table in FACT_SOURCES]))
         StoredTable(spark, data_dir, CORRUPT_LINES).overwrite(reduce(DataFrame.union, corrupt))
         _start_over(spark, data_dir, FACT_SOURCES, readable)
     return rebuild_facts(spark, data_dir)

@@ -46,29 +46,37 @@ def read_csv(spark: SparkSession, folder: str, table: Table, line_end: str = "\n
 
 
 def read_csv_by_name(
-    spark: SparkSession, folder: str, table: Table, defaults: Mapping[str, Any] | None = None
+    spark: SparkSession,
+    folder: str,
+    table: Table,
+    defaults: Mapping[str, Any] | None = None,
+    also_called: Mapping[str, str] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Pick a table's declared columns by name from files with any further columns, in any order and any line ends.
 
-    All files must have the same header, and ``defaults`` stand in for columns that it lacks. Returns the rows that
-    can be read and, as ``table, file, line``, those with too few or too many values or with one of the wrong type.
+    All files must have the same header. A column that it lacks is looked for under the name that it is
+    ``also_called``, and then among the ``defaults``. Returns the rows that can be read and, as ``table, file, line``,
+    those with too few or too many values or with one of the wrong type.
     """
     path, defaults, corrupt = f"{folder}/{table.name}.csv", defaults or {}, f"line_{uuid.uuid4().hex}"
     require(spark, path, table)
-    header = _reader(spark).csv(path).schema
-    absent = [name for name in table.columns if name not in header.names]
+    header = _reader(spark).csv(path).columns
+    renamed = {other: name for name, other in (also_called or {}).items() if name not in header}
+    known_as = {name: renamed.get(name, name) for name in header}
+    absent = [name for name in table.columns if name not in known_as.values()]
     if missing := [name for name in absent if name not in defaults]:
         raise SchemaMismatchError(f"The header of {path} lacks {missing}.")
 
-    kinds = {name: table.export_columns[name] if name in table.columns else "string" for name in header.names}
+    kinds = {name: table.export_columns[own] if own in table.columns else "string" for name, own in known_as.items()}
     reader = _reader(spark).options(enforceSchema=False, columnNameOfCorruptRecord=corrupt)
     parsed = reader.csv(path, ddl(kinds | {corrupt: "string"}))
     # Spark finds faults only in the columns that it is asked for, so all are parsed before any is dropped.
     parsed = checkpointed(parsed.select(F.struct("*").alias("row"), F.col("_metadata.file_path").alias("file")))
     line = F.col("row")[corrupt]
     filled = {name: F.lit(defaults[name]).cast(table.columns[name]) for name in absent}
-    readable = as_declared(parsed.where(line.isNull()).select("row.*").withColumns(filled), table)
-    return readable, parsed.where(line.isNotNull()).select(F.lit(table.name).alias("table"), "file", line.alias("line"))
+    readable = parsed.where(line.isNull()).select("row.*").withColumnsRenamed(renamed).withColumns(filled)
+    set_aside = parsed.where(line.isNotNull()).select(F.lit(table.name).alias("table"), "file", line.alias("line"))
+    return as_declared(readable, table), set_aside
 
 
 def _reader(spark: SparkSession, line_end: str | None = None) -> DataFrameReader:

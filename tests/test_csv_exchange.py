@@ -43,10 +43,11 @@ def test_a_wrong_header_fails_clearly(spark, tmp_path):
 
 
 def test_columns_are_picked_by_name_and_lines_damaged_on_purpose_are_set_aside(spark, tmp_path):
-    header = 'strength,"odd `name`.x",team_name,team_id,team_name_short,team_code,form'
+    header = 'strength,"odd `name`.x",team_name,id,team_name_short,team_code,code'
     good, bad = ['4,x,"A,\nB",2,"",3,', ',"",C,5,,6,junk'], ["four,x,A,2,a,3,", "4,x,A,2,a,3", "4,x,A,2,a,3,,more"]
     (tmp_path / "teams.csv").write_bytes("\r\n".join([header, good[0], *bad, good[1], ""]).encode())
-    rows, corrupt = read_csv_by_name(spark, str(tmp_path), TEAMS, {"league_id": 8, "strength": 1})
+    defaults, also_called = {"league_id": 8, "strength": 1}, {"team_id": "id", "team_code": "code"}
+    rows, corrupt = read_csv_by_name(spark, str(tmp_path), TEAMS, defaults, also_called)
     assert tuples(rows, *rows.columns) == [(8, 2, 3, "A,\nB", "", 4), (8, 5, 6, "C", None, None)]
     assert [line.strip() for (line,) in tuples(corrupt.where("table = 'teams'"), "line")] == sorted(bad)
     with pytest.raises(SchemaMismatchError, match="lacks .'league_id'"):
