@@ -180,7 +180,7 @@ class StoredTable:
     @contextmanager
     def _declared(self, columns: dict[str, str], buckets: int, clauses: str) -> Iterator[str]:
         """Spark learns of buckets only from its catalog, so the files are an external table there for a moment."""
-        name, location = f"formcast_{uuid.uuid4().hex}", paths.qualified(self.spark, self.path)
+        name, location = f"spark_catalog.default.formcast_{uuid.uuid4().hex}", paths.qualified(self.spark, self.path)
         self.spark.sql(
             f"CREATE TABLE {name} ({ddl(columns)}) USING parquet {clauses} "
             f"CLUSTERED BY (league_id) SORTED BY (league_id) INTO {buckets} BUCKETS LOCATION {location!r}"
