@@ -44,12 +44,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Give a session a setting for the actions within a block, and then put back what it had."""
     with _setting_locks.setdefault(spark, threading.RLock()):
-        before = spark.conf.get(name)
+        before = spark.conf.get(name, None)
         spark.conf.set(name, value)
         try:
             yield
         finally:
-            spark.conf.set(name, before)
+            if before is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before)
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -97,10 +100,20 @@ def scratch_table(rows: DataFrame, *split_by: str) -> DataFrame:
 
     Unlike a checkpoint, the result can be read column by column, and the optimizer knows its true size.
     """
-    spark = rows.sparkSession
-    path = paths.table_path(scratch_folder(spark), "rows")
+    return _stored_in(scratch_folder(rows.sparkSession), rows, *split_by)
+
+
+def scratch_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The result of ``compute`` as a ``scratch_table``. The scratch data that it made on the way is removed at once."""
+    folder = scratch_folder(spark)
+    with scratch_scope(spark):
+        return _stored_in(folder, compute())
+
+
+def _stored_in(folder: str, rows: DataFrame, *split_by: str) -> DataFrame:
+    path = paths.table_path(folder, "rows")
     rows.write.parquet(path, partitionBy=list(split_by) or None, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

@@ -23,6 +23,12 @@ from formcast.sources.schemas import LEAGUE, ddl
 
 BUCKET, WRITE_NUMBER = "bucket", "write_number"
 
+# About how many leagues share a folder of a new table, and so how many are rewritten to replace one of them.
+FOLDER_SETTING, _LEAGUES_PER_FOLDER = "spark.formcast.leaguesPerFolder", 512
+
+# Ids beyond this many spans, such as hashes or times, share the first span, so no ids can multiply the folders.
+_MOST_SPANS = 256
+
 
 class Layout(StrEnum):
     """How a table's rows are spread over its files."""
@@ -30,7 +36,10 @@ class Layout(StrEnum):
     PLAIN = auto()
     """As the tasks leave them. For results and logs, whose leagues are never replaced."""
     FOLDERS = auto()
-    """One folder for each bucket of leagues, which several tasks share if a league is crowded."""
+    """Each span of league ids is hashed to folders of its own, so a growing table gets more folders, not larger ones.
+
+    Several tasks share a folder if a league is crowded.
+    """
     BUCKETED = auto()
     """The same folders, declared to Spark as buckets, so that a scan is already partitioned by league."""
 
@@ -43,6 +52,8 @@ class _Marker(NamedTuple):
     columns: dict[str, str]
     layout: str
     buckets: int
+    span: int = 0
+    """How many consecutive league ids share one folder per bucket; 0 if all do."""
     finished: bool = True
     replacing: Sequence[str] = ()
     """The folders that a write has set out to replace."""
@@ -93,8 +104,8 @@ class StoredTable:
             with self._declared(marker.columns, marker.buckets, "OPTIONS (recursiveFileLookup true)") as name:
                 rows = self.spark.table(name)
         else:
-            rows = self._scan(marker, self.path)
-        return newest(rows, marker.key, [*marker.order, WRITE_NUMBER]).drop(WRITE_NUMBER) if marker.key else rows
+            rows = self._scan(marker)
+        return _newest_versions(rows, marker)
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The rows that agree with a row of ``keys`` in all its columns. A few leagues are a filter at the scan."""
@@ -139,17 +150,20 @@ class StoredTable:
     def replace(self, rows: DataFrame, scope: DataFrame, built_from: str = "") -> None:
         """Swap the stored rows that agree with a row of ``scope`` for ``rows``, which must lie within it."""
         marker = self._widened_marker(rows)
-        touched = {f"{BUCKET}={bucket}" for (bucket,) in scope.select(_bucket(marker)).distinct().collect()}
-        if folders := sorted(touched & set(self._folders())):
-            stored = self._scan(marker, *[f"{self.path}/{folder}" for folder in folders])
-            rows = rows.unionByName(stored.join(scope, scope.columns, "left_anti"), allowMissingColumns=True)
+        if folders := self._folders_of(scope, marker):
+            kept = self._scan(marker, folders).join(scope, scope.columns, "left_anti")
+            rows = rows.unionByName(kept, allowMissingColumns=True)
         self._replace_folders(rows, marker, folders, built_from)
 
     def compact(self) -> None:
-        """Rewrite each folder without the versions that upserts have superseded."""
+        """Drop superseded versions, rewriting only the folders that were upserted into since the last time."""
         marker = self._marker()
-        if marker.key:
-            self._replace_folders(self.read(), marker, self._folders(), marker.built_from)
+        if marker.key and (folders := self._folders_of(self._scan(marker).where(F.isnotnull(WRITE_NUMBER)), marker)):
+            rows = self._scan(marker, folders)
+            if marker.layout == Layout.BUCKETED:
+                # One shuffle then serves both choosing the versions and writing them.
+                rows = rows.repartition(marker.buckets, "league_id")
+            self._replace_folders(_newest_versions(rows, marker), marker, folders, marker.built_from)
 
     def _replace_folders(self, rows: DataFrame, marker: _Marker, folders: list[str], built_from: str) -> None:
         if marker.layout == Layout.PLAIN:
@@ -190,8 +204,10 @@ class StoredTable:
         finally:
             self.spark.sql(f"DROP TABLE {name}")
 
-    def _scan(self, marker: _Marker, *folders: str) -> DataFrame:
-        return self.spark.read.schema(ddl(marker.columns)).parquet(*folders, recursiveFileLookup=True)
+    def _scan(self, marker: _Marker, folders: Sequence[str] = ()) -> DataFrame:
+        """Every stored version of the rows in some folders, by default in all."""
+        places = [f"{self.path}/{folder}" for folder in folders] or [self.path]
+        return self.spark.read.schema(ddl(marker.columns)).parquet(*places, recursiveFileLookup=True)
 
     def _no_rows(self, marker: _Marker) -> DataFrame:
         return self.spark.range(0).select(F.inline(F.array(F.lit(None).cast(StructType.fromDDL(ddl(marker.columns))))))
@@ -199,6 +215,11 @@ class StoredTable:
     def _folders(self) -> list[str]:
         return paths.names_in(self.spark, self.path, f"{BUCKET}=*")
 
+    def _folders_of(self, rows: DataFrame, marker: _Marker) -> list[str]:
+        """The existing folders to which the leagues of ``rows`` belong."""
+        touched = {f"{BUCKET}={bucket}" for (bucket,) in rows.select(_bucket(marker)).distinct().collect()}
+        return sorted(touched & set(self._folders()))
+
     def _files(self, folder: str) -> set[str]:
         return set(paths.names_in(self.spark, f"{self.path}/{folder}", "part-*"))
 
@@ -223,7 +244,9 @@ class StoredTable:
         taken = paths.is_file(self.spark, self.path) or paths.contains(self.spark, self.path, "[!_.]*")
         if taken and not self.is_begun():
             raise ValueError(f"{self.path} is not a stored table; write to a separate data folder.")
-        return _Marker(dict(rows.dtypes), self._layout, league_buckets(self.spark))
+        buckets = league_buckets(self.spark)
+        leagues_per_folder = int(self.spark.conf.get(FOLDER_SETTING, None) or _LEAGUES_PER_FOLDER)
+        return _Marker(dict(rows.dtypes), self._layout, buckets, span=buckets * leagues_per_folder)
 
     def _widened_marker(self, rows: DataFrame) -> _Marker:
         marker = self._marker() if self.is_begun() else self._new_marker(rows)
@@ -244,6 +267,14 @@ def compact_tables(spark: SparkSession, data_dir: str) -> None:
             table.compact()
 
 
+def _newest_versions(rows: DataFrame, marker: _Marker) -> DataFrame:
+    return newest(rows, marker.key, [*marker.order, WRITE_NUMBER]).drop(WRITE_NUMBER) if marker.key else rows
+
+
 def _bucket(marker: _Marker) -> Column:
-    """A league's bucket, as Spark's own bucketing and hash partitioning number it."""
-    return F.pmod(F.hash(F.col("league_id").cast("bigint")), F.lit(marker.buckets))
+    """The number of a league's folder. Modulo the buckets, it is the one that Spark's own bucketing gives it."""
+    hashed = F.pmod(F.hash(F.col("league_id").cast("bigint")), F.lit(marker.buckets))
+    if not marker.span:
+        return hashed
+    span = F.expr(f"IF(league_id >= 0 AND league_id < {marker.span * _MOST_SPANS}, league_id DIV {marker.span}, 0)")
+    return span * marker.buckets + hashed
