@@ -11,8 +11,10 @@ Bytes are spelled as Latin-1 characters throughout, since the Aho-Corasick autom
 
 import base64
 import math
+import sys
 from array import array
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -24,6 +26,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
+from tokenizers import Regex, normalizers
 
 from formcast.llm.batches import map_slices, offsets_of, per_worker, slices
 from formcast.llm.documents import texts
@@ -39,6 +42,9 @@ _LONGEST_REMEMBERED_PIECE = 32
 # The token without bytes, which stands before every piece and is shorter than every other.
 _NOTHING = -1
 
+# A code point that no version of Unicode will ever assign.
+_NEVER_ASSIGNED = "\uffff"
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """The tokens of a file with one base64 token and its rank per line. A token's rank is also its id."""
@@ -49,17 +55,31 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return ranks
 
 
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
+@cache
+def newer_characters() -> str:
+    """The characters that ``regex`` knows and that the older Unicode tables of tokenizer libraries leave unassigned."""
+    code_points = "".join(map(chr, range(sys.maxunicode + 1)))
+    assigned = regex.sub(r"[\p{Cn}\p{Co}\p{Cs}]+", "", code_points)
+    return normalizers.Replace(Regex(r"\P{Cn}+"), "").normalize_str(assigned)
+
+
+def encode_texts(
+    docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, unassigned: str | None = None
+) -> DataFrame:
     """Per row, ``doc_id`` and the ``token_ids`` of its whole text, with each match of ``pattern`` encoded apart.
 
     A match that is itself a token becomes that token, and of equal merges the leftmost comes first. There are no
     special tokens. A null or empty text has no ids, and bytes that are not UTF-8 count as U+FFFD. Each row is
     encoded on its own, also one that repeats another or has no ``doc_id``; nothing is shuffled. Other columns are
-    ignored, and no rows give no rows. Letters and digits are those of the Unicode version that ``regex`` knows.
+    ignored, and no rows give no rows.
+
+    The pattern sees the ``unassigned`` characters as neither letters nor digits. By default those are the
+    ``newer_characters``, so that a text gets the ids that a tokenizer library would give it when the model is used.
     """
     if regex.compile(pattern).groups:
         raise ValueError("The split pattern may only have groups that do not capture, as in (?:...).")
-    encoder = per_worker(docs.sparkSession, BacktrackingEncoder, ranks, pattern)
+    unassigned = newer_characters() if unassigned is None else unassigned
+    encoder = per_worker(docs.sparkSession, BacktrackingEncoder, ranks, pattern, unassigned)
 
     def encode_by_backtracking(batch: pa.RecordBatch) -> dict:
         ids, offsets = encoder().encode(batch["text"])
@@ -115,9 +135,10 @@ class BacktrackingEncoder(ChunkEncoder):
     No match of the usual pattern spans two chunks, so that pattern only has to split the chunks that are new.
     """
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, unassigned: str = ""):
         super().__init__(np.dtype(np.int32), by_chunk=pattern == SPLIT_PATTERN)
-        self._split = regex.compile(pattern).findall
+        self._pattern, self._unassigned = regex.compile(pattern), frozenset(unassigned)
+        self._stand_ins = dict.fromkeys(map(ord, unassigned), _NEVER_ASSIGNED)
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
         self._spellings = {_NOTHING: "", **{rank: token for token, rank in self._ranks.items()}}
         self._lengths = {rank: len(token) for rank, token in self._spellings.items()}
@@ -138,6 +159,11 @@ class BacktrackingEncoder(ChunkEncoder):
         ids = np.frombuffer(b"".join(packed), np.int32)
         return ids, np.cumsum(list(map(len, packed))) // ids.itemsize
 
+    def _split(self, text: str) -> list[str]:
+        if text.isascii() or self._unassigned.isdisjoint(text):
+            return self._pattern.findall(text)
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(text.translate(self._stand_ins))]
+
     def _encode_piece(self, text: str) -> bytes:
         piece = text.encode().decode("latin-1")
         return array("i", [self._ranks[piece]] if piece in self._ranks else self._backtrack(piece)).tobytes()

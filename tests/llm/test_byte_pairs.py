@@ -2,9 +2,11 @@
 
 import hashlib
 import random
+import sys
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -23,7 +25,7 @@ def merging(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
 
 
 def backtracking(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-    encoder = BacktrackingEncoder(ranks, pattern)
+    encoder = BacktrackingEncoder(ranks, pattern, byte_pairs.newer_characters())
     return lambda text: encoder.encode(pa.array([text]))[0].tolist()
 
 
@@ -47,6 +49,23 @@ def test_any_ranks_will_do_even_with_tokens_that_no_merge_makes(seed):
         assert found(text) == expected(text)
 
 
+def test_every_character_is_split_from_letters_digits_and_marks_as_merging_does():
+    # With these ranks, a character's first byte merges with the one before it exactly if they share a piece.
+    pairs = [bytes([before, first]) for before in b"a1!" for first in range(256)]
+    ranks = SINGLE_BYTES | {pair: 256 + rank for rank, pair in enumerate(pairs)}
+    characters = regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    text = "".join(f"a{character}1{character}!{character}" for character in characters)
+    assert backtracking(ranks)(text) == merging(ranks)(text)
+
+
+def test_a_letter_too_new_for_tokenizer_libraries_is_one_only_on_request(spark):
+    letters = regex.findall(r"\p{L}", byte_pairs.newer_characters())[::500]
+    docs = spark.createDataFrame([(1, "".join(f"{letter}'s" for letter in letters))], "doc_id long, text string")
+    assert encode_texts(docs, RANKS).first().token_ids == MERGED(docs.first().text)
+    as_letters = [token for letter in letters for token in MERGED(letter) + MERGED("'s")]
+    assert encode_texts(docs, RANKS, unassigned="").first().token_ids == as_letters
+
+
 def test_the_work_on_one_long_piece_is_linear():
     class Counting(byte_pairs._Memo):
         asked = 0
