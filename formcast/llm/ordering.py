@@ -2,10 +2,12 @@
 
 Rows are dealt to ranges of the order by a fixed list of cut points. Windows run inside each range, and
 one number or one row carries over from range to range. The results do not depend on where the cuts fall.
-The list has a few entries per shuffle partition, however many rows there are. No Python runs in tasks.
+Ranges and tasks grow in number with the rows, so a small cluster takes a large corpus in many small tasks.
+The list has a few entries per task and a fixed upper length. No Python runs in tasks.
 """
 
 import json
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -18,19 +20,23 @@ from formcast.session import task_slots
 _RANGES_PER_TASK = 8
 _SAMPLES_PER_RANGE = 4
 
+# Some 100 MB of documents. Beyond the most tasks, which bound the list of cuts, tasks grow instead and may spill.
+_ROWS_PER_TASK = 50_000
+_MOST_TASKS = 20_000
+
 
 def with_total_before(rows: DataFrame, keys: Sequence[str], size: Column, name: str) -> DataFrame:
     """Add the sum of ``size`` over all rows that come earlier in ascending order of ``keys``, nulls first.
 
     ``rows`` is scanned three times for its keys and sizes, so pass a stored frame. It is shuffled once.
     """
-    cuts = _cut_points(rows, keys)
+    cuts, tasks = _cut_points(rows, keys)
     ranged = rows.withColumn("_range", _range_of(rows, keys, cuts))
     totals = dict(ranged.groupBy("_range").agg(F.sum(size)).collect())
     starts = list(accumulate((totals.get(index, 0) for index in range(len(cuts))), initial=0))
     so_far = Window.partitionBy("_range").orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = F.get(_constants(starts, LongType()), "_range") + F.sum(size).over(so_far) - size
-    return ranged.withColumn(name, before).drop("_range")
+    return _by_range(ranged, tasks).withColumn(name, before).drop("_range")
 
 
 def with_previous(rows: DataFrame, key: str, values: dict[str, Column]) -> DataFrame:
@@ -39,15 +45,15 @@ def with_previous(rows: DataFrame, key: str, values: dict[str, Column]) -> DataF
     The row with the smallest key gets the values of the row with the greatest. Keys are unique and not null.
     """
     greatest = rows.agg(F.max(key).alias(key)).first().asDict()
-    cuts = [cut for cut in _cut_points(rows, [key]) if cut != greatest] + [greatest]
+    cuts, tasks = _cut_points(rows, [key])
+    cuts = [cut for cut in cuts if cut != greatest] + [greatest]
     ranged = rows.withColumn("_range", _range_of(rows, [key], cuts))
     # Every cut is the last row of its range, and also visits the following range to stand before its first row.
     is_last = F.get(_constants(cuts, rows.select(key).schema), "_range")[key] == F.col(key)
     places = F.when(is_last, F.array("_range", (F.col("_range") + 1) % len(cuts))).otherwise(F.array("_range"))
     in_order = Window.partitionBy("_range").orderBy(F.desc("_visitor"), key)
     return (
-        ranged.select(*rows.columns, F.posexplode(places).alias("_visitor", "_range"))
-        .repartition("_range")
+        _by_range(ranged.select(*rows.columns, F.posexplode(places).alias("_visitor", "_range")), tasks)
         .withColumns(values)
         .withColumns({f"previous_{name}": F.lag(name).over(in_order) for name in values})
         .where(F.col("_visitor") == 0)
@@ -55,13 +61,21 @@ def with_previous(rows: DataFrame, key: str, values: dict[str, Column]) -> DataF
     )
 
 
-def _cut_points(rows: DataFrame, keys: Sequence[str]) -> list[dict]:
-    """Keys of ``rows``, ascending, that divide them about evenly."""
-    samples = task_slots(rows.sparkSession) * _RANGES_PER_TASK * _SAMPLES_PER_RANGE
-    one_in = rows.count() // samples + 1
+def _cut_points(rows: DataFrame, keys: Sequence[str]) -> tuple[list[dict], int]:
+    """Keys of ``rows``, ascending, that divide them about evenly, and the number of tasks that they are meant for."""
+    count = rows.count()
+    tasks = max(task_slots(rows.sparkSession), min(math.ceil(count / _ROWS_PER_TASK), _MOST_TASKS))
+    samples = tasks * _RANGES_PER_TASK * _SAMPLES_PER_RANGE
+    one_in = count // samples + 1
     sample = rows.select(*keys).where(F.pmod(F.xxhash64(*keys), F.lit(one_in)) == 0)
     ascending = sample.orderBy(*keys).limit(2 * samples).collect()
-    return [row.asDict() for row in ascending[_SAMPLES_PER_RANGE - 1 :: _SAMPLES_PER_RANGE]]
+    return [row.asDict() for row in ascending[_SAMPLES_PER_RANGE - 1 :: _SAMPLES_PER_RANGE]], tasks
+
+
+def _by_range(ranged: DataFrame, tasks: int) -> DataFrame:
+    """Where the session's own partitions are enough, adaptive execution stays free to merge them."""
+    enough = tasks <= task_slots(ranged.sparkSession)
+    return ranged.repartition("_range") if enough else ranged.repartition(tasks, "_range")
 
 
 def _range_of(rows: DataFrame, keys: Sequence[str], cuts: list[dict]) -> Column:
