@@ -1,12 +1,15 @@
 """Taking payloads in week by week: only new bodies are parsed, and the tables are those of one run over all."""
 
+from pathlib import Path
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from formcast.jobs import ingest, intake
+from formcast.operators.leagues import BUCKETS_SETTING
 from formcast.plans.feeds_sql import REFRESHED_FACTS_SQL
-from formcast.sources.schemas import HISTORIES, PAYLOADS, PLAYERS, TEAMS
+from formcast.sources.schemas import FACTS, HISTORIES, PAYLOADS, PLAYERS, TEAMS
 from formcast.sources.store import StoredTable
 from formcast.sources.tables import read_table
 from tests.compare import assert_same_rows, run_sql, tuples
@@ -73,6 +76,21 @@ def test_a_summary_waits_for_its_player_without_being_parsed_again(weeks, monkey
     assert weeks.run().count() == 2 and weeks.parsed == []
 
 
+def test_a_week_of_a_new_season_leaves_the_files_of_old_seasons_alone(spark, weeks, request):
+    def files_of(league_id: int) -> set[Path]:
+        files = Path(weeks.data_dir).glob("*.parquet/bucket=*/part-*")
+        return {file for file in files if league_id in pq.ParquetFile(file).read()["league_id"].to_pylist()}
+
+    spark.conf.set(BUCKETS_SETTING, "1")
+    request.addfinalizer(lambda: spark.conf.unset(BUCKETS_SETTING))
+    feeds, old, new = ("teams", "fixtures", "players", "summary"), 1, 5000
+    weeks.run(*[payload(feed, {}, league_id=league) for league in (old, new) for feed in feeds], job=ingest.fetch)
+    settled = files_of(old)
+    facts = weeks.run(payload("summary", {"total_points": 7}, league_id=new, fetched_at=at(WEEK)))
+    assert tuples(facts, "league_id", "total_points") == [(old, 0), (new, 7)]
+    assert files_of(old) == settled and f"{FACTS.name}.parquet" in {file.parents[1].name for file in settled}
+
+
 def test_late_payloads_count_unless_newer_ones_are_in_force(weeks):
     broken = {"feed": "teams", "body": "[{", "fetched_at": at(9 * WEEK)}
     weeks.run(
