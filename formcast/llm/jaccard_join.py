@@ -25,7 +25,7 @@ from formcast.llm.documents import texts, unique_documents
 from formcast.llm.joins import attach, broadcast_if_few, salted, salted_join
 from formcast.llm.segments import Similarity, set_profiles, shingle_rows, signatures, verified, wide_bitmaps
 from formcast.operators.skew import SHARD
-from formcast.session import scratch_table
+from formcast.session import scratch_result, scratch_table
 
 _BITMAP = [f"bits_{word}" for word in range(4)]
 
@@ -62,7 +62,12 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     A null or empty text is a component of its own, and a long one is read whole. Rows without a ``doc_id`` are
     left out and rows that share one count once. Other columns are ignored, and no rows give no rows.
+    The result is stored on shared storage, and the working tables behind it are removed before it is returned.
     """
+    return scratch_result(docs.sparkSession, lambda: _groups(docs, similarity))
+
+
+def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     search = _search(docs, similarity)
     first_links = _links(search.short_pairs.union(_hub_pairs(search, similarity)), search, similarity)
     components = connected_components(first_links.drop("jaccard"))
