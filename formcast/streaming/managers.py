@@ -36,6 +36,7 @@ def keep_ownership(stream: Stream) -> StreamingQuery:
 
 
 def _upsert_states(stream: Stream, batch: DataFrame) -> DataFrame:
-    states = checkpointed(fold_picks(newest(batch, MANAGER, _VERSION)))
+    # Choosing the newest sorts all that a task reads, and a state is a third the size of the picks behind it.
+    states = checkpointed(newest(fold_picks(batch), MANAGER, _VERSION))
     stream.table(MANAGER_STATES).upsert(states, MANAGER, _VERSION)
     return states
