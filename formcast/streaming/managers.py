@@ -1,10 +1,12 @@
 """Streams over managers' picks."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from formcast.operators.managers import fold_picks
 from formcast.operators.ownership import ownership_of_states
+from formcast.operators.pruning import probably_among
 from formcast.operators.versions import newest
 from formcast.session import checkpointed
 from formcast.sources.schemas import MANAGER, PICKS
@@ -36,7 +38,9 @@ def keep_ownership(stream: Stream) -> StreamingQuery:
 
 
 def _upsert_states(stream: Stream, batch: DataFrame) -> DataFrame:
-    # Choosing the newest sorts all that a task reads, and a state is a third the size of the picks behind it.
-    states = checkpointed(newest(fold_picks(batch), MANAGER, _VERSION))
+    # Choosing the newest sorts all that a task passes on. So a manager's earlier gameweeks are dropped where they are
+    # read, and the rest is folded first: a state is a third the size of the picks behind it.
+    last_weeks = batch.groupBy(*MANAGER).agg(F.max("gameweek").alias("gameweek"))
+    states = checkpointed(newest(fold_picks(probably_among(batch, last_weeks)), MANAGER, _VERSION))
     stream.table(MANAGER_STATES).upsert(states, MANAGER, _VERSION)
     return states
