@@ -8,15 +8,19 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import SparkSession
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import AddedToken, Tokenizer, pre_tokenizers
 
 from formcast.llm.batches import as_objects, binary_runs, bytes_of, is_white_space, offsets_of, per_worker, take_runs
 
 # The split pattern of word-end BPE tokenizers, which like byte-level ones never merge across the cuts made here.
 _WORD_END_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
+# One word of Latin-1 letters, which that pattern leaves whole and which NFC leaves as it is.
+_PLAIN_WORD = r"^[ \t\r\n]*[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+
 # Joins chunks for one call of the library. It has a cut inside it, so no chunk contains it.
 _SEPARATOR = "~ \0"
 _CHUNKS_PER_CALL = 128
@@ -135,8 +139,9 @@ class Encoder(ChunkEncoder):
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._end_id = end_id
+        self._end_id, self._words = end_id, None
         if by_chunk:
+            self._words = _WordEncoder.of(self._tokenizer)
             self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -149,13 +154,58 @@ class Encoder(ChunkEncoder):
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
     def _ask_each(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        separator = _SEPARATOR.encode()
-        calls = (chunks[first : first + _CHUNKS_PER_CALL] for first in range(0, len(chunks), _CHUNKS_PER_CALL))
-        ids = np.concatenate([self._ask((separator.join(call) + separator).decode()) for call in calls])
+        if self._words is None:
+            return self._ask_separated(chunks)
+        is_plain = as_objects(pc.match_substring_regex(pa.array(chunks, pa.large_string()), _PLAIN_WORD))
+        word_ids, word_ends = self._words.ask_each(chunks[is_plain])
+        # A vocabulary that lacks a word's last letter leaves that word without an end.
+        if len(word_ends) != is_plain.sum():
+            return self._ask_separated(chunks)
+        other_ids, other_ends = self._ask_separated(chunks[~is_plain])
+        runs = np.where(is_plain, is_plain.cumsum(), len(word_ends) + (~is_plain).cumsum()) - 1
+        positions, offsets = take_runs(np.r_[0, word_ends, len(word_ids) + other_ends], runs)
+        return np.concatenate([word_ids, other_ids])[positions], offsets[1:]
+
+    def _ask_separated(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        ids = _ids_of_chunks(self._tokenizer, chunks, _SEPARATOR.encode())
         is_separator = ids == self._tokenizer.token_to_id(_SEPARATOR)
         return ids[~is_separator], np.flatnonzero(is_separator) - np.arange(len(chunks))
 
 
+class _WordEncoder:
+    """Hands plain words to a word-end tokenizer's model directly. Normalizing and splitting cost more than merging."""
+
+    def __init__(self, whole: Tokenizer):
+        self._tokenizer, suffix = Tokenizer(whole.model), whole.model.end_of_word_suffix
+        in_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self._tokenizer.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), in_bytes])
+        self._lowers = whole.normalizer is not None and whole.normalizer.normalize_str("A") == "a"
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[id_ for token, id_ in vocabulary.items() if token.endswith(suffix)]] = True
+
+    @classmethod
+    def of(cls, whole: Tokenizer) -> "_WordEncoder | None":
+        """One for a tokenizer that drops white space and marks the last token of each word, and otherwise None."""
+        drops_spaces = [word for word, _ in whole.pre_tokenizer.pre_tokenize_str(" a")] == ["a"]
+        return cls(whole) if drops_spaces and getattr(whole.model, "end_of_word_suffix", None) else None
+
+    def ask_each(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of chunks that match ``_PLAIN_WORD`` end to end, and where each one's ids end."""
+        ids = _ids_of_chunks(self._tokenizer, words, b" ", self._lowers)
+        return ids, np.flatnonzero(self._ends_word[ids]) + 1
+
+
+def _ids_of_chunks(tokenizer: Tokenizer, chunks: np.ndarray, separator: bytes, lowered: bool = False) -> np.ndarray:
+    """The ids of chunks of UTF-8 that are each followed by ``separator``."""
+    parts = [np.empty(0, np.uint32)]
+    for first in range(0, len(chunks), _CHUNKS_PER_CALL):
+        text = (separator.join(chunks[first : first + _CHUNKS_PER_CALL]) + separator).decode()
+        (encoding,) = tokenizer.encode_batch_fast([text.lower() if lowered else text], add_special_tokens=False)
+        parts.append(np.array(encoding.ids, np.uint32))
+    return np.concatenate(parts)
+
+
 def _chunk_cuts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     """Cut UTF-8 between texts, between a visible character and white space, and between a-z and a stop or comma.
 
